@@ -1,9 +1,13 @@
-"""Building blocks for aggregating counters and files."""
+"""Building blocks for aggregating counters and files.
+
+Those that plans need by the dozen are cached, since every part of a column is a call to the JVM.
+"""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +20,13 @@ def is_stat(section: str, stat_key: str) -> Column:
     return (F.col("section") == section) & (F.col("stat_key") == stat_key)
 
 
+@cache
 def value_in(section: str) -> Column:
     """A counter's value if it belongs to `section`, else null."""
     return F.when(F.col("section") == section, F.col("stat_value"))
 
 
+@cache
 def keys_in(section: str) -> Column:
     """Aggregate: a player's stat keys in `section`. Keys are unique, so counting rows will do."""
     return F.count_if(F.col("section") == section)
@@ -40,6 +46,7 @@ def wide_sum(value: Column) -> Column:
     return upper * 2**32 + F.sum(value.bitwiseAND(2**32 - 1))
 
 
+@cache
 def newest(column: str) -> Column:
     """Aggregate: `(sync_ts, file_id, value)` of the newest file in which `column` is not null."""
     return F.max_by(

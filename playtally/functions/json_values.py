@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +24,6 @@ def keep_last_repeated_member(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` evaluated once however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def strict_variant(text: Column) -> Column:
     """The text as a variant, or null unless it is exactly one strict JSON value in valid UTF-8.
 
@@ -39,13 +32,13 @@ def strict_variant(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return bind(
-        F.try_parse_json(sealed),
-        lambda pair: F.when(
-            F.is_valid_utf8(text) & (F.try_variant_get(pair, "$[1]", "bigint") == seal),
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
+
+    def opened(pair: Column) -> Column:
+        whole = F.is_valid_utf8(text) & (F.try_variant_get(pair, "$[1]", "bigint") == seal)
+        return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    # As the argument of a lambda, the parse runs once although it is used twice.
+    return F.transform(F.array(F.try_parse_json(sealed)), opened)[0]
 
 
 def json_type(value: Column) -> Column:
@@ -83,17 +76,12 @@ def _without_exponent(token: Column) -> Column:
 
 
 def json_fingerprint(text: Column) -> Column:
-    """A digest that two texts share if they are the same JSON value; null for a malformed text.
+    """A digest that two well-formed texts share if they are the same JSON value.
 
     Member order, spacing, escapes and the spelling of numbers don't matter. A variant normalizes
     all of these but exponents, which are written out beforehand.
     """
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    respelled = F.try_parse_json(F.array_join(F.transform(tokens, _without_exponent), ""))
-    normal = bind(
-        strict_variant(text),
-        lambda value: F.when(
-            F.isnotnull(value) & text.rlike("[0-9][eE][0-9+-]"), respelled
-        ).otherwise(value),
-    )
-    return F.unhex(F.sha2(F.to_json(normal), 256))
+    respelled = F.array_join(F.transform(tokens, _without_exponent), "")
+    plain = F.when(text.rlike("[0-9][eE][0-9+-]"), respelled).otherwise(text)
+    return F.unhex(F.sha2(F.to_json(F.try_parse_json(plain)), 256))

@@ -108,16 +108,19 @@ def _verified(
 ) -> DataFrame:
     """The `pairs` that qualify, with their exact `shared` and `similarity`, and b's copies."""
     sizes = originals.select("uuid", "size", "copies")
-    held = triples.select("uuid", *TRIPLE)
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return (
-        pairs.join(held.withColumnRenamed("uuid", "a"), "a")
-        .join(held.withColumnRenamed("uuid", "b"), ["b", *TRIPLE])
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
-        .join(sizes.toDF("a", "size_a", "copies_a"), "a")
+    pairs = sized_for_join(
+        pairs.join(sizes.toDF("a", "size_a", "copies_a"), "a")
         .join(sizes.toDF("b", "size_b", "copies_b"), "b")
-        .select("a", "b", "shared", (F.col("shared") / either).alias("similarity"), "copies_b")
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
+        .select("a", "b", "copies_b", F.explode(F.array("a", "b")).alias("uuid"))
+    )
+    shared = F.count_if(F.col("count") == 2)
+    return (
+        triples.join(pairs, "uuid")
+        .groupBy("a", "b", "copies_b", *TRIPLE)
+        .count()
+        .groupBy("a", "b", "copies_b")
+        .agg(shared.alias("shared"), (shared / F.count("*")).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
 
@@ -136,7 +139,7 @@ def _copies_and_matches(
     copies = profiles.select("uuid", "digest").join(
         originals.withColumnRenamed("uuid", "original"), "digest"
     )
-    candidates = sized_for_join(_candidates(originals, triples, min_similarity))
+    candidates = _candidates(originals, triples, min_similarity)
     matches = _verified(candidates, originals, triples, min_similarity)
     return copies.select("uuid", "original", "copies", "size"), matches
 
@@ -151,7 +154,7 @@ def cloned_accounts(
     """
     copies, matches = _copies_and_matches(counters, min_triples, min_similarity)
     copied = copies.where((F.col("copies") > 1) & (F.col("uuid") == F.col("original")))
-    links = matches.union(copied.select("uuid", "uuid", "size", F.lit(1.0), "copies"))
+    links = matches.union(copied.select("uuid", "uuid", "copies", "size", F.lit(1.0)))
     partners = copies.select(
         F.col("original").alias("b"),
         own_block("uuid", "copies").alias("block"),

@@ -32,15 +32,21 @@ def labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
-def join_back(
-    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows` to an aggregate that has one row per `key`.
+def skew_ready(per_key: DataFrame, key: str) -> DataFrame:
+    """Prepare an aggregate for a join, on its own `key`, to rows among which one key may be hot.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight from a shuffle. An aggregate on the join key doesn't, so it is shuffled once more.
+    straight from a shuffle, and an aggregate on the join key would be joined where it lies. An
+    expression that changes nothing hides its partitioning; it costs nothing in a broadcast join.
     """
-    return rows.join(per_key.hint("rebalance"), list(key), how)
+    return per_key.withColumn(key, F.greatest(key, key))
+
+
+def join_back(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to an aggregate that has one row per `key`; see `skew_ready`."""
+    return rows.join(skew_ready(per_key, key[0]), list(key), how)
 
 
 def sized_for_join(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

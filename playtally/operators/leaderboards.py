@@ -121,19 +121,26 @@ def section_ranks(counters: DataFrame) -> DataFrame:
 def stat_leaderboards(store: Store, size: int = 10) -> DataFrame:
     """A board for every stat, with each leader's share of all that players have of it.
 
-    Counters are not joined to their players, which would shuffle all of them. The uuids without a
-    player, normally none, are found from one row per uuid and taken out instead.
+    Normally the counters are neither shuffled nor sorted. Instead of joining them to their players,
+    the uuids without a player are taken out. Then each stat's players are dealt into `size` heats:
+    nobody below the weakest of that many heat winners can be on its board.
     """
-    stat = ["section", "stat_key"]
+    stat, value = ["section", "stat_key"], F.col("stat_value")
     orphans = store.counters.select("uuid").distinct().join(store.players, "uuid", "left_anti")
-    counters = store.counters.where(F.col("stat_value") > 0).join(
-        sized_for_join(orphans), "uuid", "left_anti"
+    counters = store.counters.where(value > 0).join(sized_for_join(orphans), "uuid", "left_anti")
+    bars = (
+        counters.groupBy(*stat, F.pmod(F.hash("uuid"), size))
+        .agg(F.max(value).alias("best"), wide_sum(value).alias("total"))
+        .groupBy(*stat)
+        .agg(
+            F.when(F.count("*") == size, F.min("best")).otherwise(0).alias("bar"),
+            F.sum("total").cast("double").alias("total"),
+        )
     )
-    sums = counters.groupBy(*stat).agg(wide_sum(F.col("stat_value")).cast("double").alias("all"))
-    share = (F.col("stat_value") / F.col("all")).alias("share_of_total")
+    contenders = counters.join(sized_for_join(bars), stat).where(value >= F.col("bar"))
+    share = (value / F.col("total")).alias("share_of_total")
     return (
-        top_per_group(counters, stat, best_first("stat_value"), size)
-        .join(sums, stat)
+        top_per_group(contenders, stat, best_first("stat_value"), size)
         .join(store.players, "uuid")
         .select(*stat, "position", "uuid", "name", "stat_value", share)
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import newest
-from playtally.functions.json_values import json_fingerprint
+from playtally.functions.json_values import json_fingerprint, strict_variant
 from playtally.model import COUNTER_KEY, FILE_ORDER, SECTIONS
 from playtally.operators.joins import REMOVED, overlay
 from playtally.operators.names import RUN_PLAYER
@@ -79,7 +79,9 @@ def change_times(snapshots: DataFrame, players: DataFrame, raw: DataFrame) -> Da
         F.max(F.when(F.col("print") != F.col("previous"), F.col("sync_ts"))).alias("last_change"),
         F.min(F.struct(*FILE_ORDER, "print")).alias("first"),
     )
-    as_stored = json_fingerprint(F.col("stats_json")).eqNullSafe(F.col("first.print"))
+    stored = F.col("stats_json")
+    same_value = json_fingerprint(stored).eqNullSafe(F.col("first.print"))
+    as_stored = same_value & F.isnotnull(strict_variant(stored))
     changed_at = F.coalesce("last_change", F.when(~as_stored, F.col("first.sync_ts")))
     return per_player.join(raw, "uuid", "left").select("uuid", changed_at.alias("changed_at"))
 
@@ -125,7 +127,7 @@ def raw_changes(players: DataFrame, snapshots: DataFrame) -> DataFrame:
 def section_rows(parts: DataFrame) -> DataFrame:
     """The nine section parts as rows of `(uuid, section, counters, updated_at)`."""
     return (
-        parts.select("uuid", per_section(F.col, "part"))
+        parts.select("uuid", per_section("part"))
         .where(F.isnotnull("part"))
         .select(
             *PLAYER_SECTION,
@@ -146,9 +148,9 @@ def replaced_sections(
     """
     if prune_missing:
         last = F.max_by(F.struct("sync_ts", *SECTIONS), F.struct(*FILE_ORDER)).alias("last")
-        counters = per_section(lambda section: F.col("last")[section], "counters")
-        time = F.col("last.sync_ts").alias("updated_at")
-        sections = snapshots.groupBy("uuid").agg(last).select("uuid", counters, time)
+        files = snapshots.groupBy("uuid").agg(last).select("uuid", "last.*")
+        time = F.col("sync_ts").alias("updated_at")
+        sections = files.select("uuid", per_section("counters"), time)
     else:
         sections = section_rows(newest_parts(snapshots, SECTIONS))
     return unsynced(sections, players, "updated_at")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.model import COUNTER_KEY
 from playtally.operators.snapshots import flatten_counters
+from playtally.session import default_settings, materialize
 
 # 2^14 HyperLogLog buckets: a standard error of 0.8% in at most 16 KB.
 HLL_BITS = 14
@@ -17,6 +18,9 @@ HLL_BITS = 14
 # The KLL sketch's k, for a rank error of about 0.15%.
 KLL_SIZE = 2000
 
+# A task with more groups than this sorts its rows and spills them instead.
+SKETCHES_PER_TASK = 16_384
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -29,6 +33,13 @@ def _estimate(sketch: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
+def _aggregated_in_memory(result: DataFrame) -> DataFrame:
+    """Compute a result that needs a sketch per stat; beyond 128, Spark would sort all its input."""
+    limit = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(SKETCHES_PER_TASK)}
+    with default_settings(result.sparkSession, limit):
+        return materialize(result)
+
+
 def stat_quantiles(counters: DataFrame) -> DataFrame:
     """Per stat: its exact number of values and estimated quantiles, each a value that occurs."""
     sketches = (
@@ -43,13 +54,13 @@ def stat_quantiles(counters: DataFrame) -> DataFrame:
         name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))
         for name, rank in QUANTILES.items()
     }
-    return sketches.withColumns(estimates).drop("sketch")
+    return _aggregated_in_memory(sketches.withColumns(estimates).drop("sketch"))
 
 
 def stat_reach(counters: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per stat key: its exact number of sections, and about how many players ever had it."""
     seen = counters.select(*COUNTER_KEY, "stat_value").union(flatten_counters(snapshots, "uuid"))
-    return (
+    return _aggregated_in_memory(
         seen.where(F.col("stat_value") > 0)
         .groupBy("stat_key", "section")
         .agg(_players_sketch())

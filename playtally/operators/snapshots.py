@@ -13,12 +13,12 @@ first of these that applies:
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.aggregates import map_total, sum_or_zero
 from playtally.functions.documents import (
     converted_counters,
     counter_value,
@@ -127,15 +127,16 @@ def play_ticks(namespace: str = NAMESPACE) -> Column:
     return F.try_element_at("custom", F.lit(namespace + PLAY_TIME))
 
 
-def per_section(value: Callable[[str], Column], name: str) -> Column:
-    """Generator: nine rows of `section` and, in the column `name`, that section's `value`."""
-    rows = (F.struct(F.lit(s).alias("section"), value(s).alias(name)) for s in SECTIONS)
+@cache
+def per_section(name: str) -> Column:
+    """Generator: the nine section columns as rows of `section` and the column `name`."""
+    rows = (F.struct(F.lit(s).alias("section"), F.col(s).alias(name)) for s in SECTIONS)
     return F.inline(F.array(*rows))
 
 
 def extract_sections(snapshots: DataFrame, *columns: str) -> DataFrame:
     """One row of `columns`, `section` and the map `counters` for each section having any."""
-    return snapshots.select(*columns, per_section(F.col, "counters")).where(F.isnotnull("counters"))
+    return snapshots.select(*columns, per_section("counters")).where(F.isnotnull("counters"))
 
 
 def flatten_counters(snapshots: DataFrame, *columns: str) -> DataFrame:
@@ -152,17 +153,17 @@ def section_census(snapshots: DataFrame, namespace: str = NAMESPACE) -> DataFram
     no object, `empty` if no counter comes of it, and else `kept`.
     """
     name = F.col("member_name")
-    stats = F.try_variant_get(F.try_parse_json("body"), "$.stats", "map<string,variant>")
+    stats = F.try_variant_get(F.try_parse_json("body"), "$.stats", "map<string,struct<>>")
     kept = F.array(*(F.when(F.isnotnull(s), namespace + s) for s in SECTIONS))
     outcome = (
         F.when(~name.isin([namespace + s for s in SECTIONS]), "unknown")
         .when(F.array_contains("kept", name), "kept")
-        .when(is_object(F.col("member"), "$"), "empty")
+        .when(F.isnotnull("as_object"), "empty")
         .otherwise("not_object")
     )
     return (
         snapshots.select("file_id", "uuid", "body", kept.alias("kept"))
-        .select("file_id", "uuid", "kept", F.explode(stats).alias("member_name", "member"))
+        .select("file_id", "uuid", "kept", F.explode(stats).alias("member_name", "as_object"))
         .groupBy("member_name", outcome.alias("outcome"), "uuid")
         .agg(F.count_distinct("file_id").alias("files"))
         .groupBy("member_name", "outcome")
@@ -176,26 +177,29 @@ def coercion_audit(snapshots: DataFrame, namespace: str = NAMESPACE) -> DataFram
     `snapshots` must hold each valid file once. Only those that are not plain are parsed again.
     """
 
-    def described(maps: Column, kind: Callable, number: Callable) -> Column:
-        return F.transform(
-            maps,
-            lambda members: F.transform(
-                F.map_values(members),
-                lambda v: F.struct(kind(v).alias("json_type"), number(v).alias("number")),
-            ),
-        )
+    def tally(kind: Column, members: Column, total: Column) -> Column:
+        return F.struct(kind.alias("json_type"), members.alias("members"), total.alias("total"))
+
+    def as_written(counters: Column) -> Column:
+        whole_section = tally(F.lit("number"), F.size(counters), map_total(counters))
+        return F.when(F.isnotnull(counters), F.array(whole_section))
 
-    as_written = described(F.array(*SECTIONS), lambda _: F.lit("number"), lambda number: number)
-    converted = described(section_members(F.col("variant"), namespace), json_type, counter_value)
-    values = F.when(F.col("plain"), as_written).otherwise(converted)
+    def converted(members: Column) -> Column:
+        values = F.map_values(members)
+        return F.transform(values, lambda v: tally(json_type(v), F.lit(1), counter_value(v)))
+
+    plain, members, lost = F.col("plain"), F.col("members"), F.isnull("total")
+    tallies = F.when(plain, F.transform(F.array(*SECTIONS), as_written)).otherwise(
+        F.transform(section_members(F.col("variant"), namespace), converted)
+    )
     return (
-        snapshots.withColumn("variant", F.when(~F.col("plain"), F.try_parse_json("body")))
-        .select(F.posexplode(values).alias("place", "members"))
-        .select(F.lit(list(SECTIONS))[F.col("place")].alias("section"), F.inline("members"))
+        snapshots.withColumn("variant", F.when(~plain, F.try_parse_json("body")))
+        .select(F.posexplode(tallies).alias("place", "tallies"))
+        .select(F.lit(list(SECTIONS))[F.col("place")].alias("section"), F.inline("tallies"))
         .groupBy("section", "json_type")
         .agg(
-            F.count("number").alias("kept"),
-            F.count_if(F.isnull("number")).alias("dropped"),
-            F.coalesce(F.sum("number"), F.lit(0)).alias("value_total"),
+            sum_or_zero(F.when(~lost, members)).alias("kept"),
+            sum_or_zero(F.when(lost, members)).alias("dropped"),
+            sum_or_zero("total").alias("value_total"),
         )
     )

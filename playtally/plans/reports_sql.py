@@ -74,15 +74,21 @@ PLAYER_KILL_TOTALS_SQL = _section_totals("killed", "mobs_killed")
 
 
 def _comprehensive(multiplied: bool) -> str:
+    def over(figure: str, section: str) -> str:
+        return f"coalesce({figure} FILTER (section = '{section}'), 0)"
+
     def total(section: str) -> str:
-        if not multiplied:
-            return f"{_total(section)}::BIGINT"
-        rows = [_of_player("greatest(count(*), 1)", s) for s in TOTALLED_SECTIONS if s != section]
-        return f"({' * '.join([_total(section), *rows])})::DECIMAL(38, 0)"
+        others = [s for s in TOTALLED_SECTIONS if multiplied and s != section]
+        factors = "".join(f" * greatest({over('count(*)', s)}, 1)" for s in others)
+        kind = "DECIMAL(38, 0)" if multiplied else "BIGINT"
+        return f"({over('sum(stat_value)', section)}{factors})::{kind}"
 
+    keys = "count(DISTINCT stat_key)"
     figures = [f"{total(s)} AS total_{SECTION_LABELS[s]}" for s in TOTALLED_SECTIONS]
-    figures += [f"{_keys(s)} AS unique_{SECTION_LABELS[s]}" for s in VARIETY_SECTIONS]
-    return f"SELECT p.*, {', '.join(figures)} FROM players p"
+    figures += [f"{over(keys, s)} AS unique_{SECTION_LABELS[s]}" for s in VARIETY_SECTIONS]
+    return f"""FROM (
+    SELECT p.*, {", ".join(figures)} FROM players p LEFT JOIN counters USING (uuid) GROUP BY ALL
+)"""
 
 
 PLAYER_COMPREHENSIVE_SQL = _comprehensive(multiplied=True)

@@ -1,14 +1,14 @@
 """A folder of Parquet tables that change together or not at all.
 
-    <location>/data/<table>-<random>/      ordinary Parquet output, never changed once written
-    <location>/commits/<version>.json      which of those folders make up each table
+    <location>/data/<table>/store_layer=<random>/   ordinary Parquet output, never changed again
+    <location>/commits/<version>.json               which of those folders make up each table
 
 Readers follow the newest commit file, and a writer adds that file last. So a job that stops
 halfway leaves only unlisted folders behind, and earlier versions stay readable. Nothing is ever
 deleted here; `TableFolder.unused_paths` tells what can be expired.
 
 A table is a base folder plus the patches written since, so an hourly job writes only what it
-changes. Reading overlays the patches with one anti join, and they are folded when they pile up.
+changes. Reading overlays the patches with one join, and they are folded when they pile up.
 There should be one writer at a time: one that was overtaken fails to commit.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from playtally.model import SECTIONS, TEXT
-from playtally.operators.joins import REMOVED, join_back, overlay, present, union_all
+from playtally.operators.joins import REMOVED, join_back, present, union_all
 from playtally.session import run_together
 from playtally.sources.filesystem import Files, escape_glob
 
@@ -35,8 +35,10 @@ MAX_PATCHES = 8
 # are only folded into each other.
 _REWRITE_SHARE = 0.25
 
-# The partition column of tables that are kept by section, and its value outside the nine sections.
-_PARTITION = "section_group"
+# Partition columns: the folder of one write and, in tables kept by section, the section's own
+# folder or the one for all rows outside the nine sections.
+_LAYER = "store_layer"
+_GROUP = "section_group"
 _OTHER = "other"
 
 
@@ -54,6 +56,10 @@ class Table:
     by_section: bool = False
 
 
+def _patch_schema(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(REMOVED, BooleanType())])
+
+
 class Commit:
     """One version of the tables. What it reads never changes."""
 
@@ -79,9 +85,10 @@ class Commit:
         if schema is None:
             return self.spark.createDataFrame([], table.schema).limit(0)
         base, *patches = self._layers(table)
-        if not (table.key and patches):
-            return self._scan([base, *patches], schema)
-        return overlay(self._scan([base], schema), self._folded_patch(table), table.key)
+        rows = self._scan([base], schema)
+        if patches:
+            rows = present(self._patched(table, rows))
+        return rows.drop(_LAYER)
 
     def _layers(self, table: Table) -> list[dict]:
         return self._tables[table.name]["layers"]
@@ -90,41 +97,62 @@ class Commit:
         return layer.get("adopted") or f"{self.folder.location}/{layer['path']}"
 
     def _scan(self, layers: Sequence[Mapping], schema: StructType) -> DataFrame:
-        paths = [escape_glob(self._path(layer)) for layer in layers]
-        if not layers[0].get("by_section"):
+        """The rows of an adopted layer, or of any number of one table's written layers."""
+        first, paths = layers[0], [escape_glob(self._path(layer)) for layer in layers]
+        if "adopted" in first:
             return self.spark.read.schema(schema).parquet(*paths)
-        rows = self.spark.read.schema(StructType([*schema, StructField(_PARTITION, TEXT)]))
-        rows, group = rows.parquet(*paths), F.col(_PARTITION)
+        partitions = [_LAYER, _GROUP] if first["by_section"] else [_LAYER]
+        rows = (
+            self.spark.read.schema(StructType([*schema, *(StructField(p, TEXT) for p in partitions)]))
+            .option("basePath", self._path(first).rpartition("/")[0])
+            .parquet(*paths)
+        )
+        if not first["by_section"]:
+            return rows
         # Taking the section from the partition column lets a filter on it skip whole folders.
-        known = rows.where(group != _OTHER).withColumn("section", group)
-        return known.union(rows.where(group == _OTHER)).drop(_PARTITION)
-
-    def _folded_patch(self, table: Table) -> DataFrame:
-        """The table's patches as one: each key's rows in the last patch that has the key."""
-        schema = StructType([*self.schema(table), StructField(REMOVED, BooleanType())])
-        patches = [self._scan([layer], schema) for layer in self._layers(table)[1:]]
-        if len(patches) == 1:
-            return patches[0]
-        rows = union_all(patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
-        last = rows.groupBy(*table.key).agg(F.max("_patch").alias("_patch"))
-        return join_back(rows, last, [*table.key, "_patch"], "left_semi").select(*schema.names)
+        routed = rows.where(F.col(_GROUP) != _OTHER).withColumn("section", F.col(_GROUP))
+        if any(layer["has_other_sections"] for layer in layers):
+            routed = routed.union(rows.where(F.col(_GROUP) == _OTHER))
+        return routed.drop(_GROUP)
+
+    def _patched(self, table: Table, *base: DataFrame) -> DataFrame:
+        """The rows of `base` and the table's patches, less those that a later patch replaces."""
+        layers = self._layers(table)[1:]
+        patches = self._scan(layers, _patch_schema(self.schema(table)))
+        if not table.key:
+            return union_all([*base, patches]).drop(_LAYER)
+        names = [layer["path"].rpartition("=")[2] for layer in layers]
+        patches = patches.withColumn(_LAYER, F.array_position(F.lit(names), F.col(_LAYER)))
+        is_newest = F.col(_LAYER) == len(layers)
+        older = [rows.withColumn(_LAYER, F.lit(0)) for rows in base]
+        older += [patches.where(~is_newest)] if len(layers) > 1 else []
+        last = patches.groupBy(*table.key).agg(F.max(_LAYER).alias("_last"))
+        kept = join_back(union_all(older), last, table.key, "left").where(
+            F.col(_LAYER) >= F.zeroifnull("_last")
+        )
+        return union_all([patches.where(is_newest), kept]).drop(_LAYER, "_last")
 
 
 class Draft(Commit):
     """The next version. It reads its own writes, which nobody else sees before `commit`."""
 
     def _write(self, table: Table, rows: DataFrame) -> dict:
-        layer = {"path": f"data/{table.name}-{uuid.uuid4().hex}", "by_section": table.by_section}
-        writer = rows.write
+        layer = {
+            "path": f"data/{table.name}/{_LAYER}={uuid.uuid4().hex}",
+            "by_section": table.by_section,
+        }
+        path = self._path(layer)
         if table.by_section:
             section = F.col("section")
             group = F.when(section.isin(*SECTIONS), section).otherwise(_OTHER)
-            writer = rows.withColumn(_PARTITION, group).write.partitionBy(_PARTITION)
-        writer.parquet(self._path(layer))
+            rows.withColumn(_GROUP, group).write.partitionBy(_GROUP).parquet(path)
+            layer["has_other_sections"] = self.folder.files.is_folder(f"{path}/{_GROUP}={_OTHER}")
+        else:
+            rows.write.parquet(path)
         return layer
 
     def _list(self, table: Table, schema: StructType, layers: list[dict]) -> None:
-        self._tables[table.name] = {"schema": schema.jsonValue(), "layers": layers}
+        self._tables[table.name] = {"schema": schema.toNullable().jsonValue(), "layers": layers}
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as the table, without copying or ever changing it."""
@@ -141,7 +169,8 @@ class Draft(Commit):
         if schema is None:
             self.replace(table, present(rows))
             return
-        self._list(table, schema, [*self._layers(table), self._write(table, rows)])
+        layer = self._write(table, rows.to(_patch_schema(schema)))
+        self._list(table, schema, [*self._layers(table), layer])
         if len(self._layers(table)) > 1 + self.folder.max_patches:
             self._fold(table)
 
@@ -152,8 +181,7 @@ class Draft(Commit):
         if len(patches) == 1 or sum(sizes) >= _REWRITE_SHARE * base_size:
             self.replace(table, self.read(table))
         else:
-            folded = self._folded_patch(table) if table.key else self._scan(patches, schema)
-            self._list(table, schema, [base, self._write(table, folded)])
+            self._list(table, schema, [base, self._write(table, self._patched(table))])
 
     def replace_all(self, tables: Sequence[tuple[Table, DataFrame]]) -> None:
         """`replace` several tables at the same time."""
@@ -209,5 +237,5 @@ class TableFolder:
         newest = self.open().version
         kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
         used = set().union(*(self.open(version).paths() for version in kept))
-        written = self.files.matching(f"{escape_glob(self.location)}/data/*")
+        written = self.files.matching(f"{escape_glob(self.location)}/data/*/*")
         return [path for path in written if path not in used]

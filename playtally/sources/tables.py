@@ -35,14 +35,19 @@ SCHEMAS = {
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, which Spark has listed already."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan that is too small to give every core a task; larger ones are not shuffled.
 
     A few megabytes of compressed JSON take seconds to parse on one core.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return scan.repartition(cores, key) if size < cores * _SMALLEST_SPLIT_BYTES else scan
+    is_small = scanned_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES
+    return scan.repartition(cores, key) if is_small else scan
 
 
 @dataclass(frozen=True)

@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from playtally.functions.time import moment
 from playtally.session import default_settings
 from playtally.sources.filesystem import Files, escape_glob
+from playtally.sources.tables import scanned_bytes
 
 CACHE_FILE = "usercache.json"
 STATS_FOLDER = "stats"
 
 # A run's folder is called <sync_ts>_<run_id>, as in 20240131T050000_17.
-RUN_TIME_FORMAT = "yyyyMMdd'T'HHmmss"
+_RUN_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 _RUN_GLOB = "[0-9]*T[0-9]*_*[0-9]"
 
+# A few thousand of these small files. Spark alone would start a task for every 32 of them.
+_BYTES_PER_TASK = 4 * 1024 * 1024
+
 
 class Fetched(NamedTuple):
     """What a sync takes: statistics files and their runs' name caches."""
@@ -40,13 +44,14 @@ def _read_whole_files(spark: SparkSession, root: str, pattern: str) -> DataFrame
     if not Files(spark).count(pattern):
         return spark.createDataFrame([], "steps array<string>, body string").limit(0)
     # Left alone, Spark would list every folder in a task of its own.
-    tasks = str(2 * spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    cores = spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
     with default_settings(spark, listing):
         # The recursive lookup only keeps subfolders from being taken for partitions.
         texts = spark.read.text(
             pattern, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
         )
+    texts = texts.coalesce(max(cores, scanned_bytes(texts) // _BYTES_PER_TASK))
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     steps = F.split(F.substr(path, F.lit(len(root) + 2)), "/")
     return texts.select(steps.alias("steps"), F.col("value").alias("body"))
@@ -97,5 +102,5 @@ def scan_runs(spark: SparkSession, source: str, world: str = "world") -> Fetched
         _read_whole_files(spark, source, f"{_RUN_GLOB}/{CACHE_FILE}"),
         depth=4,
         run_id=F.substring_index(run, "_", -1).cast("long"),
-        sync_ts=F.to_timestamp_ntz(F.substring_index(run, "_", 1), F.lit(RUN_TIME_FORMAT)),
+        sync_ts=F.to_timestamp_ntz(F.substring_index(run, "_", 1), F.lit(_RUN_TIME_FORMAT)),
     )

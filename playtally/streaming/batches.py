@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from playtally.session import cached
+from playtally.session import cached, materialize
 from playtally.sources.commits import Draft, Table, TableFolder
 from playtally.sources.filesystem import escape_glob
 
@@ -77,4 +77,5 @@ def in_span_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
 def first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """The batch's files whose `file_id` is not among those `seen` before, once each."""
-    return batch.distinct().join(in_span_of(seen, batch, "file_id"), "file_id", "left_anti")
+    recent = in_span_of(seen, batch, "file_id")
+    return materialize(batch.distinct().join(recent, "file_id", "left_anti"))

@@ -12,7 +12,7 @@ from playtally.operators.joins import union_all
 from playtally.operators.leaderboards import BOARD_SIZE, best_first
 from playtally.operators.merge import unsynced
 from playtally.operators.snapshots import valid_snapshots
-from playtally.session import cached, default_settings, run_together
+from playtally.session import default_settings, materialize, run_together
 from playtally.sources.commits import Draft, Table, TableFolder
 from playtally.streaming.batches import commit_each_batch, start
 
@@ -127,24 +127,23 @@ def live_popularity(
     def apply(snapshots: DataFrame, draft: Draft) -> None:
         latest = snapshots.groupBy("uuid").agg(newest(section).alias("new"))
         new, held = (F.col(part).dropFields("value") for part in ("new", "held"))
-        moving = (
+        moves = materialize(
             unsynced(latest, store.players, "new.sync_ts")
             .join(draft.read(HOLDINGS), "uuid", "left")
             .where(F.isnull(held) | (new > held))
         )
-        with cached(moving) as moves:
-            displaced = stored.join(moves.where(F.isnull("held")), "uuid", "left_semi")
-            values = [
+        displaced = stored.join(moves.where(F.isnull("held")), "uuid", "left_semi")
+        values = union_all(
+            [
                 draft.read(HISTOGRAM),
                 weighted(unnested(moves, "new"), +1),
                 weighted(unnested(moves, "held"), -1),
                 weighted(displaced, -1),
             ]
-            holdings = moves.select("uuid", F.col("new").alias("held"))
-            run_together(
-                folder.spark,
-                [lambda: _summarize(draft, union_all(values)), lambda: draft.patch(HOLDINGS, holdings)],
-            )
+        )
+        holdings = moves.select("uuid", F.col("new").alias("held"))
+        writes = [lambda: _summarize(draft, values), lambda: draft.patch(HOLDINGS, holdings)]
+        run_together(folder.spark, writes)
 
     first = folder.begin()
     if first.schema(HISTOGRAM) is None:

@@ -11,7 +11,7 @@ from playtally.functions.time import elapsed, hour_start
 from playtally.model import NAMESPACE
 from playtally.operators.joins import union_all
 from playtally.operators.snapshots import REJECTED, parse_snapshots
-from playtally.session import cached, run_together
+from playtally.session import run_together
 from playtally.sources.commits import Draft, Table, TableFolder
 from playtally.streaming.batches import SEEN_FILES, commit_each_batch, first_deliveries
 
@@ -46,24 +46,18 @@ def feed_health(
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        with cached(first_deliveries(batch, draft.read(SEEN_FILES))) as new:
-            figures = union_all(
-                [
-                    draft.read(HOURS),
-                    batch.select("hour_start", F.lit(1).alias("deliveries")),
-                    new.withColumn("files", F.lit(1)),
-                ]
-            )
-            hours = figures.groupBy("hour_start").agg(
-                *(sum_or_zero(count).alias(count) for count in _COUNTS),
-                F.max("max_delay_seconds").alias("max_delay_seconds"),
-            )
-            run_together(
-                folder.spark,
-                [
-                    lambda: draft.replace(HOURS, hours),
-                    lambda: draft.patch(SEEN_FILES, new.select("file_id")),
-                ],
-            )
+        new = first_deliveries(batch, draft.read(SEEN_FILES))
+        figures = [
+            draft.read(HOURS),
+            batch.select("hour_start", F.lit(1).alias("deliveries")),
+            new.withColumn("files", F.lit(1)),
+        ]
+        sums = [sum_or_zero(count).alias(count) for count in _COUNTS]
+        delay = F.max("max_delay_seconds").alias("max_delay_seconds")
+        hours = union_all(figures).groupBy("hour_start").agg(*sums, delay)
+        seen = new.select("file_id")
+        run_together(
+            folder.spark, [lambda: draft.replace(HOURS, hours), lambda: draft.patch(SEEN_FILES, seen)]
+        )
 
     return commit_each_batch(deliveries, folder, apply, every)

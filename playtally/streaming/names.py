@@ -16,7 +16,7 @@ from playtally.streaming.batches import commit_each_batch, in_span_of
 NAMED_FILES = Table(
     "named_files",
     "run_id long, uuid string, file_id long, sync_ts timestamp_ntz, name string",
-    key=("run_id", "file_id"),
+    key=("file_id", "run_id"),
 )
 NAMES = Table("names", "run_id long, uuid string, name string")
 

@@ -11,7 +11,6 @@ from playtally.model import FILE_ORDER, NAMESPACE
 from playtally.operators.joins import REMOVED, join_back, union_all
 from playtally.operators.sequences import with_neighbours
 from playtally.operators.snapshots import play_ticks, valid_snapshots
-from playtally.session import cached
 from playtally.sources.commits import Draft, Table, TableFolder
 from playtally.streaming.batches import SEEN_FILES, commit_each_batch, first_deliveries
 
@@ -90,9 +89,9 @@ def play_sessions(
     """Keep the table `SESSIONS`, open ones included. A longer gap between files starts a new one."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        with cached(first_deliveries(batch, draft.read(SEEN_FILES))) as new:
-            changes = session_changes(draft.read(SESSIONS), new, gap_minutes)
-            draft.patch_all([(SESSIONS, changes), (SEEN_FILES, new.select("file_id"))])
+        new = first_deliveries(batch, draft.read(SEEN_FILES))
+        changes = session_changes(draft.read(SESSIONS), new, gap_minutes)
+        draft.patch_all([(SESSIONS, changes), (SEEN_FILES, new.select("file_id"))])
 
     return commit_each_batch(_readings(files, namespace), folder, apply, every)
 
@@ -137,9 +136,9 @@ def rollback_alerts(
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         history = draft.read(READINGS)
-        with cached(first_deliveries(batch, history)) as new:
-            changes = alert_changes(draft.read(ALERTS), history, new)
-            draft.patch_all([(ALERTS, changes), (READINGS, new)])
+        new = first_deliveries(batch, history)
+        changes = alert_changes(draft.read(ALERTS), history, new)
+        draft.patch_all([(ALERTS, changes), (READINGS, new)])
 
     readings = _readings(files, namespace).where(F.isnotnull("ticks"))
     return commit_each_batch(readings, folder, apply, every)

@@ -26,7 +26,7 @@ from playtally.model import (
 from playtally.operators import merge
 from playtally.operators.names import cached_names
 from playtally.operators.snapshots import only_valid, parse_snapshots, rejected_files
-from playtally.session import cached
+from playtally.session import materialize
 from playtally.sources.commits import Draft, Table, TableFolder
 from playtally.sources.store import PLAYERS, QUARANTINE, as_tables, name_tables, read_store
 from playtally.streaming.batches import commit_each_batch, in_span_of
@@ -115,9 +115,8 @@ def sync_stream(
             draft.replace(ORIGINS, _origins_of(read_store(draft), draft.read(ORIGINS)))
         names = cached_names(in_span_of(read_caches(), snapshots, "run_id"))
         player_columns = (draft.schema(PLAYERS) or PLAYERS.schema).names
-        with cached(_winning_parts(only_valid(snapshots), names, draft)) as parts:
-            quarantine = (QUARANTINE, rejected_files(snapshots))
-            draft.patch_all([*_patches(parts, player_columns), quarantine])
+        parts = materialize(_winning_parts(only_valid(snapshots), names, draft))
+        draft.patch_all([*_patches(parts, player_columns), (QUARANTINE, rejected_files(snapshots))])
         name_tables(draft, table_names)
         draft.notes["origins_of_version"] = draft.version
 

@@ -53,9 +53,14 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that DuckDB gives for `sql` over the folder's tables."""
+    return database(data_dir).sql(sql).fetchall()
+
+
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str, ordered: bool = False) -> None:
     """A result has the columns, types and rows that `sql` gives over the same tables."""
-    actual, expected = frame.toArrow(), database(data_dir).sql(sql).to_arrow_table()
+    expected = database(data_dir).sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names, (actual.schema, expected.schema)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(_tuples(actual), _tuples(expected), ordered)
