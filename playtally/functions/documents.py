@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
+from playtally.functions.json_values import json_type
 from playtally.model import LONG, MAX_KEY_LENGTH, SECTIONS, TEXT, schema_of
 
 # ASCII digits with an optional sign, surrounding white space and single underscores between them.
 _INTEGER_TEXT = r"(?U)\A\s*+[+-]?[0-9]++(?:_[0-9]++)*+\s*+\z"
-_NUMBER_OR_BOOLEAN = "^[-0-9tf]"
 
 # Stands in for an integer beyond 64 bits, which is as much out of range as a negative one.
 _OVERFLOW = -1
@@ -74,12 +74,12 @@ def counter_value(value: Column) -> Column:
 
     Numbers are cut toward zero, true is 1, false is 0, and strings must spell an integer.
     """
-    json, text = F.to_json(value), F.try_variant_get(value, "$", "string")
+    text = F.try_variant_get(value, "$", "string")
     spelled = F.regexp_replace(text, "[^0-9-]", "").try_cast("bigint")
     number, overflow = F.try_variant_get(value, "$", "bigint"), F.lit(_OVERFLOW)
     return F.coalesce(
-        json.try_cast("bigint"),
-        F.when(json.rlike(_NUMBER_OR_BOOLEAN), F.coalesce(number, overflow)),
+        F.to_json(value).try_cast("bigint"),
+        F.when(json_type(value).isin("number", "boolean"), F.coalesce(number, overflow)),
         F.when(text.rlike(_INTEGER_TEXT), F.coalesce(spelled, overflow)),
     )
 

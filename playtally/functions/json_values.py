@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# A JSON value's type by the first character of its text; any other character starts a number.
-_TYPE_BY_INITIAL = {
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-    "[": "array",
-    "{": "object",
-}
+# The text up to the next escape of half a surrogate pair that lacks its other half, and that escape.
+_UP_TO_LONE_SURROGATE = (
+    r"\G((?:[^\\]++|\\u(?i:d[89ab])..\\u(?i:d[c-f])|\\(?!u(?i:d[89a-f])).)*+)\\u\p{XDigit}{4}"
+)
 
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[0-9][0-9.eE+-]*+|[^"0-9]++'
 _EXPONENT_NUMBER = r"^([0-9]+)\.?([0-9]*)[eE]([+-]?0*[0-9]{1,3})$"
@@ -31,7 +26,9 @@ def strict_variant(text: Column) -> Column:
     an array, followed by its own hash, which comes second only if the text was a single value.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    # Spark stores a lone surrogate as "?" anyway, but fails if that makes two member names equal.
+    storable = F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1?")
+    sealed = F.concat(F.lit("["), storable, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def opened(pair: Column) -> Column:
         whole = F.is_valid_utf8(text) & (F.try_variant_get(pair, "$[1]", "bigint") == seal)
@@ -43,9 +40,15 @@ def strict_variant(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """A variant's type: number, string, boolean, null, array or object. Null if it is absent."""
-    types = F.create_map(*(F.lit(text) for pair in _TYPE_BY_INITIAL.items() for text in pair))
-    named = F.try_element_at(types, F.substring(F.to_json(value), 1, 1))
-    return F.when(F.isnotnull(value), F.coalesce(named, F.lit("number")))
+    initial, scalar = F.substring(F.to_json(value), 1, 1), F.schema_of_variant(value)
+    return (
+        F.when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(scalar == "STRING", "string")
+        .when(scalar == "BOOLEAN", "boolean")
+        .when(scalar == "VOID", "null")
+        .when(F.isnotnull(value), "number")
+    )
 
 
 def is_object(value: Column, path: str) -> Column:
@@ -58,9 +61,10 @@ def has_member(value: Column, path: str) -> Column:
     return F.isnotnull(F.try_variant_get(value, path, "variant"))
 
 
-def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(json_type(value) == "string", F.try_variant_get(value, "$", "string"))
+def json_string(value: Column, path: str) -> Column:
+    """The text at a variant's `path` if that is a JSON string, else null."""
+    text, json = F.try_variant_get(value, path, "string"), F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(json) == "STRING", text)
 
 
 def _without_exponent(token: Column) -> Column:

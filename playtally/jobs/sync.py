@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from playtally.functions.time import utc_now
 from playtally.jobs.maintenance import outdated_tables
-from playtally.model import NAMESPACE, Store, TableNames
+from playtally.model import NAMESPACE, SECTIONS, Store, TableNames
 from playtally.operators import merge
-from playtally.operators.joins import sized_for_join
+from playtally.operators.joins import sized_for_join, union_all
 from playtally.operators.leaderboards import BOARD_SIZE, all_boards
 from playtally.operators.names import cached_names
 from playtally.operators.quality import outcome_counts
@@ -90,11 +90,12 @@ def store_changes(
     players, changed = store.players, None
     if options.seen_on_change:
         changed = merge.change_times(merge.with_fingerprints(valid), players, store.raw)
-    return Store(
-        merge.player_changes(players, valid, cached_names(caches), changed),
-        merge.raw_changes(players, valid).drop("file_id"),
-        merge.counter_changes(merge.replaced_sections(players, valid, options.prune_missing)),
-    )
+    raw = merge.raw_changes(players, valid).drop("file_id")
+    counters = merge.counter_changes(merge.replaced_sections(players, valid, options.prune_missing))
+    if options.prune_missing:
+        foreign = store.counters.where(~F.col("section").isin(*SECTIONS))
+        counters = union_all([counters, merge.section_removals(foreign, raw)])
+    return Store(merge.player_changes(players, valid, cached_names(caches), changed), raw, counters)
 
 
 def _withhold_runs(snapshots: DataFrame, offenders: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import number_array
 from playtally.operators.economy import fights
-from playtally.session import materialize
+from playtally.session import materialize, spool
 
 PASSES = 20
 
@@ -44,7 +44,7 @@ def _fit_by_joins(pairs: DataFrame, mobs: DataFrame, passes: int) -> tuple[DataF
     def update(own: DataFrame, others: DataFrame) -> DataFrame:
         fighter, opponent = own.columns[0], others.columns[0]
         load = F.sum(F.col("fights") / (F.col("strength") + F.col("opposed")))
-        return materialize(
+        return spool(
             pairs.join(others.select(opponent, F.col("strength").alias("opposed")), opponent)
             .join(own, fighter)
             .groupBy(fighter, *_RATING)

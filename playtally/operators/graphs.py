@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins, in a number of passes logarithmic in the longest path.
 
-Every pass is checkpointed to shared storage, which keeps plans short and survives lost executors.
+Every pass is written to shared storage, which keeps plans short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -10,29 +10,31 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import union_all
-from playtally.session import materialize
+from playtally.operators.joins import skew_ready, union_all
+from playtally.session import spool
+
+_JUMPS_PER_PASS = 3
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
     """Follow `(source, target)` steps, one per source, to their ends.
 
     Returns `(source, target, hops, ends)`, where `ends` is false on and into cycles. Each pass
-    doubles the distance that every unfinished path has covered. The unfinished path nearest to its
-    end always finishes, so a pass that finishes none has only cycles left.
+    quadruples the distance that every unfinished path has covered. The unfinished path nearest to
+    its end always finishes, so a pass that finishes none has only cycles left.
     """
-    paths = materialize(steps.withColumns({"hops": F.lit(1).cast("long"), "ends": F.lit(False)}))
+    paths = spool(steps.withColumns({"hops": F.lit(1).cast("long"), "ends": F.lit(False)}))
     finished, open_paths, before = [], paths.count(), None
     while open_paths and open_paths != before:
         onward = union_all([*finished, paths]).toDF("target", "next", "more_hops", "next_ends")
-        advanced = materialize(
-            paths.join(onward, "target", "left").select(
+        for _ in range(_JUMPS_PER_PASS):
+            paths = paths.join(onward, "target", "left").select(
                 "source",
                 F.coalesce("next", "target").alias("target"),
                 (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
                 F.coalesce("next_ends", F.lit(True)).alias("ends"),
             )
-        )
+        advanced = spool(paths)
         finished.append(advanced.where(F.col("ends")))
         paths = advanced.where(~F.col("ends"))
         before, open_paths = open_paths, paths.count()
@@ -52,19 +54,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges are rewritten between what remains. A constant share of the nodes goes each time,
     whatever the graph's shape. Hubs need only a minimum over their edges, which is pre-aggregated.
     """
-    edges = materialize(edges.where(F.col("a") != F.col("b")))
+    edges = spool(edges.where(F.col("a") != F.col("b")))
     merges = []
     for seed in count():
         if edges.isEmpty():
             break
-        least = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"))
-        nearest = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), least.alias("least"))
+        ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
+        nearest = (
+            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("least"))
             .groupBy("node")
             .agg(F.min("least")["node"].alias("label"))
         )
+        nearest = skew_ready(nearest, "node")
         merges.append(_relabel(nearest, "label", nearest))
-        edges = materialize(
+        edges = spool(
             _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructField, StructType
 
 from playtally.functions.time import moment
 from playtally.model import COUNTER_KEY, COUNTERS_SCHEMA, PLAYERS_SCHEMA, TIME
-from playtally.operators.joins import REMOVED, join_back, labelled, union_all
-from playtally.operators.merge import PLAYER_SECTION
+from playtally.operators.joins import join_back, labelled, union_all
+from playtally.operators.merge import section_removals
 from playtally.operators.quality import row_rules
 
 
@@ -74,6 +74,5 @@ def imported_counters(
         .groupBy(*COUNTER_KEY)
         .agg(F.max("stat_value").alias("stat_value"))
     )
-    leftovers = counters.join(imported, "uuid", "left_semi").select(*PLAYER_SECTION).distinct()
-    removals = leftovers.withColumn(REMOVED, F.lit(True))
+    removals = section_removals(counters, imported)
     return union_all([add_missing_columns(cleaned, COUNTERS_SCHEMA, at), removals])

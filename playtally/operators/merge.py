@@ -163,6 +163,12 @@ def counter_changes(sections: DataFrame) -> DataFrame:
     ).withColumn(REMOVED, F.isnull("stat_key"))
 
 
+def section_removals(counters: DataFrame, uuids: DataFrame) -> DataFrame:
+    """A patch that deletes the sections which the players in `uuids` have in `counters`."""
+    sections = counters.join(uuids, "uuid", "left_semi").select(*PLAYER_SECTION).distinct()
+    return sections.withColumn(REMOVED, F.lit(True))
+
+
 def upsert_players(
     players: DataFrame, snapshots: DataFrame, names: DataFrame, changed: DataFrame | None = None
 ) -> DataFrame:
@@ -182,7 +188,8 @@ def replace_sections(
 ) -> DataFrame:
     """The whole counters table after the `replaced_sections`: keys may go and values may fall."""
     sections = materialize(replaced_sections(players, snapshots, prune_missing))
-    return overlay(counters, counter_changes(sections), PLAYER_SECTION)
+    replaced_together = ["uuid"] if prune_missing else PLAYER_SECTION
+    return overlay(counters, counter_changes(sections), replaced_together)
 
 
 def counter_differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -30,10 +30,7 @@ def cache_entries(caches: DataFrame) -> DataFrame:
     keep_last_repeated_member(caches.sparkSession)
     elements = F.try_variant_get(strict_variant(F.col("body")), "$", "array<variant>")
     element = F.col("element")
-    uuid, name = (
-        json_string(F.try_variant_get(element, f"$.{member}", "variant")).alias(member)
-        for member in ("uuid", "name")
-    )
+    uuid, name = (json_string(element, f"$.{member}").alias(member) for member in ("uuid", "name"))
     return (
         caches.select("run_id", "sync_ts", F.posexplode(elements).alias("pos", "element"))
         .where(has_member(element, "$.name"))

@@ -193,7 +193,7 @@ def coercion_audit(snapshots: DataFrame, namespace: str = NAMESPACE) -> DataFram
         F.transform(section_members(F.col("variant"), namespace), converted)
     )
     return (
-        snapshots.withColumn("variant", F.when(~plain, F.try_parse_json("body")))
+        snapshots.withColumn("variant", F.when(~plain, strict_variant(F.col("body"))))
         .select(F.posexplode(tallies).alias("place", "tallies"))
         .select(F.lit(list(SECTIONS))[F.col("place")].alias("section"), F.inline("tallies"))
         .groupBy("section", "json_type")

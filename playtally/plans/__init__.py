@@ -6,3 +6,5 @@ return what they read back from it. The input folder is never changed.
 
 Beside each module, `<module>_sql` states the same results in DuckDB's SQL, for the tests.
 """
+
+MODULES = ("ingest", "merges", "syncs", "upkeep", "reports", "insights", "streams", "estimates")

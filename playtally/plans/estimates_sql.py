@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from playtally.plans.ingest_sql import FILES
+from playtally.plans.insights_sql import PLAY_TIME
+from playtally.plans.reports_sql import NOW
 
 SUSPICIOUS_DIAMOND_MINERS_SQL = """
 WITH population AS (
@@ -30,3 +32,13 @@ SELECT sync_date, count(DISTINCT uuid) FILTER (sync_date = sync_ts::DATE) AS pla
     count(DISTINCT uuid) AS players_30d
 FROM days JOIN valid ON sync_date - sync_ts::DATE BETWEEN 0 AND 29 GROUP BY ALL
 """
+
+RETURNED_PLAYERS_SQL = f"""
+WITH {FILES}
+SELECT uuid, right(uuid, 1) IN ('0', '1', '2') AS held_out, EXISTS (
+    FROM file_counters f WHERE f.uuid = p.uuid AND {PLAY_TIME} AND sync_ts > {NOW}
+        AND stat_value > coalesce(ticks, 0)
+) AS returned
+FROM players p
+    LEFT JOIN (SELECT uuid, stat_value AS ticks FROM counters WHERE {PLAY_TIME}) USING (uuid)
+"""

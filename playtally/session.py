@@ -63,6 +63,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the optimizer then knows.
+
+    Loops of joins need this. A checkpoint keeps its plan's estimated size, each join multiplies
+    such estimates, and after a dozen passes the numbers are so long that planning stalls.
+    """
+    path = scratch_folder(rows.sparkSession, "spool")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share `rows` between the actions of a block. Lost partitions are recomputed."""
