@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# The text up to the next escape of half a surrogate pair that lacks its other half, and that escape.
+# The text up to the next escaped surrogate that lacks its other half, and that escape.
 _UP_TO_LONE_SURROGATE = (
     r"\G((?:[^\\]++|\\u(?i:d[89ab])..\\u(?i:d[c-f])|\\(?!u(?i:d[89a-f])).)*+)\\u\p{XDigit}{4}"
 )

@@ -1,4 +1,4 @@
-"""Jobs that reshape a store: upgrading, deleting, rekeying, archiving and importing."""
+"""Jobs that reshape a store: upgrade, compact, delete, rekey, archive and import."""
 
 from __future__ import annotations
 
@@ -30,30 +30,37 @@ REJECTED_IMPORTS = Table(
 )
 
 
-def outdated_tables(commit: Commit, at: datetime) -> list[tuple[Table, DataFrame]]:
+def outdated_tables(commit: Commit, at: datetime) -> dict[Table, DataFrame]:
     """The stored tables that lack a column, each with its rows after an upgrade `at` that time."""
-    outdated = []
+    outdated = {}
     for table in STORE_TABLES:
         stored = commit.schema(table)
         if stored is not None and set(table.schema.names) - {n.lower() for n in stored.names}:
-            outdated.append((table, legacy.add_missing_columns(commit.read(table), table.schema, at)))
+            outdated[table] = legacy.add_missing_columns(commit.read(table), table.schema, at)
     return outdated
 
 
 def upgrade_store(folder: TableFolder, at: datetime) -> Commit:
     """Add the tables and columns that an older store lacks, keeping all its rows and columns."""
     draft = folder.begin()
-    absent = [(table, draft.read(table)) for table in STORE_TABLES if draft.schema(table) is None]
-    missing = [*absent, *outdated_tables(draft, at)]
+    absent = {table: draft.read(table) for table in STORE_TABLES if draft.schema(table) is None}
+    missing = absent | outdated_tables(draft, at)
     if not missing:
         return folder.open()
-    draft.replace_all(missing)
+    draft.write(replace=missing)
+    return draft.commit()
+
+
+def compact_store(folder: TableFolder) -> Commit:
+    """Fold all patches into the three tables now, so that reports read them without a join."""
+    draft = folder.begin()
+    draft.write(replace=as_tables(read_store(draft)))
     return draft.commit()
 
 
 def _rewrite_without(draft: Draft, uuids: DataFrame) -> None:
     remaining = read_store(draft).map(lambda table: table.join(uuids, "uuid", "left_anti"))
-    draft.replace_all(as_tables(remaining))
+    draft.write(replace=as_tables(remaining))
 
 
 def delete_players(folder: TableFolder, requests: DataFrame) -> Commit:
@@ -75,7 +82,7 @@ def rekey_players(folder: TableFolder, uuid_changes: DataFrame, at: datetime) ->
     store = read_store(draft)
     draft.replace(UUID_CHANGES, accounts.judge_changes(store, uuid_changes))
     moves = draft.read(UUID_CHANGES).where(F.isnull("reason"))
-    draft.patch_all(as_tables(accounts.rekey_changes(store, moves, at)))
+    draft.write(patch=as_tables(accounts.rekey_changes(store, moves, at)))
     return draft.commit()
 
 
@@ -94,9 +101,8 @@ def archive_dormant(
     dormant = sized_for_join(store.players.where(is_dormant(as_of, days)).select("uuid"))
     archived = as_tables(store.map(lambda table: table.join(dormant, "uuid", "left_semi")))
     name_tables(leaving, stored_names(staying))
-    run_together(
-        live.spark, [lambda: leaving.patch_all(archived), lambda: _rewrite_without(staying, dormant)]
-    )
+    writes = [lambda: leaving.write(patch=archived), lambda: _rewrite_without(staying, dormant)]
+    run_together(live.spark, writes)
     archive_commit = leaving.commit()
     return staying.commit(), archive_commit
 
@@ -114,11 +120,5 @@ def import_dump(
     uuids = sized_for_join(players.select("uuid"))
     counters = legacy.imported_counters(dump_counters, uuids, store.counters, at)
     rejected = legacy.rejected_rows(dump_players, dump_counters)
-    run_together(
-        folder.spark,
-        [
-            lambda: draft.patch_all([(PLAYERS, players), (COUNTERS, counters)]),
-            lambda: draft.replace(REJECTED_IMPORTS, rejected),
-        ],
-    )
+    draft.write(replace={REJECTED_IMPORTS: rejected}, patch={PLAYERS: players, COUNTERS: counters})
     return draft.commit()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ from playtally.operators.snapshots import (
 )
 from playtally.session import cached
 from playtally.sources.commits import Commit, Table, TableFolder
-from playtally.sources.store import QUARANTINE, as_tables, name_tables, read_store
+from playtally.sources.store import PLAYERS, QUARANTINE, as_tables, name_tables, read_store
 from playtally.sources.worlds import scan_runs, scan_world
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,8 @@ def _withhold_runs(snapshots: DataFrame, offenders: DataFrame) -> DataFrame:
 
 def _count_files(snapshots: DataFrame) -> FileCounts:
     files = snapshots.select(*QUARANTINE.key, "status").distinct()
-    return FileCounts(*files.agg(*outcome_counts(), F.count_if(F.col("status") == WITHHELD)).first())
+    withheld = F.count_if(F.col("status") == WITHHELD)
+    return FileCounts(*files.agg(*outcome_counts(), withheld).first())
 
 
 def sync_files(
@@ -120,7 +121,7 @@ def sync_files(
     failure the store is as it was, and the sync can simply be run again.
     """
     draft = folder.begin()
-    draft.replace_all(outdated_tables(draft, utc_now()))
+    draft.write(replace=outdated_tables(draft, utc_now()))
     with cached(parse_snapshots(files, options.namespace)) as parsed:
         snapshots = parsed
         if options.strict:
@@ -128,8 +129,9 @@ def sync_files(
             draft.patch(FAILED_RUNS, offenders.select(*FAILED_RUNS.key, "status").distinct())
             snapshots = _withhold_runs(parsed, offenders)
         counts = _count_files(snapshots)
-        changes = store_changes(read_store(draft), only_valid(snapshots), caches, options)
-        draft.patch_all([*as_tables(changes), (QUARANTINE, rejected_files(parsed))])
+        store = replace(read_store(draft), players=draft.read_players(PLAYERS, parsed))
+        changes = store_changes(store, only_valid(snapshots), caches, options)
+        draft.write(patch={**as_tables(changes), QUARANTINE: rejected_files(parsed)})
     name_tables(draft, options.table_names)
     draft.notes["last_sync"] = asdict(counts)
     commit = draft.commit()

@@ -21,17 +21,18 @@ _PRIOR_PLAYERS = 5
 def suspicious_diamond_miners(
     store: Store, min_blocks: int = 1000, threshold: float = 3.0, namespace: str = NAMESPACE
 ) -> DataFrame:
-    """The players whose share of diamond ore is over `threshold` standard deviations above the mean.
+    """The players whose share of diamond ore has a z-score above `threshold`.
 
     Only players with at least `min_blocks` mined are compared, since a small share is noisy.
     """
     diamonds = F.when(F.col("stat_key") == namespace + DIAMOND_ORE, F.col("stat_value"))
+    blocks = F.sum("stat_value").alias("blocks_mined")
     share = F.col("diamonds_mined") / F.col("blocks_mined")
     population = materialize(
         store.section("mined")
         .where(F.col("stat_value") > 0)
         .groupBy("uuid")
-        .agg(F.sum("stat_value").alias("blocks_mined"), sum_or_zero(diamonds).alias("diamonds_mined"))
+        .agg(blocks, sum_or_zero(diamonds).alias("diamonds_mined"))
         .where(F.col("blocks_mined") >= min_blocks)
         .join(store.players, "uuid")
         .select("uuid", "name", "blocks_mined", "diamonds_mined", share.alias("diamond_share"))
@@ -58,7 +59,9 @@ def unusual_players(store: Store, namespace: str = NAMESPACE) -> DataFrame:
     )
     stats = counters.where(~is_play_time)
     variety = stats.groupBy("uuid").agg(
-        F.lit("").alias("section"), F.lit(VARIETY).alias("stat_key"), F.count("*").alias("stat_value")
+        F.lit("").alias("section"),
+        F.lit(VARIETY).alias("stat_key"),
+        F.count("*").alias("stat_value"),
     )
     measures = materialize(union_all([stats, variety]).join(hours, "uuid"))
 

@@ -86,16 +86,14 @@ def return_forecast(
     players = materialize(
         _player_figures(store, namespace)
         .join(later, "uuid", "left")
-        .select("uuid", "held_out", returned.cast("double").alias("label"), features)
+        .select("uuid", "held_out", returned.alias("returned"), features)
     )
-    training = players.where(~F.col("held_out"))
+    training = players.where(~F.col("held_out")).withColumn("label", F.expr("double(returned)"))
     constant = _only_label(training, default=0.5)
     if constant is None:
         players = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training).transform(players)
     probability = vector_to_array("probability")[1] if constant is None else F.lit(constant)
-    return players.select(
-        "uuid", "held_out", (F.col("label") == 1).alias("returned"), probability.alias("probability")
-    )
+    return players.select("uuid", "held_out", "returned", probability.alias("probability"))
 
 
 def play_time_estimate(store: Store, namespace: str = NAMESPACE) -> DataFrame:
@@ -116,7 +114,8 @@ def play_time_estimate(store: Store, namespace: str = NAMESPACE) -> DataFrame:
     training = players.where(~F.col("held_out") & F.isnotnull("label"))
     constant = _only_label(training, default=0.0)
     if constant is None:
-        players = LinearRegression(regParam=_RIDGE, solver="normal").fit(training).transform(players)
+        model = LinearRegression(regParam=_RIDGE, solver="normal").fit(training)
+        players = model.transform(players)
     log_hours = F.col("prediction") if constant is None else F.lit(constant)
     estimate = F.expm1(F.greatest(log_hours, F.lit(0.0))).alias("estimated_hours")
     return players.select("uuid", "held_out", "hours_played", estimate)

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import number_array
 from playtally.operators.economy import fights
+from playtally.operators.joins import labelled
 from playtally.session import materialize, spool
 
 PASSES = 20
@@ -68,17 +69,20 @@ def _fit_in_place(pairs: DataFrame, mobs: DataFrame, passes: int) -> tuple[DataF
     players = _unrated(numbered, "uuid", "kills", "deaths", bouts)
 
     wins, strengths = listed["wins"].to_numpy(), np.ones(len(listed))
-    own, opposed = F.col("strength"), F.col("opposed")
-    load = F.aggregate("bouts", F.lit(0.0), lambda x, b: x + b["fights"] / (own + opposed[b["mob"]]))
-    updated = _updated(F.col("wins"), own, load)
-    mob_load = F.sum(F.col("fights") / (own + opposed[F.col("mob")]))
+    own = F.col("strength")
+
+    def weight(bout: Column) -> Column:
+        return bout["fights"] / (own + F.col("opposed")[bout["mob"]])
+
+    load = F.aggregate("bouts", F.lit(0.0), lambda total, bout: total + weight(bout))
+    updated, mob_load = _updated(F.col("wins"), own, load), F.sum(weight(F.col("bout")))
     for done in range(1, passes + 1):
-        current = number_array(strengths.tolist(), "double")
-        players = players.withColumn("opposed", current).withColumn("strength", updated).drop("opposed")
+        current = {"opposed": number_array(strengths.tolist(), "double")}
+        players = players.withColumns(current).withColumn("strength", updated).drop("opposed")
         if done % _PASSES_PER_CHECKPOINT == 0:
             players = materialize(players)
-        met = players.select(own, F.inline("bouts")).withColumn("opposed", current)
-        loads = dict(met.groupBy("mob").agg(mob_load).collect())
+        met = players.select(own, F.explode("bouts").alias("bout")).withColumns(current)
+        loads = dict(met.groupBy("bout.mob").agg(mob_load).collect())
         strengths = _updated(wins, strengths, np.array([loads[mob] for mob in range(len(listed))]))
     rated = listed.drop_columns("strength").append_column("strength", pa.array(strengths))
     return players, spark.createDataFrame(rated)
@@ -93,6 +97,8 @@ def strength_ratings(
     mobs = _unrated(pairs, "stat_key", "deaths", "kills")
     fit = _fit_in_place if mobs.count() <= max_listed_mobs else _fit_by_joins
     players, mobs = fit(pairs, mobs, passes)
-    return players.select(F.lit("player").alias("kind"), F.col("uuid").alias("fighter"), *_RATING).union(
-        mobs.select(F.lit("mob"), "stat_key", *_RATING)
-    )
+    rated = {
+        "player": players.select(F.col("uuid").alias("fighter"), *_RATING),
+        "mob": mobs.select(F.col("stat_key").alias("fighter"), *_RATING),
+    }
+    return labelled("kind", rated)

@@ -52,7 +52,8 @@ def _occupied_centres(profiles: DataFrame, styles: int, seed: int) -> tuple[Poin
         if len(centres) == styles:
             break
         # k-means can come back short; the profile that fits worst then starts another cluster.
-        gap, farthest = assigned.agg(F.max(F.struct(F.array_min("distances"), "profile"))).first()[0]
+        worst_fit = F.max(F.struct(F.array_min("distances"), "profile"))
+        gap, farthest = assigned.agg(worst_fit).first()[0]
         if gap == 0:
             break
         centres.append(farthest)

@@ -75,7 +75,9 @@ def _with_bucket_sizes(members: DataFrame) -> DataFrame:
     return materialize(join_back(members, sizes.where(F.col("members") > 1), ["bucket"]))
 
 
-def _split_by_rare_triples(crowd: DataFrame, triples: DataFrame, min_similarity: float) -> DataFrame:
+def _split_by_rare_triples(
+    crowd: DataFrame, triples: DataFrame, min_similarity: float
+) -> DataFrame:
     """New buckets for the `crowd`: the old one combined with each of a profile's rarest triples."""
     sizes = crowd.select(F.col("member").alias("uuid"), "size").distinct()
     tokens = materialize(join_back(triples.select("uuid", "token"), sizes, ["uuid"]))
@@ -87,7 +89,8 @@ def _split_by_rare_triples(crowd: DataFrame, triples: DataFrame, min_similarity:
         .where((F.col("rarer") <= spare) & (F.col("count") > 1))
         .select(F.col("uuid").alias("member"), "token")
     )
-    return crowd.join(rarest, "member").select(F.xxhash64("bucket", "token").alias("bucket"), "member")
+    bucket = F.xxhash64("bucket", "token").alias("bucket")
+    return crowd.join(rarest, "member").select(bucket, "member")
 
 
 def _candidates(originals: DataFrame, triples: DataFrame, min_similarity: float) -> DataFrame:

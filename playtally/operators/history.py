@@ -65,7 +65,8 @@ def daily_play_time(snapshots: DataFrame, namespace: str = NAMESPACE) -> DataFra
             (wide_sum(F.col("gain")).cast("double") / TICKS_PER_HOUR).alias("hours_played"),
         )
     )
-    return synced.join(first_synced, "play_date", "left").join(played, "play_date", "left").fillna(0)
+    days = synced.join(first_synced, "play_date", "left").join(played, "play_date", "left")
+    return days.fillna(0)
 
 
 def counter_history(snapshots: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def pairs_within(members: DataFrame) -> DataFrame:
     `members` is the bucket's size. A large bucket is cut into blocks, and every two blocks meet
     under a join key of their own, so no task gets the whole bucket.
     """
-    tiled = members.select("bucket", "member", own_block("member", "members"), every_block("members"))
+    blocks = own_block("member", "members"), every_block("members")
+    tiled = members.select("bucket", "member", *blocks)
     left, right = tiled.toDF("bucket", "a", "x", "y"), tiled.toDF("bucket", "b", "y", "x")
     pairs = left.join(right, ["bucket", "x", "y"]).where(F.col("a") < F.col("b"))
     return pairs.select("bucket", "a", "b")

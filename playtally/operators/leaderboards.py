@@ -165,12 +165,12 @@ def leaderboard_movement(
         .unpivot("uuid", ["old", "new"], "board", "total")
         .where(F.isnotnull("total"))
     )
-    # At most twice the size of the board.
-    leaders = F.broadcast(top_per_group(totals, ["board"], best_first("total"), size).select("uuid"))
+    # At most twice the size of the board, so it is safe to broadcast.
+    leaders = top_per_group(totals, ["board"], best_first("total"), size).select("uuid")
     placed = sum_ahead(totals, "board", best_first("total"), F.lit(1), "ahead")
     figures = {"total": F.col("total"), "position": F.col("ahead") + 1}
     return (
-        placed.join(leaders, "uuid", "left_semi")
+        placed.join(F.broadcast(leaders), "uuid", "left_semi")
         .groupBy("uuid")
         .agg(
             *(

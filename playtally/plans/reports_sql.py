@@ -1,4 +1,4 @@
-"""The results of `plans.reports` in DuckDB's SQL, in which nulls sort last unless told otherwise."""
+"""The results of `plans.reports` in DuckDB's SQL, in which nulls sort last by default."""
 
 from __future__ import annotations
 

@@ -25,7 +25,8 @@ def _backfilled(
     **more: Recording,
 ) -> Commit:
     folder = output_folder(spark, output, "stream")
-    replay(job, folder, {"files": Recording(InputTables(spark, data_dir).files(), "arrived_at"), **more})
+    files = Recording(InputTables(spark, data_dir).files(), "arrived_at")
+    replay(job, folder, {"files": files, **more})
     return folder.open()
 
 

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from playtally.model import SECTIONS, TEXT
-from playtally.operators.joins import REMOVED, join_back, present, union_all
-from playtally.session import run_together
+from playtally.operators.joins import REMOVED, join_back, present, sized_for_join, union_all
+from playtally.session import materialize, run_together
 from playtally.sources.filesystem import Files, escape_glob
 
 MAX_PATCHES = 8
+SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 # Piled-up patches are folded into the base once they reach this share of its size. Below it they
 # are only folded into each other.
@@ -90,8 +91,19 @@ class Commit:
             rows = present(self._patched(table, rows))
         return rows.drop(_LAYER)
 
+    def read_players(self, table: Table, players: DataFrame) -> DataFrame:
+        """At least the table's rows for the uuids in `players`, to be joined to a batch of them.
+
+        A large table is scanned once and cut down to those rows, so that no later join shuffles it.
+        """
+        rows = self.read(table)
+        if sum(layer["bytes"] for layer in self._layers(table)) <= SMALL_TABLE_BYTES:
+            return rows
+        uuids = sized_for_join(players.select("uuid").distinct())
+        return materialize(rows.join(uuids, "uuid", "left_semi").select(*rows.columns))
+
     def _layers(self, table: Table) -> list[dict]:
-        return self._tables[table.name]["layers"]
+        return self._tables[table.name]["layers"] if table.name in self._tables else []
 
     def _path(self, layer: Mapping) -> str:
         return layer.get("adopted") or f"{self.folder.location}/{layer['path']}"
@@ -102,11 +114,9 @@ class Commit:
         if "adopted" in first:
             return self.spark.read.schema(schema).parquet(*paths)
         partitions = [_LAYER, _GROUP] if first["by_section"] else [_LAYER]
-        rows = (
-            self.spark.read.schema(StructType([*schema, *(StructField(p, TEXT) for p in partitions)]))
-            .option("basePath", self._path(first).rpartition("/")[0])
-            .parquet(*paths)
-        )
+        fields = [*schema, *(StructField(name, TEXT) for name in partitions)]
+        reader = self.spark.read.schema(StructType(fields))
+        rows = reader.option("basePath", self._path(first).rpartition("/")[0]).parquet(*paths)
         if not first["by_section"]:
             return rows
         # Taking the section from the partition column lets a filter on it skip whole folders.
@@ -149,7 +159,7 @@ class Draft(Commit):
             layer["has_other_sections"] = self.folder.files.is_folder(f"{path}/{_GROUP}={_OTHER}")
         else:
             rows.write.parquet(path)
-        return layer
+        return {**layer, "bytes": self.folder.files.size(path)}
 
     def _list(self, table: Table, schema: StructType, layers: list[dict]) -> None:
         self._tables[table.name] = {"schema": schema.toNullable().jsonValue(), "layers": layers}
@@ -157,7 +167,8 @@ class Draft(Commit):
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as the table, without copying or ever changing it."""
         schema = self.spark.read.parquet(escape_glob(path)).schema
-        self._list(table, schema, [{"adopted": self.folder.files.qualified(path)}])
+        files = self.folder.files
+        self._list(table, schema, [{"adopted": files.qualified(path), "bytes": files.size(path)}])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
@@ -177,19 +188,21 @@ class Draft(Commit):
     def _fold(self, table: Table) -> None:
         schema = self.schema(table)
         base, *patches = self._layers(table)
-        base_size, *sizes = (self.folder.files.size(self._path(x)) for x in (base, *patches))
-        if len(patches) == 1 or sum(sizes) >= _REWRITE_SHARE * base_size:
+        patch_bytes = sum(layer["bytes"] for layer in patches)
+        if len(patches) == 1 or patch_bytes >= _REWRITE_SHARE * base["bytes"]:
             self.replace(table, self.read(table))
         else:
             self._list(table, schema, [base, self._write(table, self._patched(table))])
 
-    def replace_all(self, tables: Sequence[tuple[Table, DataFrame]]) -> None:
-        """`replace` several tables at the same time."""
-        run_together(self.spark, [partial(self.replace, *pair) for pair in tables])
-
-    def patch_all(self, tables: Sequence[tuple[Table, DataFrame]]) -> None:
-        """`patch` several tables at the same time."""
-        run_together(self.spark, [partial(self.patch, *pair) for pair in tables])
+    def write(
+        self,
+        replace: Mapping[Table, DataFrame] | None = None,
+        patch: Mapping[Table, DataFrame] | None = None,
+    ) -> None:
+        """Replace and patch several tables at the same time."""
+        writes = [partial(self.replace, *pair) for pair in (replace or {}).items()]
+        writes += [partial(self.patch, *pair) for pair in (patch or {}).items()]
+        run_together(self.spark, writes)
 
     def commit(self) -> Commit:
         """Publish all writes at once. Raises FileExistsError if another writer came first."""

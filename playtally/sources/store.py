@@ -24,9 +24,9 @@ QUARANTINE = Table(
 )
 
 
-def as_tables(store: Store) -> list[tuple[Table, DataFrame]]:
-    """A store's three DataFrames, each with the table that keeps it."""
-    return [(PLAYERS, store.players), (RAW, store.raw), (COUNTERS, store.counters)]
+def as_tables(store: Store) -> dict[Table, DataFrame]:
+    """A store's three DataFrames, by the table that keeps them."""
+    return {PLAYERS: store.players, RAW: store.raw, COUNTERS: store.counters}
 
 
 def read_store(commit: Commit) -> Store:
@@ -53,7 +53,7 @@ def read_tables(commit: Commit) -> dict[str, DataFrame]:
 def save_store(folder: TableFolder, store: Store, names: TableNames | None = None) -> Commit:
     """Write all three tables anew and commit them together."""
     draft = folder.begin()
-    draft.replace_all(as_tables(store))
+    draft.write(replace=as_tables(store))
     name_tables(draft, names)
     return draft.commit()
 

@@ -63,7 +63,8 @@ def _fetched(
     """A run holds one file per player, so its id also serves to order a player's files."""
     run = [run_id.alias("run_id"), sync_ts.alias("sync_ts")]
     name = F.element_at("steps", -1).alias("file_name")
-    files = stats.where(F.size("steps") == depth).select(run_id.alias("file_id"), *run, name, "body")
+    outside_subfolders = stats.where(F.size("steps") == depth)
+    files = outside_subfolders.select(run_id.alias("file_id"), *run, name, "body")
     return Fetched(files, caches.select(*run, "body"))
 
 

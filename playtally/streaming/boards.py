@@ -84,8 +84,9 @@ def live_leaderboard(
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(folder.spark.sparkContext.defaultParallelism),
     }
+    writer = leaders.writeStream.outputMode("complete").foreachBatch(publish)
     with default_settings(folder.spark, state):
-        return start(leaders.writeStream.outputMode("complete").foreachBatch(publish), folder, every)
+        return start(writer, folder, every)
 
 
 def _summarize(draft: Draft, weighted_values: DataFrame) -> None:
@@ -129,7 +130,7 @@ def live_popularity(
         new, held = (F.col(part).dropFields("value") for part in ("new", "held"))
         moves = materialize(
             unsynced(latest, store.players, "new.sync_ts")
-            .join(draft.read(HOLDINGS), "uuid", "left")
+            .join(draft.read_players(HOLDINGS, snapshots), "uuid", "left")
             .where(F.isnull(held) | (new > held))
         )
         displaced = stored.join(moves.where(F.isnull("held")), "uuid", "left_semi")

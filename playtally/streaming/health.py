@@ -11,7 +11,6 @@ from playtally.functions.time import elapsed, hour_start
 from playtally.model import NAMESPACE
 from playtally.operators.joins import union_all
 from playtally.operators.snapshots import REJECTED, parse_snapshots
-from playtally.session import run_together
 from playtally.sources.commits import Draft, Table, TableFolder
 from playtally.streaming.batches import SEEN_FILES, commit_each_batch, first_deliveries
 
@@ -37,11 +36,12 @@ def feed_health(
     Each batch adds to the stored figures, so a late file corrects the hour it belongs to.
     """
     sync_ts, arrived_at = F.col("sync_ts"), F.col("arrived_at")
+    is_late = arrived_at > sync_ts + F.make_dt_interval(secs=F.lit(late_seconds))
     deliveries = parse_snapshots(files, namespace).select(
         "file_id",
         hour_start(sync_ts).alias("hour_start"),
         F.col("status").isin(*REJECTED).cast("int").alias("bad_files"),
-        (arrived_at > sync_ts + F.make_dt_interval(secs=F.lit(late_seconds))).cast("int").alias("late_files"),
+        is_late.cast("int").alias("late_files"),
         elapsed("SECOND", sync_ts, arrived_at).alias("max_delay_seconds"),
     )
 
@@ -55,9 +55,6 @@ def feed_health(
         sums = [sum_or_zero(count).alias(count) for count in _COUNTS]
         delay = F.max("max_delay_seconds").alias("max_delay_seconds")
         hours = union_all(figures).groupBy("hour_start").agg(*sums, delay)
-        seen = new.select("file_id")
-        run_together(
-            folder.spark, [lambda: draft.replace(HOURS, hours), lambda: draft.patch(SEEN_FILES, seen)]
-        )
+        draft.write(replace={HOURS: hours}, patch={SEEN_FILES: new.select("file_id")})
 
     return commit_each_batch(deliveries, folder, apply, every)

@@ -44,7 +44,7 @@ def name_files(
         waiting = in_span_of(draft.read(NAMED_FILES), entries, "run_id").where(F.isnull("name"))
         corrected = waiting.join(new_names, ["run_id", "uuid"], "left_semi").select(*_FILE)
         named = resolve_names(corrected.union(arrived).distinct(), names)
-        draft.patch_all([(NAMED_FILES, named), (NAMES, new_names)])
+        draft.write(patch={NAMED_FILES: named, NAMES: new_names})
 
     both = union_all([valid_snapshots(files, namespace).select(*_FILE), cache_entries(caches)])
     return commit_each_batch(both, folder, apply, every)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.time import EPOCH, elapsed, moment
 from playtally.model import FILE_ORDER, NAMESPACE
-from playtally.operators.joins import REMOVED, join_back, union_all
+from playtally.operators.joins import REMOVED, skew_ready, union_all
 from playtally.operators.sequences import with_neighbours
 from playtally.operators.snapshots import play_ticks, valid_snapshots
+from playtally.session import materialize
 from playtally.sources.commits import Draft, Table, TableFolder
 from playtally.streaming.batches import SEEN_FILES, commit_each_batch, first_deliveries
 
@@ -28,13 +31,21 @@ ALERTS = Table(
     " previous_ticks long",
     key=("file_id",),
 )
-READINGS = Table("readings", "file_id long, uuid string, sync_ts timestamp_ntz, ticks long")
 
-_READING = ("file_id", "uuid", "sync_ts", "ticks")
+# Every comparison of a reading with the one before it, and each player's newest reading.
+_READING = "struct<sync_ts:timestamp_ntz, file_id:long, ticks:long>"
+COMPARISONS = Table("comparisons", f"uuid string, reading {_READING}, previous {_READING}")
+LATEST = Table("latest", f"uuid string, reading {_READING}", key=("uuid",))
 
 
 def _readings(files: DataFrame, namespace: str) -> DataFrame:
-    return valid_snapshots(files, namespace).withColumn("ticks", play_ticks(namespace)).select(*_READING)
+    ticks = play_ticks(namespace).alias("ticks")
+    return valid_snapshots(files, namespace).select("uuid", *FILE_ORDER, ticks)
+
+
+def _earliest(readings: DataFrame) -> datetime:
+    """The first `sync_ts`. As a constant in a filter, it lets scans skip the older files."""
+    return readings.agg(F.min("sync_ts")).first()[0] or datetime.max
 
 
 def session_changes(stored: DataFrame, readings: DataFrame, gap_minutes: int) -> DataFrame:
@@ -86,42 +97,50 @@ def play_sessions(
     namespace: str = NAMESPACE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table `SESSIONS`, open ones included. A longer gap between files starts a new one."""
+    """Keep the table `SESSIONS`, open ones included. Files further apart are in two."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         new = first_deliveries(batch, draft.read(SEEN_FILES))
-        changes = session_changes(draft.read(SESSIONS), new, gap_minutes)
-        draft.patch_all([(SESSIONS, changes), (SEEN_FILES, new.select("file_id"))])
+        in_reach = F.col("session_end") >= moment(_earliest(new) - timedelta(minutes=gap_minutes))
+        changes = session_changes(draft.read(SESSIONS).where(in_reach), new, gap_minutes)
+        draft.write(patch={SESSIONS: changes, SEEN_FILES: new.select("file_id")})
 
     return commit_each_batch(_readings(files, namespace), folder, apply, every)
 
 
-def alert_changes(alerts: DataFrame, history: DataFrame, readings: DataFrame) -> DataFrame:
-    """The patch by which new `readings` raise, correct and withdraw the stored `alerts`.
+def _compared(new: DataFrame, draft: Draft) -> DataFrame:
+    """`COMPARISONS` for the `new` readings, and for stored ones that a new one comes just before.
 
-    A reading is judged when it is new or a new one has come just before it. Of the `history` ahead
-    of a player's new readings only the last matters, and the rest never reaches the window.
+    The history is read only from the batch's earliest time on. A player's last reading before that
+    is either their newest, or was compared with one of those read.
     """
-    place = F.struct(*FILE_ORDER)
-    firsts = readings.groupBy("uuid").agg(F.min(place).alias("first_new"))
-    context = (
-        join_back(history, firsts, ["uuid"])
-        .groupBy("uuid", F.when(place > F.col("first_new"), F.col("file_id")))
-        .agg(F.max(F.struct(*FILE_ORDER, "ticks")).alias("last"))
-        .select("uuid", "last.*")
+    recent = draft.read(COMPARISONS).where(F.col("reading.sync_ts") >= moment(_earliest(new)))
+    stored = (
+        recent.select("uuid", F.explode(F.array("reading", "previous")).alias("reading"))
+        .union(draft.read(LATEST))
+        .join(skew_ready(new.select("uuid").distinct(), "uuid"), "uuid", "left_semi")
+        .dropna()
+        .distinct()
     )
-    previous = {"previous_file_id": "file_id", "previous_ticks": "ticks", "follows_new": "is_new"}
-    judged = with_neighbours(
-        union_all([context, readings.withColumn("is_new", F.lit(True))]),
-        ["uuid"],
-        FILE_ORDER,
-        before=previous,
-    ).where(F.col("is_new") | F.col("follows_new"))
-    fell = F.coalesce(F.col("ticks") < F.col("previous_ticks"), F.lit(False))
-    return (
-        judged.join(alerts.select("file_id", F.lit(True).alias("raised")), "file_id", "left")
-        .where(fell | F.col("raised"))
-        .select(*_READING, "previous_file_id", "previous_ticks", (~fell).alias(REMOVED))
+    arrived = new.select("uuid", F.struct(*FILE_ORDER, "ticks").alias("reading"))
+    readings = union_all([stored, arrived.withColumn("is_new", F.lit(True))])
+    order = [f"reading.{column}" for column in FILE_ORDER]
+    before = {"previous": "reading", "follows_new": "is_new"}
+    paired = with_neighbours(readings, ["uuid"], order, before, after={"next": "reading.file_id"})
+    return paired.where(F.col("is_new") | F.col("follows_new"))
+
+
+def _alert_changes(compared: DataFrame) -> DataFrame:
+    """The patch that raises and corrects alerts, and withdraws any that no longer hold."""
+    fell = (F.col("reading.ticks") < F.col("previous.ticks")).eqNullSafe(True)
+    return compared.where(fell | F.isnull("is_new")).select(
+        "reading.file_id",
+        "uuid",
+        "reading.sync_ts",
+        "reading.ticks",
+        F.col("previous.file_id").alias("previous_file_id"),
+        F.col("previous.ticks").alias("previous_ticks"),
+        (~fell).alias(REMOVED),
     )
 
 
@@ -135,10 +154,11 @@ def rollback_alerts(
     """
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        history = draft.read(READINGS)
-        new = first_deliveries(batch, history)
-        changes = alert_changes(draft.read(ALERTS), history, new)
-        draft.patch_all([(ALERTS, changes), (READINGS, new)])
+        new = first_deliveries(batch, draft.read(COMPARISONS).select("reading.file_id"))
+        compared = materialize(_compared(new, draft))
+        latest = compared.where(F.isnull("next")).select("uuid", "reading")
+        log = compared.select("uuid", "reading", "previous")
+        draft.write(patch={ALERTS: _alert_changes(compared), COMPARISONS: log, LATEST: latest})
 
     readings = _readings(files, namespace).where(F.isnotnull("ticks"))
     return commit_each_batch(readings, folder, apply, every)

@@ -56,9 +56,9 @@ def _origins_of(store: Store, known: DataFrame) -> DataFrame:
     named_at = F.coalesce(F.when(untouched, F.col("origin.cached_name.sync_ts")), last_seen)
     times = {"cached_name": F.when(F.isnotnull("name"), named_at), "body": last_seen}
     parts = (origin(part, times.get(part, F.col(part))).alias(part) for part in PARTS)
-    sections = store.counters.groupBy("uuid").pivot("section", list(SECTIONS)).agg(F.max("updated_at"))
+    sections = store.counters.groupBy("uuid").pivot("section", list(SECTIONS))
     return (
-        store.players.join(sections, "uuid", "full")
+        store.players.join(sections.agg(F.max("updated_at")), "uuid", "full")
         .join(known, "uuid", "left")
         .select("uuid", F.struct(*parts).alias("origin"))
     )
@@ -74,13 +74,13 @@ def _winning_parts(valid: DataFrame, names: DataFrame, draft: Draft) -> DataFram
     return (
         merge.newest_parts(valid, ["body", *SECTIONS])
         .join(merge.sightings(valid, names), "uuid")
-        .join(draft.read(ORIGINS), "uuid", "left")
-        .join(draft.read(PLAYERS), "uuid", "left")
+        .join(draft.read_players(ORIGINS, valid), "uuid", "left")
+        .join(draft.read_players(PLAYERS, valid), "uuid", "left")
         .withColumns({part: if_newer(part) for part in PARTS})
     )
 
 
-def _patches(parts: DataFrame, player_columns: list[str]) -> list[tuple[Table, DataFrame]]:
+def _patches(parts: DataFrame, player_columns: list[str]) -> dict[Table, DataFrame]:
     players = parts.withColumns(
         {
             "name": F.coalesce("cached_name.value", "name"),
@@ -94,7 +94,7 @@ def _patches(parts: DataFrame, player_columns: list[str]) -> list[tuple[Table, D
         merge.counter_changes(merge.section_rows(parts)),
     )
     origins = (F.coalesce(F.col(p).dropFields("value"), F.col("origin")[p]).alias(p) for p in PARTS)
-    return [*as_tables(changes), (ORIGINS, parts.select("uuid", F.struct(*origins).alias("origin")))]
+    return {**as_tables(changes), ORIGINS: parts.select("uuid", F.struct(*origins).alias("origin"))}
 
 
 def sync_stream(
@@ -116,7 +116,8 @@ def sync_stream(
         names = cached_names(in_span_of(read_caches(), snapshots, "run_id"))
         player_columns = (draft.schema(PLAYERS) or PLAYERS.schema).names
         parts = materialize(_winning_parts(only_valid(snapshots), names, draft))
-        draft.patch_all([*_patches(parts, player_columns), (QUARANTINE, rejected_files(snapshots))])
+        rejected = rejected_files(snapshots)
+        draft.write(patch={**_patches(parts, player_columns), QUARANTINE: rejected})
         name_tables(draft, table_names)
         draft.notes["origins_of_version"] = draft.version
 

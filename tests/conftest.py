@@ -69,6 +69,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Makes the jobs treat every stored table as a large one."""
+    monkeypatch.setattr("playtally.sources.commits.SMALL_TABLE_BYTES", 0)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return TableFolder(spark, str(tmp_path / "tables"))

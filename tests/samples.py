@@ -75,7 +75,7 @@ _BROKEN_BODIES = [
     "",
     '{"stats":{"game:mined":{"a":1}',
     '{"stats":{}} {}',
-    '﻿{"stats":{}}',
+    '\N{BYTE ORDER MARK}{"stats":{}}',
     '{"stats":{},"x":NaN}',
     "[]",
     '{"stats":null}',
@@ -93,13 +93,15 @@ def _awkward_body(rng: random.Random) -> str | None:
         if rng.random() < (0.85 if name in ("mined", "custom") else 0.3):
             keys = rng.sample(_KEYS, rng.randrange(len(_KEYS)))
             values = (rng.choice(_ODD_VALUES if rng.random() < 0.05 else [0, 1, 900]) for _ in keys)
-            sections[name] = dict(zip(keys, values)) if rng.random() < 0.95 else rng.choice([None, 3])
+            intact = rng.random() < 0.95
+            sections[name] = dict(zip(keys, values)) if intact else rng.choice([None, 3])
     return document(**sections)
 
 
 def _awkward_feed(rng: random.Random, uuids: list[str]) -> dict[str, list]:
     """Files and caches. One account has a third of the files, and a third of all files is late."""
-    runs = {n: hour(rng.choice([-24, 0, 120, 336, 1000]) + rng.randrange(24) / 2) for n in range(60)}
+    bursts = [-24, 0, 120, 336, 1000]
+    runs = {n: hour(rng.choice(bursts) + rng.randrange(24) / 2) for n in range(60)}
     files, latest = [], {}
     for file_id in range(450):
         uuid, run_id = "busy" if file_id % 3 == 0 else rng.choice(uuids), rng.randrange(len(runs))

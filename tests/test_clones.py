@@ -24,7 +24,8 @@ def test_copies_are_found_in_a_crowd_that_shares_a_starter_kit(cluster_like, mon
     rows = [(uuid, "mined", *stat) for uuid, stats in profiles.items() for stat in stats]
     rows += [("copy0", "used", "x", 0), ("copy1", "used", "x", None)]
     large = sorted((uuid, stats) for uuid, stats in profiles.items() if len(stats) >= 20)
-    compared = ((a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large, 2))
+    pairs = combinations(large, 2)
+    compared = ((a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in pairs)
     expected = {pair for pair in compared if pair[3] >= 0.8}
 
     found = rows_of(clones.cloned_accounts(frame(cluster_like, "counters", rows)))

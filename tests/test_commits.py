@@ -5,12 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from playtally.model import SECTIONS, TableNames
 from playtally.operators.joins import REMOVED
 from playtally.sources.commits import Table, TableFolder
-from playtally.sources.store import STORE_TABLES, as_tables, read_store, read_tables, save_store
+from playtally.sources.store import as_tables, read_store, read_tables, save_store
 from playtally.sources.tables import InputTables
 from tests.by_hand import Ledger
 from tests.compare import rows_of
@@ -20,8 +19,8 @@ LOG = Table("log", "k long, v long")
 
 
 def test_an_absent_store_is_empty_and_has_the_declared_schemas(folder):
-    opened = as_tables(read_store(folder.open()))
-    assert [(rows.schema, rows.count()) for _, rows in opened] == [(t.schema, 0) for t in STORE_TABLES]
+    for table, rows in as_tables(read_store(folder.open())).items():
+        assert (rows.schema, rows.count()) == (table.schema, 0)
 
 
 def test_a_store_survives_saving_unchanged_however_often(spark, awkward, awkward_dir, folder):
@@ -45,10 +44,10 @@ def test_patches_read_the_same_before_and_after_folding(
     spark, tmp_path, max_patches, base_rows, layers
 ):
     folder, rng = TableFolder(spark, str(tmp_path), max_patches), random.Random(0)
-    base = spark.range(base_rows, numPartitions=1).select(F.col("id").alias("k"), F.xxhash64("id").alias("v"))
+    base = spark.range(base_rows, numPartitions=1).selectExpr("id AS k", "xxhash64(id) AS v")
     pairs, log = rows_of(base), rows_of(base)
     draft = folder.begin()
-    draft.replace_all([(PAIRS, base), (LOG, base)])
+    draft.write(replace={PAIRS: base, LOG: base})
     draft.commit()
     for number in range(6):
         gone, *kept = rng.sample(range(8), 3)
@@ -56,7 +55,7 @@ def test_patches_read_the_same_before_and_after_folding(
         patch = [(gone, None, True), *((*row, None) for row in added)]
         rows = spark.createDataFrame(patch, f"k long, v long, {REMOVED} boolean").coalesce(1)
         draft = folder.begin()
-        draft.patch_all([(PAIRS, rows), (LOG, rows.dropna(subset="v").drop(REMOVED))])
+        draft.write(patch={PAIRS: rows, LOG: rows.dropna(subset="v").drop(REMOVED)})
         commit = draft.commit()
         pairs = [row for row in pairs if row[0] not in (gone, *kept)] + added
         log += added

@@ -124,7 +124,8 @@ def test_held_out_play_time_influences_no_estimate(spark, awkward, awkward_dir):
 
 def test_forecasts_need_no_training_rows(spark, empty_dir):
     store, snapshots = store_of(spark, [("held0",)]), fetched(spark, empty_dir)
-    assert forecasts.return_forecast(store, snapshots, NOW).collect() == [("held0", True, False, 0.5)]
+    forecast = forecasts.return_forecast(store, snapshots, NOW)
+    assert forecast.collect() == [("held0", True, False, 0.5)]
     assert forecasts.play_time_estimate(store).collect() == [("held0", True, None, 0.0)]
 
 
@@ -159,7 +160,8 @@ def test_a_bot_and_an_exploit_score_highest_but_a_veteran_does_not(spark):
     for uuid, played in hours.items():
         for stat in range(8):
             boost = 30 if uuid == "bot" else 500 if (uuid, stat) == ("exploit", 3) else 1
-            rows.append((uuid, "mined", f"k{stat}", int(played * boost * rng.lognormvariate(4, 0.4))))
+            value = int(played * boost * rng.lognormvariate(4, 0.4))
+            rows.append((uuid, "mined", f"k{stat}", value))
     players = [(uuid,) for uuid in [*hours, "timeless"]]
     store = store_of(spark, players, counters=[*rows, ("timeless", "mined", "k0", 1)])
     ranked = anomalies.unusual_players(store).orderBy(F.desc("score")).collect()

@@ -16,13 +16,13 @@ STORE_INPUTS = ("players", "player_stats", "counters")
 
 
 def contents(commit):
-    return [rows_of(rows) for _, rows in as_tables(read_store(commit))]
+    return [rows_of(rows) for rows in as_tables(read_store(commit)).values()]
 
 
 @pytest.fixture
 def old_store(spark, tmp_path, folder):
     players, counters = str(tmp_path / "players"), str(tmp_path / "counters")
-    spark.createDataFrame([("a", "Ann", 7)], "uuid string, name string, clan int").write.parquet(players)
+    spark.createDataFrame([("a", "Ann", 7)], ["uuid", "name", "clan"]).write.parquet(players)
     spark.createDataFrame([("a", "used")], "uuid string, section string").write.parquet(counters)
     adopt_store(folder, players, counters=counters)
     return folder

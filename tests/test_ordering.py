@@ -26,7 +26,8 @@ def events(cluster_like):
         (key, hour(rng.choice([0, 24, 48, 900]) + rng.randrange(-8, 8) / 4), n, rng.choice("aaab"))
         for n, key in enumerate(keys)
     ]
-    return cluster_like.createDataFrame(rows, "key string, time timestamp_ntz, id long, value string")
+    schema = "key string, time timestamp_ntz, id long, value string"
+    return cluster_like.createDataFrame(rows, schema)
 
 
 def test_neighbours_equal_lag_and_lead(events):
@@ -89,7 +90,7 @@ def test_components_equal_merging_sets(cluster_like):
     for edge in map(set, edges):
         touched = [group for group in expected if group & edge]
         expected = [group for group in expected if not group & edge] + [edge.union(*touched)]
-    graph = cluster_like.createDataFrame([*edges, *edges[:9], (5, None), (-1, -1)], "a long, b long")
+    graph = cluster_like.createDataFrame([*edges, *edges[:9], (5, None), (-1, -1)], ["a", "b"])
     labelled = rows_of(connected_components(graph).select("label", "node"))
     found = [[node for _, node in rows] for _, rows in groupby(labelled, lambda row: row[0])]
     assert sorted(found) == sorted(map(sorted, expected))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from playtally.operators.joins import join_back, sized_for_join
 from playtally.operators.leaderboards import leaderboard
 from playtally.operators.sequences import with_neighbours
-from playtally.plans import ingest, insights, reports
+from playtally.plans import ingest, reports
+from playtally.plans.insights import weekly_top_miners
 from playtally.session import default_settings, materialize, scratch_folder
 from playtally.sources.store import COUNTERS, read_store, save_store
 from tests.samples import frame, store_of
@@ -31,7 +32,7 @@ def largest_share(rows: DataFrame) -> float:
 
 @pytest.mark.parametrize(
     "plan",
-    [ingest.flatten_counters, ingest.sync_report, ingest.section_census, insights.weekly_top_miners],
+    [ingest.flatten_counters, ingest.sync_report, ingest.section_census, weekly_top_miners],
 )
 def test_files_are_parsed_once_and_in_the_jvm(cluster_like, small_dir, plan):
     text = plan_of(plan(cluster_like, small_dir))
@@ -61,7 +62,8 @@ def test_a_stored_section_is_read_from_its_own_folders_only(spark, folder):
     draft.patch(COUNTERS, frame(spark, "counters", rows))
     text = plan_of(leaderboard(read_store(draft.commit()), "mined"))
     scans = [line for line in text.splitlines() if "FileScan" in line and "section_group" in line]
-    assert scans and all(re.search(r"PartitionFilters: .*= mined.* PushedFilters", s) for s in scans)
+    assert scans
+    assert all(re.search(r"PartitionFilters: .*= mined.* PushedFilters", s) for s in scans)
 
 
 def test_a_side_is_broadcast_only_if_it_measures_small(spark):

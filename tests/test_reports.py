@@ -44,7 +44,8 @@ def test_quotients_round_half_away_from_zero_to_four_places(spark):
     counters = [(str(n), "mined", "x", int(n == 0)) for n in range(32)]
     counters += [("a", "custom", "game:play_time", 100_000), ("b", "custom", "game:play_time", 18)]
     store = store_of(spark, [("a",), ("b",)], counters=counters)
-    assert economy.key_popularity(store.counters, "mined").first().avg_per_player == Decimal("0.0313")
+    popularity = economy.key_popularity(store.counters, "mined")
+    assert popularity.first().avg_per_player == Decimal("0.0313")
     hours = [row.hours_played for row in leaderboards.playtime_hours(store).collect()]
     assert hours == [Decimal("1.3889"), Decimal("0.0003")]
 
@@ -52,7 +53,7 @@ def test_quotients_round_half_away_from_zero_to_four_places(spark):
 def test_a_tie_at_the_end_of_a_board_goes_to_the_smaller_uuids(spark):
     uuids = [f"{n:03}" for n in reversed(range(102))]
     counters = [(uuid, "mined", "x", None if uuid == "000" else 5) for uuid in uuids]
-    store = store_of(spark, [(u, u) for u in uuids], counters=[*counters, ("ghost", "mined", "x", 9)])
+    store = store_of(spark, zip(uuids, uuids), counters=[*counters, ("ghost", "mined", "x", 9)])
     board = leaderboards.leaderboard(store, "mined").collect()
     assert [row.name for row in board] == sorted(uuids)[1:101]
 
@@ -84,5 +85,5 @@ def test_views_answer_sql_and_replace_earlier_definitions(spark, namesakes):
     catalog.register_views(namesakes, NOW, loose_names=True)
     assert rows_of(spark.sql(lookup)) == [(2,), (3,)]
     assert rows_of(spark.sql("SELECT death_count FROM v_player_deaths LIMIT 1")) == [(4,)]
-    joined = "SELECT stat_value FROM players JOIN player_stats_killed_by USING (uuid) WHERE name = ?"
-    assert rows_of(spark.sql(joined, ["ZED"])) == [(6,)]
+    joined = "SELECT stat_value FROM players JOIN player_stats_killed_by USING (uuid)"
+    assert rows_of(spark.sql(f"{joined} WHERE name = 'ZED'")) == [(6,)]

@@ -60,4 +60,5 @@ def test_any_span_can_be_estimated_from_the_daily_sketches(spark, awkward_dir):
     snapshots = fetched(spark, awkward_dir)
     daily = sketches.daily_player_sketches(snapshots)
     exact = snapshots.where("month(sync_ts) = 2").select("uuid").distinct().count()
-    assert rows_of(sketches.players_between(daily, date(2024, 2, 1), date(2024, 2, 29))) == [(exact,)]
+    february = sketches.players_between(daily, date(2024, 2, 1), date(2024, 2, 29))
+    assert rows_of(february) == [(exact,)]

@@ -21,7 +21,7 @@ from tests.samples import NOW, document, frame, stat_file
 
 
 def parse(spark, bodies, **options):
-    files = frame(spark, "stat_files", [stat_file(n, "p", 0, body) for n, body in enumerate(bodies)])
+    files = frame(spark, "stat_files", [stat_file(n, "p", 0, b) for n, b in enumerate(bodies)])
     rows = parse_snapshots(files, **options).orderBy("file_id").collect()
     return [(row.status, {s: row[s] for s in SECTIONS if row[s] is not None}) for row in rows]
 
@@ -32,7 +32,8 @@ def mined(members: str) -> str:
 
 def test_statuses(spark):
     cases = {
-        "malformed": [None, "", " ", "{", "{} x", "{}{}", "{},{}", "﻿{}", "{}]", "{'a':1}"]
+        "malformed": [None, "", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}"]
+        + ["\N{BYTE ORDER MARK}{}"]
         + ['{"a":NaN}', '{"a":-Infinity}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', "/**/{}"]
         + [mined("") + tail for tail in (",{}", "]}", '],"items":[' + mined(""), "\x00")],
         "bad_shape": ["[]", "null", "1", '"x"', '{"stats":null}', '{"stats":[]}', '{"stats":""}']
@@ -92,7 +93,7 @@ def test_invalid_utf8_is_malformed(spark):
 
 
 def test_half_surrogates_become_question_marks_and_stop_no_job(spark):
-    body = mined(r'"\ud800":1,"\uDC00":2,"💎":3,"\\ud800":4')
+    body = mined(r'"\ud800":1,"\uDC00":2,"\\ud800":4,' + json.dumps("💎") + ":3")
     assert parse(spark, [body]) == [("valid", {"mined": {"?": 2, "💎": 3, "\\ud800": 4}})]
 
 
@@ -101,7 +102,7 @@ def _object(names, values):
     return members.map(lambda pairs: "{" + ",".join(f'"{k}": {v}' for k, v in pairs) + "}")
 
 
-_VALUES = st.sampled_from(["0", "7", "7", "7", "-3", "2.5", "1E2", '"8"', "null", "true", "[]", "{}"])
+_VALUES = st.sampled_from('0 7 7 7 -3 2.5 1E2 "8" null true [] {}'.split())
 _SECTION = _object(["a", "b", "\\u0062", "k" * 97], _VALUES)
 _STATS = _object(["game:mined", "game:used", "game:x"], _SECTION | _SECTION | _VALUES)
 _DOCUMENT = _object(["stats", "stats", "format"], _STATS | _STATS | _VALUES)
@@ -131,20 +132,21 @@ def test_rejected_files_are_quarantined_once_with_body_and_status(
 
 def test_fingerprints_are_equal_exactly_for_equal_values(spark):
     keep_last_repeated_member(spark)
-    values = ["1", "1.0", "10e-1", "0.1E+1", "true", '"1"', '"1e3"', '"1000"', "1e3", "1000.00", "0"]
-    values += ["-0.0", "-0e5", "1.5e10", "15000000000", "1e-7", "0.0000001", "-1", "-1e0", "null"]
+    values = ["1", "1.0", "10e-1", "0.1E+1", "true", '"1"', '"1e3"', '"1000"', "1e3", "1000.00"]
+    values += ["0", "-0.0", "-0e5", "1.5e10", "15000000000", "1e-7", "0.0000001", "-1", "-1e0"]
     values += ['"é/"', '"\\u00e9\\/"', "[1,2]", "[2,1]", '{"a":1,"b":2}', '{ "b":2,"a":0,"a":1 }']
-    values += ["2e23", str(2 * 10**23), str(2 * 10**23 + 1), '"\\"1e3"', '"\\"1000"']
+    values += ["null", "2e23", str(2 * 10**23), str(2 * 10**23 + 1), '"\\"1e3"', '"\\"1000"']
     texts = spark.createDataFrame([(f'{{"x":{value}}}',) for value in values], "text string")
     prints = dict(texts.select("text", json_fingerprint(F.col("text"))).collect())
     for text, digest in prints.items():
-        assert [t for t in prints if prints[t] == digest] == [t for t in prints if same_json(t, text)]
+        equal = [other for other in prints if same_json(other, text)]
+        assert [other for other in prints if prints[other] == digest] == equal
 
 
 def test_cache_entries_keep_their_places_and_the_last_one_wins(spark):
     body = """[{"uuid":"a","name":"x"}, 5, {"uuid":"a"}, {"uuid":7,"name":"x"}, ["uuid","name"],
-        {"uuid":"z","uuid":"a","name":"\\u00e9 "}, {"uuid":"b","name":"z"}, {"uuid":"b","name":null},
-        {"uuid":"A","name":12}]"""
+        {"uuid":"z","uuid":"a","name":"\\u00e9 "}, {"uuid":"b","name":"z"},
+        {"uuid":"b","name":null}, {"uuid":"A","name":12}]"""
     broken = [None, "", "{}", f"{body} x", body[:-1]]
     caches = frame(spark, "name_caches", [(n, NOW, text) for n, text in enumerate([body, *broken])])
     assert rows_of(cache_entries(caches).select("pos", "uuid", "name")) == [

@@ -47,6 +47,7 @@ def mined(file_id, uuid, at, **counters):
     return stat_file(file_id, uuid, at, document(mined=counters))
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_late_files_fill_gaps_but_overwrite_nothing_newer(spark, deliver):
     caches = [name_cache(1, a="Oldest"), name_cache(2, a="Middle")]
     job = partial(sync_stream, read_caches=lambda: frame(spark, "name_caches", caches))
@@ -83,7 +84,7 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles_a_batch(
             commit(draft)
         raise OSError("power cut")
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power"):
         patched.setattr(Draft, "commit", crash)
         deliver(health.feed_health, [stat_file(1, "a", 0, "{}")] * 2)
     hours = deliver(health.feed_health, [stat_file(1, "a", 0, "{}"), stat_file(2, "a", 0.5, "[]")])

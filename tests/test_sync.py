@@ -23,6 +23,7 @@ def sync(folder, files, caches=(), **options):
     return sync_files(*tables, folder, SyncOptions(**options))
 
 
+@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("options", [{}, {"prune_missing": True, "seen_on_change": True}], ids=str)
 def test_a_sync_equals_applying_files_in_turn_and_can_be_repeated(
     cluster_like, awkward, awkward_dir, options
@@ -81,7 +82,10 @@ def test_a_failed_sync_leaves_the_store_as_it_was(folder, monkeypatch):
 
     store = read_store(sync(folder, second, caches).commit)
     assert rows_of(store.players) == [("a", "Ann", hour(0), hour(1)), ("b", None, hour(1), hour(1))]
-    assert rows_of(store.counters) == [("a", "mined", "x", 1, hour(1)), ("a", "used", "x", 1, hour(0))]
+    assert rows_of(store.counters) == [
+        ("a", "mined", "x", 1, hour(1)),
+        ("a", "used", "x", 1, hour(0)),
+    ]
 
 
 def test_the_change_feed_brings_a_copy_up_to_date(spark, awkward, awkward_dir):

@@ -28,7 +28,7 @@ def test_a_live_world_is_read_by_file_stem_and_not_recursively(tmp_path, folder)
             "usercache.json": '[{"uuid":"a","name":"Ann"}]',
             "earth/stats/a.json": document(mined={"x": 1}).replace(" ", "\r\n"),
             "earth/stats/b +%41{ü}.json": document(mined={"x": 2}),
-            "earth/stats/marked.json": "﻿{}",
+            "earth/stats/marked.json": "\N{BYTE ORDER MARK}{}",
             "earth/stats/latin.json": b'{"note":"\xe9"}',
             "earth/stats/c.JSON": "{}",
             "earth/stats/d.json.tmp": "{}",
@@ -59,7 +59,10 @@ def test_run_folders_apply_by_time_and_then_run_id(tmp_path, folder):
     )
     store, first = read_store(sync_run_folders(str(source), folder).commit), datetime(2024, 1, 30)
     assert rows_of(store.players) == [("a", "Ann", first, hour(1))]
-    assert rows_of(store.counters) == [("a", "mined", "x", 3, hour(1)), ("a", "used", "y", 1, first)]
+    assert rows_of(store.counters) == [
+        ("a", "mined", "x", 3, hour(1)),
+        ("a", "used", "y", 1, first),
+    ]
 
 
 def test_an_empty_stats_folder_without_a_cache_gives_an_empty_store(tmp_path, folder):
