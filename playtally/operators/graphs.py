@@ -5,9 +5,7 @@ Every pass is written to shared storage, which keeps plans short and survives lo
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import union_all
@@ -47,25 +45,34 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """`(node, label)`: each node's neighbour of least hash or, if less still, that neighbour's."""
+
+    def seen_from(node: str, other: str) -> Column:
+        neighbour = F.struct(F.xxhash64(F.lit(seed), other), F.col(other).alias("node"))
+        return F.struct(F.col(node).alias("node"), neighbour.alias("near"))
+
+    nearest = materialize(
+        edges.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))
+        .groupBy("node")
+        .agg(F.min("near").alias("near"))
+    )
+    onward = nearest.toDF("via", "far")
+    two_steps = nearest.withColumn("via", F.col("near.node")).join(onward, "via")
+    return two_steps.select("node", F.least("near", "far")["node"].alias("label"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, label)` for the ends of `(a, b)` edges; connected nodes get one of them as label.
 
-    In each pass every node merges into its neighbour of least hash, or into that neighbour's, and
-    the edges are rewritten between what remains. A constant share of the nodes goes each time,
-    whatever the graph's shape. Hubs need only a minimum over their edges, which is pre-aggregated.
+    In each pass the nodes merge into nearby ones picked by hash, and the edges are rewritten
+    between those that remain. A path shrinks to under half and a star to one node. Hubs need
+    only a minimum over their edges, which is pre-aggregated.
     """
     edges = spool(edges.where(F.col("a") != F.col("b")))
     merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-        nearest = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("least"))
-            .groupBy("node")
-            .agg(F.min("least")["node"].alias("label"))
-        )
-        merges.append(_relabel(nearest, "label", nearest))
+    while not edges.isEmpty():
+        merges.append(_merge_targets(edges, seed=len(merges)))
         edges = spool(
             _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
             .where(F.col("a") != F.col("b"))
