@@ -27,7 +27,8 @@ def strict_variant(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     # Spark stores a lone surrogate as "?" anyway, but fails if that makes two member names equal.
-    storable = F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1?")
+    replaced = F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1?")
+    storable = F.when(text.contains("\\u"), replaced).otherwise(text)
     sealed = F.concat(F.lit("["), storable, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def opened(pair: Column) -> Column:

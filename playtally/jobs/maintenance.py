@@ -1,4 +1,4 @@
-"""Jobs that reshape a store: upgrade, compact, delete, rekey, archive and import."""
+"""Jobs that reshape a store: upgrade, compact, delete, rekey, archive, restore and import."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators import accounts, legacy
 from playtally.operators.activity import INACTIVE_DAYS, is_dormant
-from playtally.operators.joins import sized_for_join
+from playtally.operators.joins import REMOVED, sized_for_join
 from playtally.session import materialize, run_together
 from playtally.sources.commits import Commit, Draft, Table, TableFolder
 from playtally.sources.store import (
@@ -86,6 +86,12 @@ def rekey_players(folder: TableFolder, uuid_changes: DataFrame, at: datetime) ->
     return draft.commit()
 
 
+def _begin_both(live: TableFolder, archive: TableFolder) -> tuple[Draft, Draft]:
+    if live.location == archive.location:
+        raise ValueError("The archive must lie apart from the live store")
+    return live.begin(), archive.begin()
+
+
 def archive_dormant(
     live: TableFolder, archive: TableFolder, as_of: datetime, days: int = INACTIVE_DAYS
 ) -> tuple[Commit, Commit]:
@@ -94,12 +100,10 @@ def archive_dormant(
     The archive is committed before the live store. A stop in between leaves the rows in both, and
     the next run completes the move.
     """
-    if live.location == archive.location:
-        raise ValueError("The archive must lie apart from the live store")
-    staying, leaving = live.begin(), archive.begin()
+    staying, leaving = _begin_both(live, archive)
     store = read_store(staying)
     dormant = sized_for_join(store.players.where(is_dormant(as_of, days)).select("uuid"))
-    archived = as_tables(store.map(lambda table: table.join(dormant, "uuid", "left_semi")))
+    archived = as_tables(store.of_players(dormant))
     name_tables(leaving, stored_names(staying))
     writes = [lambda: leaving.write(patch=archived), lambda: _rewrite_without(staying, dormant)]
     run_together(live.spark, writes)
@@ -107,6 +111,27 @@ def archive_dormant(
     return staying.commit(), archive_commit
 
 
+def restore_returned(live: TableFolder, archive: TableFolder) -> tuple[Commit, Commit]:
+    """Take players whom a sync has seen again out of the archive. Returns the live commit first.
+
+    They get their `first_seen` back, and any name, document or section that they now lack. The live
+    store is committed first, so here too a stop in between loses nothing.
+    """
+    gaining, losing = _begin_both(live, archive)
+    now, then = read_store(gaining), read_store(losing)
+    returned = sized_for_join(then.players.join(now.players, "uuid", "left_semi").select("uuid"))
+    now, then = now.of_players(returned), then.of_players(returned)
+    restored = as_tables(accounts.restored_rows(now, then))
+    removed = {
+        table: rows.select(*table.key).distinct().withColumn(REMOVED, F.lit(True))
+        for table, rows in as_tables(then).items()
+        if losing.schema(table)
+    }
+    writes = [lambda: gaining.write(patch=restored), lambda: losing.write(patch=removed)]
+    run_together(live.spark, writes)
+    return gaining.commit(), losing.commit()
+
+
 def import_dump(
     folder: TableFolder, dump_players: DataFrame, dump_counters: DataFrame, at: datetime
 ) -> Commit:

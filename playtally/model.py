@@ -107,6 +107,10 @@ class Store:
         """Apply one transform to all three tables."""
         return Store(transform(self.players), transform(self.raw), transform(self.counters))
 
+    def of_players(self, players: DataFrame) -> Store:
+        """The rows whose uuid occurs in `players`."""
+        return self.map(lambda table: table.join(players, "uuid", "left_semi"))
+
     def section(self, section: str) -> DataFrame:
         """One section's counters, without the section column."""
         return self.counters.where(F.col("section") == section).drop("section")

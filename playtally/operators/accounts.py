@@ -1,4 +1,4 @@
-"""Accounts that change their uuid, and accounts that belong together."""
+"""Accounts that change their uuid, come back from the archive, or belong together."""
 
 from __future__ import annotations
 
@@ -65,6 +65,19 @@ def rekey_changes(store: Store, moves: DataFrame, at: datetime) -> Store:
     return Store(moved(seen), moved(store.raw), moved(store.counters))
 
 
+def restored_rows(live: Store, archived: Store) -> Store:
+    """Patches that complete the `live` rows of some players with their `archived` ones."""
+    earlier = archived.players.select("uuid", "name", "first_seen").toDF("uuid", "then", "since")
+    players = live.players.join(earlier, "uuid").withColumns(
+        {"name": F.coalesce("name", "then"), "first_seen": F.col("since")}
+    )
+    return Store(
+        players.select(*live.players.columns),
+        archived.raw.join(live.raw, "uuid", "left_anti"),
+        archived.counters.join(live.counters, ["uuid", "section"], "left_anti"),
+    )
+
+
 def resolve_uuid_chains(uuid_changes: DataFrame) -> DataFrame:
     """Each changed uuid's `final_uuid` and the `hops` to it, both null if the path is `cyclic`."""
     ends = F.col("ends")

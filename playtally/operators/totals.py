@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,11 +95,7 @@ def players_named(store: Store, names: Sequence[str], max_listed: int = MAX_LIST
     uuids = [row.uuid for row in players.select("uuid").take(max_listed + 1)]
     if len(uuids) <= max_listed:
         return store.map(lambda table: table.where(F.col("uuid").isin(uuids)))
-    return Store(
-        players,
-        store.raw.join(players, "uuid", "left_semi"),
-        store.counters.join(players, "uuid", "left_semi"),
-    )
+    return replace(store.of_players(players), players=players)
 
 
 def player_rates(store: Store, namespace: str = NAMESPACE) -> DataFrame:

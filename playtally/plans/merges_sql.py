@@ -5,11 +5,14 @@ from __future__ import annotations
 from playtally.plans.ingest_sql import FILES, NAMES
 
 
-def merged(condition: str = "true") -> str:
-    """Table expressions for the store after syncing the valid files that meet `condition`."""
+def merged(condition: str = "true", synced: str = "players") -> str:
+    """Table expressions for the store after syncing the valid files that meet `condition`.
+
+    A file must also be newer than its player's `last_seen` in the table `synced`.
+    """
     return f"""
 fresh AS (
-    SELECT v.* FROM valid v LEFT JOIN players p USING (uuid)
+    SELECT v.* FROM valid v LEFT JOIN {synced} p USING (uuid)
     WHERE (p.last_seen IS NULL OR sync_ts > p.last_seen) AND {condition}
 ),
 last_files AS (

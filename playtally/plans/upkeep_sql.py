@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from playtally.plans.ingest_sql import NINE, parsed
+from playtally.plans.ingest_sql import FILES, NAMES, NINE, parsed
+from playtally.plans.merges_sql import merged
 from playtally.plans.reports_sql import NOW
 from playtally.plans.syncs_sql import counter_figures
 
@@ -83,6 +84,20 @@ SELECT uuid, if(last_seen >= {NOW} - INTERVAL 90 DAY, 'live', 'archive') AS loca
 FROM players p
 """
 
+# While a player is archived, their last_seen excludes no file.
+_LIVE_PLAYERS = f"(FROM players WHERE last_seen >= {NOW} - INTERVAL 90 DAY)"
+
+RESTORE_ARCHIVED_PLAYERS_SQL = f"""
+WITH {FILES}, {NAMES}, {merged(synced=_LIVE_PLAYERS)}
+SELECT uuid,
+    if(uuid IN (SELECT uuid FROM fresh UNION SELECT uuid FROM {_LIVE_PLAYERS}), 'live', 'archive')
+        AS location,
+    name, first_seen, last_seen,
+    (SELECT count(*) FROM merged_raw r WHERE r.uuid = p.uuid) AS raw_rows,
+    {counter_figures("merged_counters")}
+FROM merged_players p
+"""
+
 IMPORT_LEGACY_STORE_SQL = f"""
 WITH added AS (
     SELECT uuid, max(name) AS name FROM legacy_players ANTI JOIN players USING (uuid)

@@ -182,14 +182,16 @@ class Draft(Commit):
             return
         layer = self._write(table, rows.to(_patch_schema(schema)))
         self._list(table, schema, [*self._layers(table), layer])
-        if len(self._layers(table)) > 1 + self.folder.max_patches:
-            self._fold(table)
+        self._fold_if_due(table, schema)
 
-    def _fold(self, table: Table) -> None:
-        schema = self.schema(table)
+    def _fold_if_due(self, table: Table, schema: StructType) -> None:
+        """Fold the patches when they are too many, or when they outweigh the base."""
         base, *patches = self._layers(table)
-        patch_bytes = sum(layer["bytes"] for layer in patches)
-        if len(patches) == 1 or patch_bytes >= _REWRITE_SHARE * base["bytes"]:
+        size = sum(layer["bytes"] for layer in patches)
+        outgrown = size > max(base["bytes"], SMALL_TABLE_BYTES)
+        if len(patches) <= self.folder.max_patches and not outgrown:
+            return
+        if len(patches) == 1 or size >= _REWRITE_SHARE * base["bytes"]:
             self.replace(table, self.read(table))
         else:
             self._list(table, schema, [base, self._write(table, self._patched(table))])
