@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,15 @@ from playtally.operators.snapshots import (
 )
 from playtally.session import cached
 from playtally.sources.commits import Commit, Table, TableFolder
-from playtally.sources.store import PLAYERS, QUARANTINE, as_tables, name_tables, read_store
+from playtally.sources.store import (
+    COUNTERS,
+    PLAYERS,
+    QUARANTINE,
+    RAW,
+    as_tables,
+    name_tables,
+    read_store,
+)
 from playtally.sources.worlds import scan_runs, scan_world
 
 log = logging.getLogger(__name__)
@@ -84,16 +92,16 @@ class SyncResult:
 
 
 def store_changes(
-    store: Store, valid: DataFrame, caches: DataFrame, options: SyncOptions = SyncOptions()
+    stored: Commit, valid: DataFrame, caches: DataFrame, options: SyncOptions = SyncOptions()
 ) -> Store:
-    """The patches by which valid snapshots change the three tables."""
-    players, changed = store.players, None
+    """The patches by which valid snapshots change a store. Normally only its players are read."""
+    players, changed = stored.read_players(PLAYERS, valid), None
     if options.seen_on_change:
-        changed = merge.change_times(merge.with_fingerprints(valid), players, store.raw)
+        changed = merge.change_times(merge.with_fingerprints(valid), players, stored.read(RAW))
     raw = merge.raw_changes(players, valid).drop("file_id")
     counters = merge.counter_changes(merge.replaced_sections(players, valid, options.prune_missing))
     if options.prune_missing:
-        foreign = store.counters.where(~F.col("section").isin(*SECTIONS))
+        foreign = stored.read(COUNTERS).where(~F.col("section").isin(*SECTIONS))
         counters = union_all([counters, merge.section_removals(foreign, raw)])
     return Store(merge.player_changes(players, valid, cached_names(caches), changed), raw, counters)
 
@@ -129,8 +137,7 @@ def sync_files(
             draft.patch(FAILED_RUNS, offenders.select(*FAILED_RUNS.key, "status").distinct())
             snapshots = _withhold_runs(parsed, offenders)
         counts = _count_files(snapshots)
-        store = replace(read_store(draft), players=draft.read_players(PLAYERS, parsed))
-        changes = store_changes(store, only_valid(snapshots), caches, options)
+        changes = store_changes(draft, only_valid(snapshots), caches, options)
         draft.write(patch={**as_tables(changes), QUARANTINE: rejected_files(parsed)})
     name_tables(draft, options.table_names)
     draft.notes["last_sync"] = asdict(counts)

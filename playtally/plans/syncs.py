@@ -68,7 +68,7 @@ def sync_restart(
 
     def stop_halfway() -> None:
         draft = TableFolder(spark, location).begin()
-        changes = sync.store_changes(read_store(draft), fetched(spark, data_dir), caches)
+        changes = sync.store_changes(draft, fetched(spark, data_dir), caches)
         draft.patch(PLAYERS, changes.players)
 
     attempts = {

@@ -30,6 +30,8 @@ from playtally.session import materialize, run_together
 from playtally.sources.filesystem import Files, escape_glob
 
 MAX_PATCHES = 8
+
+# Up to this size, it is cheaper to read a table whole than to spend a job on avoiding that.
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 # Piled-up patches are folded into the base once they reach this share of its size. Below it they
@@ -47,7 +49,7 @@ _OTHER = "other"
 class Table:
     """How a table is kept.
 
-    A patch replaces all stored rows that share its `key`; without a key, it only adds rows.
+    A patch replaces all stored rows that share its non-null `key`; without one, it only adds rows.
     `schema` is that of the table while it is absent. `by_section` partitions the files by section.
     """
 
@@ -62,7 +64,7 @@ def _patch_schema(schema: StructType) -> StructType:
 
 
 class Commit:
-    """One version of the tables. What it reads never changes."""
+    """One version of the tables. Later commits have no effect on what it reads."""
 
     def __init__(self, folder: TableFolder, record: Mapping) -> None:
         self.folder = folder
@@ -133,6 +135,7 @@ class Commit:
             return union_all([*base, patches]).drop(_LAYER)
         names = [layer["path"].rpartition("=")[2] for layer in layers]
         patches = patches.withColumn(_LAYER, F.array_position(F.lit(names), F.col(_LAYER)))
+        # Layers are now numbered from the base's 0. Nothing can replace a row of the newest.
         is_newest = F.col(_LAYER) == len(layers)
         older = [rows.withColumn(_LAYER, F.lit(0)) for rows in base]
         older += [patches.where(~is_newest)] if len(layers) > 1 else []
@@ -161,18 +164,19 @@ class Draft(Commit):
             rows.write.parquet(path)
         return {**layer, "bytes": self.folder.files.size(path)}
 
-    def _list(self, table: Table, schema: StructType, layers: list[dict]) -> None:
+    def _set_layers(self, table: Table, schema: StructType, layers: list[dict]) -> None:
         self._tables[table.name] = {"schema": schema.toNullable().jsonValue(), "layers": layers}
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as the table, without copying or ever changing it."""
         schema = self.spark.read.parquet(escape_glob(path)).schema
         files = self.folder.files
-        self._list(table, schema, [{"adopted": files.qualified(path), "bytes": files.size(path)}])
+        layer = {"adopted": files.qualified(path), "bytes": files.size(path)}
+        self._set_layers(table, schema, [layer])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self._list(table, rows.schema, [self._write(table, rows)])
+        self._set_layers(table, rows.schema, [self._write(table, rows)])
 
     def patch(self, table: Table, rows: DataFrame) -> None:
         """Write `rows` in place of the stored rows with the same keys; see `joins.overlay`."""
@@ -181,7 +185,7 @@ class Draft(Commit):
             self.replace(table, present(rows))
             return
         layer = self._write(table, rows.to(_patch_schema(schema)))
-        self._list(table, schema, [*self._layers(table), layer])
+        self._set_layers(table, schema, [*self._layers(table), layer])
         self._fold_if_due(table, schema)
 
     def _fold_if_due(self, table: Table, schema: StructType) -> None:
@@ -194,7 +198,7 @@ class Draft(Commit):
         if len(patches) == 1 or size >= _REWRITE_SHARE * base["bytes"]:
             self.replace(table, self.read(table))
         else:
-            self._list(table, schema, [base, self._write(table, self._patched(table))])
+            self._set_layers(table, schema, [base, self._write(table, self._patched(table))])
 
     def write(
         self,

@@ -43,9 +43,12 @@ def _read_whole_files(spark: SparkSession, root: str, pattern: str) -> DataFrame
     pattern = f"{escape_glob(root)}/{pattern}"
     if not Files(spark).count(pattern):
         return spark.createDataFrame([], "steps array<string>, body string").limit(0)
-    # Left alone, Spark would list every folder in a task of its own.
     cores = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    listing = {
+        # Left alone, Spark would list every folder in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+    }
     with default_settings(spark, listing):
         # The recursive lookup only keeps subfolders from being taken for partitions.
         texts = spark.read.text(

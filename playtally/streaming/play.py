@@ -97,7 +97,7 @@ def play_sessions(
     namespace: str = NAMESPACE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table `SESSIONS`, open ones included. Files further apart are in two."""
+    """Keep the table `SESSIONS`, open ones included. A gap over `gap_minutes` ends a session."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         new = first_deliveries(batch, draft.read(SEEN_FILES))

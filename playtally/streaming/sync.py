@@ -8,21 +8,13 @@ wrote. So the store ends up the same in whatever order and batches the files arr
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.model import (
-    LONG,
-    NAMESPACE,
-    SECTIONS,
-    TEXT,
-    TIME,
-    Store,
-    TableNames,
-    schema_of,
-)
+from playtally.model import LONG, NAMESPACE, SECTIONS, TEXT, TIME, Store, TableNames, schema_of
 from playtally.operators import merge
 from playtally.operators.names import cached_names
 from playtally.operators.snapshots import only_valid, parse_snapshots, rejected_files
@@ -64,19 +56,26 @@ def _origins_of(store: Store, known: DataFrame) -> DataFrame:
     )
 
 
-def _winning_parts(valid: DataFrame, names: DataFrame, draft: Draft) -> DataFrame:
-    """Per player of a batch: their stored row and origins, and the parts that are newer."""
+@cache
+def _if_newer(part: str) -> Column:
+    """A batch's part, or null if the stored one came from the same or a newer file."""
+    origin = F.col("origin")[part]
+    return F.when(F.isnull(origin) | (F.col(part).dropFields("value") > origin), F.col(part))
+
 
-    def if_newer(part: str) -> Column:
-        origin = F.col("origin")[part]
-        return F.when(F.isnull(origin) | (F.col(part).dropFields("value") > origin), F.col(part))
+@cache
+def _new_origin(part: str) -> Column:
+    return F.coalesce(F.col(part).dropFields("value"), F.col("origin")[part]).alias(part)
 
+
+def _winning_parts(valid: DataFrame, names: DataFrame, draft: Draft) -> DataFrame:
+    """Per player of a batch: their stored row and origins, and the parts that are newer."""
     return (
         merge.newest_parts(valid, ["body", *SECTIONS])
         .join(merge.sightings(valid, names), "uuid")
         .join(draft.read_players(ORIGINS, valid), "uuid", "left")
         .join(draft.read_players(PLAYERS, valid), "uuid", "left")
-        .withColumns({part: if_newer(part) for part in PARTS})
+        .withColumns({part: _if_newer(part) for part in PARTS})
     )
 
 
@@ -93,8 +92,8 @@ def _patches(parts: DataFrame, player_columns: list[str]) -> dict[Table, DataFra
         merge.document_rows(parts).drop("file_id"),
         merge.counter_changes(merge.section_rows(parts)),
     )
-    origins = (F.coalesce(F.col(p).dropFields("value"), F.col("origin")[p]).alias(p) for p in PARTS)
-    return {**as_tables(changes), ORIGINS: parts.select("uuid", F.struct(*origins).alias("origin"))}
+    origins = parts.select("uuid", F.struct(*map(_new_origin, PARTS)).alias("origin"))
+    return {**as_tables(changes), ORIGINS: origins}
 
 
 def sync_stream(

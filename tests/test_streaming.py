@@ -89,6 +89,8 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles_a_batch(
         deliver(health.feed_health, [stat_file(1, "a", 0, "{}")] * 2)
     hours = deliver(health.feed_health, [stat_file(1, "a", 0, "{}"), stat_file(2, "a", 0.5, "[]")])
     assert rows_of(hours.read(health.HOURS)) == [(hour(0), 4, 2, 1, 0, 0)]
+    query_id, batch_id = hours.notes["last_batch"]
+    assert query_id is not None and batch_id == 1
 
 
 def test_a_falling_total_lets_another_player_back_onto_the_board(deliver):
