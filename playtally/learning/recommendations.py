@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import join_back, union_all
+from playtally.operators.joins import BLOCK_SIZE, every_block, join_back, union_all
 from playtally.operators.ranking import number_rows, top_per_group
 from playtally.session import materialize
 
@@ -55,8 +55,12 @@ def _related_items(crafted: DataFrame, anchors: DataFrame) -> DataFrame:
 def _popular_candidates(crafted: DataFrame, size: int) -> DataFrame:
     """For each player, enough of the most crafted items that `size` of them are new to them."""
     items = number_rows(crafted.groupBy("stat_key").count(), [F.desc("count"), "stat_key"], "rank")
-    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + size)).alias("rank")
-    return crafted.groupBy("uuid").count().select("uuid", ranks).join(items.drop("count"), "rank")
+    needs = crafted.groupBy("uuid").agg((F.count("*") + size).alias("needed"))
+    # Block by block, so that no task lists all the ranks of a player who has crafted everything.
+    blocks = needs.withColumn("block", every_block("needed")).repartition("uuid", "block")
+    start = F.col("block").cast("long") * BLOCK_SIZE
+    ranks = F.explode(F.sequence(start + 1, F.least(start + BLOCK_SIZE, "needed")))
+    return blocks.select("uuid", ranks.alias("rank")).join(items.drop("count"), "rank")
 
 
 def recommend(crafted: DataFrame, size: int = SUGGESTIONS) -> DataFrame:

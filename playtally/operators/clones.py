@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from playtally.operators.graphs import connected_components
 from playtally.operators.joins import (
+    BLOCK_SIZE,
     every_block,
+    expanding_join,
     join_back,
     own_block,
     pairs_within,
@@ -71,14 +73,22 @@ def _profiles(triples: DataFrame, min_triples: int, bands: int) -> DataFrame:
 
 
 def _with_bucket_sizes(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"))
+    """The members of buckets with more than one, with the bucket's size and `first` member."""
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.min("member").alias("first")
+    )
     return materialize(join_back(members, sizes.where(F.col("members") > 1), ["bucket"]))
 
 
 def _split_by_rare_triples(
     crowd: DataFrame, triples: DataFrame, min_similarity: float
 ) -> DataFrame:
-    """New buckets for the `crowd`: the old one combined with each of a profile's rarest triples."""
+    """New buckets for the members of crowded ones: their crowd with each of their rarest triples.
+
+    Buckets that share members are one crowd, so that a family of copies, which fills a bucket in
+    every band, is not paired up again for each.
+    """
+    crowds = connected_components(crowd.select("member", "first").toDF("a", "b").distinct())
     sizes = crowd.select(F.col("member").alias("uuid"), "size").distinct()
     tokens = materialize(join_back(triples.select("uuid", "token"), sizes, ["uuid"]))
     counted = join_back(tokens, tokens.groupBy("token").count(), ["token"])
@@ -89,8 +99,8 @@ def _split_by_rare_triples(
         .where((F.col("rarer") <= spare) & (F.col("count") > 1))
         .select(F.col("uuid").alias("member"), "token")
     )
-    bucket = F.xxhash64("bucket", "token").alias("bucket")
-    return crowd.join(rarest, "member").select(bucket, "member")
+    bucket = F.xxhash64("crowd", "token").alias("bucket")
+    return rarest.join(crowds.toDF("member", "crowd"), "member").select(bucket, "member")
 
 
 def _candidates(originals: DataFrame, triples: DataFrame, min_similarity: float) -> DataFrame:
@@ -109,22 +119,33 @@ def _candidates(originals: DataFrame, triples: DataFrame, min_similarity: float)
 def _verified(
     pairs: DataFrame, originals: DataFrame, triples: DataFrame, min_similarity: float
 ) -> DataFrame:
-    """The `pairs` that qualify, with their exact `shared` and `similarity`, and b's copies."""
-    sizes = originals.select("uuid", "size", "copies")
-    pairs = sized_for_join(
+    """The `pairs` that qualify, with their `shared` and `similarity`, and b's copies.
+
+    Profiles are compared as arrays of their triples' 64-bit hashes. Long ones are cut by hash into
+    a power of two of parts, so that no array holds much more than a block.
+    """
+    sizes, larger = originals.select("uuid", "size", "copies"), F.greatest("size_a", "size_b")
+    pairs = materialize(
         pairs.join(sizes.toDF("a", "size_a", "copies_a"), "a")
         .join(sizes.toDF("b", "size_b", "copies_b"), "b")
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
-        .select("a", "b", "copies_b", F.explode(F.array("a", "b")).alias("uuid"))
+        .where(F.least("size_a", "size_b") / larger >= min_similarity)
+        .withColumn("parts", F.ceil(F.pow(2, F.ceil(F.log2(larger / BLOCK_SIZE)))))
+    )
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("uuid"), "parts").distinct()
+    parts = (
+        triples.join(sized_for_join(involved), "uuid")
+        .groupBy("uuid", "parts", F.pmod("token", "parts"))
+        .agg(F.collect_list("token"))
     )
-    shared = F.count_if(F.col("count") == 2)
+    shared = F.sum(F.size(F.array_intersect("tokens_a", "tokens_b")))
+    similarity = shared / (F.col("size_a") + F.col("size_b") - shared)
     return (
-        triples.join(pairs, "uuid")
-        .groupBy("a", "b", "copies_b", *TRIPLE)
-        .count()
-        .groupBy("a", "b", "copies_b")
-        .agg(shared.alias("shared"), (shared / F.count("*")).alias("similarity"))
+        pairs.join(parts.toDF("a", "parts", "part", "tokens_a"), ["a", "parts"])
+        .join(parts.toDF("b", "parts", "part", "tokens_b"), ["b", "parts", "part"])
+        .groupBy("a", "b", "copies_b", "size_a", "size_b")
+        .agg(shared.alias("shared"), similarity.alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
+        .drop("size_a", "size_b")
     )
 
 
@@ -163,10 +184,10 @@ def cloned_accounts(
         own_block("uuid", "copies").alias("block"),
         F.col("uuid").alias("partner"),
     )
+    halves = links.join(copies.select(F.col("original").alias("a"), "uuid"), "a")
+    halves = halves.withColumn("block", every_block("copies_b"))
     return (
-        links.join(copies.select(F.col("original").alias("a"), "uuid"), "a")
-        .withColumn("block", every_block("copies_b"))
-        .join(partners, ["b", "block"])
+        expanding_join(halves, partners, ["b", "block"])
         .where((F.col("a") != F.col("b")) | (F.col("uuid") < F.col("partner")))
         .select(
             F.least("uuid", "partner").alias("uuid_a"),

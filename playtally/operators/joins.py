@@ -88,6 +88,12 @@ def every_block(size: str) -> Column:
     return F.explode(F.sequence(F.lit(0), _block_count(size) - 1))
 
 
+def expanding_join(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A join whose output may dwarf its input, and must not be sized by the input alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key).join(others.hint("merge"), list(key))
+
+
 def pairs_within(members: DataFrame) -> DataFrame:
     """`(bucket, a, b)` with a < b, for any two rows of `(bucket, member, members)` in one bucket.
 
@@ -97,5 +103,5 @@ def pairs_within(members: DataFrame) -> DataFrame:
     blocks = own_block("member", "members"), every_block("members")
     tiled = members.select("bucket", "member", *blocks)
     left, right = tiled.toDF("bucket", "a", "x", "y"), tiled.toDF("bucket", "b", "y", "x")
-    pairs = left.join(right, ["bucket", "x", "y"]).where(F.col("a") < F.col("b"))
+    pairs = expanding_join(left, right, ["bucket", "x", "y"]).where(F.col("a") < F.col("b"))
     return pairs.select("bucket", "a", "b")

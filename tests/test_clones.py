@@ -20,6 +20,7 @@ def test_copies_are_found_in_a_crowd_that_shares_a_starter_kit(cluster_like, mon
     }
     profiles |= {f"copy{n}": profiles["p0"] for n in range(12)}
     profiles |= {f"near{n}": profiles["p0"] | {("extra", 1)} for n in range(6)}
+    profiles |= {f"long{n}": {(f"k{k}", 1) for k in range(1000 + 40 * n)} for n in range(3)}
     profiles |= {"small1": kit, "small2": kit}
     rows = [(uuid, "mined", *stat) for uuid, stats in profiles.items() for stat in stats]
     rows += [("copy0", "used", "x", 0), ("copy1", "used", "x", None)]
