@@ -80,7 +80,7 @@ def rekey_players(folder: TableFolder, uuid_changes: DataFrame, at: datetime) ->
     """
     draft = folder.begin()
     store = read_store(draft)
-    draft.replace(UUID_CHANGES, accounts.judge_changes(store, uuid_changes))
+    draft.replace(UUID_CHANGES, accounts.vetted_changes(store, uuid_changes))
     moves = draft.read(UUID_CHANGES).where(F.isnull("reason"))
     draft.write(patch=as_tables(accounts.rekey_changes(store, moves, at)))
     return draft.commit()

@@ -17,6 +17,9 @@ VARIETY = "variety"
 # So a stat that only a few players have cannot make any of them look extreme.
 _PRIOR_PLAYERS = 5
 
+# Added to all play times, so that doing anything at all in the first minute doesn't look frantic.
+_HEAD_START_HOURS = 0.1
+
 
 def suspicious_diamond_miners(
     store: Store, min_blocks: int = 1000, threshold: float = 3.0, namespace: str = NAMESPACE
@@ -51,7 +54,8 @@ def unusual_players(store: Store, namespace: str = NAMESPACE) -> DataFrame:
     greatest excess, and the row names that stat with its actual and expected value. Ordinary
     players score about 2 to 3. Players without play time or other counters have a null score.
     """
-    stat, x, y = ["section", "stat_key"], F.log("hours_played"), F.log("stat_value")
+    stat = ["section", "stat_key"]
+    x, y = F.log(F.col("hours_played") + _HEAD_START_HOURS), F.log1p("stat_value")
     counters = store.counters.where(F.col("stat_value") > 0).select("uuid", *stat, "stat_value")
     is_play_time = is_stat("custom", namespace + PLAY_TIME)
     hours = counters.where(is_play_time).select(
@@ -75,7 +79,7 @@ def unusual_players(store: Store, namespace: str = NAMESPACE) -> DataFrame:
     expected = F.col("level") + F.col("slope") * x
     deviation = (y - expected) / F.col("spread")
     evidence = F.struct(
-        deviation.alias("deviation"), *stat, "stat_value", F.exp(expected).alias("expected_value")
+        deviation.alias("deviation"), *stat, "stat_value", F.expm1(expected).alias("expected_value")
     )
     scores = (
         measures.join(sized_for_join(norms), stat)

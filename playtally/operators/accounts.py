@@ -28,7 +28,7 @@ def latest_changes(uuid_changes: DataFrame) -> DataFrame:
     )
 
 
-def judge_changes(store: Store, uuid_changes: DataFrame) -> DataFrame:
+def vetted_changes(store: Store, uuid_changes: DataFrame) -> DataFrame:
     """The stored players' `latest_changes`, with a `reason` where one must be refused.
 
     A change is refused if its target occurs anywhere in the store, or if another change wants it.
@@ -48,8 +48,8 @@ def judge_changes(store: Store, uuid_changes: DataFrame) -> DataFrame:
         .agg(F.when(~F.every("is_stored"), reason).alias("reason"))
         .where(F.isnotnull("reason"))
     )
-    judged = join_back(changes, refusals, ["new_uuid"], "left")
-    return judged.select("old_uuid", "new_uuid", "reason")
+    vetted = join_back(changes, refusals, ["new_uuid"], "left")
+    return vetted.select("old_uuid", "new_uuid", "reason")
 
 
 def rekey_changes(store: Store, moves: DataFrame, at: datetime) -> Store:

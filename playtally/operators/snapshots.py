@@ -50,7 +50,7 @@ _SUFFIX = ".json"
 
 @cache
 def _reading_steps(namespace: str) -> dict[str, Column]:
-    """Working columns that lead from `uuid` and `body` to `_verdict`, each using those before."""
+    """Working columns that lead from `uuid` and `body` to `_outcome`, each using those before."""
     uuid, body, seal, plain = F.col("uuid"), F.col("body"), F.col("_seal"), F.col("_plain")
     variant, maps, status = F.col("_variant"), F.col("_maps"), F.col("_status")
     short_uuid = F.length(uuid) <= MAX_UUID_LENGTH
@@ -76,7 +76,7 @@ def _reading_steps(namespace: str) -> dict[str, Column]:
         .when(misshapen, BAD_SHAPE)
         .when(short_uuid & F.forall(maps, in_range), VALID)
         .otherwise(OUT_OF_RANGE),
-        "_verdict": F.struct(status.alias("status"), plain.alias("plain"), *sections),
+        "_outcome": F.struct(status.alias("status"), plain.alias("plain"), *sections),
     }
 
 
@@ -91,7 +91,7 @@ def parse_documents(documents: DataFrame, namespace: str = NAMESPACE) -> DataFra
         rows = rows.withColumn(name, step)
     # A filter on a projected column would be pushed down with its own copy of the parse; one on a
     # generated column stays where it is.
-    return rows.select(*documents.columns, F.inline(F.array("_verdict")))
+    return rows.select(*documents.columns, F.inline(F.array("_outcome")))
 
 
 def parse_snapshots(files: DataFrame, namespace: str = NAMESPACE) -> DataFrame:

@@ -6,7 +6,6 @@ Counters of uuids that are missing from `players` drop out in that join.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -74,8 +73,9 @@ def comprehensive(store: Store, multiplied: bool = False) -> DataFrame:
     def total(section: str) -> Column:
         if not multiplied:
             return F.sum(value_in(section))
-        others = (rows for other, rows in joined_rows.items() if other != section)
-        return math.prod(others, start=wide_sum(value_in(section)))
+        a, b, c, d, e = (rows for other, rows in joined_rows.items() if other != section)
+        # Two row counts still multiply as bigints, which is much cheaper than as decimals.
+        return wide_sum(value_in(section)) * (a * b) * (c * d) * e
 
     keys = {section: keys_in(section) for section in TOTALLED_SECTIONS}
     joined_rows = {section: F.greatest(count, F.lit(1)) for section, count in keys.items()}

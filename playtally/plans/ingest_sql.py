@@ -14,7 +14,7 @@ _STRICT_BODY = r"""CASE WHEN json_valid(body) AND NOT regexp_matches(
 
 
 def parsed(source: str) -> str:
-    """Table expressions over a table of files: `judged`, `valid` and their `file_counters`."""
+    """Table expressions over a table of files: `vetted`, `valid` and their `file_counters`."""
     return rf"""
 documents AS MATERIALIZED (
     SELECT DISTINCT *, {_STRICT_BODY} AS doc,
@@ -45,7 +45,7 @@ cells AS MATERIALIZED (
     WHERE m.type = 'OBJECT' AND member_name IN ({_NINE_MEMBERS})
     QUALIFY row_number() OVER (PARTITION BY file_id, member_name, e.key ORDER BY e.id DESC) = 1
 ),
-judged AS MATERIALIZED (
+vetted AS MATERIALIZED (
     SELECT d.*, CASE
         WHEN uuid IS NULL THEN 'ignored'
         WHEN doc IS NULL THEN 'malformed'
@@ -57,7 +57,7 @@ judged AS MATERIALIZED (
         ELSE 'valid' END AS status
     FROM documents d LEFT JOIN stats s USING (file_id)
 ),
-valid AS (SELECT * FROM judged WHERE status = 'valid'),
+valid AS (SELECT * FROM vetted WHERE status = 'valid'),
 file_counters AS (
     SELECT file_id, run_id, sync_ts, uuid, section, stat_key,
         TRY_CAST(number AS BIGINT) AS stat_value
@@ -89,7 +89,7 @@ entries AS (
 ),
 names AS (SELECT run_id, uuid, last(name ORDER BY pos) AS name FROM entries GROUP BY ALL)"""
 
-PARSE_SNAPSHOTS_SQL = f"WITH {FILES} SELECT file_id, uuid, status FROM judged"
+PARSE_SNAPSHOTS_SQL = f"WITH {FILES} SELECT file_id, uuid, status FROM vetted"
 
 SECTION_CENSUS_SQL = f"""
 WITH {FILES},
@@ -140,5 +140,5 @@ SELECT run_id, min(sync_ts) AS sync_ts,
     count(*) FILTER (status = 'ignored') AS ignored,
     count(*) FILTER (status = 'valid' AND name IS NULL) AS unnamed,
     (SELECT count(*) FROM names n WHERE n.run_id = j.run_id) AS names_loaded
-FROM judged j LEFT JOIN names USING (run_id, uuid) GROUP BY run_id
+FROM vetted j LEFT JOIN names USING (run_id, uuid) GROUP BY run_id
 """

@@ -45,7 +45,7 @@ SELECT date_trunc('hour', sync_ts) AS hour_start, count(*) AS deliveries,
     count(DISTINCT file_id) FILTER (status NOT IN ('valid', 'ignored')) AS bad_files,
     count(DISTINCT file_id) FILTER (arrived_at > sync_ts + INTERVAL 1 HOUR) AS late_files,
     max(date_sub('second', sync_ts, arrived_at)) AS max_delay_seconds
-FROM stat_files JOIN (SELECT file_id, status FROM judged) USING (file_id) GROUP BY ALL
+FROM stat_files JOIN (SELECT file_id, status FROM vetted) USING (file_id) GROUP BY ALL
 """
 
 STREAM_RESOLVE_NAMES_SQL = f"""

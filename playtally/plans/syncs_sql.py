@@ -20,7 +20,7 @@ FROM merged_players p LEFT JOIN merged_raw r USING (uuid)
 """
 
 _GOOD_RUN = """
-run_id NOT IN (SELECT run_id FROM judged WHERE status IN ('bad_shape', 'out_of_range'))"""
+run_id NOT IN (SELECT run_id FROM vetted WHERE status IN ('bad_shape', 'out_of_range'))"""
 
 SYNC_STRICT_RUNS_SQL = f"""
 WITH {FILES}, {NAMES}, {merged(_GOOD_RUN)}

@@ -65,7 +65,7 @@ FROM (
 CASCADE_REKEY_SQL = f"""
 WITH {LATEST_CHANGES},
 kept AS (SELECT * FROM latest WHERE old_uuid IN (SELECT uuid FROM players)),
-judged AS (
+vetted AS (
     SELECT *, count(*) OVER (PARTITION BY new_uuid) = 1 AND new_uuid NOT IN (
         SELECT uuid FROM players UNION SELECT uuid FROM player_stats UNION SELECT uuid FROM counters
     ) AS moved
@@ -75,7 +75,7 @@ SELECT if(moved, new_uuid, p.uuid) AS uuid, p.uuid AS previous_uuid,
     CASE moved WHEN true THEN 'moved' WHEN false THEN 'refused' ELSE 'untouched' END AS outcome,
     if(moved, TIMESTAMP '2024-03-01', last_seen) AS last_seen,
     {_RAW_ROWS}, {counter_figures("counters")}
-FROM players p LEFT JOIN judged ON old_uuid = p.uuid
+FROM players p LEFT JOIN vetted ON old_uuid = p.uuid
 """
 
 ARCHIVE_DORMANT_PLAYERS_SQL = f"""

@@ -125,9 +125,9 @@ def test_rejected_files_are_quarantined_once_with_body_and_status(
     spark, awkward, awkward_dir, folder
 ):
     ingest.parse_snapshots(spark, awkward_dir, folder.location)
-    judged = {(row[0], read_file(*row[4:])[0], row[5]) for row in awkward["stat_files"]}
+    vetted = {(row[0], read_file(*row[4:])[0], row[5]) for row in awkward["stat_files"]}
     stored = folder.open().read(QUARANTINE).select("file_id", "status", "body")
-    assert rows_of(stored) == sorted(row for row in judged if row[1] not in ("valid", "ignored"))
+    assert rows_of(stored) == sorted(row for row in vetted if row[1] not in ("valid", "ignored"))
 
 
 def test_fingerprints_are_equal_exactly_for_equal_values(spark):

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from playtally.jobs.sync import FAILED_RUNS, FileCounts, SyncOptions, sync_files
 from playtally.operators import merge
+from playtally.operators.quality import check_store
 from playtally.plans import merges
 from playtally.plans.common import working_store
-from playtally.sources.commits import Draft
+from playtally.session import scratch_folder
+from playtally.sources.commits import Draft, TableFolder
 from playtally.sources.store import COUNTERS, QUARANTINE, read_store
 from playtally.sources.tables import InputTables
 from tests.by_hand import Ledger, read_file
@@ -50,6 +54,24 @@ def test_last_seen_can_follow_changes_only(spark, request, tables):
     assert_same_rows(actual.collect(), expected.players.values())
 
 
+_COUNTERS = st.dictionaries(st.sampled_from("xy"), st.none() | st.integers(0, 2))
+_SECTIONS = st.dictionaries(st.sampled_from(["mined", "used"]), _COUNTERS)
+_NAMES = st.none() | st.text("mn")
+_FETCHES = st.tuples(st.sampled_from("abc"), st.integers(0, 3), _SECTIONS, _NAMES)
+
+
+@settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_FETCHES, min_size=12, max_size=20))
+def test_syncing_in_instalments_equals_one_sync_and_breaks_no_constraint(spark, fetches):
+    files = [stat_file(n, u, at, document(**held)) for n, (u, at, held, _) in enumerate(fetches)]
+    caches = [name_cache(n, **{uuid: name}) for n, (uuid, _, _, name) in enumerate(fetches)]
+    folder = TableFolder(spark, scratch_folder(spark, "store"))
+    sync(folder, [row for row in files if row[2] < hour(2)], caches)
+    store = read_store(sync(folder, files, caches).commit)
+    Ledger().sync(files, caches).assert_equals(store)
+    assert check_store(store).where("violations > 0").collect() == []
+
+
 def test_a_strict_sync_withholds_failed_runs_and_lists_their_offenders(folder):
     files = [
         stat_file(1, "kept", 0, "{}", run_id=1),
