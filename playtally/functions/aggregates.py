@@ -6,7 +6,7 @@ Those that plans need by the dozen are cached, since every part of a column is a
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from playtally.model import FILE_ORDER
 
+WIDE = "decimal(38,0)"
+
 
 def is_stat(section: str, stat_key: str) -> Column:
     """Whether a counter is exactly this stat."""
@@ -38,11 +40,11 @@ def sum_or_zero(value: Column | str) -> Column:
 
 
 def wide_sum(value: Column) -> Column:
-    """Aggregate: a sum of bigints that may itself exceed 64 bits, as decimal(38,0).
+    """Aggregate: a sum of bigints that may itself exceed 64 bits, as a `WIDE` decimal.
 
     The upper and lower halves are added up as bigints, which is much faster than adding decimals.
     """
-    upper = F.sum(F.shiftright(value, 32)).cast("decimal(38,0)")
+    upper = F.sum(F.shiftright(value, 32)).cast(WIDE)
     return upper * 2**32 + F.sum(value.bitwiseAND(2**32 - 1))
 
 
@@ -60,9 +62,14 @@ def four_places(dividend: Column, divisor: Column) -> Column:
     return (dividend.cast("decimal(20,0)") / divisor.cast("decimal(20,0)")).cast("decimal(24,4)")
 
 
-def map_total(counters: Column | str) -> Column:
-    """The sum of a map of counters."""
-    return F.aggregate(F.map_values(counters), F.lit(0).cast("long"), lambda a, b: a + b)
+def map_total(counters: Column | str, as_type: str = "bigint") -> Column:
+    """The sum of a map of counters. A sum that is only a step toward a result should be `WIDE`."""
+    return F.aggregate(F.map_values(counters), F.lit(0).cast(as_type), lambda a, b: a + b)
+
+
+def lookup(values: Mapping[str, str], key: str) -> Column:
+    """The entry of `values` for the column `key`, or null."""
+    return F.create_map(*(F.lit(text) for pair in values.items() for text in pair))[F.col(key)]
 
 
 def number_array(values: Sequence[float], element_type: str) -> Column:

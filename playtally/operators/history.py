@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.aggregates import map_total, wide_sum
+from playtally.functions.aggregates import WIDE, map_total, wide_sum
 from playtally.functions.time import week_start
 from playtally.model import COUNTER_KEY, FILE_ORDER, NAMESPACE, TICKS_PER_HOUR
 from playtally.operators.leaderboards import BOARD_SIZE, best_first
@@ -38,9 +38,9 @@ def weekly_leaders(
 ) -> DataFrame:
     """`(week_start, position, uuid, gained)`: who gained most in a section, Monday to Sunday."""
     weekly = (
-        _gains(_readings(snapshots, map_total(section)))
+        _gains(_readings(snapshots, map_total(section, WIDE)))
         .groupBy(week_start(F.col("sync_ts")).alias("week_start"), "uuid")
-        .agg(F.sum("gain").alias("gained"))
+        .agg(F.sum("gain").cast("long").alias("gained"))
     )
     leaders = top_per_group(weekly, ["week_start"], best_first("gained"), size)
     return leaders.select("week_start", "position", "uuid", "gained")

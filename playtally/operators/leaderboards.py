@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.aggregates import four_places, map_total, newest, wide_sum
+from playtally.functions.aggregates import WIDE, four_places, lookup, map_total, newest, wide_sum
 from playtally.functions.names import loose
 from playtally.model import DIAMOND_ORE, NAMESPACE, PLAY_TIME, TICKS_PER_HOUR, Store
 from playtally.operators.joins import sized_for_join
@@ -43,10 +43,9 @@ def leaderboard(store: Store, section: str, size: int = BOARD_SIZE) -> DataFrame
 
 def all_boards(store: Store, size: int = BOARD_SIZE) -> DataFrame:
     """The miners', warriors' and crafters' boards in one table, from one pass over the counters."""
-    board = F.create_map(*(F.lit(text) for pair in BOARDS.items() for text in pair))
     standings = (
         store.counters.where(F.col("section").isin(*BOARDS))
-        .groupBy(board[F.col("section")].alias("board"), "uuid")
+        .groupBy(lookup(BOARDS, "section").alias("board"), "uuid")
         .agg(F.sum("stat_value").alias("total"), F.count("*").alias("unique_keys"))
         .join(store.players, "uuid")
     )
@@ -155,13 +154,13 @@ def leaderboard_movement(
     """
     old = store.section(section).groupBy("uuid").agg(F.sum("stat_value").alias("old"))
     latest = (
-        snapshots.withColumn("total", map_total(section))
+        snapshots.withColumn("total", map_total(section, WIDE))
         .groupBy("uuid")
         .agg(newest("total").alias("latest"))
     )
     totals = materialize(
         old.join(unsynced(latest, store.players, "latest.sync_ts"), "uuid", "full")
-        .select("uuid", "old", F.coalesce("latest.value", "old").alias("new"))
+        .select("uuid", "old", F.coalesce("latest.value", "old").cast("long").alias("new"))
         .unpivot("uuid", ["old", "new"], "board", "total")
         .where(F.isnotnull("total"))
     )

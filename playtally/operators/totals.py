@@ -105,7 +105,7 @@ def player_rates(store: Store, namespace: str = NAMESPACE) -> DataFrame:
     sums = (
         counters.where(F.col("section").isin(*summed) | is_stat("custom", namespace + PLAY_TIME))
         .groupBy("uuid")
-        .agg(*(sum_or_zero(value_in(section)).alias(section) for section in ("custom", *summed)))
+        .agg(*(sum_or_zero(value_in(s).cast("double")).alias(s) for s in ("custom", *summed)))
         .where(F.col("custom") > 0)
     )
     most_mined = F.min_by("stat_key", F.struct(-F.col("stat_value"), "stat_key"))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playtally.functions.time import EPOCH, moment
 from playtally.session import run_together, scratch_folder
 from playtally.sources.commits import TableFolder
 from playtally.streaming.batches import landing_stream
@@ -22,11 +25,12 @@ class Recording(NamedTuple):
     time: str
 
     def waves(self, count: int) -> list[DataFrame]:
-        """All rows, cut into `count` equal spans of time."""
-        time = F.unix_seconds(F.col(self.time).cast("timestamp"))
-        first, last = (bound or 0 for bound in self.rows.agg(F.min(time), F.max(time)).first())
-        wave = F.floor((time - first) * count / (last - first + 1))
-        return [self.rows.where(wave == number) for number in range(count)]
+        """All rows, cut into `count` equal spans of time by filters that scans can push down."""
+        time = F.col(self.time)
+        first, last = (bound or EPOCH for bound in self.rows.agg(F.min(time), F.max(time)).first())
+        span = last - first + timedelta(seconds=1)
+        cuts = [moment(first + span * number / count) for number in range(count + 1)]
+        return [self.rows.where((time >= start) & (time < end)) for start, end in pairwise(cuts)]
 
 
 def replay(

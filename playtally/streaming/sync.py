@@ -107,6 +107,7 @@ def sync_stream(
     """Merge a stream of fetched files into the store in `folder`, one commit per micro-batch.
 
     `read_caches` is called for every batch, so it sees the name caches that have come meanwhile.
+    A file that arrives before its run's cache is merged without a name.
     """
 
     def apply(snapshots: DataFrame, draft: Draft) -> None:
