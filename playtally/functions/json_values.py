@@ -10,6 +10,7 @@ _UP_TO_LONE_SURROGATE = (
     r"\G((?:[^\\]++|\\u(?i:d[89ab])..\\u(?i:d[c-f])|\\(?!u(?i:d[89a-f])).)*+)\\u\p{XDigit}{4}"
 )
 
+# A string, an unsigned number, or whatever lies between those.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[0-9][0-9.eE+-]*+|[^"0-9]++'
 _EXPONENT_NUMBER = r"^([0-9]+)\.?([0-9]*)[eE]([+-]?0*[0-9]{1,3})$"
 

@@ -61,7 +61,10 @@ def _fit_by_joins(pairs: DataFrame, mobs: DataFrame, passes: int) -> tuple[DataF
 
 
 def _fit_in_place(pairs: DataFrame, mobs: DataFrame, passes: int) -> tuple[DataFrame, DataFrame]:
-    """For few mobs: a player's row holds their fights, so a pass shuffles only one sum per mob."""
+    """For few mobs: a pass shuffles only one sum per mob, and the players stay where they are.
+
+    Each player's row holds their fights, at most one entry per mob.
+    """
     spark, listed = pairs.sparkSession, mobs.toArrow()
     places = listed.select(["stat_key"]).append_column("mob", pa.array(range(len(listed)), "int32"))
     bouts = F.collect_list(F.struct("mob", "fights")).alias("bouts")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.aggregates import map_total, newest
+from playtally.functions.aggregates import WIDE, map_total, newest
 from playtally.model import FILE_ORDER, NAMESPACE, Store
 from playtally.operators.joins import union_all
 from playtally.operators.leaderboards import BOARD_SIZE, best_first
@@ -33,6 +33,22 @@ HISTOGRAM = Table("histogram", "stat_key string, stat_value long, players long")
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _with_positions(board: DataFrame) -> DataFrame:
+    """Number a board. It has been cut to its size already, so it fits in one array."""
+    entry = F.struct(-F.col("total"), "uuid", "total", "keys", "sync_ts")
+    return (
+        board.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.posexplode("entries").alias("place", "entry"))
+        .select(
+            (F.col("place") + 1).cast("long").alias("position"),
+            "entry.uuid",
+            F.col("entry.total").cast("long").alias("total"),
+            F.col("entry.keys").cast("long").alias("unique_keys"),
+            F.col("entry.sync_ts").alias("updated_at"),
+        )
+    )
+
+
 def live_leaderboard(
     files: DataFrame,
     folder: TableFolder,
@@ -46,13 +62,11 @@ def live_leaderboard(
     Totals can fall and let a player back onto the board, so Spark's state store keeps one standing
     for every player. It is RocksDB, off the heap, unless the session chooses another.
     """
-    standing = F.struct(
-        *FILE_ORDER, map_total(section).alias("total"), F.size(section).cast("long").alias("keys")
-    )
+    total, keys = map_total(section, WIDE).alias("total"), F.size(section).alias("keys")
     leaders = (
         valid_snapshots(files, namespace)
         .where(F.isnotnull(section))
-        .select("uuid", standing.alias("standing"))
+        .select("uuid", F.struct(*FILE_ORDER, total, keys).alias("standing"))
         .groupBy("uuid")
         .agg(F.max("standing").alias("standing"))
         .select("uuid", "standing.*")
@@ -61,27 +75,14 @@ def live_leaderboard(
     )
 
     def publish(board: DataFrame, _batch_id: int) -> None:
-        entry = F.struct(-F.col("total"), "uuid", "total", "keys", "sync_ts")
-        # The board has been cut to its size, so it fits in one array.
-        placed = board.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(
-            F.posexplode("entries").alias("place", "entry")
-        )
         draft = folder.begin()
-        draft.replace(
-            BOARD,
-            placed.select(
-                (F.col("place").cast("long") + 1).alias("position"),
-                "entry.uuid",
-                "entry.total",
-                F.col("entry.keys").alias("unique_keys"),
-                F.col("entry.sync_ts").alias("updated_at"),
-            ),
-        )
+        draft.replace(BOARD, _with_positions(board))
         draft.commit()
 
     state = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # State partitions are never merged at run time, so each core gets one.
         "spark.sql.shuffle.partitions": str(folder.spark.sparkContext.defaultParallelism),
     }
     writer = leaders.writeStream.outputMode("complete").foreachBatch(publish)
