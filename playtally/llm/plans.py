@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm import mixing, packing, sharding
+from playtally.llm.embedding_dedup import near_duplicate_vectors
+from playtally.llm.html_extraction import extract_main_text, train_block_classifier
+from playtally.llm.jaccard_join import near_duplicate_groups
+from playtally.llm.language_model import train_language_model
 from playtally.llm.tokenizing import read_tokenizer
+from playtally.llm.toxicity import ToxicityModel, train_toxicity
 from playtally.sources.tables import InputTables, use_all_cores
 
+TOXIC_FROM_SCORE = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
 SEQUENCE_TOKENS = 2048
@@ -28,6 +34,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a `doc_id` is in the one of so many folds that a model doesn't learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
+
+
+def production_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The classifier, learned from three of four folds so that the fourth can measure it."""
+    return train_toxicity(docs, labels.where(~is_held_out(4)))
+
+
 def production_mix(docs: DataFrame) -> mixing.Mix:
     """Sources weigh 3, 1, 2 in turn and share 150% of all words, with two epochs at most."""
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
@@ -44,6 +60,22 @@ def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model learned from six of seven folds."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(7)
+    scores = train_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, as the table `labels` understands that."""
+    docs = read_documents(spark, data_dir)
+    model = production_toxicity(docs, read_table(spark, data_dir, "labels"))
+    held_out, score = is_held_out(4).alias("held_out"), model.score("text").alias("score")
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
+    return docs.select("doc_id", held_out, score).withColumn("predicted", predicted)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -68,3 +100,20 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's target."""
     return production_mix(read_documents(spark, data_dir)).usage()
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, at a cosine of 0.98 or more within its label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, at a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    pages = use_all_cores(read_table(spark, data_dir, "pages"), "page_id")
+    texts = extract_main_text(pages, train_block_classifier(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
