@@ -8,7 +8,7 @@ import numpy as np
 
 from playtally.llm.arrays import bounds_of, sigmoid
 
-_L1, _L2 = 0.5, 0.01
+_L1, _L2 = 0.2, 0.3
 _MAX_SWEEPS, _TOLERANCE = 100, 2e-3
 
 # One imagined row without features, with this label, keeps the bias finite.

@@ -1,9 +1,10 @@
 """A toxicity classifier with counterfactual logit pairing (Garg and others, 2019).
 
-It is a logistic regression on which words and word stems occur anywhere in a text. Weights are
-never negative, so no amount of harmless text hides an insult. Each labelled text that names a group
-of people is paired with versions that name another group, and training penalises the squared change
-of the score's logit. Merely mentioning a group that is often attacked then stops counting as toxic.
+It is a logistic regression on which words and word stems occur, or recur, anywhere in a text.
+Weights are never negative, so no amount of harmless text hides an insult. Each labelled text that
+names a group of people is paired with versions that name another group, and training penalises the
+squared change of the score's logit. Merely mentioning a group that is often attacked then stops
+counting as toxic.
 
 Spark samples the labelled texts, builds their counterfactuals and finds the telling features. The
 weights are fitted on that bounded sample, and scoring is a map over all rows.
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import bounds_of, hash_spans, owners_of, sigmoid, sorted_set
+from playtally.llm.arrays import bounds_of, hash_spans, owners_of, run_starts, sigmoid
 from playtally.llm.frames import working_tables
 from playtally.llm.identity_terms import IDENTITY_TERMS, TermSwapper
 from playtally.llm.paired_regression import SparseRows, fit_paired_logistic
@@ -33,6 +34,10 @@ _WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 _STEM_BYTES = (4, 6)
 _COUNTED_BYTES = 2**22
 
+# A feature is a term's hash and, in its last two bits, which of these counts the term reaches.
+_REPEATS = (1, 2, 3, 5)
+_TERM_BITS = ~3
+
 # The G statistic that a feature unrelated to the label exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 
@@ -43,25 +48,36 @@ def _plain(texts: pa.Array) -> list[bytes]:
     return [text.translate(_AT_PUNCTUATION) for text in utf8(spaced)]
 
 
-def _features(plain: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _terms(plain: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of every word and its stems, and the bounds of each text among them."""
     words = split_words(plain)
-    kinds = [words.hashes()]
-    for size in _STEM_BYTES:
-        stems, longer = kinds[0].copy(), np.flatnonzero(words.lengths > size)
-        lengths = np.full(len(longer), size)
-        stems[longer] = ~hash_spans(words.data, words.starts[longer], lengths)
-        kinds.append(stems)
-    return np.column_stack(kinds).ravel().view(np.int64), words.bounds * len(kinds)
+    terms = np.zeros((len(words.starts), 1 + len(_STEM_BYTES)), np.uint64)
+    terms[:, 0] = words.hashes()
+    for column, size in enumerate(_STEM_BYTES, 1):
+        fits = np.flatnonzero(words.lengths >= size)
+        terms[fits, column] = ~hash_spans(words.data, words.starts[fits], np.full(len(fits), size))
+    filled = np.flatnonzero(terms)
+    bounds = np.searchsorted(filled, words.bounds * terms.shape[1])
+    return terms.ravel()[filled].view(np.int64) & _TERM_BITS, bounds
+
+
+def _features(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`(text number, feature)` for each of `_REPEATS` that a term reaches in a text, by text."""
+    owners = owners_of(bounds)
+    terms = np.concatenate([np.sort(own) for own in np.split(terms, bounds[1:-1])])
+    places = np.arange(len(terms))
+    counts = 1 + places - np.maximum.accumulate(places * run_starts(owners, terms))
+    reached = np.flatnonzero(np.isin(counts, _REPEATS))
+    return owners[reached], terms[reached] | np.searchsorted(_REPEATS, counts[reached])
 
 
 def _present(plain: Sequence[bytes], features: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """`(text number, feature number)`, in order, once for each of `features` that a text has."""
-    hashes, bounds = _features(plain)
-    numbers = features.get_indexer(hashes)
-    found = np.flatnonzero(numbers >= 0)
-    pairs = sorted_set((np.searchsorted(bounds, found, "right") - 1) << 32 | numbers[found])
-    return pairs >> 32, pairs & (2**32 - 1)
+    """`(text number, feature number)` for each of `features` that a text has, by text."""
+    terms, bounds = _terms(plain)
+    known = np.flatnonzero(pd.Index(terms).isin(features.to_numpy() & _TERM_BITS))
+    owners, found = _features(terms[known], np.searchsorted(known, bounds))
+    numbers = features.get_indexer(found)
+    return owners[numbers >= 0], numbers[numbers >= 0]
 
 
 @dataclass(frozen=True)
@@ -111,10 +127,12 @@ def _sample(
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _COUNTED_BYTES):
-        hashes, bounds = _features(_plain(chunk["text"]))
-        sets = [sorted_set(own) for own in np.split(hashes, bounds[1:-1])]
-        toxic = np.array(chunk["toxic"])[owners_of(bounds_of([len(own) for own in sets]))]
-        numbers, features = pd.factorize(np.concatenate(sets))
+        parts = []
+        for part in chunks([chunk]):
+            owners, found = _features(*_terms(_plain(part["text"])))
+            parts.append((found, np.array(part["toxic"])[owners]))
+        found, toxic = map(np.concatenate, zip(*parts))
+        numbers, features = pd.factorize(found)
         in_toxic = np.bincount(numbers[toxic], minlength=len(features))
         yield pa.record_batch(
             {"feature": features, "in_toxic": in_toxic, "in_all": np.bincount(numbers)}
@@ -148,7 +166,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
 
 
 def _versions(sample: DataFrame, hashes: np.ndarray, swapper: TermSwapper, swaps: int) -> pa.Table:
-    """`(toxic, is_original, features)` of each text, directly followed by its counterfactuals'."""
+    """`(version, toxic, features)`: each text as version 0, and then its counterfactuals."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = pd.Index(hashes)
