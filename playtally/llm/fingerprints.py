@@ -112,6 +112,20 @@ def _fingerprints(texts: Sequence[bytes], size: int, min_bytes: int) -> list[str
     ]
 
 
+def fingerprints(texts: Column | str, size: int = 128, min_bytes: int = MIN_PHRASE_BYTES) -> Column:
+    """The `fingerprint` of each text of an array. Texts that nearby rows share are parsed once."""
+
+    @F.arrow_udf("array<string>")
+    def sketch(rows: pa.Array) -> pa.Array:
+        encoded, found = rows.flatten().dictionary_encode(), []
+        for part in text_slices(encoded.dictionary, _CHUNK_BYTES):
+            found += _fingerprints(utf8(encoded.dictionary[part]), size, min_bytes)
+        bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
+        return pa.ListArray.from_arrays(bounds, pa.array(found, pa.string()).take(encoded.indices))
+
+    return sketch(F.transform(texts, text_or_empty))
+
+
 def fingerprint(text: Column | str, size: int = 128, min_bytes: int = MIN_PHRASE_BYTES) -> Column:
     """A whole text's fingerprint: its root's name, a colon, and its `size` smallest phrase names.
 
@@ -119,15 +133,7 @@ def fingerprint(text: Column | str, size: int = 128, min_bytes: int = MIN_PHRASE
     counts as empty, and an empty text has a root of zeros and no phrases. A text of any length is
     parsed whole, in about thirty times its size of memory.
     """
-
-    @F.arrow_udf("string")
-    def sketch(texts: pa.Array) -> pa.Array:
-        found = []
-        for part in text_slices(texts, _CHUNK_BYTES):
-            found += _fingerprints(utf8(texts[part]), size, min_bytes)
-        return pa.array(found, pa.string())
-
-    return sketch(text_or_empty(text))
+    return fingerprints(F.array(text), size, min_bytes)[0]
 
 
 def likeness(one: Column | str, other: Column | str, size: int = 128) -> Column:
