@@ -1,12 +1,14 @@
 """Reading the counters out of a statistics document.
 
-Both readers give an array with one map from stat key to integer for each of the nine sections.
+Both readers give an array with one map from stat key to integer for each wanted member of `stats`.
 The typed reader is fast and covers the usual document, whose counters are plain integers. The
 variant reader takes any document and converts it member by member.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
@@ -27,6 +29,11 @@ _STRICT_JSON = {
 }
 
 
+def member_names(namespace: str) -> tuple[str, ...]:
+    """The members of `stats` that hold the nine sections."""
+    return tuple(namespace + section for section in SECTIONS)
+
+
 def in_range(counters: Column) -> Column:
     """Whether the store accepts all keys and values of a map. An absent map is in range."""
     short_keys = F.forall(F.map_keys(counters), lambda key: F.length(key) <= MAX_KEY_LENGTH)
@@ -46,26 +53,26 @@ def is_plain(counters: Column) -> Column:
     )
 
 
-def typed_parse(body: Column, seal: Column, namespace: str) -> Column:
+def typed_parse(body: Column, seal: Column, members: Sequence[str]) -> Column:
     """Parse `body` between two copies of `seal`, its own hash, which reveal any trailing text."""
-    stats = schema_of(**{namespace + section: MapType(TEXT, LONG) for section in SECTIONS})
+    stats = schema_of(**dict.fromkeys(members, MapType(TEXT, LONG)))
     layout = schema_of(items=ArrayType(schema_of(stats=stats, seal=LONG)), unread=TEXT)
     guard, comma = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}")), F.lit(",")
     sealed = F.concat(F.lit('{"items":['), guard, comma, body, comma, guard, F.lit("]}"))
     return F.when(F.is_valid_utf8(body), F.from_json(sealed, layout, _STRICT_JSON))
 
 
-def typed_counters(parsed: Column, seal: Column, namespace: str) -> Column:
+def typed_counters(parsed: Column, seal: Column, members: Sequence[str]) -> Column:
     """The sections of a `typed_parse`, or null unless all of the text had the expected types."""
     before, document, after = (F.get(parsed["items"], place) for place in range(3))
     whole = F.isnull(parsed["unread"]) & (before["seal"] == seal) & (after["seal"] == seal)
     stats = document["stats"]
-    return F.when(whole & F.isnotnull(stats), F.array(*(stats[namespace + s] for s in SECTIONS)))
+    return F.when(whole & F.isnotnull(stats), F.array(*(stats[name] for name in members)))
 
 
-def section_members(document: Column, namespace: str) -> Column:
+def section_members(document: Column, members: Sequence[str]) -> Column:
     """For each section of a variant, a map of its members; null where it is not an object."""
-    paths = (f"$.stats['{namespace}{section}']" for section in SECTIONS)
+    paths = (f"$.stats['{name}']" for name in members)
     return F.array(*(F.try_variant_get(document, path, "map<string,variant>") for path in paths))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,18 @@ _UP_TO_LONE_SURROGATE = (
     r"\G((?:[^\\]++|\\u(?i:d[89ab])..\\u(?i:d[c-f])|\\(?!u(?i:d[89a-f])).)*+)\\u\p{XDigit}{4}"
 )
 
-# A string, an unsigned number, or whatever lies between those.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[0-9][0-9.eE+-]*+|[^"0-9]++'
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# A string with any colon after it, an unsigned number, what lies between, or an unclosed string.
+_TOKEN = rf'(?s){STRING}(?:[ \t\r\n]*+:)?|[0-9][0-9.eE+-]*+|[^"0-9]++|".*+'
 _EXPONENT_NUMBER = r"^([0-9]+)\.?([0-9]*)[eE]([+-]?0*[0-9]{1,3})$"
+_NUMBER = r"^(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?$"
+_BRACKET_OR_REST = rf'(?s)[\[\]{{}}]|(?:{STRING}|[^"\[\]{{}}]++)++|".*+'
+
+# Spark's parser refuses 1,000 levels of nesting, numbers of 1,000 digits and names of 50,000 bytes.
+_SAFE_DEPTH = 500
+_SAFE_TEXT_BYTES = 1000
+_SAFE_NAME_BYTES = 40_000
 
 
 def keep_last_repeated_member(spark: SparkSession) -> None:
@@ -20,11 +31,16 @@ def keep_last_repeated_member(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def strict_variant(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one strict JSON value in valid UTF-8.
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-    Spark's parsers stop after the first value and overlook the rest. So the text is parsed inside
-    an array, followed by its own hash, which comes second only if the text was a single value.
+
+def _sealed_variant(text: Column) -> Column:
+    """Spark's parsers stop after the first value and overlook the rest.
+
+    So the text is parsed inside an array, followed by its own hash, which comes second only if the
+    text was a single value.
     """
     seal = F.xxhash64(text)
     # Spark stores a lone surrogate as "?" anyway, but fails if that makes two member names equal.
@@ -33,11 +49,84 @@ def strict_variant(text: Column) -> Column:
     sealed = F.concat(F.lit("["), storable, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def opened(pair: Column) -> Column:
-        whole = F.is_valid_utf8(text) & (F.try_variant_get(pair, "$[1]", "bigint") == seal)
+        whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
         return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
-    # As the argument of a lambda, the parse runs once although it is used twice.
-    return F.transform(F.array(F.try_parse_json(sealed)), opened)[0]
+    return bound(F.try_parse_json(sealed), opened)
+
+
+def _respell(text: Column, respell_token: Callable[[Column], Column]) -> Column:
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.array_join(F.transform(tokens, respell_token), "")
+
+
+def _whole_part(token: Column) -> Column:
+    """Cut a number toward zero, and to 20 digits. Any other token stays as it is."""
+    whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, n) for n in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    return (
+        F.when(~token.rlike(_NUMBER), token)
+        .when((digits == "") | (places < 1), "0")
+        .otherwise(F.rpad(digits, F.least(places, F.lit(20)).cast("int"), "0"))
+    )
+
+
+def with_whole_numbers(text: Column) -> Column:
+    """If a variant would round some number of the text, the text with only their whole parts."""
+    is_inexact = text.rlike("[0-9][eE][0-9+-]|[0-9.]{38}") & F.is_valid_utf8(text)
+    return F.when(is_inexact, _respell(text, _whole_part)).otherwise(text)
+
+
+def _short_token(token: Column) -> Column:
+    """Replace an overlong member name by 128 characters of its digest, and cut numbers."""
+    name = F.try_parse_json(F.left(token, F.length(token) - 1)).cast("string")
+    digest = F.concat(F.lit('"'), F.sha2(name, 512), F.lit('":'))
+    is_overlong = (F.octet_length(token) > _SAFE_NAME_BYTES) & token.rlike(f"^{STRING}\\s*:$")
+    return F.coalesce(F.when(is_overlong, digest), _whole_part(token))
+
+
+def _shallow(text: Column) -> Column:
+    """Replace the values at every `_SAFE_DEPTH`-th level, deepest first, by their digests.
+
+    Each is parsed on its own, and if one is not JSON the result is null.
+    """
+
+    def state(depth: Column, own: Column, outer: Column) -> Column:
+        return F.struct(depth.alias("depth"), own.alias("own"), outer.alias("outer"))
+
+    def step(piece: Column) -> Column:
+        return piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+
+    def read(before: Column, piece: Column) -> Column:
+        depth, longer = before.depth + step(piece), F.concat(before.own, piece)
+        band, outer = F.floor(depth / _SAFE_DEPTH), before["outer"]
+        digest = F.sha2(F.to_json(_sealed_variant(longer)), 256)
+        rejoined = F.concat(F.get(outer, 0), F.lit('["'), digest, F.lit('"]'))
+        return (
+            F.when(band > F.size(outer), state(depth, piece, F.array_prepend(outer, before.own)))
+            .when(band < F.size(outer), state(depth, rejoined, F.slice(outer, 2, F.size(outer))))
+            .otherwise(state(depth, longer, outer))
+        )
+
+    def descend(depth: Column, piece: Column) -> Column:
+        return F.when(depth < _SAFE_DEPTH, depth + step(piece))
+
+    pieces = F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0)
+    start = state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
+    flattened = F.aggregate(pieces, start, read, lambda end: F.when(end.depth == 0, end.own))
+    return F.when(F.isnull(F.aggregate(pieces, F.lit(0), descend)), flattened).otherwise(text)
+
+
+def strict_variant(text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one strict JSON value in valid UTF-8.
+
+    A text that may have tripped one of the parser's limits is read a second time, with digests for
+    overlong names and very deep values, and with only the whole parts of its numbers.
+    """
+    tamed = bound(_respell(text, _short_token), _shallow)
+    again = F.when(F.octet_length(text) > _SAFE_TEXT_BYTES, bound(tamed, _sealed_variant))
+    return F.when(F.is_valid_utf8(text), F.coalesce(_sealed_variant(text), again))
 
 
 def json_type(value: Column) -> Column:
@@ -85,9 +174,9 @@ def json_fingerprint(text: Column) -> Column:
     """A digest that two well-formed texts share if they are the same JSON value.
 
     Member order, spacing, escapes and the spelling of numbers don't matter. A variant normalizes
-    all of these but exponents, which are written out beforehand.
+    all of these but exponents, which are written out beforehand. A text beyond the parser's limits
+    is compared as it is written.
     """
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    respelled = F.array_join(F.transform(tokens, _without_exponent), "")
+    respelled = _respell(text, _without_exponent)
     plain = F.when(text.rlike("[0-9][eE][0-9+-]"), respelled).otherwise(text)
-    return F.unhex(F.sha2(F.to_json(F.try_parse_json(plain)), 256))
+    return F.unhex(F.sha2(F.coalesce(F.to_json(F.try_parse_json(plain)), text), 256))

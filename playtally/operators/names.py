@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.json_values import (
-    has_member,
-    json_string,
-    keep_last_repeated_member,
-    strict_variant,
-)
+from playtally.functions.json_arrays import PART_ELEMENTS, array_elements, array_parts
+from playtally.functions.json_values import has_member, json_string, keep_last_repeated_member
 from playtally.functions.names import loose
 from playtally.functions.time import EPOCH, moment
 from playtally.model import MAX_NAME_LENGTH
@@ -20,21 +18,34 @@ from playtally.operators.sequences import stretches
 RUN_PLAYER = ["run_id", "uuid"]
 
 
+@cache
+def _unnesting() -> tuple[Column, Column]:
+    """Generators from a `body` to its parts, and from a part to its elements."""
+    return (
+        F.posexplode(array_parts(F.col("body"))).alias("number", "part"),
+        F.posexplode(array_elements(F.col("part"))).alias("place", "element"),
+    )
+
+
 def cache_entries(caches: DataFrame) -> DataFrame:
     """`(run_id, sync_ts, pos, uuid, name)` for each entry of each row of `caches`.
 
     An entry is an array element that is an object with a string `uuid` and a `name` member. Its
     name is null unless it is a string that the store accepts. `pos` counts from 0, skipped
-    elements included. A broken cache has no entries. Works on streams.
+    elements included. A broken cache has no entries. A large one is decoded in parts, by many
+    tasks. Works on streams.
     """
     keep_last_repeated_member(caches.sparkSession)
-    elements = F.try_variant_get(strict_variant(F.col("body")), "$", "array<variant>")
-    element = F.col("element")
+    cores = caches.sparkSession.sparkContext.defaultParallelism
+    (parts, elements), element = _unnesting(), F.col("element")
+    pos = (F.col("number") * PART_ELEMENTS + F.col("place")).alias("pos")
     uuid, name = (json_string(element, f"$.{member}").alias(member) for member in ("uuid", "name"))
     return (
-        caches.select("run_id", "sync_ts", F.posexplode(elements).alias("pos", "element"))
+        caches.select("run_id", "sync_ts", parts)
+        .repartition(cores, "run_id", "number")
+        .select("run_id", "sync_ts", "number", elements)
         .where(has_member(element, "$.name"))
-        .select("run_id", "sync_ts", "pos", F.inline(F.array(F.struct(uuid, name))))
+        .select("run_id", "sync_ts", pos, F.inline(F.array(F.struct(uuid, name))))
         .where(F.isnotnull("uuid"))
         .withColumn("name", F.when(F.length("name") <= MAX_NAME_LENGTH, F.col("name")))
     )

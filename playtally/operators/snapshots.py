@@ -13,6 +13,7 @@ first of these that applies:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -24,16 +25,19 @@ from playtally.functions.documents import (
     counter_value,
     in_range,
     is_plain,
+    member_names,
     section_members,
     typed_counters,
     typed_parse,
 )
 from playtally.functions.json_values import (
+    bound,
     has_member,
     is_object,
     json_type,
     keep_last_repeated_member,
     strict_variant,
+    with_whole_numbers,
 )
 from playtally.model import MAX_UUID_LENGTH, NAMESPACE, PLAY_TIME, SECTIONS
 
@@ -49,7 +53,12 @@ _SUFFIX = ".json"
 
 
 @cache
-def _reading_steps(namespace: str) -> dict[str, Column]:
+def _exact_variant() -> Column:
+    return bound(with_whole_numbers(F.col("body")), strict_variant)
+
+
+@cache
+def _reading_steps(sections: tuple[str, ...], members: tuple[str, ...]) -> dict[str, Column]:
     """Working columns that lead from `uuid` and `body` to `_outcome`, each using those before."""
     uuid, body, seal, plain = F.col("uuid"), F.col("body"), F.col("_seal"), F.col("_plain")
     variant, maps, status = F.col("_variant"), F.col("_maps"), F.col("_status")
@@ -57,18 +66,18 @@ def _reading_steps(namespace: str) -> dict[str, Column]:
     misshapen = ~is_object(variant, "$") | (
         ~is_object(variant, "$.stats") & has_member(variant, "$.stats")
     )
-    sections = (
+    columns = (
         F.when((status == VALID) & (F.size(maps[place]) > 0), maps[place]).alias(section)
-        for place, section in enumerate(SECTIONS)
+        for place, section in enumerate(sections)
     )
     return {
         "_seal": F.xxhash64(body),
-        "_parsed": typed_parse(body, seal, namespace),
-        "_typed": typed_counters(F.col("_parsed"), seal, namespace),
+        "_parsed": typed_parse(body, seal, members),
+        "_typed": typed_counters(F.col("_parsed"), seal, members),
         "_plain": F.coalesce(short_uuid & F.forall("_typed", is_plain), F.lit(False)),
-        "_variant": F.when(~plain, strict_variant(body)),
+        "_variant": F.when(~plain, _exact_variant()),
         "_maps": F.when(plain, F.col("_typed")).otherwise(
-            converted_counters(section_members(variant, namespace))
+            converted_counters(section_members(variant, members))
         ),
         "_status": F.when(plain, VALID)
         .when(F.isnull(uuid), IGNORED)
@@ -76,30 +85,36 @@ def _reading_steps(namespace: str) -> dict[str, Column]:
         .when(misshapen, BAD_SHAPE)
         .when(short_uuid & F.forall(maps, in_range), VALID)
         .otherwise(OUT_OF_RANGE),
-        "_outcome": F.struct(status.alias("status"), plain.alias("plain"), *sections),
+        "_outcome": F.struct(status.alias("status"), plain.alias("plain"), *columns),
     }
 
 
-def parse_documents(documents: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
+def parse_documents(
+    documents: DataFrame, namespace: str = NAMESPACE, added: Mapping[str, str] | None = None
+) -> DataFrame:
     """Add `status` and the section columns to rows of `uuid` and `body`, without a shuffle.
 
     The added column `plain` is true where all members of the sections were integers as written.
+    `added` maps sections beyond the nine to the members of `stats` that hold them.
     """
     keep_last_repeated_member(documents.sparkSession)
-    rows = documents
-    for name, step in _reading_steps(namespace).items():
+    rows, added = documents, added or {}
+    steps = _reading_steps((*SECTIONS, *added), (*member_names(namespace), *added.values()))
+    for name, step in steps.items():
         rows = rows.withColumn(name, step)
     # A filter on a projected column would be pushed down with its own copy of the parse; one on a
     # generated column stays where it is.
     return rows.select(*documents.columns, F.inline(F.array("_outcome")))
 
 
-def parse_snapshots(files: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
+def parse_snapshots(
+    files: DataFrame, namespace: str = NAMESPACE, added: Mapping[str, str] | None = None
+) -> DataFrame:
     """One snapshot for each row of `files`, repeated deliveries included. Works on streams."""
     name = F.col("file_name")
     stem = F.left(name, F.length(name) - len(_SUFFIX))
     uuid = F.when(name.endswith(_SUFFIX) & ~name.contains("/"), stem)
-    return parse_documents(files.withColumn("uuid", uuid), namespace)
+    return parse_documents(files.withColumn("uuid", uuid), namespace, added)
 
 
 def only_valid(snapshots: DataFrame) -> DataFrame:
@@ -128,9 +143,9 @@ def play_ticks(namespace: str = NAMESPACE) -> Column:
 
 
 @cache
-def per_section(name: str) -> Column:
-    """Generator: the nine section columns as rows of `section` and the column `name`."""
-    rows = (F.struct(F.lit(s).alias("section"), F.col(s).alias(name)) for s in SECTIONS)
+def per_section(name: str, sections: tuple[str, ...] = SECTIONS) -> Column:
+    """Generator: the section columns as rows of `section` and the column `name`."""
+    rows = (F.struct(F.lit(s).alias("section"), F.col(s).alias(name)) for s in sections)
     return F.inline(F.array(*rows))
 
 
@@ -190,10 +205,10 @@ def coercion_audit(snapshots: DataFrame, namespace: str = NAMESPACE) -> DataFram
 
     plain, members, lost = F.col("plain"), F.col("members"), F.isnull("total")
     tallies = F.when(plain, F.transform(F.array(*SECTIONS), as_written)).otherwise(
-        F.transform(section_members(F.col("variant"), namespace), converted)
+        F.transform(section_members(F.col("variant"), member_names(namespace)), converted)
     )
     return (
-        snapshots.withColumn("variant", F.when(~plain, strict_variant(F.col("body"))))
+        snapshots.withColumn("variant", F.when(~plain, _exact_variant()))
         .select(F.posexplode(tallies).alias("place", "tallies"))
         .select(F.lit(list(SECTIONS))[F.col("place")].alias("section"), F.inline("tallies"))
         .groupBy("section", "json_type")

@@ -70,7 +70,7 @@ class InputTables:
 
     def caches(self) -> DataFrame:
         """The sync runs' name caches, one row per delivery."""
-        return use_all_cores(self["name_caches"], "run_id")
+        return self["name_caches"]
 
     def store(self) -> Store:
         """The stored players, raw documents and counters."""

@@ -9,11 +9,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from playtally.functions.json_arrays import PART_ELEMENTS
 from playtally.functions.json_values import json_fingerprint, keep_last_repeated_member
 from playtally.model import SECTIONS
 from playtally.operators.names import cache_entries, cached_names
 from playtally.operators.snapshots import parse_documents, parse_snapshots
 from playtally.plans import ingest
+from playtally.session import materialize
 from playtally.sources.store import QUARANTINE
 from tests.by_hand import read_file, same_json
 from tests.compare import rows_of
@@ -49,6 +51,26 @@ def test_statuses(spark):
     assert [(body, status) for (body, _), (status, _) in zip(expected, found)] == expected
 
 
+def test_texts_at_the_parsers_limits_get_their_true_status(spark):
+    deep = '[{"a":' * 900 + "1" + "}]" * 900
+    one = ("valid", {"mined": {"a": 1}})
+    cases = {
+        mined('"a":' + "9" * 1001): ("out_of_range", {}),
+        mined(f'"{"k" * 50_001}":1'): ("out_of_range", {}),
+        mined('"a":9.223372036854775808e18'): ("out_of_range", {}),
+        mined('"a":9.223372036854775807e18'): ("valid", {"mined": {"a": 2**63 - 1}}),
+        mined('"a":1.' + "9" * 1001): one,
+        mined(f'"a":1,"b":{deep}'): one,
+        mined(f'"a":1,"{"k" * 50_001}":1,"\\u006b{"k" * 50_000}":null'): one,
+        deep: ("bad_shape", {}),
+        mined(f'"b":{deep.replace("1}]", "1]}")}'): ("malformed", {}),
+        mined(f'"b":{deep}') + "]": ("malformed", {}),
+        mined('"a":0' + "9" * 1001): ("malformed", {}),
+        mined('"a":1e2') + '"': ("malformed", {}),
+    }
+    assert parse(spark, cases) == list(cases.values())
+
+
 def test_values_convert_or_drop_only_their_own_key(spark):
     kept = {"0": 0, "3.9": 3, "-0.5": 0, "1e3": 1000, "true": 1, "false": 0, '"12"': 12}
     kept |= {'" 7\\n"': 7, '"+4"': 4, '"-0"': 0, '"1_000"': 1000, '"007"': 7, '"\\u00a05"': 5}
@@ -157,3 +179,26 @@ def test_cache_entries_keep_their_places_and_the_last_one_wins(spark):
         (8, "A", None),
     ]
     assert rows_of(cached_names(caches)) == [(0, "A", None), (0, "a", "é "), (0, "b", None)]
+
+
+def long_cache(spark, entries: int, ending: str = "]"):
+    """One cache of so many entries of over 100 bytes, built where it is used."""
+    entry = '{"name":"n%1$d","uuid":"%1$036d","expires":"2024-03-01 00:00:00 +0000","x":[",]"]}'
+    numbers = F.sequence(F.col("id"), F.lit(entries - 1))
+    listed = F.transform(numbers, lambda number: F.format_string(entry, number))
+    body = F.concat(F.lit(" ["), F.array_join(listed, ","), F.lit(ending)).alias("body")
+    run = spark.range(1).select(F.col("id").alias("run_id"), F.lit(NOW).alias("sync_ts"), body)
+    return materialize(run)
+
+
+def test_a_cache_beyond_the_size_of_a_variant_gives_every_entry_in_several_tasks(spark):
+    entries = cache_entries(long_cache(spark, 1_700_000)).withColumn("task", F.spark_partition_id())
+    in_place = F.count_if((F.col("uuid").cast("long") == F.col("pos")) & F.isnotnull("name"))
+    found = entries.agg(F.count("*"), in_place, F.count_distinct("task") > 1).first()
+    assert found == (1_700_000, 1_700_000, True)
+
+
+@pytest.mark.parametrize("ending", ["]\n", ",]", ", ]", "", "] x", "],[]", ',"]', ",{]"])
+def test_a_long_cache_counts_only_if_it_is_sound_to_its_end(spark, ending):
+    entries = cache_entries(long_cache(spark, 3 * PART_ELEMENTS, ending)).count()
+    assert entries == (3 * PART_ELEMENTS if ending == "]\n" else 0)
