@@ -97,15 +97,17 @@ class Store:
     """The latest known state of all players.
 
     `players` and `raw` have one row per uuid; `counters` has one per uuid, section and stat key.
+    `sections` are those that have a table of their own.
     """
 
     players: DataFrame
     raw: DataFrame
     counters: DataFrame
+    sections: tuple[str, ...] = SECTIONS
 
     def map(self, transform: Callable[[DataFrame], DataFrame]) -> Store:
         """Apply one transform to all three tables."""
-        return Store(transform(self.players), transform(self.raw), transform(self.counters))
+        return Store(*map(transform, (self.players, self.raw, self.counters)), self.sections)
 
     def of_players(self, players: DataFrame) -> Store:
         """The rows whose uuid occurs in `players`."""
@@ -116,6 +118,6 @@ class Store:
         return self.counters.where(F.col("section") == section).drop("section")
 
     def tables(self, names: TableNames = TableNames()) -> dict[str, DataFrame]:
-        """The eleven tables by name: players, raw documents and one table per section."""
-        routed = {names.of_section(section): self.section(section) for section in SECTIONS}
+        """The tables by name: players, raw documents and one table per section."""
+        routed = {names.of_section(section): self.section(section) for section in self.sections}
         return {"players": self.players, names.raw: self.raw, **routed}

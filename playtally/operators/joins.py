@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,9 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # What a row takes in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 48
 
+# Up to this many keys make a filter that scans push down.
+MAX_LISTED_KEYS = 1000
+
 # Groups whose members are paired up are cut into blocks of about this many.
 BLOCK_SIZE = 512
 
@@ -61,6 +64,19 @@ def sized_for_join(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
+def among(keys: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> Callable[[DataFrame], DataFrame]:
+    """A transform that keeps the rows which agree with a row of `keys`, a table of one column.
+
+    A few keys become a filter by which scans skip buckets and row groups; more are joined.
+    """
+    [column], distinct = keys.columns, sized_for_join(keys.distinct())
+    listed = [key for (key,) in distinct.take(max_listed + 1)]
+    if len(listed) <= max_listed:
+        wanted = F.col(column).isin(listed)
+        return lambda rows: rows.where(wanted)
+    return lambda rows: rows.join(distinct, column, "left_semi").select(*rows.columns)
+
+
 def present(patch: DataFrame) -> DataFrame:
     """The rows that a patch writes, without those that only delete."""
     if REMOVED not in patch.columns:
@@ -105,3 +121,27 @@ def pairs_within(members: DataFrame) -> DataFrame:
     left, right = tiled.toDF("bucket", "a", "x", "y"), tiled.toDF("bucket", "b", "y", "x")
     pairs = expanding_join(left, right, ["bucket", "x", "y"]).where(F.col("a") < F.col("b"))
     return pairs.select("bucket", "a", "b")
+
+
+def pairs_across(members: DataFrame) -> DataFrame:
+    """`(a, b)` with a < b, for rows of `(bucket, member, team)` in one bucket and different teams.
+
+    Only members outside a bucket's largest team look for partners, so the work is linear in that
+    team. Large buckets are cut into blocks as in `pairs_within`. A pair may come more than once.
+    """
+    teams = members.groupBy("bucket", "team").count()
+    sizes = teams.groupBy("bucket").agg(
+        F.max(F.struct("count", "team"))["team"].alias("largest"),
+        F.sum("count").alias("everyone"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    mixed = materialize(join_back(members, sizes.where("outsiders > 0"), ["bucket"]))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select("bucket", "member", "team", own_block("member", own), every_block(other))
+
+    outsiders = tiled(mixed.where("team <> largest"), "outsiders", "everyone")
+    left = outsiders.toDF("bucket", "a", "team_a", "x", "y")
+    right = tiled(mixed, "everyone", "outsiders").toDF("bucket", "b", "team_b", "y", "x")
+    pairs = expanding_join(left, right, ["bucket", "x", "y"]).where("team_a <> team_b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

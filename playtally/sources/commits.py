@@ -8,7 +8,8 @@ halfway leaves only unlisted folders behind, and earlier versions stay readable.
 deleted here; `TableFolder.unused_paths` tells what can be expired.
 
 A table is a base folder plus the patches written since, so an hourly job writes only what it
-changes. Reading overlays the patches with one join, and they are folded when they pile up.
+changes. Reading overlays the patches with one join, in which a bucketed base stays where it lies
+and only the patches move. They are folded when they pile up.
 There should be one writer at a time: one that was overtaken fails to commit.
 """
 
@@ -16,17 +17,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from playtally.model import SECTIONS, TEXT
-from playtally.operators.joins import REMOVED, join_back, present, sized_for_join, union_all
+from playtally.operators.joins import REMOVED, among, present, union_all
 from playtally.session import materialize, run_together
+from playtally.sources.buckets import read_bucketed, union_bucketed, write_bucketed
 from playtally.sources.filesystem import Files, escape_glob
 
 MAX_PATCHES = 8
@@ -38,8 +40,15 @@ SMALL_TABLE_BYTES = 16 * 1024 * 1024
 # are only folded into each other.
 _REWRITE_SHARE = 0.25
 
+# A base gets a bucket for each core, or more if they would be larger than this.
+_BUCKET_BYTES = 256 * 1024 * 1024
+_MAX_BUCKETS = 100_000
+
+# The note that maps sections beyond the nine to their members of `stats`.
+ADDED_SECTIONS = "added_sections"
+
 # Partition columns: the folder of one write and, in tables kept by section, the section's own
-# folder or the one for all rows outside the nine sections.
+# folder or the one for all rows outside the tracked sections.
 _LAYER = "store_layer"
 _GROUP = "section_group"
 _OTHER = "other"
@@ -51,18 +60,25 @@ class Table:
 
     A patch replaces all stored rows that share its non-null `key`; without one, it only adds rows.
     `schema` is that of the table while it is absent. `by_section` partitions the files by section.
+    A `bucketed` table's base is bucketed by the key's first column. Files are sorted by `order`.
     """
 
     name: str
     schema: StructType | str
     key: tuple[str, ...] = ()
     by_section: bool = False
+    bucketed: bool = False
+    order: tuple[str, ...] = ()
 
 
 def _patch_schema(schema: StructType) -> StructType:
     return StructType([*schema, StructField(REMOVED, BooleanType())])
 
 
+def _bytes_of(layers: Sequence[Mapping]) -> int:
+    return sum(layer["bytes"] for layer in layers)
+
+
 class Commit:
     """One version of the tables. Later commits have no effect on what it reads."""
 
@@ -82,27 +98,36 @@ class Commit:
         """The data folders that this version reads."""
         return {self._path(layer) for entry in self._tables.values() for layer in entry["layers"]}
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. An absent table is empty."""
-        schema = self.schema(table)
+    def sections(self) -> tuple[str, ...]:
+        """The tracked sections: the nine, and any that a rebuild has added."""
+        return (*SECTIONS, *self.notes.get(ADDED_SECTIONS, ()))
+
+    def read(self, table: Table, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table's rows. An absent table is empty.
+
+        `only` selects rows by their key. It applies to each layer's scan, before they are overlaid.
+        """
+        schema, only = self.schema(table), only or (lambda rows: rows)
         if schema is None:
             return self.spark.createDataFrame([], table.schema).limit(0)
         base, *patches = self._layers(table)
-        rows = self._scan([base], schema)
-        if patches:
-            rows = present(self._patched(table, rows))
-        return rows.drop(_LAYER)
+        rows = only(self._scan(table, [base], schema)).drop(_LAYER)
+        if not patches:
+            return rows
+        newer = only(self._scan(table, patches, _patch_schema(schema)))
+        if "buckets" in base:
+            newer = newer.repartition(base["buckets"], table.key[0])
+        parts = [self._not_replaced(table, rows, newer), present(self._youngest(table, newer))]
+        return union_bucketed(parts, table.key[0]) if "buckets" in base else union_all(parts)
 
     def read_players(self, table: Table, players: DataFrame) -> DataFrame:
         """At least the table's rows for the uuids in `players`, to be joined to a batch of them.
 
-        A large table is scanned once and cut down to those rows, so that no later join shuffles it.
+        A large table's layers are cut down to those rows as they are scanned, so none is shuffled.
         """
-        rows = self.read(table)
-        if sum(layer["bytes"] for layer in self._layers(table)) <= SMALL_TABLE_BYTES:
-            return rows
-        uuids = sized_for_join(players.select("uuid").distinct())
-        return materialize(rows.join(uuids, "uuid", "left_semi").select(*rows.columns))
+        if _bytes_of(self._layers(table)) <= SMALL_TABLE_BYTES:
+            return self.read(table)
+        return materialize(self.read(table, among(players.select("uuid"))))
 
     def _layers(self, table: Table) -> list[dict]:
         return self._tables[table.name]["layers"] if table.name in self._tables else []
@@ -110,15 +135,18 @@ class Commit:
     def _path(self, layer: Mapping) -> str:
         return layer.get("adopted") or f"{self.folder.location}/{layer['path']}"
 
-    def _scan(self, layers: Sequence[Mapping], schema: StructType) -> DataFrame:
-        """The rows of an adopted layer, or of any number of one table's written layers."""
+    def _scan(self, table: Table, layers: Sequence[Mapping], schema: StructType) -> DataFrame:
+        """The rows of a base, or of any number of one table's patches."""
         first, paths = layers[0], [escape_glob(self._path(layer)) for layer in layers]
         if "adopted" in first:
             return self.spark.read.schema(schema).parquet(*paths)
-        partitions = [_LAYER, _GROUP] if first["by_section"] else [_LAYER]
-        fields = [*schema, *(StructField(name, TEXT) for name in partitions)]
-        reader = self.spark.read.schema(StructType(fields))
-        rows = reader.option("basePath", self._path(first).rpartition("/")[0]).parquet(*paths)
+        fields = [*schema, StructField(_GROUP, TEXT)] if first["by_section"] else list(schema)
+        if buckets := first.get("buckets"):
+            layout = StructType(fields), table.key[0], buckets
+            rows = read_bucketed(self.spark, self._path(first), *layout)
+        else:
+            reader = self.spark.read.schema(StructType([*fields, StructField(_LAYER, TEXT)]))
+            rows = reader.option("basePath", self._path(first).rpartition("/")[0]).parquet(*paths)
         if not first["by_section"]:
             return rows
         # Taking the section from the partition column lets a filter on it skip whole folders.
@@ -127,41 +155,56 @@ class Commit:
             routed = routed.union(rows.where(F.col(_GROUP) == _OTHER))
         return routed.drop(_GROUP)
 
-    def _patched(self, table: Table, *base: DataFrame) -> DataFrame:
-        """The rows of `base` and the table's patches, less those that a later patch replaces."""
+    def _youngest(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of the patches' `rows` that no later patch replaces."""
         layers = self._layers(table)[1:]
-        patches = self._scan(layers, _patch_schema(self.schema(table)))
+        if table.key and len(layers) > 1:
+            names = [layer["path"].rpartition("=")[2] for layer in layers]
+            age = F.array_position(F.lit(names[::-1]), F.col(_LAYER))
+            youngest = F.min(age).over(Window.partitionBy(*table.key))
+            rows = rows.withColumn(_LAYER, age == youngest).where(_LAYER)
+        return rows.drop(_LAYER)
+
+    def _not_replaced(self, table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        """The base's `rows` whose key is not among the `newer` ones."""
+        base, *patches = self._layers(table)
         if not table.key:
-            return union_all([*base, patches]).drop(_LAYER)
-        names = [layer["path"].rpartition("=")[2] for layer in layers]
-        patches = patches.withColumn(_LAYER, F.array_position(F.lit(names), F.col(_LAYER)))
-        # Layers are now numbered from the base's 0. Nothing can replace a row of the newest.
-        is_newest = F.col(_LAYER) == len(layers)
-        older = [rows.withColumn(_LAYER, F.lit(0)) for rows in base]
-        older += [patches.where(~is_newest)] if len(layers) > 1 else []
-        last = patches.groupBy(*table.key).agg(F.max(_LAYER).alias("_last"))
-        kept = join_back(union_all(older), last, table.key, "left").where(
-            F.col(_LAYER) >= F.zeroifnull("_last")
-        )
-        return union_all([patches.where(is_newest), kept]).drop(_LAYER, "_last")
+            return rows
+        if "buckets" not in base:
+            keys = newer.select(*table.key).distinct()
+            is_small = _bytes_of(patches) <= SMALL_TABLE_BYTES
+            return rows.join(F.broadcast(keys) if is_small else keys, list(table.key), "left_anti")
+        first, *rest = table.key
+        detail = F.struct(*rest) if rest else F.lit(True)
+        replaced = newer.groupBy(first).agg(F.collect_set(detail).alias("_replaced"))
+        joined = rows.join(replaced.hint("shuffle_hash"), first, "left")
+        stays = ~F.array_contains("_replaced", detail).eqNullSafe(True)
+        return joined.where(stays).select(*rows.columns)
 
 
 class Draft(Commit):
     """The next version. It reads its own writes, which nobody else sees before `commit`."""
 
-    def _write(self, table: Table, rows: DataFrame) -> dict:
+    def _write(self, table: Table, rows: DataFrame, buckets: int | None = None) -> dict:
         layer = {
             "path": f"data/{table.name}/{_LAYER}={uuid.uuid4().hex}",
             "by_section": table.by_section,
         }
-        path = self._path(layer)
+        path, folders = self._path(layer), [_GROUP] if table.by_section else []
         if table.by_section:
             section = F.col("section")
-            group = F.when(section.isin(*SECTIONS), section).otherwise(_OTHER)
-            rows.withColumn(_GROUP, group).write.partitionBy(_GROUP).parquet(path)
-            layer["has_other_sections"] = self.folder.files.is_folder(f"{path}/{_GROUP}={_OTHER}")
+            group = F.when(section.isin(*self.sections()), section).otherwise(_OTHER)
+            rows = rows.withColumn(_GROUP, group)
+        if buckets:
+            layer["buckets"], column = buckets, table.key[0]
+            writer = rows.repartition(buckets, column).write.partitionBy(*folders)
+            writer = writer.bucketBy(buckets, column).sortBy(*table.order or table.key)
+            write_bucketed(self.spark, writer, path)
         else:
-            rows.write.parquet(path)
+            rows = rows.sortWithinPartitions(*folders, *table.order) if table.order else rows
+            rows.write.partitionBy(*folders).parquet(path)
+        if table.by_section:
+            layer["has_other_sections"] = self.folder.files.is_folder(f"{path}/{_GROUP}={_OTHER}")
         return {**layer, "bytes": self.folder.files.size(path)}
 
     def _set_layers(self, table: Table, schema: StructType, layers: list[dict]) -> None:
@@ -176,7 +219,10 @@ class Draft(Commit):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self._set_layers(table, rows.schema, [self._write(table, rows)])
+        cores = self.spark.sparkContext.defaultParallelism
+        buckets = max(cores, _bytes_of(self._layers(table)) // _BUCKET_BYTES)
+        layer = self._write(table, rows, min(buckets, _MAX_BUCKETS) if table.bucketed else None)
+        self._set_layers(table, rows.schema, [layer])
 
     def patch(self, table: Table, rows: DataFrame) -> None:
         """Write `rows` in place of the stored rows with the same keys; see `joins.overlay`."""
@@ -189,16 +235,21 @@ class Draft(Commit):
         self._fold_if_due(table, schema)
 
     def _fold_if_due(self, table: Table, schema: StructType) -> None:
-        """Fold the patches when they are too many, or when they outweigh the base."""
+        """Fold the patches when they are too many, or when they outweigh the base.
+
+        An adopted base has no buckets, so it gets them once its patches are too large to broadcast.
+        """
         base, *patches = self._layers(table)
-        size = sum(layer["bytes"] for layer in patches)
-        outgrown = size > max(base["bytes"], SMALL_TABLE_BYTES)
+        size = _bytes_of(patches)
+        lacks_buckets = table.bucketed and "buckets" not in base
+        outgrown = size > SMALL_TABLE_BYTES and (lacks_buckets or size > base["bytes"])
         if len(patches) <= self.folder.max_patches and not outgrown:
             return
-        if len(patches) == 1 or size >= _REWRITE_SHARE * base["bytes"]:
+        if outgrown or len(patches) == 1 or size >= _REWRITE_SHARE * base["bytes"]:
             self.replace(table, self.read(table))
         else:
-            self._set_layers(table, schema, [base, self._write(table, self._patched(table))])
+            folded = self._youngest(table, self._scan(table, patches, _patch_schema(schema)))
+            self._set_layers(table, schema, [base, self._write(table, folded)])
 
     def write(
         self,
@@ -223,6 +274,8 @@ class TableFolder:
     With `max_patches=0` every write rewrites its table, which makes reading cheapest.
     """
 
+    draft_type = Draft
+
     def __init__(self, spark: SparkSession, location: str, max_patches: int = MAX_PATCHES) -> None:
         self.spark = spark
         self.files = Files(spark)
@@ -233,14 +286,23 @@ class TableFolder:
         """Where a version's commit file lies."""
         return f"{self.location}/commits/{version:012d}.json"
 
+    def _newest_path(self) -> str | None:
+        """Versions have no gaps, so a few probes find the last one without listing them all."""
+        if not self.files.exists(self.commit_path(1)):
+            return self.files.last(f"{escape_glob(self.location)}/commits/[0-9]*.json")
+        found, step = 1, 1
+        while step:
+            if self.files.exists(self.commit_path(found + step)):
+                found, step = found + step, 2 * step
+            else:
+                step //= 2
+        return self.commit_path(found)
+
     def _record(self, version: int | None = None) -> dict:
-        if version is None:
-            path = self.files.last(f"{escape_glob(self.location)}/commits/[0-9]*.json")
-        else:
-            path = self.commit_path(version)
+        path = self._newest_path() if version is None else self.commit_path(version)
         if path is None:
             return {"version": 0, "notes": {}, "tables": {}}
-        return json.loads(self.files.read_text(path))
+        return json.loads(self.files.read_bytes(path))
 
     def open(self, version: int | None = None) -> Commit:
         """The newest version, or an earlier one by its number."""
@@ -249,7 +311,7 @@ class TableFolder:
     def begin(self) -> Draft:
         """Start the next version from the newest one."""
         record = self._record()
-        return Draft(self, {**record, "version": record["version"] + 1})
+        return self.draft_type(self, {**record, "version": record["version"] + 1})
 
     def unused_paths(self, keep_versions: int = 1) -> list[str]:
         """The data folders that the newest versions don't read. Ask while no writer is running."""

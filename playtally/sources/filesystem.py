@@ -18,6 +18,7 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -33,6 +34,11 @@ class Files:
         system, located = self._locate(path)
         return system.makeQualified(located).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        system, located = self._locate(path)
+        return system.exists(located)
+
     def is_folder(self, path: str) -> bool:
         """Whether the path exists and is a folder."""
         system, located = self._locate(path)
@@ -51,17 +57,23 @@ class Files:
         """The paths that match, sorted."""
         return [status.getPath().toString() for status in self._glob(pattern)]
 
+    def children(self, folders: str, names: str) -> list[str]:
+        """The matching entries of matching folders. Unlike one pattern, this copes with any name."""
+        system, wanted = self._locate(folders)[0], self._name_filter(names)
+        listings = (system.listStatus(folder.getPath(), wanted) for folder in self._glob(folders))
+        return [status.getPath().toString() for listing in listings for status in listing]
+
     def last(self, pattern: str) -> str | None:
         """The match that sorts last, if there is any."""
         found = self._glob(pattern)
         return found[len(found) - 1].getPath().toString() if found else None
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         """The content of a small file."""
         system, located = self._locate(path)
         stream = system.open(located)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

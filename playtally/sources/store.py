@@ -11,9 +11,17 @@ from playtally.model import COUNTERS_SCHEMA, PLAYERS_SCHEMA, RAW_SCHEMA, Store,
 from playtally.session import run_together
 from playtally.sources.commits import Commit, Draft, Table, TableFolder
 
-PLAYERS = Table("players", PLAYERS_SCHEMA, key=("uuid",))
-RAW = Table("raw", RAW_SCHEMA, key=("uuid",))
-COUNTERS = Table("counters", COUNTERS_SCHEMA, key=("uuid", "section"), by_section=True)
+# A player is found by their bucket, and a stat by its section's folder and the files' order.
+PLAYERS = Table("players", PLAYERS_SCHEMA, key=("uuid",), bucketed=True, order=("uuid",))
+RAW = Table("raw", RAW_SCHEMA, key=("uuid",), bucketed=True, order=("uuid",))
+COUNTERS = Table(
+    "counters",
+    COUNTERS_SCHEMA,
+    key=("uuid", "section"),
+    by_section=True,
+    bucketed=True,
+    order=("stat_key", "uuid"),
+)
 STORE_TABLES = (PLAYERS, RAW, COUNTERS)
 
 QUARANTINE = Table(
@@ -31,7 +39,7 @@ def as_tables(store: Store) -> dict[Table, DataFrame]:
 
 def read_store(commit: Commit) -> Store:
     """The store as of one commit. Absent tables are empty and have the declared schemas."""
-    return Store(*map(commit.read, STORE_TABLES))
+    return Store(*map(commit.read, STORE_TABLES), commit.sections())
 
 
 def stored_names(commit: Commit) -> TableNames:

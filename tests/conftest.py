@@ -13,6 +13,7 @@ from tests.samples import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    temporary = tmp_path_factory.getbasetemp().as_uri()
     session = build_session(
         "local[*]",
         {
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.hadoop.fs.viewfs.mounttable.remote.link./tests": temporary,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -39,19 +41,25 @@ def cluster_like(spark):
     return session
 
 
+def _tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -75,6 +83,12 @@ def large_tables(monkeypatch):
     monkeypatch.setattr("playtally.sources.commits.SMALL_TABLE_BYTES", 0)
 
 
+@pytest.fixture
+def remote_path(tmp_path):
+    """`tmp_path` under a URI scheme that only Hadoop can open."""
+    return f"viewfs://remote/tests/{tmp_path.name}"
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return TableFolder(spark, str(tmp_path / "tables"))
