@@ -1,9 +1,9 @@
 """Reading fetched files and name caches straight from game folders.
 
 A game folder holds `usercache.json` beside a world folder, and the world holds one
-`stats/<uuid>.json` per player. Executors read the files from any Hadoop file system URI, so a
-remote game needs no local copy. Like all of Spark's file scans, these pass over empty files and
-names that start with `.` or `_`.
+`stats/<uuid>.json` per player. Executors read the files from any file system URI, so a remote game
+needs no local copy. Every entry of a stats folder becomes a row, whatever its name or size, so that
+a sync can account for it as applied, quarantined or ignored.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.time import moment
-from playtally.session import default_settings
-from playtally.sources.filesystem import Files, escape_glob
-from playtally.sources.tables import scanned_bytes
+from playtally.sources.filesystem import Files
+from playtally.sources.folder_scans import open_with_arrow, scan_on_executors, scan_through_hadoop
 
 CACHE_FILE = "usercache.json"
 STATS_FOLDER = "stats"
@@ -27,9 +26,6 @@ STATS_FOLDER = "stats"
 _RUN_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 _RUN_GLOB = "[0-9]*T[0-9]*_*[0-9]"
 
-# A few thousand of these small files. Spark alone would start a task for every 32 of them.
-_BYTES_PER_TASK = 4 * 1024 * 1024
-
 
 class Fetched(NamedTuple):
     """What a sync takes: statistics files and their runs' name caches."""
@@ -38,52 +34,28 @@ class Fetched(NamedTuple):
     caches: DataFrame
 
 
-def _read_whole_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """`(steps, body)` for each JSON file matching `pattern`; `steps` is its path below `root`."""
-    pattern = f"{escape_glob(root)}/{pattern}"
-    if not Files(spark).count(pattern):
-        return spark.createDataFrame([], "steps array<string>, body string").limit(0)
-    cores = spark.sparkContext.defaultParallelism
-    listing = {
-        # Left alone, Spark would list every folder in a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
-    }
-    with default_settings(spark, listing):
-        # The recursive lookup only keeps subfolders from being taken for partitions.
-        texts = spark.read.text(
-            pattern, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-        )
-    texts = texts.coalesce(max(cores, scanned_bytes(texts) // _BYTES_PER_TASK))
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    steps = F.split(F.substr(path, F.lit(len(root) + 2)), "/")
-    return texts.select(steps.alias("steps"), F.col("value").alias("body"))
-
-
-def _fetched(
-    stats: DataFrame, caches: DataFrame, depth: int, run_id: Column, sync_ts: Column
+def _fetch(
+    spark: SparkSession, root: str, folders: str | None, world: str, run_id: Column, sync_ts: Column
 ) -> Fetched:
     """A run holds one file per player, so its id also serves to order a player's files."""
-    run = [run_id.alias("run_id"), sync_ts.alias("sync_ts")]
-    name = F.element_at("steps", -1).alias("file_name")
-    outside_subfolders = stats.where(F.size("steps") == depth)
-    files = outside_subfolders.select(run_id.alias("file_id"), *run, name, "body")
-    return Fetched(files, caches.select(*run, "body"))
+    if not Files(spark).is_folder(root):
+        raise FileNotFoundError(f"No such folder: {root}")
+    layout = folders, f"{world}/{STATS_FOLDER}", CACHE_FILE
+    if opened := open_with_arrow(root):
+        found = scan_on_executors(spark, opened, *layout)
+    else:
+        found = scan_through_hadoop(spark, root, *layout)
+    run, name = [run_id.alias("run_id"), sync_ts.alias("sync_ts")], F.col("name")
+    files = found.select(run_id.alias("file_id"), *run, name.alias("file_name"), "body")
+    caches = found.where(F.isnull(name)).select(*run, "body")
+    return Fetched(files.where(F.isnotnull("file_name")), caches)
 
 
 def scan_world(spark: SparkSession, world: str, sync_ts: datetime) -> Fetched:
     """One live world as a run at `sync_ts`. Raises FileNotFoundError without a stats folder."""
-    files = Files(spark)
-    world = files.qualified(str(world))
-    if not files.is_folder(f"{world}/{STATS_FOLDER}"):
-        raise FileNotFoundError(f"No {STATS_FOLDER} folder in {world}")
-    return _fetched(
-        _read_whole_files(spark, world, STATS_FOLDER),
-        _read_whole_files(spark, world.rpartition("/")[0], CACHE_FILE),
-        depth=2,
-        run_id=F.lit(calendar.timegm(sync_ts.utctimetuple())).cast("long"),
-        sync_ts=moment(sync_ts),
-    )
+    game, _, name = Files(spark).qualified(str(world)).rpartition("/")
+    run_id = F.lit(calendar.timegm(sync_ts.utctimetuple())).cast("long")
+    return _fetch(spark, game, None, name, run_id, moment(sync_ts))
 
 
 def scan_runs(spark: SparkSession, source: str, world: str = "world") -> Fetched:
@@ -91,20 +63,6 @@ def scan_runs(spark: SparkSession, source: str, world: str = "world") -> Fetched
 
     Raises FileNotFoundError if `source` is missing or a run lacks its stats folder.
     """
-    files = Files(spark)
-    source = files.qualified(str(source))
-    if not files.is_folder(source):
-        raise FileNotFoundError(f"No such folder: {source}")
-    root, stats = escape_glob(source), f"{_RUN_GLOB}/{escape_glob(world)}/{STATS_FOLDER}"
-    if files.count(f"{root}/{stats}") < files.count(f"{root}/{_RUN_GLOB}"):
-        complete = {path.rsplit("/", 2)[0] for path in files.matching(f"{root}/{stats}")}
-        lacking = [run for run in files.matching(f"{root}/{_RUN_GLOB}") if run not in complete]
-        raise FileNotFoundError(f"No {world}/{STATS_FOLDER} folder in {lacking[0]}")
-    run = F.col("steps")[0]
-    return _fetched(
-        _read_whole_files(spark, source, stats),
-        _read_whole_files(spark, source, f"{_RUN_GLOB}/{CACHE_FILE}"),
-        depth=4,
-        run_id=F.substring_index(run, "_", -1).cast("long"),
-        sync_ts=F.to_timestamp_ntz(F.substring_index(run, "_", 1), F.lit(_RUN_TIME_FORMAT)),
-    )
+    run_id = F.substring_index("folder", "_", -1).cast("long")
+    sync_ts = F.to_timestamp_ntz(F.substring_index("folder", "_", 1), F.lit(_RUN_TIME_FORMAT))
+    return _fetch(spark, Files(spark).qualified(str(source)), _RUN_GLOB, world, run_id, sync_ts)

@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from playtally.jobs.sync import SyncOptions, sync_run_folders, sync_world
+from playtally.jobs.sync import FileCounts, SyncOptions, sync_run_folders, sync_world
 from playtally.model import TableNames
+from playtally.sources.commits import TableFolder
 from playtally.sources.store import QUARANTINE, read_store, read_tables
 from tests.compare import rows_of
 from tests.samples import NOW, document, hour
@@ -81,3 +82,25 @@ def test_a_missing_stats_folder_is_an_error(tmp_path, folder):
         with pytest.raises(FileNotFoundError):
             job(str(tmp_path / "nowhere"), folder)
     assert folder.open().version == 0
+
+
+@pytest.mark.parametrize("is_remote", [False, True])
+def test_every_file_is_applied_quarantined_or_ignored(spark, tmp_path, remote_path, is_remote):
+    contents = {"a.json": "{}", "b.json": "", "_c.json": "{}", ".d.json": "{}", "notes.txt": "hi"}
+    contents |= {"x:y.json": "{}", "e +%41.json": "{}"}
+    run = tmp_path / "runs/20240131T000000_1"
+    lay_out(run / "world/stats", contents)
+    lay_out(run, {"usercache.json": '[{"uuid":"_c","name":"Cy"}]'})
+    root = remote_path if is_remote else tmp_path.as_uri()
+    by_runs = sync_run_folders(f"{root}/runs", TableFolder(spark, f"{root}/store [1]"))
+    by_world = sync_world(f"{root}/runs/{run.name}/world", TableFolder(spark, f"{root}/other"))
+
+    # Hadoop can't open a name with a colon.
+    unread = ["b.json", "x:y.json"] if is_remote else ["b.json"]
+    applied = sorted(name[:-5] for name in contents if name not in ["notes.txt", *unread])
+    for result in (by_runs, by_world):
+        players = rows_of(read_store(result.commit).players.select("uuid", "name"))
+        assert players == [(uuid, "Cy" if uuid == "_c" else None) for uuid in applied]
+        quarantined = rows_of(result.commit.read(QUARANTINE).select("file_name", "status"))
+        assert quarantined == [(name, "malformed") for name in unread]
+        assert result.files == FileCounts(len(applied), len(unread), ignored=1, withheld=0)
