@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.time import utc_now
 from playtally.jobs.maintenance import outdated_tables
-from playtally.model import NAMESPACE, SECTIONS, Store, TableNames
+from playtally.model import NAMESPACE, Store, TableNames
 from playtally.operators import merge
 from playtally.operators.joins import sized_for_join, union_all
 from playtally.operators.leaderboards import BOARD_SIZE, all_boards
@@ -25,7 +25,7 @@ from playtally.operators.snapshots import (
     rejected_files,
 )
 from playtally.session import cached
-from playtally.sources.commits import Commit, Table, TableFolder
+from playtally.sources.commits import ADDED_SECTIONS, Commit, Table, TableFolder
 from playtally.sources.store import (
     COUNTERS,
     PLAYERS,
@@ -53,6 +53,9 @@ LEADERBOARDS = Table(
 # The status that a strict sync gives the valid files of a failed run.
 WITHHELD = "withheld"
 
+# Noted once a sync has used `seen_on_change`, after which `last_seen` may be behind the files.
+_LAST_SEEN_LAGS = "last_seen_lags"
+
 
 @dataclass(frozen=True)
 class SyncOptions:
@@ -95,15 +98,19 @@ def store_changes(
     stored: Commit, valid: DataFrame, caches: DataFrame, options: SyncOptions = SyncOptions()
 ) -> Store:
     """The patches by which valid snapshots change a store. Normally only its players are read."""
-    players, changed = stored.read_players(PLAYERS, valid), None
-    if options.seen_on_change:
-        changed = merge.change_times(merge.with_fingerprints(valid), players, stored.read(RAW))
-    raw = merge.raw_changes(players, valid).drop("file_id")
-    counters = merge.counter_changes(merge.replaced_sections(players, valid, options.prune_missing))
-    if options.prune_missing:
-        foreign = stored.read(COUNTERS).where(~F.col("section").isin(*SECTIONS))
-        counters = union_all([counters, merge.section_removals(foreign, raw)])
-    return Store(merge.player_changes(players, valid, cached_names(caches), changed), raw, counters)
+    players, changed, sections = stored.read_players(PLAYERS, valid), None, stored.sections()
+    if options.seen_on_change or stored.notes.get(_LAST_SEEN_LAGS):
+        raw = stored.read_players(RAW, valid)
+        players = merge.with_sync_marks(players, raw)
+        if options.seen_on_change:
+            changed = merge.change_times(merge.with_fingerprints(valid), players, raw)
+    names = cached_names(caches)
+    changes = merge.store_changes(players, valid, names, changed, options.prune_missing, sections)
+    if not options.prune_missing:
+        return changes
+    foreign = stored.read(COUNTERS).where(~F.col("section").isin(*sections))
+    removals = merge.section_removals(foreign, changes.raw)
+    return replace(changes, counters=union_all([changes.counters, removals]))
 
 
 def _withhold_runs(snapshots: DataFrame, offenders: DataFrame) -> DataFrame:
@@ -130,7 +137,8 @@ def sync_files(
     """
     draft = folder.begin()
     draft.write(replace=outdated_tables(draft, utc_now()))
-    with cached(parse_snapshots(files, options.namespace)) as parsed:
+    added = draft.notes.get(ADDED_SECTIONS)
+    with cached(parse_snapshots(files, options.namespace, added)) as parsed:
         snapshots = parsed
         if options.strict:
             offenders = parsed.where(F.col("status").isin(*RULE_BREAKING))
@@ -141,6 +149,8 @@ def sync_files(
         draft.write(patch={**as_tables(changes), QUARANTINE: rejected_files(parsed)})
     name_tables(draft, options.table_names)
     draft.notes["last_sync"] = asdict(counts)
+    if options.seen_on_change:
+        draft.notes[_LAST_SEEN_LAGS] = True
     commit = draft.commit()
     log.info("Committed version %d of %s: %s", commit.version, folder.location, counts)
     return SyncResult(commit, counts)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import newest
 from playtally.functions.json_values import json_fingerprint, strict_variant
-from playtally.model import COUNTER_KEY, FILE_ORDER, SECTIONS
+from playtally.model import COUNTER_KEY, FILE_ORDER, SECTIONS, Store
 from playtally.operators.joins import REMOVED, overlay
 from playtally.operators.names import RUN_PLAYER
 from playtally.operators.sequences import with_neighbours
@@ -29,13 +29,27 @@ PLAYER_SECTION = ["uuid", "section"]
 
 
 def _is_unsynced(time: str) -> Column:
-    return F.isnull("last_seen") | (F.col(time) > F.col("last_seen"))
+    return F.isnull("synced_until") | (F.col(time) > F.col("synced_until"))
+
+
+def with_sync_marks(players: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Add `synced_until`, unless it is there: a player's files up to that time have been applied.
+
+    That is `last_seen`. Where it moves only on changes, the `raw` documents' time counts as well.
+    """
+    if "synced_until" in players.columns:
+        return players
+    if raw is None:
+        return players.withColumn("synced_until", F.col("last_seen"))
+    written = raw.select("uuid", F.col("updated_at").alias("synced_until"))
+    marked = players.join(written, "uuid", "left")
+    return marked.withColumn("synced_until", F.greatest("synced_until", "last_seen"))
 
 
 def unsynced(rows: DataFrame, players: DataFrame, time: str = "sync_ts") -> DataFrame:
-    """The rows whose `time` is after their player's `last_seen`, if the player has one."""
-    seen = players.select("uuid", "last_seen")
-    return rows.join(seen, "uuid", "left").where(_is_unsynced(time)).drop("last_seen")
+    """The rows whose `time` is after their player's sync mark, if the player has one."""
+    marks = with_sync_marks(players).select("uuid", "synced_until")
+    return rows.join(marks, "uuid", "left").where(_is_unsynced(time)).drop("synced_until")
 
 
 def newest_parts(snapshots: DataFrame, parts: Sequence[str]) -> DataFrame:
@@ -86,19 +100,13 @@ def change_times(snapshots: DataFrame, players: DataFrame, raw: DataFrame) -> Da
     return per_player.join(raw, "uuid", "left").select("uuid", changed_at.alias("changed_at"))
 
 
-def player_changes(
-    players: DataFrame, snapshots: DataFrame, names: DataFrame, changed: DataFrame | None = None
-) -> DataFrame:
-    """The new row of every player who has unsynced files.
+def _with_stored_players(seen: DataFrame, players: DataFrame) -> DataFrame:
+    """Of the `sightings`, those with unsynced files, each with the player's stored row if any."""
+    stored = with_sync_marks(players).withColumn("is_stored", F.lit(True))
+    return seen.join(stored, "uuid", "left").where(_is_unsynced("last_sync"))
 
-    A stored player keeps `first_seen`, and keeps their name unless a cache gives one. `last_seen`
-    moves to the latest file or, given the `change_times` as `changed`, to the latest change.
-    """
-    rows = (
-        sightings(snapshots, names)
-        .join(players.withColumn("is_stored", F.lit(True)), "uuid", "left")
-        .where(_is_unsynced("last_sync"))
-    )
+
+def _player_rows(rows: DataFrame, changed: DataFrame | None) -> DataFrame:
     last_seen = F.col("last_sync")
     if changed is not None:
         rows, last_seen = rows.join(changed, "uuid"), F.coalesce("changed_at", "last_seen")
@@ -106,7 +114,19 @@ def player_changes(
     first_seen = F.when(F.col("is_stored"), F.col("first_seen")).otherwise(F.col("first_sync"))
     return rows.withColumns(
         {"name": F.coalesce(new_name, "name"), "first_seen": first_seen, "last_seen": last_seen}
-    ).select(*players.columns)
+    )
+
+
+def player_changes(
+    players: DataFrame, snapshots: DataFrame, names: DataFrame, changed: DataFrame | None = None
+) -> DataFrame:
+    """The new row of every player who has unsynced files.
+
+    A stored player keeps `first_seen`, and keeps their name unless a cache gives one. `last_seen`
+    moves to the latest file or, given the `change_times` as `changed`, to the latest change.
+    """
+    rows = _with_stored_players(sightings(snapshots, names), players)
+    return _player_rows(rows, changed).select(*players.columns)
 
 
 def document_rows(parts: DataFrame) -> DataFrame:
@@ -124,10 +144,10 @@ def raw_changes(players: DataFrame, snapshots: DataFrame) -> DataFrame:
     return unsynced(document_rows(newest_parts(snapshots, ["body"])), players, "updated_at")
 
 
-def section_rows(parts: DataFrame) -> DataFrame:
-    """The nine section parts as rows of `(uuid, section, counters, updated_at)`."""
+def section_rows(parts: DataFrame, sections: tuple[str, ...] = SECTIONS) -> DataFrame:
+    """The section parts as rows of `(uuid, section, counters, updated_at)`."""
     return (
-        parts.select("uuid", per_section("part"))
+        parts.select("uuid", per_section("part", sections))
         .where(F.isnotnull("part"))
         .select(
             *PLAYER_SECTION,
@@ -169,6 +189,31 @@ def section_removals(counters: DataFrame, uuids: DataFrame) -> DataFrame:
     return sections.withColumn(REMOVED, F.lit(True))
 
 
+def store_changes(
+    players: DataFrame,
+    snapshots: DataFrame,
+    names: DataFrame,
+    changed: DataFrame | None = None,
+    prune_missing: bool = False,
+    sections: tuple[str, ...] = SECTIONS,
+) -> Store:
+    """The `player_changes`, `raw_changes` and `counter_changes`, from one reduction of the files."""
+    parts = newest_parts(snapshots, ["body", *sections]).join(sightings(snapshots, names), "uuid")
+    parts = materialize(_with_stored_players(parts, players))
+    rows = parts.select("uuid", "synced_until", "body.*", per_section("part", sections))
+    if prune_missing:
+        in_newest_file = F.col("part").dropFields("value") == F.struct(*FILE_ORDER)
+        counters, time = F.when(in_newest_file, F.col("part.value")), F.col("sync_ts")
+    else:
+        rows = rows.where(F.isnotnull("part") & _is_unsynced("part.sync_ts"))
+        counters, time = F.col("part.value"), F.col("part.sync_ts")
+    return Store(
+        _player_rows(parts, changed).select(*players.drop("synced_until").columns),
+        document_rows(parts).drop("file_id"),
+        counter_changes(rows.withColumns({"counters": counters, "updated_at": time})),
+    )
+
+
 def upsert_players(
     players: DataFrame, snapshots: DataFrame, names: DataFrame, changed: DataFrame | None = None
 ) -> DataFrame:

@@ -88,9 +88,16 @@ class Ledger:
             ledger.sections.setdefault(row[:2], []).append(row)
         return ledger
 
-    def sync(self, files, caches, prune_missing=False, seen_on_change=False) -> Ledger:
-        """Apply the files that are newer than their player's `last_seen`, oldest first."""
+    def sync(
+        self, files, caches, prune_missing=False, seen_on_change=False, guard_documents=True
+    ) -> Ledger:
+        """Apply the files that are newer than their player's `last_seen`, oldest first.
+
+        With `seen_on_change` and `guard_documents`, they must also be newer than the stored document.
+        """
         names, synced = _names(caches), {uuid: row[3] for uuid, row in self.players.items()}
+        for uuid in synced.keys() & self.raw.keys() if seen_on_change and guard_documents else ():
+            synced[uuid] = max(filter(None, [synced[uuid], self.raw[uuid][2]]), default=None)
         for _, run_id, time, _, file_name, body in sorted(set(files), key=lambda f: (f[2], f[0])):
             uuid, (status, sections) = file_name[:-5], read_file(file_name, body)
             if status != "valid" or (synced.get(uuid) and time <= synced[uuid]):

@@ -49,11 +49,23 @@ def test_last_seen_can_follow_changes_only(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     names = ("players", "player_stats", "counters", "stat_files", "name_caches")
     rows = {name: sql_rows(f"FROM {name}", data_dir) for name in names}
-    expected = Ledger.of(rows).sync(rows["stat_files"], rows["name_caches"], seen_on_change=True)
+    feed = rows["stat_files"], rows["name_caches"]
+    expected = Ledger.of(rows).sync(*feed, seen_on_change=True, guard_documents=False)
     actual = merges.upsert_players_changed(spark, data_dir)
     assert_same_rows(actual.collect(), expected.players.values())
 
 
+@pytest.mark.parametrize("still_on", [True, False])
+def test_a_late_file_overwrites_nothing_newer_where_last_seen_follows_changes(folder, still_on):
+    body, caches = document(mined={"x": 1}), [name_cache(3, a="Old"), name_cache(5, a="New")]
+    sync(folder, [stat_file(n, "a", n, body) for n in (1, 5)], caches, seen_on_change=True)
+    late = [stat_file(3, "a", 3, document(mined={"x": 9}))]
+    store = read_store(sync(folder, late, caches, seen_on_change=still_on).commit)
+    assert rows_of(store.players) == [("a", "New", hour(1), hour(1))]
+    assert rows_of(store.raw) == [("a", body, hour(5))]
+    assert rows_of(store.counters) == [("a", "mined", "x", 1, hour(5))]
+
+
 _COUNTERS = st.dictionaries(st.sampled_from("xy"), st.none() | st.integers(0, 2))
 _SECTIONS = st.dictionaries(st.sampled_from(["mined", "used"]), _COUNTERS)
 _NAMES = st.none() | st.text("mn")
