@@ -1,17 +1,22 @@
-"""Jobs that reshape a store: upgrade, compact, delete, rekey, archive, restore and import."""
+"""Jobs that reshape a store: upgrade, compact, rebuild, delete, rekey, archive and import."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.model import FILES_SCHEMA, NAMESPACE, SECTIONS
 from playtally.operators import accounts, legacy
 from playtally.operators.activity import INACTIVE_DAYS, is_dormant
-from playtally.operators.joins import REMOVED, sized_for_join
-from playtally.session import materialize, run_together
-from playtally.sources.commits import Commit, Draft, Table, TableFolder
+from playtally.operators.joins import REMOVED, overlay, sized_for_join, union_all
+from playtally.operators.snapshots import VALID, only_valid, parse_documents, per_section
+from playtally.session import cached, materialize, run_together
+from playtally.sources.commits import ADDED_SECTIONS, Commit, Draft, Table, TableFolder
 from playtally.sources.store import (
     COUNTERS,
     PLAYERS,
@@ -28,6 +33,15 @@ REJECTED_IMPORTS = Table(
     "table_name string, uuid string, name string, reason string, section string, stat_key string,"
     " stat_value long",
 )
+UNUSABLE_DOCUMENTS = Table("unusable_documents", "uuid string, status string")
+
+# Names that parsed files, players and the store's folders use for something else.
+_RESERVED_NAMES = {
+    *SECTIONS,
+    *PLAYERS.schema.names,
+    *FILES_SCHEMA.names,
+    *("status", "plain", "updated_at", "other"),
+}
 
 
 def outdated_tables(commit: Commit, at: datetime) -> dict[Table, DataFrame]:
@@ -58,6 +72,34 @@ def compact_store(folder: TableFolder) -> Commit:
     return draft.commit()
 
 
+def rebuild_counters(
+    folder: TableFolder, added: Mapping[str, str] | None = None, namespace: str = NAMESPACE
+) -> Commit:
+    """Derive all counters anew from the stored raw documents, without fetching any file.
+
+    `added` maps sections to track beyond the nine to their members of `stats`; None keeps the
+    store's. They get tables like the others, and batch syncs keep them current. A player whose
+    document is not valid keeps their counters and is listed in the table `UNUSABLE_DOCUMENTS`.
+    """
+    draft = folder.begin()
+    added = dict(draft.notes.get(ADDED_SECTIONS, {}) if added is None else added)
+    for section in added:
+        if section in _RESERVED_NAMES or not re.fullmatch("[a-z][a-z0-9_]*", section):
+            raise ValueError(f"A new section can't be called {section!r}")
+    draft.notes[ADDED_SECTIONS] = added
+    store = read_store(draft)
+    documents = store.raw.select("uuid", "updated_at", F.col("stats_json").alias("body"))
+    with cached(parse_documents(documents, namespace, added).drop("body")) as parsed:
+        usable, unnested = only_valid(parsed), F.explode("counters").alias("stat_key", "stat_value")
+        sections = usable.select("uuid", "updated_at", per_section("counters", store.sections))
+        derived = sections.select("uuid", "section", unnested, "updated_at")
+        kept = store.counters.join(usable.select("uuid"), "uuid", "left_anti")
+        unusable = parsed.where(F.col("status") != VALID).select("uuid", "status")
+        draft.replace(UNUSABLE_DOCUMENTS, unusable)
+        draft.replace(COUNTERS, union_all([kept, derived]))
+    return draft.commit()
+
+
 def _rewrite_without(draft: Draft, uuids: DataFrame) -> None:
     remaining = read_store(draft).map(lambda table: table.join(uuids, "uuid", "left_anti"))
     draft.write(replace=as_tables(remaining))
@@ -97,13 +139,16 @@ def archive_dormant(
 ) -> tuple[Commit, Commit]:
     """Move the players unseen for over `days` to another store. Returns the live commit first.
 
+    A player who was archived before keeps that `first_seen`, and any name or section they now lack.
     The archive is committed before the live store. A stop in between leaves the rows in both, and
     the next run completes the move.
     """
     staying, leaving = _begin_both(live, archive)
     store = read_store(staying)
     dormant = sized_for_join(store.players.where(is_dormant(as_of, days)).select("uuid"))
-    archived = as_tables(store.of_players(dormant))
+    moving = store.of_players(dormant)
+    completed = accounts.restored_rows(moving, read_store(leaving)).players
+    archived = as_tables(replace(moving, players=overlay(moving.players, completed, PLAYERS.key)))
     name_tables(leaving, stored_names(staying))
     writes = [lambda: leaving.write(patch=archived), lambda: _rewrite_without(staying, dormant)]
     run_together(live.spark, writes)

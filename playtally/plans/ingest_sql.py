@@ -13,8 +13,9 @@ _STRICT_BODY = r"""CASE WHEN json_valid(body) AND NOT regexp_matches(
     ) THEN body END"""
 
 
-def parsed(source: str) -> str:
+def parsed(source: str, *more_members: str) -> str:
     """Table expressions over a table of files: `vetted`, `valid` and their `file_counters`."""
+    wanted = ", ".join([_NINE_MEMBERS, *(f"'{name}'" for name in more_members)])
     return rf"""
 documents AS MATERIALIZED (
     SELECT DISTINCT *, {_STRICT_BODY} AS doc,
@@ -32,7 +33,7 @@ members AS MATERIALIZED (
     QUALIFY row_number() OVER (PARTITION BY file_id, e.key ORDER BY e.id DESC) = 1
 ),
 cells AS MATERIALIZED (
-    SELECT file_id, member_name[6:] AS section, e.key AS stat_key, e.type,
+    SELECT file_id, split_part(member_name, ':', 2) AS section, e.key AS stat_key, e.type,
         CASE WHEN e.type IN ('BIGINT', 'UBIGINT') THEN (e.value ->> '$')::HUGEINT
             WHEN e.type = 'DOUBLE'
                 THEN trunc(least(greatest((e.value ->> '$')::DOUBLE, -1), 1e19))::HUGEINT
@@ -42,7 +43,7 @@ cells AS MATERIALIZED (
                 THEN regexp_replace(e.value ->> '$', '[^0-9-]', '', 'g')::HUGEINT
         END AS number
     FROM members m, json_each(m.value) e
-    WHERE m.type = 'OBJECT' AND member_name IN ({_NINE_MEMBERS})
+    WHERE m.type = 'OBJECT' AND member_name IN ({wanted})
     QUALIFY row_number() OVER (PARTITION BY file_id, member_name, e.key ORDER BY e.id DESC) = 1
 ),
 vetted AS MATERIALIZED (

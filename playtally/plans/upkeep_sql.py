@@ -152,12 +152,20 @@ UNION ALL {_counter_violations("counters", "players")}
 UNION ALL {_counter_violations("legacy_counters", "legacy_players")}
 """
 
-RECONCILE_COUNTERS_SQL = f"""
-WITH stored_documents AS (
+_STORED_DOCUMENTS = """stored_documents AS (
     SELECT uuid AS file_id, 0 AS run_id, updated_at AS sync_ts,
         replace(uuid, '/', '-') || '.json' AS file_name, stats_json AS body
     FROM player_stats
-), {parsed("stored_documents")},
+)"""
+
+REBUILD_COUNTERS_SQL = f"""
+WITH {_STORED_DOCUMENTS}, {parsed("stored_documents", "addon_dodo:quests")}
+SELECT file_id AS uuid, section, stat_key, stat_value, sync_ts AS updated_at FROM file_counters
+UNION ALL SELECT * FROM counters WHERE uuid NOT IN (SELECT file_id FROM valid)
+"""
+
+RECONCILE_COUNTERS_SQL = f"""
+WITH {_STORED_DOCUMENTS}, {parsed("stored_documents")},
 derived AS (SELECT file_id AS uuid, section, stat_key, stat_value FROM file_counters)
 SELECT uuid, section, stat_key,
     CASE WHEN c.uuid IS NULL THEN 'missing' WHEN d.uuid IS NULL THEN 'stale' ELSE 'different' END

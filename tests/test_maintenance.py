@@ -8,7 +8,7 @@ from playtally.jobs import maintenance
 from playtally.jobs.sync import sync_files
 from playtally.plans.common import working_store
 from playtally.sources.commits import Draft, TableFolder
-from playtally.sources.store import adopt_store, as_tables, read_store, save_store
+from playtally.sources.store import adopt_store, as_tables, read_store, read_tables, save_store
 from tests.compare import in_any_order, rows_of
 from tests.samples import NOW, document, frame, hour, stat_file, store_of
 
@@ -95,6 +95,36 @@ def test_archiving_loses_no_row_when_stopped_and_doubles_none_when_repeated(
         maintenance.archive_dormant(live, TableFolder(spark, live.location), NOW)
 
 
+def test_archiving_a_returned_player_again_keeps_what_the_archive_knew(spark, tmp_path, folder):
+    archive, long_ago = TableFolder(spark, str(tmp_path / "archive")), hour(-24 * 900)
+    used = ("a", "used", "x", 1, long_ago)
+    save_store(folder, store_of(spark, [("a", "Ann", long_ago, long_ago)], counters=[used]))
+    maintenance.archive_dormant(folder, archive, NOW)
+    files = frame(spark, "stat_files", [stat_file(1, "a", 0, document(mined={"y": 2}))])
+    sync_files(files, frame(spark, "name_caches"), folder)
+    players, _, counters = contents(maintenance.archive_dormant(folder, archive, hour(24 * 200))[1])
+    assert players == [("a", "Ann", long_ago, NOW)]
+    assert counters == [("a", "mined", "y", 2, NOW), used]
+
+
+def test_a_rebuild_backfills_a_section_that_later_syncs_keep_current(spark, folder):
+    def quests(count):
+        return '{"stats":{"mod:quests":{"q":%d}}}' % count
+
+    drifted = [("a", "mined", "x", 1, None), ("b", "mined", "x", 2, None)]
+    raw = [("a", quests(3), NOW), ("b", quests(-1))]
+    save_store(folder, store_of(spark, raw=raw, counters=drifted))
+    for added in ({"quests": "mod:quests"}, None):
+        commit = maintenance.rebuild_counters(folder, added)
+        assert contents(commit)[2] == [("a", "quests", "q", 3, NOW), drifted[1]]
+    assert rows_of(commit.read(maintenance.UNUSABLE_DOCUMENTS)) == [("b", "out_of_range")]
+    files = frame(spark, "stat_files", [stat_file(1, "a", 1, quests(4))])
+    commit = sync_files(files, frame(spark, "name_caches"), folder).commit
+    assert rows_of(read_tables(commit)["player_stats_quests"]) == [("a", "q", 4, hour(1))]
+    with pytest.raises(ValueError):
+        maintenance.rebuild_counters(folder, {"status": "mod:status"})
+
+
 def test_an_import_quarantines_bad_rows_and_leaves_stored_players_alone(spark, folder):
     stored = [("old", "mined", "x", 1, None), ("new", "used", "leftover", 9, None)]
     save_store(folder, store_of(spark, [("old", "Olga")], counters=stored))
