@@ -72,25 +72,34 @@ def daily_play_time(snapshots: DataFrame, namespace: str = NAMESPACE) -> DataFra
 def counter_history(snapshots: DataFrame) -> DataFrame:
     """Every value that each counter has held, with the file that set it and its period.
 
-    `snapshots` must hold each file once. Successive files are compared as whole maps, and only the
-    keys that differ become rows, so the many unchanged counters are never unnested.
+    `snapshots` must hold each file once. Successive files are compared by their sections' digests.
+    Only the sections that changed are then compared as maps, and only the keys that differ become
+    rows, so the many unchanged counters are never sorted or unnested.
     """
-    sections = with_neighbours(
-        extract_sections(snapshots, "uuid", *FILE_ORDER),
-        PLAYER_SECTION,
-        FILE_ORDER,
-        before={"previous": "counters"},
+    maps = materialize(extract_sections(snapshots, "uuid", *FILE_ORDER))
+    digests = maps.select(*PLAYER_SECTION, *FILE_ORDER, F.md5(F.to_json("counters")).alias("digest"))
+    before = {"previous_id": "file_id", "previous_digest": "digest"}
+    followed = with_neighbours(digests, PLAYER_SECTION, FILE_ORDER, before)
+    by_file = maps.select("file_id", "section", "counters")
+    sections = (
+        followed.where(~F.col("digest").eqNullSafe(F.col("previous_digest")))
+        .withColumn("is_first", F.isnull("previous_id"))
+        .withColumn("previous_id", F.coalesce("previous_id", "file_id"))
+        .join(by_file, ["file_id", "section"])
+        .join(by_file.toDF("previous_id", "section", "previous"), ["previous_id", "section"])
     )
     pairs = F.map_zip_with(
         "previous", "counters", lambda _, old, new: F.struct(old.alias("old"), new.alias("new"))
     )
     differing = F.map_filter(pairs, lambda _, pair: ~pair["old"].eqNullSafe(pair["new"]))
     # A key that is gone changes to null, which ends its last period and starts none.
-    changed = F.coalesce(F.transform_values(differing, lambda _, pair: pair["new"]), "counters")
+    new_values = F.transform_values(differing, lambda _, pair: pair["new"])
+    changed = F.when(F.col("is_first"), F.col("counters")).otherwise(new_values)
     changes = sections.select(
         *PLAYER_SECTION, *FILE_ORDER, F.explode(changed).alias("stat_key", "stat_value")
     )
-    periods = with_neighbours(changes, COUNTER_KEY, FILE_ORDER, after={"valid_to": "sync_ts"})
+    after = {"valid_to": "sync_ts"}
+    periods = with_neighbours(materialize(changes), COUNTER_KEY, FILE_ORDER, after=after)
     return periods.where(F.isnotnull("stat_value")).select(
         *COUNTER_KEY, "stat_value", "file_id", F.col("sync_ts").alias("valid_from"), "valid_to"
     )
