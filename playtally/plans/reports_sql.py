@@ -159,7 +159,7 @@ MOST_KILLED_MOB_SQL = f"""
 SELECT stat_key, total_killed AS total_kills FROM ({POPULAR_MOBS_KILLED_SQL} LIMIT 1)
 """
 
-_RELATIONS = {
+RELATIONS = {
     "players": "FROM players",
     "player_stats": "FROM player_stats",
     **{f"player_stats_{s}": f"FROM counters WHERE section = '{s}'" for s in SECTIONS},
@@ -182,5 +182,5 @@ _RELATIONS = {
 REGISTER_VIEWS_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS relation_name, '{'view' if name.startswith('v_') else 'table'}' AS kind,"
     f" count(*) AS row_count FROM ({rows})"
-    for name, rows in _RELATIONS.items()
+    for name, rows in RELATIONS.items()
 )

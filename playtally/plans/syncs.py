@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.aggregates import WIDE
 from playtally.functions.time import moment
-from playtally.jobs import sync
+from playtally.jobs import maintenance, serving, sync
+from playtally.model import DIAMOND_ORE, NAMESPACE
 from playtally.operators.joins import labelled
 from playtally.operators.quality import row_census
 from playtally.operators.totals import footprints
-from playtally.plans.common import fetched, working_store
-from playtally.sources.commits import Commit, TableFolder
-from playtally.sources.store import PLAYERS, read_store
+from playtally.plans.common import STORE_TIME, output_folder, working_store
+from playtally.session import materialize
+from playtally.sources.commits import Commit, Draft, Table, TableFolder
+from playtally.sources.store import PLAYERS, read_store, save_store
 from playtally.sources.tables import InputTables
 
 _PLAYER = ("uuid", "name", "first_seen", "last_seen")
 _COUNTERS = ("counter_rows", "counter_total")
+_WHOLE = ("int", "bigint", WIDE)
 
 
 def _synced(spark: SparkSession, data_dir: str, output: str | None, **options) -> Commit:
@@ -48,6 +53,19 @@ def sync_to_leaderboards(
     return boards.orderBy("board", "position")
 
 
+class _StoppingDraft(Draft):
+    def patch(self, table: Table, rows: DataFrame) -> None:
+        if table is not PLAYERS:
+            raise InterruptedError(f"The drill stops the sync before it writes {table.name}")
+        super().patch(table, rows)
+
+
+class _StoppingFolder(TableFolder):
+    """A store in which a sync breaks off after writing its players."""
+
+    draft_type = _StoppingDraft
+
+
 def sync_restart(
     spark: SparkSession,
     data_dir: str,
@@ -67,9 +85,8 @@ def sync_restart(
         sync.sync_files(some_files, caches, TableFolder(spark, location))
 
     def stop_halfway() -> None:
-        draft = TableFolder(spark, location).begin()
-        changes = sync.store_changes(draft, fetched(spark, data_dir), caches)
-        draft.patch(PLAYERS, changes.players)
+        with suppress(InterruptedError):
+            sync.sync_files(files, caches, _StoppingFolder(spark, location))
 
     attempts = {
         "first": lambda: finish(files.where(F.col("sync_ts") < moment(first_until))),
@@ -82,3 +99,57 @@ def sync_restart(
         attempt()
         seen[name] = row_census(read_store(TableFolder(spark, location).open()))
     return labelled("attempt", seen)
+
+
+def _measure_relation(spark: SparkSession, name: str) -> str:
+    """SQL for a relation's number of rows, the sum of its whole numbers and its latest time."""
+    columns = spark.table(name).dtypes
+    sums = [f"zeroifnull(sum({column}::{WIDE}))" for column, kind in columns if kind in _WHOLE]
+    times = [f"max({column})" for column, kind in columns if kind == "timestamp_ntz"]
+    return (
+        f"SELECT '{name}' AS relation_name, count(*) AS row_count,"
+        f" ({' + '.join(['0', *sums])})::{WIDE} AS number_total,"
+        f" greatest({', '.join([*times, 'NULL', 'NULL::timestamp_ntz'])}) AS latest FROM {name}"
+    )
+
+
+def live_views(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    later: datetime = datetime(2024, 3, 1),
+) -> DataFrame:
+    """What one open session finds in every table and view: as `given`, `synced` and `deleted`."""
+    tables, folder = InputTables(spark, data_dir), output_folder(spark, output, "store")
+
+    def measured(as_of: datetime) -> DataFrame:
+        names = serving.refresh_views(spark, folder.location, as_of)
+        return materialize(spark.sql(" UNION ALL ".join(_measure_relation(spark, n) for n in names)))
+
+    save_store(folder, tables.store())
+    stages = {"given": measured(STORE_TIME)}
+    sync.sync_files(tables.files(), tables.caches(), folder)
+    stages["synced"] = measured(later)
+    maintenance.delete_players(folder, tables["player_removals"])
+    stages["deleted"] = measured(later)
+    return labelled("stage", stages)
+
+
+def store_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    uuid: str = "7b0e51c4-92ad-4f36-8c17-5ea3d9604b7a",
+    name: str = "Pebblewisp",
+    stat: tuple[str, str] = ("mined", NAMESPACE + DIAMOND_ORE),
+) -> DataFrame:
+    """Save and sync the store, then fetch the counters of one `uuid`, one `name` and one `stat`."""
+    tables, folder = InputTables(spark, data_dir), output_folder(spark, output, "store")
+    save_store(folder, tables.store())
+    sync.sync_files(tables.files(), tables.caches(), folder)
+    found = {
+        "uuid": serving.counters_of_uuid(spark, folder.location, uuid),
+        "name": serving.counters_of_name(spark, folder.location, name),
+        "stat": serving.counters_of_stat(spark, folder.location, *stat),
+    }
+    return labelled("lookup", found)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from playtally.plans.ingest_sql import FILES, NAMES
 from playtally.plans.merges_sql import MERGED, merged
+from playtally.plans.reports_sql import NOW, RELATIONS
 
 
 def counter_figures(table: str, uuid: str = "p.uuid") -> str:
@@ -56,3 +57,46 @@ FROM (WITH {merged("sync_ts < TIMESTAMP '2024-02-14'")} {_CENSUS})
 UNION ALL
 SELECT unnest(['restarted', 'repeated']), * FROM (WITH {merged()} {_CENSUS})
 """
+
+STORE_LOOKUPS_SQL = f"""
+WITH {MERGED},
+named AS (
+    SELECT uuid, name, c.* EXCLUDE (uuid) FROM merged_counters c JOIN merged_players USING (uuid)
+)
+SELECT 'uuid' AS lookup, * FROM named WHERE uuid = '7b0e51c4-92ad-4f36-8c17-5ea3d9604b7a'
+UNION ALL SELECT 'name', * FROM named WHERE lower(strip_accents(name)) = 'pebblewisp'
+UNION ALL SELECT 'stat', * FROM named WHERE section = 'mined' AND stat_key = 'game:diamond_ore'
+"""
+
+_TIMES = "'first_seen', 'last_seen', 'updated_at', 'no_time'"
+_TEXTS = "'uuid', 'name', 'stats_json', 'section', 'stat_key', 'cause_of_death'"
+_NOT_WHOLE = f"{_TIMES}, {_TEXTS}, 'status', 'activity_status', 'avg_per_player'"
+
+
+def _stage(stage: str, tables: tuple[str, str, str], as_of: str, condition: str = "true") -> str:
+    """The figures of all relations over these three tables' rows that meet `condition`."""
+    store = ", ".join(
+        f"{name} AS (SELECT COLUMNS(lambda c: c <> 'file_id') FROM {table} WHERE {condition})"
+        for name, table in zip(("players", "player_stats", "counters"), tables)
+    )
+    figures = " UNION ALL ".join(
+        f"""
+SELECT '{stage}' AS stage, '{name}' AS relation_name, count(*) AS row_count,
+    coalesce(sum(list_sum([*COLUMNS(lambda c: c NOT IN ({_NOT_WHOLE}))])), 0)::DECIMAL(38, 0)
+        AS number_total,
+    max(greatest(*COLUMNS(lambda c: c IN ({_TIMES})))) AS latest
+FROM (SELECT *, 0 AS no_number, NULL::TIMESTAMP AS no_time FROM ({rows.replace(NOW, as_of)}))"""
+        for name, rows in RELATIONS.items()
+    )
+    return f"FROM (WITH {store} {figures})"
+
+
+_SYNCED = ("merged_players", "merged_raw", "merged_counters"), "TIMESTAMP '2024-03-01'"
+_NOT_REMOVED = "uuid NOT IN (SELECT uuid FROM player_removals WHERE uuid IS NOT NULL)"
+
+LIVE_VIEWS_SQL = f"""
+WITH {MERGED}
+{_stage("given", ("main.players", "main.player_stats", "main.counters"), NOW)}
+UNION ALL {_stage("synced", *_SYNCED)}
+UNION ALL {_stage("deleted", *_SYNCED, _NOT_REMOVED)}
+"""

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import join_back, sized_for_join
+from playtally.jobs import serving
+from playtally.operators import sequences
+from playtally.operators.joins import among, join_back, sized_for_join
 from playtally.operators.leaderboards import leaderboard
 from playtally.operators.sequences import with_neighbours
 from playtally.plans import ingest, reports
 from playtally.plans.insights import weekly_top_miners
 from playtally.session import default_settings, materialize, scratch_folder
-from playtally.sources.store import COUNTERS, read_store, save_store
+from playtally.sources.commits import TableFolder
+from playtally.sources.store import COUNTERS, PLAYERS, read_store, save_store
 from tests.samples import frame, store_of
 
 
@@ -34,8 +38,15 @@ def largest_share(rows: DataFrame) -> float:
     "plan",
     [ingest.flatten_counters, ingest.sync_report, ingest.section_census, weekly_top_miners],
 )
-def test_files_are_parsed_once_and_in_the_jvm(cluster_like, small_dir, plan):
-    text = plan_of(plan(cluster_like, small_dir))
+def test_files_are_parsed_once_and_in_the_jvm(cluster_like, small_dir, plan, monkeypatch):
+    earlier_plans = []
+
+    def recording(rows):
+        earlier_plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(sequences, "materialize", recording)
+    text = "".join([plan_of(plan(cluster_like, small_dir)), *earlier_plans])
     assert text.count("from_json") == 1
     assert "Python" not in text and "SinglePartition" not in text
 
@@ -62,8 +73,76 @@ def test_a_stored_section_is_read_from_its_own_folders_only(spark, folder):
     draft.patch(COUNTERS, frame(spark, "counters", rows))
     text = plan_of(leaderboard(read_store(draft.commit()), "mined"))
     scans = [line for line in text.splitlines() if "FileScan" in line and "section_group" in line]
-    assert scans
-    assert all(re.search(r"PartitionFilters: .*= mined.* PushedFilters", s) for s in scans)
+    unpruned = [s for s in scans if not re.search(r"PartitionFilters: .*= mined.* PushedFilters", s)]
+    # Of the other sections, only the patches' uuids are read, to be overlaid in one join.
+    assert len(scans) == 3 and len(unpruned) == 1
+    assert "store_layer" in unpruned[0] and unpruned[0].endswith("struct<uuid:string>")
+
+
+@pytest.fixture(scope="module")
+def patched(cluster_like, tmp_path_factory):
+    """A store of 3,000 players with 300 mined counters each, and three patches."""
+
+    def store(first, last):
+        uuids = cluster_like.range(first, last).selectExpr("string(id) AS uuid")
+        players = uuids.selectExpr("*", "'n' || uuid AS name").to(PLAYERS.schema)
+        values = uuids.selectExpr("*", "'mined' AS section", "explode(sequence(1, 300)) stat_value")
+        counters = values.selectExpr("*", "'k' || stat_value AS stat_key").to(COUNTERS.schema)
+        return replace(store_of(cluster_like), players=players, counters=counters)
+
+    folder = TableFolder(cluster_like, str(tmp_path_factory.mktemp("patched")))
+    save_store(folder, store(0, 3000))
+    for first in (0, 5, 2995):
+        draft, changes = folder.begin(), store(first, first + 10)
+        draft.write(patch={PLAYERS: changes.players, COUNTERS: changes.counters})
+        commit = draft.commit()
+    return commit
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query, and count the rows that its scans of the counters could not skip."""
+    rows.collect()
+    nodes, scanned = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    for node in nodes:
+        children = node.children()
+        nodes += [children.apply(n) for n in range(children.size())]
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else []
+        if node.nodeName().startswith("Scan") and "stat_key" in node.schema().simpleString():
+            scanned += node.metrics().apply("numOutputRows").value()
+    return scanned
+
+
+def test_a_report_on_a_patched_store_shuffles_only_the_patches(patched):
+    report = leaderboard(read_store(patched), "mined", size=4000)
+    below_exchange = None
+    for line in plan_of(report).splitlines():
+        depth = re.search("[A-Z]", line).start()
+        if below_exchange is None or depth <= below_exchange:
+            below_exchange = depth if "Exchange" in line else None
+        if "FileScan" in line:
+            assert ("Bucketed: true" in line) == (below_exchange is None), line
+    assert [row.unique_blocks for row in report.collect()] == [300] * 3005
+
+
+@pytest.mark.parametrize(("max_listed", "selection"), [(9, r"In\(uuid"), (1, "LeftSemi")])
+def test_a_batchs_players_are_selected_in_each_layer_below_the_overlay(
+    patched, max_listed, selection
+):
+    uuids = patched.spark.createDataFrame([("7",), ("77",)], "uuid string")
+    rows = patched.read(PLAYERS, among(uuids, max_listed))
+    text = plan_of(rows)
+    assert len(re.findall(selection, text)) == text.count("FileScan") == 3
+    assert text.index("LeftOuter") < re.search(selection, text).start()
+    assert sorted(row.name for row in rows.collect()) == ["n7", "n77"]
+
+
+def test_lookups_read_a_small_part_of_the_counters(patched):
+    place = patched.spark, patched.folder.location
+    by_uuid, by_name = serving.counters_of_uuid(*place, "7"), serving.counters_of_name(*place, "N7")
+    by_stat = serving.counters_of_stat(*place, "mined", "k150")
+    assert [rows.count() for rows in (by_uuid, by_name, by_stat)] == [300, 300, 3005]
+    assert max(rows_scanned(by_uuid), rows_scanned(by_name)) < 0.4 * 900_000
+    assert rows_scanned(by_stat) < 0.15 * 900_000
 
 
 def test_a_side_is_broadcast_only_if_it_measures_small(spark):
@@ -101,6 +180,11 @@ def test_a_hot_key_is_split_when_its_rows_are_paired_up(skewed):
     assert largest_share(with_neighbours(skewed, ["key"], ["time"], {"previous": "id"})) < 0.1
 
 
+def test_a_hot_key_is_split_even_if_all_its_rows_have_one_time(skewed):
+    at_once = skewed.withColumn("time", F.lit(0))
+    assert largest_share(with_neighbours(at_once, ["key"], ["time", "id"], {"previous": "id"})) < 0.1
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "x").startswith(shared)
