@@ -21,6 +21,9 @@ MAX_BATCH_BYTES = 64 * 1024**3
 
 SEEN_FILES = Table("seen_files", "file_id long")
 
+# The file id of a stored part whose file is unknown: no other file of the same time replaces it.
+UNKNOWN_FILE = 2**63 - 1
+
 _QUERY_ID = "sql.streaming.queryId"
 
 

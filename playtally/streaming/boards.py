@@ -1,36 +1,48 @@
-"""Live leaderboards and popularity figures."""
+"""Live leaderboards and popularity figures. A batch reads and writes only what its players touch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.aggregates import WIDE, map_total, newest
 from playtally.model import FILE_ORDER, NAMESPACE, Store
-from playtally.operators.joins import union_all
+from playtally.operators.joins import REMOVED, among, overlay, sized_for_join, union_all
 from playtally.operators.leaderboards import BOARD_SIZE, best_first
-from playtally.operators.merge import unsynced
 from playtally.operators.snapshots import valid_snapshots
-from playtally.session import default_settings, materialize, run_together
+from playtally.session import materialize
 from playtally.sources.commits import Draft, Table, TableFolder
-from playtally.streaming.batches import commit_each_batch, start
+from playtally.streaming.batches import UNKNOWN_FILE, commit_each_batch
 
 BOARD = Table(
     "board", "position long, uuid string, total long, unique_keys long, updated_at timestamp_ntz"
 )
-POPULARITY = Table("popularity", "stat_key string, players long, total long, highest long")
+POPULARITY = Table(
+    "popularity", "stat_key string, players long, total long, highest long", key=("stat_key",)
+)
+
+# Every player's standing, and those of all players down to some rank well below the board.
+_STANDING = f"uuid string, sync_ts timestamp_ntz, file_id long, total {WIDE}, keys int"
+STANDINGS = Table("standings", _STANDING, key=("uuid",), bucketed=True)
+CONTENDERS = Table("contenders", _STANDING)
+CONTENDERS_PER_PLACE = 10
 
-# The section of each player whose stored counters the stream has replaced.
+# Each player's current counters of the section, with the file that they came from.
 HOLDINGS = Table(
     "holdings",
     "uuid string, held struct<sync_ts:timestamp_ntz, file_id:long, value:map<string,long>>",
     key=("uuid",),
+    bucketed=True,
 )
 # How many players hold each value of each key. Unlike a running maximum, it can take values back.
-HISTOGRAM = Table("histogram", "stat_key string, stat_value long, players long")
-
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HISTOGRAM = Table(
+    "histogram",
+    "stat_key string, stat_value long, players long",
+    key=("stat_key", "stat_value"),
+    order=("stat_key", "stat_value"),
+)
 
 
 def _with_positions(board: DataFrame) -> DataFrame:
@@ -49,6 +61,30 @@ def _with_positions(board: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(draft: Draft, moves: DataFrame, size: int) -> DataFrame:
+    """The best players after the `moves`: at least `size` of them, or all.
+
+    The note `last_contender` has the total and uuid that nobody outside the contenders beats, or
+    None if nobody is outside. All standings are read only when too many have fallen below that.
+    """
+    wanted = size * CONTENDERS_PER_PLACE
+
+    def best(standings: DataFrame) -> pa.Table:
+        return standings.orderBy(*best_first("total")).limit(wanted).toArrow()
+
+    known = overlay(draft.read(CONTENDERS), moves, ["uuid"])
+    if last := draft.notes.get("last_contender"):
+        total, uuid, least = F.col("total"), F.col("uuid"), F.lit(last[0]).cast(WIDE)
+        known = known.where((total > least) | ((total == least) & (uuid <= last[1])))
+    rows = best(known)
+    if last and len(rows) < size:
+        rows, last = best(draft.read(STANDINGS)), None
+    if len(rows) == wanted:
+        last = [str(rows[column][-1]) for column in ("total", "uuid")]
+    draft.notes["last_contender"] = last
+    return draft.spark.createDataFrame(rows, known.schema).coalesce(1)
+
+
 def live_leaderboard(
     files: DataFrame,
     folder: TableFolder,
@@ -59,49 +95,96 @@ def live_leaderboard(
 ) -> StreamingQuery:
     """Publish the table `BOARD` after each batch, from every player's newest file with `section`.
 
-    Totals can fall and let a player back onto the board, so Spark's state store keeps one standing
-    for every player. It is RocksDB, off the heap, unless the session chooses another.
+    Totals can fall and let a player back onto the board, so every player's standing is kept. A
+    batch ranks only its own players and a reserve of contenders.
     """
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        latest = batch.groupBy("uuid").agg(F.max("standing").alias("new")).select("uuid", "new.*")
+        file = F.struct(*FILE_ORDER)
+        stored = draft.read_players(STANDINGS, batch).select("uuid", file.alias("stored"))
+        newer = latest.join(stored, "uuid", "left").where(_is_newer(file, F.col("stored")))
+        moves = materialize(newer.drop("stored"))
+        draft.patch(STANDINGS, moves)
+        draft.replace(CONTENDERS, _contenders(draft, moves, size))
+        leaders = draft.read(CONTENDERS).orderBy(*best_first("total")).limit(size)
+        draft.replace(BOARD, _with_positions(leaders))
+
     total, keys = map_total(section, WIDE).alias("total"), F.size(section).alias("keys")
-    leaders = (
+    standings = (
         valid_snapshots(files, namespace)
         .where(F.isnotnull(section))
         .select("uuid", F.struct(*FILE_ORDER, total, keys).alias("standing"))
-        .groupBy("uuid")
-        .agg(F.max("standing").alias("standing"))
-        .select("uuid", "standing.*")
-        .orderBy(*best_first("total"))
-        .limit(size)
     )
+    return commit_each_batch(standings, folder, apply, every)
+
+
+def _is_newer(file: Column, stored: Column) -> Column:
+    return F.isnull(stored) | (file > stored)
+
+
+def _seed_popularity(draft: Draft, store: Store, section: str) -> None:
+    """Take in the stored counters once. They count as written when their player was last seen."""
+    counters, value = store.section(section), F.col("stat_value")
+    maps = counters.groupBy("uuid").agg(
+        F.map_from_entries(F.collect_list(F.struct("stat_key", value))).alias("value")
+    )
+    time, file_id = F.col("last_seen").alias("sync_ts"), F.lit(UNKNOWN_FILE).alias("file_id")
+    held, players = F.struct(time, file_id, "value").alias("held"), F.count("*").alias("players")
+    figures = players, F.sum(value).alias("total"), F.max(value).alias("highest")
+    draft.write(
+        replace={
+            HOLDINGS: store.players.join(maps, "uuid", "full").select("uuid", held),
+            HISTOGRAM: counters.where(F.isnotnull(value)).groupBy(*HISTOGRAM.key).agg(players),
+            POPULARITY: counters.groupBy("stat_key").agg(*figures),
+        }
+    )
+
+
+def _shifts(moves: DataFrame) -> DataFrame:
+    """By how many `players` the holders of each key and value change, where they do."""
+
+    def weighted(part: str, weight: int) -> DataFrame:
+        counters = F.explode(f"{part}.value").alias("stat_key", "stat_value")
+        return moves.select(counters, F.lit(weight).alias("players"))
 
-    def publish(board: DataFrame, _batch_id: int) -> None:
-        draft = folder.begin()
-        draft.replace(BOARD, _with_positions(board))
-        draft.commit()
+    both = union_all([weighted("new", +1), weighted("held", -1)])
+    return both.groupBy(*HISTOGRAM.key).agg(F.sum("players").alias("players")).where("players <> 0")
 
-    state = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # State partitions are never merged at run time, so each core gets one.
-        "spark.sql.shuffle.partitions": str(folder.spark.sparkContext.defaultParallelism),
-    }
-    writer = leaders.writeStream.outputMode("complete").foreachBatch(publish)
-    with default_settings(folder.spark, state):
-        return start(writer, folder, every)
 
+def _histogram_changes(draft: Draft, shifts: DataFrame) -> DataFrame:
+    shifts = shifts.where(F.isnotnull("stat_value"))
+    key, touched = list(HISTOGRAM.key), sized_for_join(shifts.select(*HISTOGRAM.key))
+    stored = draft.read(HISTOGRAM, lambda rows: rows.join(touched, key, "left_semi"))
+    counts = union_all([stored, shifts]).groupBy(*key).agg(F.sum("players").alias("players"))
+    return counts.withColumn(REMOVED, F.col("players") == 0)
 
-def _summarize(draft: Draft, weighted_values: DataFrame) -> None:
+
+def _popularity_changes(draft: Draft, shifts: DataFrame) -> DataFrame:
+    """The shifted keys' new figures. The histogram, already patched, is read where a record fell."""
     value, players = F.col("stat_value"), F.col("players")
-    histogram = weighted_values.groupBy("stat_key", value).agg(F.sum(players).alias("players"))
-    draft.replace(HISTOGRAM, histogram.where(players > 0))
-    summary = draft.read(HISTOGRAM).groupBy("stat_key")
-    draft.replace(
-        POPULARITY,
-        summary.agg(
-            F.sum(players).alias("players"),
-            F.sum(value * players).alias("total"),
-            F.max(value).alias("highest"),
-        ),
+    per_key = shifts.groupBy("stat_key").agg(
+        F.sum(players).alias("joined"),
+        F.sum(value.cast("decimal(19,0)") * players).alias("gained"),
+        F.max(F.when(players > 0, value)).alias("reached"),
+        F.max(F.when(players < 0, value)).alias("given_up"),
+    )
+    keys = materialize(
+        per_key.join(draft.read(POPULARITY), "stat_key", "left")
+        .withColumn("highest", F.greatest("highest", "reached"))
+        .withColumn("fell", (F.col("given_up") == F.col("highest")).eqNullSafe(True))
+    )
+    values = draft.read(HISTOGRAM, among(keys.where("fell").select("stat_key")))
+    records = values.groupBy("stat_key").agg(F.max(value).alias("record"))
+    highest = F.when(F.col("fell"), F.col("record")).otherwise(F.col("highest"))
+    holders = F.zeroifnull(players) + F.col("joined")
+    total = F.when(F.isnotnull(highest), F.zeroifnull("total") + F.zeroifnull("gained"))
+    return keys.join(records, "stat_key", "left").select(
+        "stat_key",
+        holders.alias("players"),
+        total.cast("long").alias("total"),
+        highest.alias("highest"),
+        (holders == 0).alias(REMOVED),
     )
 
 
@@ -115,41 +198,23 @@ def live_popularity(
 ) -> StreamingQuery:
     """Keep the table `POPULARITY` of a section's keys current, starting from a fixed `store`.
 
-    A batch takes back what its players held before and adds what they hold now. The counters of
-    all other players are not aggregated again.
+    The store is read only once, at the first start. A batch takes back what its players held before
+    and adds what they hold now.
     """
-    stored = store.section(section)
-
-    def weighted(counters: DataFrame, weight: int) -> DataFrame:
-        return counters.select("stat_key", "stat_value", F.lit(weight).alias("players"))
-
-    def unnested(moves: DataFrame, part: str) -> DataFrame:
-        return moves.select(F.explode(f"{part}.value").alias("stat_key", "stat_value"))
 
     def apply(snapshots: DataFrame, draft: Draft) -> None:
         latest = snapshots.groupBy("uuid").agg(newest(section).alias("new"))
-        new, held = (F.col(part).dropFields("value") for part in ("new", "held"))
-        moves = materialize(
-            unsynced(latest, store.players, "new.sync_ts")
-            .join(draft.read_players(HOLDINGS, snapshots), "uuid", "left")
-            .where(F.isnull(held) | (new > held))
-        )
-        displaced = stored.join(moves.where(F.isnull("held")), "uuid", "left_semi")
-        values = union_all(
-            [
-                draft.read(HISTOGRAM),
-                weighted(unnested(moves, "new"), +1),
-                weighted(unnested(moves, "held"), -1),
-                weighted(displaced, -1),
-            ]
-        )
-        holdings = moves.select("uuid", F.col("new").alias("held"))
-        writes = [lambda: _summarize(draft, values), lambda: draft.patch(HOLDINGS, holdings)]
-        run_together(folder.spark, writes)
+        is_newer = _is_newer(*(F.col(part).dropFields("value") for part in ("new", "held")))
+        holdings = draft.read_players(HOLDINGS, snapshots)
+        moves = materialize(latest.join(holdings, "uuid", "left").where(is_newer))
+        shifts = materialize(_shifts(moves))
+        held = moves.select("uuid", F.col("new").alias("held"))
+        draft.write(patch={HOLDINGS: held, HISTOGRAM: _histogram_changes(draft, shifts)})
+        draft.patch(POPULARITY, _popularity_changes(draft, shifts))
 
     first = folder.begin()
     if first.schema(HISTOGRAM) is None:
-        _summarize(first, weighted(stored, +1))
+        _seed_popularity(first, store, section)
         first.commit()
     snapshots = valid_snapshots(files, namespace).where(F.isnotnull(section))
     return commit_each_batch(snapshots.select("uuid", *FILE_ORDER, section), folder, apply, every)

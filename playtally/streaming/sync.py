@@ -21,26 +21,26 @@ from playtally.operators.snapshots import only_valid, parse_snapshots, rejected_
 from playtally.session import materialize
 from playtally.sources.commits import Draft, Table, TableFolder
 from playtally.sources.store import PLAYERS, QUARANTINE, as_tables, name_tables, read_store
-from playtally.streaming.batches import commit_each_batch, in_span_of
+from playtally.streaming.batches import UNKNOWN_FILE, commit_each_batch, in_span_of
 
 PARTS = ("cached_name", "body", *SECTIONS)
 
 # For each player and part, the `(sync_ts, file_id)` of the file that the stored part came from.
 _ORIGIN = schema_of(sync_ts=TIME, file_id=LONG)
 ORIGINS = Table(
-    "origins", schema_of(uuid=TEXT, origin=schema_of(**dict.fromkeys(PARTS, _ORIGIN))), ("uuid",)
+    "origins",
+    schema_of(uuid=TEXT, origin=schema_of(**dict.fromkeys(PARTS, _ORIGIN))),
+    key=("uuid",),
+    bucketed=True,
 )
 
-# The file id of a part whose file is unknown: no other file of the same time replaces it.
-_UNKNOWN_FILE = 2**63 - 1
-
 
 def _origins_of(store: Store, known: DataFrame) -> DataFrame:
     """The origins of a store that another job has changed, as far as its timestamps tell."""
 
     def origin(part: str, time: Column) -> Column:
         recorded = F.col("origin")[part]
-        unknown = F.struct(time.alias("sync_ts"), F.lit(_UNKNOWN_FILE).alias("file_id"))
+        unknown = F.struct(time.alias("sync_ts"), F.lit(UNKNOWN_FILE).alias("file_id"))
         return F.when(recorded["sync_ts"] == time, recorded).when(F.isnotnull(time), unknown)
 
     last_seen = F.col("last_seen")

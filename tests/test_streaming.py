@@ -101,6 +101,18 @@ def test_a_falling_total_lets_another_player_back_onto_the_board(deliver):
     assert rows_of(board) == [(1, "b", 5, 2, hour(1))]
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_the_board_is_refilled_once_all_contenders_have_fallen(deliver, monkeypatch):
+    def leader(files):
+        return rows_of(deliver(partial(boards.live_leaderboard, size=1), files).read(boards.BOARD))
+
+    monkeypatch.setattr(boards, "CONTENDERS_PER_PLACE", 2)
+    assert leader([mined(n, uuid, 0, x=9 - n) for n, uuid in enumerate("abcd")])[0][1:3] == ("a", 9)
+    assert leader([mined(5, "a", 1, x=1), mined(6, "b", 1, x=1)])[0][1:3] == ("c", 7)
+    assert leader([mined(7, "c", 2, x=0)])[0][1:3] == ("d", 6)
+
+
+@pytest.mark.usefixtures("large_tables")
 def test_popularity_takes_replaced_values_back(spark, deliver):
     counters = [("a", "mined", "x", 9), ("a", "mined", "y", 1), ("b", "mined", "x", None)]
     job = partial(boards.live_popularity, store=store_of(spark, counters=counters))
