@@ -8,6 +8,9 @@ is the Jaccard index of two profiles. Profiles are never compared all against al
 3. A crowded bucket, as a shared starter kit causes, is split by its profiles' rarest triples. This
    loses nothing: two similar profiles always have one of their rarest few in common.
 4. The pairs left in the buckets are checked exactly, and the copies are put back in.
+
+Groups need fewer pairs. Each profile is first checked against its buckets' first members, which
+connects a family of near copies, and steps 3 and 4 then pair only profiles that are still apart.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from playtally.operators.joins import (
     expanding_join,
     join_back,
     own_block,
+    pairs_across,
     pairs_within,
     sized_for_join,
 )
@@ -103,17 +107,20 @@ def _split_by_rare_triples(
     return rarest.join(crowds.toDF("member", "crowd"), "member").select(bucket, "member")
 
 
-def _candidates(originals: DataFrame, triples: DataFrame, min_similarity: float) -> DataFrame:
-    """`(a, b)`: the pairs of representatives that are worth checking."""
-    buckets = _with_bucket_sizes(
+def _band_buckets(originals: DataFrame) -> DataFrame:
+    return _with_bucket_sizes(
         originals.select(F.explode("bands").alias("bucket"), F.col("uuid").alias("member"), "size")
     )
+
+
+def _uncrowded(buckets: DataFrame, triples: DataFrame, min_similarity: float) -> DataFrame:
+    """`(bucket, member, members)`, with the crowded buckets split."""
     crowd = buckets.where(F.col("members") > CROWDED)
-    pairs = pairs_within(buckets.where(F.col("members") <= CROWDED))
-    if not crowd.isEmpty():
-        split = _split_by_rare_triples(crowd, triples, min_similarity)
-        pairs = pairs.union(pairs_within(_with_bucket_sizes(split)))
-    return pairs.select("a", "b").distinct()
+    small = buckets.where(F.col("members") <= CROWDED).select("bucket", "member", "members")
+    if crowd.isEmpty():
+        return small
+    split = _with_bucket_sizes(_split_by_rare_triples(crowd, triples, min_similarity))
+    return small.union(split.select(*small.columns))
 
 
 def _verified(
@@ -149,11 +156,10 @@ def _verified(
     )
 
 
-def _copies_and_matches(
-    counters: DataFrame, min_triples: int, min_similarity: float
+def _copies_and_originals(
+    triples: DataFrame, min_triples: int, min_similarity: float
 ) -> tuple[DataFrame, DataFrame]:
-    """`(uuid, original, copies, size)` for all profiles, and the similar pairs of originals."""
-    triples = _triples(counters)
+    """`(uuid, original, copies, size)` for all profiles, and the profiles of the originals."""
     profiles = materialize(_profiles(triples, min_triples, _band_count(min_similarity)))
     originals = materialize(
         profiles.groupBy("digest", "size", "bands").agg(
@@ -163,9 +169,7 @@ def _copies_and_matches(
     copies = profiles.select("uuid", "digest").join(
         originals.withColumnRenamed("uuid", "original"), "digest"
     )
-    candidates = _candidates(originals, triples, min_similarity)
-    matches = _verified(candidates, originals, triples, min_similarity)
-    return copies.select("uuid", "original", "copies", "size"), matches
+    return copies.select("uuid", "original", "copies", "size"), originals
 
 
 def cloned_accounts(
@@ -176,7 +180,10 @@ def cloned_accounts(
     Identical profiles are never missed, and others at most at the `MISS_RATE`. The answer itself
     grows with the square of a profile's copies; `clone_groups` gives one row per account instead.
     """
-    copies, matches = _copies_and_matches(counters, min_triples, min_similarity)
+    triples = _triples(counters)
+    copies, originals = _copies_and_originals(triples, min_triples, min_similarity)
+    pairs = pairs_within(_uncrowded(_band_buckets(originals), triples, min_similarity))
+    matches = _verified(pairs.select("a", "b").distinct(), originals, triples, min_similarity)
     copied = copies.where((F.col("copies") > 1) & (F.col("uuid") == F.col("original")))
     links = matches.union(copied.select("uuid", "uuid", "copies", "size", F.lit(1.0)))
     partners = copies.select(
@@ -202,8 +209,26 @@ def clone_groups(
     counters: DataFrame, min_triples: int = MIN_TRIPLES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """`(uuid, group_uuid, group_size)` for the accounts that `cloned_accounts` pairs connect."""
-    copies, matches = _copies_and_matches(counters, min_triples, min_similarity)
-    edges = matches.select("a", "b").union(copies.select("uuid", "original"))
+    triples = _triples(counters)
+    copies, originals = _copies_and_originals(triples, min_triples, min_similarity)
+    buckets = _band_buckets(originals)
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        verified = _verified(pairs.distinct(), originals, triples, min_similarity)
+        return materialize(verified.select("a", "b"))
+
+    with_first = matching(buckets.select("first", "member").toDF("a", "b").where("a <> b"))
+    teams = materialize(connected_components(with_first).toDF("member", "team"))
+
+    def with_teams(members: DataFrame) -> DataFrame:
+        return members.join(teams, "member", "left").withColumn("team", F.coalesce("team", "member"))
+
+    is_mixed = (F.min("team") != F.max("team")).alias("is_mixed")
+    mixed = with_teams(buckets).groupBy("bucket").agg(is_mixed).where("is_mixed")
+    unsettled = materialize(join_back(buckets, mixed, ["bucket"], "left_semi"))
+    across = matching(pairs_across(with_teams(_uncrowded(unsettled, triples, min_similarity))))
+
+    edges = teams.toDF("a", "b").union(across).union(copies.select("uuid", "original"))
     labels = materialize(connected_components(edges).toDF("uuid", "label"))
     groups = labels.groupBy("label").agg(
         F.min("uuid").alias("group_uuid"), F.count("*").alias("group_size")

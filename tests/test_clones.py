@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 from playtally.operators import clones, joins
@@ -34,6 +35,29 @@ def test_copies_are_found_in_a_crowd_that_shares_a_starter_kit(cluster_like, mon
     assert len(found) == len(expected) - len(missed)
     assert len(missed) <= 0.01 * len(expected) and all(pair[3] < 1 for pair in missed)
 
+    groups = rows_of(clones.clone_groups(frame(cluster_like, "counters", rows)))
+    connected = []
+    for pair in ({a, b} for a, b, *_ in found):
+        touched = [group for group in connected if group & pair]
+        connected = [group for group in connected if not group & pair] + [pair.union(*touched)]
+    assert groups == sorted((u, min(group), len(group)) for group in connected for u in group)
+
+
+def test_grouping_a_family_of_near_copies_takes_checks_in_proportion(spark, monkeypatch):
+    checked, verify = Counter(), clones._verified
+
+    def counting(pairs, *others):
+        checked[size] += pairs.count()
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(clones, "_verified", counting)
+    for size in (300, 600):
+        values = {f"p{n:03d}": [1] * 40 + [n + 1] for n in range(size)}
+        rows = [(u, "mined", f"k{k}", value) for u in values for k, value in enumerate(values[u])]
+        groups = rows_of(clones.clone_groups(frame(spark, "counters", rows)))
+        assert groups == [(uuid, "p000", size) for uuid in values]
+    assert checked[600] < 2.5 * checked[300] < 25 * 300
+
 
 def test_the_pairs_in_the_tables_are_found(spark, medium_dir):
     found = insights.cloned_accounts(spark, medium_dir).toArrow()
