@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import is_stat, sum_or_zero
 from playtally.model import DIAMOND_ORE, NAMESPACE, PLAY_TIME, TICKS_PER_HOUR, Store
-from playtally.operators.joins import sized_for_join, union_all
+from playtally.operators.joins import join_back, sized_for_join, union_all
 from playtally.session import materialize
 
 # The name of the measure "number of different stats", beside the stats themselves.
@@ -52,32 +52,40 @@ def unusual_players(store: Store, namespace: str = NAMESPACE) -> DataFrame:
     A player's deviation in it is their residual in units of its spread. Bots are off in all their
     stats and exploits in one, so the score adds the root mean square of the deviations to the
     greatest excess, and the row names that stat with its actual and expected value. Ordinary
-    players score about 2 to 3. Players without play time or other counters have a null score.
+    players score about 2 to 3. A play time of zero is taken at its word, and a player whose play
+    time is unknown is compared with all players. Only those without any counter have a null score.
     """
     stat = ["section", "stat_key"]
-    x, y = F.log(F.col("hours_played") + _HEAD_START_HOURS), F.log1p("stat_value")
-    counters = store.counters.where(F.col("stat_value") > 0).select("uuid", *stat, "stat_value")
+    hours, value = F.col("hours_played"), F.col("stat_value")
     is_play_time = is_stat("custom", namespace + PLAY_TIME)
-    hours = counters.where(is_play_time).select(
-        "uuid", (F.col("stat_value") / TICKS_PER_HOUR).alias("hours_played")
-    )
-    stats = counters.where(~is_play_time)
-    variety = stats.groupBy("uuid").agg(
+    is_measure = (value > 0) & ~is_play_time
+    per_player = store.counters.groupBy("uuid").agg(
+        (F.max(F.when(is_play_time & (value >= 0), value)) / TICKS_PER_HOUR).alias("hours_played"),
         F.lit("").alias("section"),
         F.lit(VARIETY).alias("stat_key"),
-        F.count("*").alias("stat_value"),
+        F.count_if(is_measure).alias("stat_value"),
     )
-    measures = materialize(union_all([stats, variety]).join(hours, "uuid"))
+    stats = store.counters.where(is_measure).select("uuid", *stat, value)
+    stats = join_back(stats, per_player.select("uuid", hours), ["uuid"])
+    measures = materialize(union_all([stats, per_player]))
+
+    def spread(squares: Column, players: Column) -> Column:
+        return F.sqrt((squares + _PRIOR_PLAYERS) / (players + _PRIOR_PLAYERS))
 
-    slope = F.zeroifnull(F.regr_slope(y, x))
-    unexplained = F.regr_syy(y, x) - slope * F.regr_sxy(y, x)
+    x, y = F.log(hours + _HEAD_START_HOURS), F.log1p(value)
+    timed = F.when(hours > 0, x)
+    slope = F.zeroifnull(F.regr_slope(y, timed))
+    unexplained = F.regr_syy(y, timed) - slope * F.regr_sxy(y, timed)
     norms = measures.groupBy(*stat).agg(
         slope.alias("slope"),
-        (F.avg(y) - slope * F.avg(x)).alias("level"),
-        F.sqrt((unexplained + _PRIOR_PLAYERS) / (F.count("*") + _PRIOR_PLAYERS)).alias("spread"),
+        (F.regr_avgy(y, timed) - slope * F.regr_avgx(y, timed)).alias("level"),
+        spread(unexplained, F.count(timed)).alias("spread"),
+        F.avg(y).alias("overall_level"),
+        spread(F.var_pop(y) * F.count("*"), F.count("*")).alias("overall_spread"),
     )
-    expected = F.col("level") + F.col("slope") * x
-    deviation = (y - expected) / F.col("spread")
+    by_time = F.col("level") + F.col("slope") * x
+    expected = F.coalesce(by_time, "overall_level")
+    deviation = (y - expected) / F.nvl2(by_time, F.col("spread"), F.col("overall_spread"))
     evidence = F.struct(
         deviation.alias("deviation"), *stat, "stat_value", F.expm1(expected).alias("expected_value")
     )

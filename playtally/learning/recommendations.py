@@ -1,28 +1,29 @@
-"""What to craft next, learned from what players with the same favourites craft.
+"""What to craft next, learned from what players of the same taste craft.
 
-A player's *anchors* are the few items they crafted most. An item's affinity to an anchor is the
-share of that anchor's players who craft it too, and a player's score for an item adds up the
-affinities to their anchors. Pairing items only with anchors keeps the work linear in the counters,
-even for a player with thousands of items.
+Players are clustered by all that they craft, with rare items counting for more. A player is offered
+what most others of their cluster craft, and beyond that what most players craft. Every counter
+informs the clusters and its player's place among them, and the work is linear in the counters.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import BLOCK_SIZE, every_block, join_back, union_all
-from playtally.operators.ranking import number_rows, top_per_group
-from playtally.session import materialize
+from playtally.operators.joins import BLOCK_SIZE, every_block
+from playtally.operators.ranking import sum_ahead, top_per_group
+from playtally.session import cached, materialize
 
 SUGGESTIONS = 10
-ANCHORS = 3
+TASTES = 16
 
-# The items that each anchor speaks for. All other items rank behind them, by popularity.
-RELATED_ITEMS = 20
+# Items are hashed into this many dimensions, so a profile and the model have a fixed size.
+_DIMENSIONS = 2**13
 
-# Added to an anchor's number of players, so that a rare anchor's few players count for less.
-_SHRINKAGE = 10
+# The cluster that everybody is in besides their own.
+_EVERYONE = -1
 
 # For evaluation, players with at least this many items have the one at this position hidden.
 MIN_ITEMS_TO_HIDE = 5
@@ -41,51 +42,41 @@ def crafted_items(counters: DataFrame) -> DataFrame:
     return crafted.select(*_PLAYER_ITEM, "stat_value")
 
 
-def _related_items(crafted: DataFrame, anchors: DataFrame) -> DataFrame:
-    together = anchors.join(crafted, "uuid").groupBy("anchor", "stat_key").count()
-    players = anchors.groupBy("anchor").agg(F.count("*").alias("players"))
-    affinity = (F.col("count") / (F.col("players") + _SHRINKAGE)).cast("decimal(8,7)")
-    return (
-        top_per_group(together, ["anchor"], [F.desc("count"), "stat_key"], RELATED_ITEMS)
-        .join(players, "anchor")
-        .select("anchor", "stat_key", affinity.alias("affinity"))
-    )
+def _tastes(crafted: DataFrame, tastes: int) -> DataFrame:
+    """`(uuid, taste)`: each player's cluster, by k-means on their unit-length TF-IDF profile."""
+    dimensions = F.collect_set(F.pmod(F.xxhash64("stat_key"), _DIMENSIONS)).alias("dimensions")
+    # A fixed order of the rows makes the random start of k-means repeatable.
+    players = crafted.groupBy("uuid").agg(dimensions).sortWithinPartitions("uuid")
+    hashing = HashingTF(numFeatures=4 * _DIMENSIONS, inputCol="dimensions", outputCol="items")
+    with cached(hashing.transform(players)) as profiles:
+        if profiles.isEmpty():
+            return players.select("uuid", F.lit(0).alias("taste"))
+        weighted = IDF(inputCol="items", outputCol="weighted").fit(profiles).transform(profiles)
+        features = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
+        model = KMeans(k=tastes, maxIter=15, seed=0, predictionCol="taste").fit(features)
+        return materialize(model.transform(features).select("uuid", "taste"))
 
 
 def _popular_candidates(crafted: DataFrame, size: int) -> DataFrame:
-    """For each player, enough of the most crafted items that `size` of them are new to them."""
-    items = number_rows(crafted.groupBy("stat_key").count(), [F.desc("count"), "stat_key"], "rank")
-    needs = crafted.groupBy("uuid").agg((F.count("*") + size).alias("needed"))
+    """For each player and taste, enough of its most crafted items that `size` are new to them."""
+    counts = crafted.groupBy("taste", "stat_key").count()
+    items = sum_ahead(counts, "taste", [F.desc("count"), "stat_key"], F.lit(1), "rank")
+    needs = crafted.groupBy("uuid", "taste").agg((F.count("*") + size).alias("needed"))
     # Block by block, so that no task lists all the ranks of a player who has crafted everything.
     blocks = needs.withColumn("block", every_block("needed")).repartition("uuid", "block")
     start = F.col("block").cast("long") * BLOCK_SIZE
-    ranks = F.explode(F.sequence(start + 1, F.least(start + BLOCK_SIZE, "needed")))
-    return blocks.select("uuid", ranks.alias("rank")).join(items.drop("count"), "rank")
+    ranks = F.explode(F.sequence(start, F.least(start + BLOCK_SIZE, "needed") - 1)).alias("rank")
+    return blocks.select("uuid", "taste", ranks).join(items.drop("count"), ["taste", "rank"])
 
 
-def recommend(crafted: DataFrame, size: int = SUGGESTIONS) -> DataFrame:
+def recommend(crafted: DataFrame, size: int = SUGGESTIONS, tastes: int = TASTES) -> DataFrame:
     """`(uuid, position, stat_key)`: for each player, `size` items that only others have crafted."""
-    anchors = materialize(
-        _favourites(crafted, ANCHORS).select("uuid", F.col("stat_key").alias("anchor"))
-    )
-    candidates = union_all(
-        [
-            join_back(anchors, _related_items(crafted, anchors), ["anchor"]),
-            _popular_candidates(crafted, size),
-            crafted,
-        ]
-    )
-    scored = (
-        candidates.groupBy(*_PLAYER_ITEM)
-        .agg(
-            F.sum("affinity").alias("score"),
-            F.min("rank").alias("rank"),
-            F.count("stat_value").alias("owned"),
-        )
-        .where(F.col("owned") == 0)
-    )
-    order = [F.desc("score"), F.asc_nulls_last("rank"), "stat_key"]
-    return top_per_group(scored, ["uuid"], order, size).select("uuid", "position", "stat_key")
+    both = F.explode(F.array("taste", F.lit(_EVERYONE))).alias("taste")
+    by_taste = crafted.join(_tastes(crafted, tastes), "uuid").select(*_PLAYER_ITEM, both)
+    place = F.min(F.struct(F.col("taste") == _EVERYONE, "rank")).alias("place")
+    new = _popular_candidates(by_taste, size).join(crafted, _PLAYER_ITEM, "left_anti")
+    best = top_per_group(new.groupBy(*_PLAYER_ITEM).agg(place), ["uuid"], ["place"], size)
+    return best.select("uuid", "position", "stat_key")
 
 
 def evaluated_recommendations(counters: DataFrame, size: int = SUGGESTIONS) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.learning import anomalies, forecasts, ratings, styles
+from playtally.learning import anomalies, forecasts, ratings, recommendations, styles
 from playtally.plans import estimates
 from playtally.plans.common import fetched, stored
 from playtally.plans.estimates_sql import RETURNED_PLAYERS_SQL
@@ -162,11 +162,26 @@ def test_a_bot_and_an_exploit_score_highest_but_a_veteran_does_not(spark):
             boost = 30 if uuid == "bot" else 500 if (uuid, stat) == ("exploit", 3) else 1
             value = int(played * boost * rng.lognormvariate(4, 0.4))
             rows.append((uuid, "mined", f"k{stat}", value))
-    players = [(uuid,) for uuid in [*hours, "timeless"]]
-    store = store_of(spark, players, counters=[*rows, ("timeless", "mined", "k0", 1)])
+    rows += [("timeless", *row[1:]) for row in rows if row[:2] == ("p0", "mined")]
+    rows += [("idle", "custom", "game:play_time", 9), ("instant", "custom", "game:play_time", 0)]
+    rows += [(uuid, "mined", "k0", 10**9) for uuid in ("instant", "untimed")]
+    players = [(uuid,) for uuid in [*hours, "timeless", "idle", "instant", "untimed", "blank"]]
+    store = store_of(spark, players, counters=rows)
     ranked = anomalies.unusual_players(store).orderBy(F.desc("score")).collect()
     by_uuid = {row.uuid: row for row in ranked}
-    assert {row.uuid for row in ranked[:2]} == {"bot", "exploit"}
+    suspects = [row for row in ranked if row.uuid != "idle"][:4]
+    assert {row.uuid for row in suspects} == {"bot", "exploit", "instant", "untimed"}
     assert by_uuid["exploit"].stat_key == "k3"
-    assert by_uuid["veteran"].score < 4 < 8 < ranked[1].score
-    assert (ranked[-1].uuid, ranked[-1].score) == ("timeless", None)
+    assert max(by_uuid["veteran"].score, by_uuid["timeless"].score) < 4 < 8 < suspects[-1].score
+    assert [row.uuid for row in ranked if row.score is None] == ["blank"]
+
+
+def test_the_least_of_a_players_many_items_still_steer_their_suggestions(spark):
+    def crafts(uuid, trade, count):
+        common = [(uuid, f"plank{n}", 1000) for n in range(5)]
+        return common + [(uuid, f"{trade}{n:02d}", 1) for n in range(count)]
+
+    rows = [row for n in range(60) for row in crafts(f"p{n}", "smith" if n % 3 else "baker", 40)]
+    crafted = spark.createDataFrame([*rows, *crafts("new", "baker", 30)], ["uuid", "stat_key", "n"])
+    suggested = recommendations.recommend(crafted, tastes=2).where("uuid = 'new'").collect()
+    assert {row.stat_key for row in suggested} == {f"baker{n}" for n in range(30, 40)}
