@@ -1,4 +1,4 @@
-"""NumPy building blocks for the work inside tasks: hashing, ragged ranges and the logistic curve."""
+"""NumPy building blocks for work inside tasks: hashing, ragged ranges and the logistic curve."""
 
 from __future__ import annotations
 

@@ -77,7 +77,7 @@ def _cells_visited(index: MultiIndex) -> Column:
 
 
 def _tiles(nodes: DataFrame, tile_size: int) -> DataFrame:
-    """A row for each tile `(x, y)` of each cell in which a node is a resident, a visitor or both."""
+    """A row for each tile `(x, y)` of each cell in which a node is resident, visitor or both."""
     cell = ["topic", "length", "cell"]
     visits = nodes.select(
         "*", F.size("vector").alias("length"), F.posexplode_outer("cells").alias("step", "cell")
@@ -224,7 +224,8 @@ def measure_recall(
     rows = _keyed(vectors, key, vector, label).where(F.isnotnull("digest"))
     rows = rows.withColumns({"length": F.size("vector"), "asks": F.col("vec_id") % every == 0})
     blocks = rows.groupBy("topic", "length").agg(
-        F.ceil(F.count_if("asks") / tile_size).alias("x"), F.ceil(F.count("*") / tile_size).alias("y")
+        F.ceil(F.count_if("asks") / tile_size).alias("x"),
+        F.ceil(F.count("*") / tile_size).alias("y"),
     )
     rows = join_back(rows, blocks.where("x > 0"), ["length", "topic"])
 

@@ -140,7 +140,7 @@ def likeness(one: Column | str, other: Column | str, size: int = 128) -> Column:
     """From 0 to 1, the share of phrases that two fingerprints of that `size` have in common.
 
     The smallest names of both texts together are a uniform sample of their phrases, and each
-    fingerprint shows which of those its text has. Equal texts give 1; a null fingerprint gives null.
+    fingerprint shows which of those its text has. Equal texts give 1, and null gives null.
     """
     names = [F.split(F.substring_index(side, ":", -1), ",") for side in (one, other)]
     sample = F.slice(F.sort_array(F.array_union(*names)), 1, size)

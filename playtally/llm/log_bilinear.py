@@ -1,4 +1,4 @@
-"""The log-bilinear model (Mnih and Hinton, 2007) and its noise-contrastive step (Mnih and Teh, 2012).
+"""The log-bilinear model, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
 The vectors of the preceding symbols, each through the matrix of its position, add up to a predicted
 vector. Its dot product with an output vector says how much likelier that output is here than its
@@ -112,7 +112,8 @@ class LogBilinear:
             pushes += [up * predicted, (down.mT @ by_draw).reshape(-1, dimensions)]
         pull[:, -1] = 0
 
-        _ascend(self._outputs, np.concatenate(touched), np.vstack(pushes), size * self._priors, rate)
+        touched, pushes = np.concatenate(touched), np.vstack(pushes)
+        _ascend(self._outputs, touched, pushes, size * self._priors, rate)
         _ascend(self._inputs, contexts, pull @ self._positions.T, size * self._input_uses, rate)
         self._positions += np.clip(joined.T @ pull * (0.25 * rate / size), -_MAX_STEP, _MAX_STEP)
 

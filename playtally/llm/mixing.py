@@ -58,8 +58,9 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix itself: whole, unchanged input rows in serving order, repeated as served."""
         distinct = self._rows.withColumn("digest", row_digest("row")).dropDuplicates(["digest"])
-        served = self._served.select("digest", "words_ahead", "size", "draw")
-        return distinct.join(served, "digest").orderBy("words_ahead", "size", "draw").select("row.*")
+        order = ["words_ahead", "size", "draw"]
+        served = self._served.select("digest", *order)
+        return distinct.join(served, "digest").orderBy(*order).select("row.*")
 
 
 def _words_per_weight(sources: DataFrame, budget: float) -> float:

@@ -100,7 +100,7 @@ class MultiIndex:
         return [_excess(half, book) for half, book in zip(halves, self.codebooks)]
 
     def visits(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cells that the vectors visit, each one's own first, and the bounds of each vector's."""
+        """The cells that the vectors visit, each one's own first, and each vector's bounds."""
         cells, counts = [], []
         for part in _blocks(units, len(self.codebooks[0])):
             excesses = self._excesses(part)
@@ -155,8 +155,8 @@ def fit_multi_index(
 ) -> MultiIndex:
     """Learn both codebooks from unit vectors, and the least margin that finds `target_recall`.
 
-    The target must hold for true links and for pairs right at the cosine `threshold`. It is measured
-    on a third of the sample that the codebooks have not seen, as they flatter their own points.
+    The target must hold for true links and for pairs right at the cosine `threshold`. Codebooks
+    flatter their own points, so it is measured on a third of the sample that they have not seen.
     """
     random = np.random.default_rng(0)
     sample = random.permutation(sample)

@@ -81,7 +81,7 @@ def is_hidden(tag: str, attributes: str) -> bool:
     """Whether readers see no prose in this element."""
     if tag in _UNREAD_TAGS or _HIDDEN_STYLE.search(attributes):
         return True
-    return bool(_HIDDEN_FLAG.search(attributes) and _HIDDEN_FLAG.search(_QUOTED.sub("", attributes)))
+    return bool(attributes and _HIDDEN_FLAG.search(_QUOTED.sub("", attributes)))
 
 
 def is_ended_by(open_tag: str, block_tag: str) -> bool:

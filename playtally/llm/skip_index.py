@@ -42,7 +42,7 @@ def probe_lists(
     """The numbers of any two entries of one list that reach each other, the larger set first."""
     order = np.lexsort((-reaches, sizes, lists))
     lists, sizes, reaches = np.cumsum(run_starts(lists[order])) << 32, sizes[order], reaches[order]
-    # Sets are probed by those at least as large, so an entry that reaches none of those is left out.
+    # Sets are probed by those at least as large, so an entry that reaches none is left out.
     indexed = np.flatnonzero(reaches >= sizes)
     begins_block = run_starts(lists[indexed], sizes[indexed])
     block_starts = np.flatnonzero(begins_block)

@@ -109,7 +109,7 @@ class ToxicityModel:
 def _sample(
     texts: DataFrame, labels: DataFrame, max_per_class: int
 ) -> tuple[DataFrame, dict[bool, float]]:
-    """Up to `max_per_class` distinct `(text, toxic)` of each class, and each class's share taken."""
+    """Up to `max_per_class` distinct `(text, toxic)` of each class, and the shares taken."""
     texts = texts.withColumn("draw", F.xxhash64("text"))
     verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
     labelled = texts.join(verdicts, "doc_id").groupBy("draw").agg(F.max("toxic").alias("toxic"))

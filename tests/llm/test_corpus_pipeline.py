@@ -27,7 +27,8 @@ def corpus_dir(spark, tmp_path_factory):
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS))
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n in TOXIC)) for n in range(120)] + [(None, 1), (3, None)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -24,7 +24,7 @@ def units(vectors):
 
 
 def table(spark, vectors, labels):
-    rows = [(n, vector.tolist(), int(label)) for n, (vector, label) in enumerate(zip(vectors, labels))]
+    rows = [(n, vector.tolist(), int(labels[n])) for n, vector in enumerate(vectors)]
     return spark.createDataFrame(rows, VECTORS)
 
 

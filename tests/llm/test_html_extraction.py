@@ -16,7 +16,8 @@ from playtally.llm.plans import page_texts, read_table
 from tests.llm.helpers import prose, rows_of, with_clashing_columns
 
 ONE, TWO, ASIDE = (prose(seed, 45) + "." for seed in range(3))
-BODY = f"<p>{ONE}</p><h2>Next</h2><p>Fish &amp; <a href=/c>chips</a>,\n to<b>go</b>.</p><p>{TWO}</p>"
+BODY = f"""<p>{ONE}</p><h2>Next</h2><p>Fish &amp; <a href=/c>chips</a>,
+    to<b>go</b>.</p><p>{TWO}</p>"""
 ARTICLE = f"Title\n\n{ONE}\n\nNext\n\nFish & chips, togo.\n\n{TWO}"
 MENU = "<ul>" + "<li><a href='/a>b'>Section</a>" * 6 + "</ul>"
 COMMENTS = f"<article><div class=content><p>{ASIDE}</p></div></article>" * 9
@@ -30,11 +31,13 @@ STYLES = {
         <div class=cookie-banner><p>{ASIDE}</p></div><div class=post><h1>Title</h1>
         <div class=ad>Buy now!</div><div class=entry-content>{BODY}</div></div>
         <div class=sidebar><p>{ASIDE}</p></div><div class=commentList>{COMMENTS}</div></div>""",
-    "nameless_divs": f"""<div class=x1>{MENU}</div><div class=x2><div><h1>Title</h1>{BODY}</div></div>
+    "nameless_divs": f"""<div class=x1>{MENU}</div>
+        <div class=x2><div><h1>Title</h1>{BODY}</div></div>
         <div class=x3><div>More from us</div>{MENU}</div><div>© 2020 All rights reserved.</div>""",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>Imprint</table>",
     "wrapped_in_a_form": f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div></form>",
-    "hidden_parts": f"""<article><h1>Title</h1><p hidden>no</p><!-- <p>no</p> --><style>p{{}}</style>
+    "hidden_parts": f"""<article><h1>Title</h1><p hidden>no</p><!-- <p>no</p> -->
+        <style>p{{}}</style>
         <div style="display: none"><p>no</div><form><label>Mail<input></label></form>{BODY}
         <button>Like</button><svg><text>no</text></svg><noscript>no</noscript></article>""",
     "unlabelled_neighbour": f"<article><h1>Title</h1>{BODY}</article><div><p>{ASIDE * 9}</p></div>",
@@ -90,8 +93,8 @@ def test_odd_pages_have_defined_texts(spark):
 
 
 def test_other_columns_and_repeated_rows_pass_and_no_pages_give_none(spark):
-    pages = spark.createDataFrame([(None, "old", "<p>New.")] * 2, "id long, text string, html string")
-    pages = with_clashing_columns(pages)
+    rows = [(None, "old", "<p>New.")] * 2
+    pages = with_clashing_columns(spark.createDataFrame(rows, "id long, text string, html string"))
     found = extract_main_text(pages)
     assert rows_of(found.drop("text")) == rows_of(pages.drop("text", "html"))
     assert rows_of(found.select("text")) == [("New.",)] * 2

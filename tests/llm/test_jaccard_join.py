@@ -32,7 +32,8 @@ def brute_force(texts, width=5, percent=75):
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
-        if (shared := len(one & other)) and 100 * shared >= percent * (len(one) + len(other) - shared)
+        if (shared := len(one & other))
+        and 100 * shared >= percent * (len(one) + len(other) - shared)
     ]
     degrees, groups = link_counts_and_groups(len(sets), links)
     return [(n, len(sets[n]), groups[n], degrees[n]) for n in range(len(sets))]

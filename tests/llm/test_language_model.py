@@ -71,9 +71,10 @@ def test_held_out_documents_score_better_than_by_unigrams(spark, medium_dir):
 
 
 def test_rows_with_null_or_repeated_ids_are_each_scored(spark):
-    docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (1, "c")], ["doc_id", "text"])
-    rows = train_language_model(docs, word_vectors=0, listed_words=0, rounds=1).score(docs).collect()
-    assert sorted(row.n_known for row in rows) == [2, 3, 3, 3]
+    rows = [(None, "a b"), (1, "a b"), (1, "a b"), (1, "c")]
+    docs = spark.createDataFrame(rows, ["doc_id", "text"])
+    model = train_language_model(docs, word_vectors=0, listed_words=0, rounds=1)
+    assert sorted(row.n_known for row in model.score(docs).collect()) == [2, 3, 3, 3]
 
 
 def test_an_empty_corpus_gives_a_model_of_the_unseen_word_alone(spark):

@@ -74,5 +74,5 @@ def test_the_manifest_accounts_for_every_byte(spark, small_dir):
     manifest = shard_manifest(spark, small_dir).collect()
     docs = read_table(spark, small_dir, "documents").collect()
     assert_gapless(manifest)
-    assert {r.doc_id: r.size for r in manifest} == {d.doc_id: len(d.text.encode()) + 1 for d in docs}
+    assert {row[:2] for row in manifest} == {(d.doc_id, len(d.text.encode()) + 1) for d in docs}
     assert all(row.grown_shard in (row.shard, 8) for row in manifest)
