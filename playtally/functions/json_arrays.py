@@ -37,7 +37,7 @@ def _is_array(part: Column) -> Column:
 
 
 def array_parts(text: Column) -> Column:
-    """Texts whose `array_elements` are those of `text` in turn; all but the last have the same many.
+    """Texts whose `array_elements` are those of `text` in turn, `PART_ELEMENTS` at a time.
 
     If any part of a long text is broken, the result is null. If one is sound but can't be cut small
     enough, that is an error, so that a limit never passes for damage.

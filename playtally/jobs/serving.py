@@ -27,7 +27,7 @@ def newest_commit(spark: SparkSession, location: str) -> Commit:
 def refresh_views(
     spark: SparkSession, location: str, as_of: datetime | None = None, namespace: str = NAMESPACE
 ) -> list[str]:
-    """Point the session's tables and report views at the store's newest commit; returns their names.
+    """Point the session's tables and views at the store's newest commit; returns their names.
 
     All of them show that one commit until the next call. Reports count days up to `as_of`, by
     default now, and `WHERE name = '...'` disregards case and accents.
@@ -53,6 +53,6 @@ def counters_of_name(spark: SparkSession, location: str, name: str) -> DataFrame
 
 
 def counters_of_stat(spark: SparkSession, location: str, section: str, stat_key: str) -> DataFrame:
-    """Every player's counter of one stat. Its section's files are sorted, so little else is read."""
+    """Every player's counter of one stat. The files are sorted by stat, so little else is read."""
     store = read_store(newest_commit(spark, location))
     return _named_counters(store).where(is_stat(section, stat_key))

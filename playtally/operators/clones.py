@@ -221,7 +221,8 @@ def clone_groups(
     teams = materialize(connected_components(with_first).toDF("member", "team"))
 
     def with_teams(members: DataFrame) -> DataFrame:
-        return members.join(teams, "member", "left").withColumn("team", F.coalesce("team", "member"))
+        joined = members.join(teams, "member", "left")
+        return joined.withColumn("team", F.coalesce("team", "member"))
 
     is_mixed = (F.min("team") != F.max("team")).alias("is_mixed")
     mixed = with_teams(buckets).groupBy("bucket").agg(is_mixed).where("is_mixed")

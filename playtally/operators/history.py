@@ -77,7 +77,7 @@ def counter_history(snapshots: DataFrame) -> DataFrame:
     rows, so the many unchanged counters are never sorted or unnested.
     """
     maps = materialize(extract_sections(snapshots, "uuid", *FILE_ORDER))
-    digests = maps.select(*PLAYER_SECTION, *FILE_ORDER, F.md5(F.to_json("counters")).alias("digest"))
+    digests = maps.withColumn("digest", F.md5(F.to_json("counters"))).drop("counters")
     before = {"previous_id": "file_id", "previous_digest": "digest"}
     followed = with_neighbours(digests, PLAYER_SECTION, FILE_ORDER, before)
     by_file = maps.select("file_id", "section", "counters")

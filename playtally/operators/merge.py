@@ -197,7 +197,7 @@ def store_changes(
     prune_missing: bool = False,
     sections: tuple[str, ...] = SECTIONS,
 ) -> Store:
-    """The `player_changes`, `raw_changes` and `counter_changes`, from one reduction of the files."""
+    """The `player_changes`, `raw_changes` and `counter_changes`, reducing the files once."""
     parts = newest_parts(snapshots, ["body", *sections]).join(sightings(snapshots, names), "uuid")
     parts = materialize(_with_stored_players(parts, players))
     rows = parts.select("uuid", "synced_until", "body.*", per_section("part", sections))

@@ -124,7 +124,8 @@ def live_views(
 
     def measured(as_of: datetime) -> DataFrame:
         names = serving.refresh_views(spark, folder.location, as_of)
-        return materialize(spark.sql(" UNION ALL ".join(_measure_relation(spark, n) for n in names)))
+        figures = " UNION ALL ".join(_measure_relation(spark, name) for name in names)
+        return materialize(spark.sql(figures))
 
     save_store(folder, tables.store())
     stages = {"given": measured(STORE_TIME)}

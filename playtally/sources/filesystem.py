@@ -58,7 +58,7 @@ class Files:
         return [status.getPath().toString() for status in self._glob(pattern)]
 
     def children(self, folders: str, names: str) -> list[str]:
-        """The matching entries of matching folders. Unlike one pattern, this copes with any name."""
+        """The matching entries of matching folders. Unlike one pattern, this allows any name."""
         system, wanted = self._locate(folders)[0], self._name_filter(names)
         listings = (system.listStatus(folder.getPath(), wanted) for folder in self._glob(folders))
         return [status.getPath().toString() for listing in listings for status in listing]

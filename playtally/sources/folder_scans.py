@@ -8,10 +8,10 @@ not a `.json` file or can't be read. A missing stats folder raises FileNotFoundE
 
 from __future__ import annotations
 
+import fnmatch
 import re
 from collections.abc import Iterator
 from contextlib import suppress
-from fnmatch import fnmatchcase
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -56,13 +56,14 @@ def scan_on_executors(
             yield name + "/" if entry.type == FileType.Directory else name
 
     def list_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [n[:-1] for n in entries(base) if fnmatchcase(n, folders + "/")] if folders else [""]
-        yield pa.record_batch({"folder": pa.array(found, pa.string())})
+        found = fnmatch.filter(entries(base), folders + "/") if folders else ["/"]
+        yield pa.record_batch({"folder": pa.array([name[:-1] for name in found], "string")})
 
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
             is_whole = system.get_file_info(locate(folder, stats)).type == FileType.Directory
-            names = pa.array([None, *(entries(locate(folder, stats)) if is_whole else ())], "string")
+            inside = entries(locate(folder, stats)) if is_whole else ()
+            names = pa.array([None, *inside], "string")
             columns = pa.repeat(folder, len(names)), names, pa.repeat(is_whole, len(names))
             yield pa.record_batch(list(columns), ["folder", "name", "is_whole"])
 
@@ -107,13 +108,14 @@ def _through_hadoop(spark: SparkSession, pattern: str) -> DataFrame:
         settings = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
         with default_settings(spark, settings):
             # The recursive lookup only keeps subfolders from being taken for partitions.
-            reader = spark.read.option("ignoreCorruptFiles", True).option("ignoreMissingFiles", True)
+            reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
             texts = reader.text(pattern, wholetext=True, recursiveFileLookup=True)
         known |= dict.fromkeys(unquote(uri).replace(":///", ":/", 1) for uri in texts.inputFiles())
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         wanted = texts.where(F.col("_metadata.file_name").endswith(_SUFFIX))
         scanned = wanted.select(path.alias("path"), "value")
-    listing = pa.table({"path": pa.array(known, "string"), "own": pa.array(known.values(), "binary")})
+    paths, contents = pa.array(known, "string"), pa.array(known.values(), "binary")
+    listing = pa.table({"path": paths, "own": contents})
     body = F.coalesce("value", F.col("own").cast("string")).alias("body")
     return spark.createDataFrame(listing).join(scanned, "path", "full").select("path", body)
 

@@ -1,4 +1,4 @@
-"""Live leaderboards and popularity figures. A batch reads and writes only what its players touch."""
+"""Live leaderboards and popularity figures. A batch works only on what its players touch."""
 
 from __future__ import annotations
 
@@ -161,7 +161,7 @@ def _histogram_changes(draft: Draft, shifts: DataFrame) -> DataFrame:
 
 
 def _popularity_changes(draft: Draft, shifts: DataFrame) -> DataFrame:
-    """The shifted keys' new figures. The histogram, already patched, is read where a record fell."""
+    """The shifted keys' new figures. The patched histogram is read where a record fell."""
     value, players = F.col("stat_value"), F.col("players")
     per_key = shifts.groupBy("stat_key").agg(
         F.sum(players).alias("joined"),

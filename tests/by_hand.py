@@ -93,7 +93,7 @@ class Ledger:
     ) -> Ledger:
         """Apply the files that are newer than their player's `last_seen`, oldest first.
 
-        With `seen_on_change` and `guard_documents`, they must also be newer than the stored document.
+        With `seen_on_change` and `guard_documents`, they must also be newer than its document.
         """
         names, synced = _names(caches), {uuid: row[3] for uuid, row in self.players.items()}
         for uuid in synced.keys() & self.raw.keys() if seen_on_change and guard_documents else ():

@@ -73,7 +73,8 @@ def test_a_stored_section_is_read_from_its_own_folders_only(spark, folder):
     draft.patch(COUNTERS, frame(spark, "counters", rows))
     text = plan_of(leaderboard(read_store(draft.commit()), "mined"))
     scans = [line for line in text.splitlines() if "FileScan" in line and "section_group" in line]
-    unpruned = [s for s in scans if not re.search(r"PartitionFilters: .*= mined.* PushedFilters", s)]
+    pruning = re.compile(r"PartitionFilters: .*= mined.* PushedFilters")
+    unpruned = [scan for scan in scans if not pruning.search(scan)]
     # Of the other sections, only the patches' uuids are read, to be overlaid in one join.
     assert len(scans) == 3 and len(unpruned) == 1
     assert "store_layer" in unpruned[0] and unpruned[0].endswith("struct<uuid:string>")
@@ -182,7 +183,8 @@ def test_a_hot_key_is_split_when_its_rows_are_paired_up(skewed):
 
 def test_a_hot_key_is_split_even_if_all_its_rows_have_one_time(skewed):
     at_once = skewed.withColumn("time", F.lit(0))
-    assert largest_share(with_neighbours(at_once, ["key"], ["time", "id"], {"previous": "id"})) < 0.1
+    paired = with_neighbours(at_once, ["key"], ["time", "id"], {"previous": "id"})
+    assert largest_share(paired) < 0.1
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
