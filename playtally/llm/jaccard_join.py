@@ -3,7 +3,7 @@
 1. Equal texts collapse into one set of shingles (`shingles`).
 2. Sets that link with a pivot join its family, as differences from it (`set_families`).
 3. A prefix index with one entry per family and token gives the families that may link, skipping
-   blocks of its lists by size and position (`skip_index`).
+   blocks of its lists by size and position (`skip_index`). Bitmaps thin those out.
 4. Two such families' pivots are intersected once, and all their members' overlaps derived from it.
 
 Nothing is capped or sampled. A family is connected through its pivot, so a crowd of near copies
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.frames import Save, row_digest, save_table, whole_row, working_tables
 from playtally.llm.groups import with_component_id
+from playtally.llm.parity_bitmaps import allowed_difference, may_link
 from playtally.llm.set_families import (
     TOKEN_LIST,
     Differences,
@@ -31,7 +32,7 @@ from playtally.llm.set_families import (
 from playtally.llm.shingles import Shingling, fit_shingling
 from playtally.llm.skip_index import candidate_pairs, index_entries, merge_entries
 from playtally.llm.texts import chunks, text_or_empty
-from playtally.operators.joins import join_back, sized_for_join, union_all
+from playtally.operators.joins import join_back, sized_for_join, skew_ready, union_all
 
 # Index lists longer than this are split between tasks.
 SEGMENT_ENTRIES = 2048
@@ -57,7 +58,7 @@ def _prefixes(texts: DataFrame, shingling: Shingling) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, members: DataFrame, shingling: Shingling) -> DataFrame:
-    """The pairs `(a, b)` of families that the index cannot rule out."""
+    """The pairs `(a, b)` of families that neither the index nor their pivots' bitmaps rule out."""
     followers = members.where(F.col("set_id") != F.col("family"))
     others = texts.join(sized_for_join(followers.select("set_id")), "set_id", "left_anti")
     entries = merge_entries(index_entries(followers, shingling.percent)).unionByName(
@@ -69,7 +70,10 @@ def _candidates(texts: DataFrame, members: DataFrame, shingling: Shingling) -> D
         .agg(F.ceil(F.count_distinct("family") / SEGMENT_ENTRIES).alias("segments"))
         .where(F.col("segments") > 1)
     )
-    return candidate_pairs(entries, long_lists)
+    slack = F.size("added") + F.size("removed") + allowed_difference(shingling.percent)
+    slacks = members.groupBy("family").agg(F.max(slack))
+    outlines = members.select(F.col("set_id").alias("family"), "bitmap").join(slacks, "family")
+    return may_link(candidate_pairs(entries, long_lists), skew_ready(outlines, "family"))
 
 
 def _packs(texts: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -83,8 +87,10 @@ def _packs(texts: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
     member = F.struct("set_id", "size", "copies", "added", "removed")
     return (
         join_back(members, packs, ["family"])
-        .groupBy("family", pack.alias("pack"))
+        # As one struct, or else a family would stay in the task that joined it.
+        .groupBy(F.struct("family", pack.alias("pack")).alias("key"))
         .agg(F.collect_list(member).alias("members"))
+        .select("key.*", "members")
         .join(texts.toDF("family", "text").join(wanted, "family"), "family")
     )
 
@@ -175,7 +181,7 @@ def _group_texts(
         followers = find_followers(texts, sets, shingling, save)
         none = F.array().cast("array<long>")
         members = save(
-            sets.select("set_id", "size", "common_prefix")
+            sets.select("set_id", "size", "bitmap", "common_prefix")
             .join(distinct.drop("text"), "set_id")
             .join(followers, "set_id", "left")
             .withColumn("family", F.coalesce("family", "set_id"))

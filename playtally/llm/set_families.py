@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.arrays import bounds_of, mix
 from playtally.llm.frames import Save
+from playtally.llm.parity_bitmaps import allowed_difference, may_link, parity_bitmap
 from playtally.llm.shingles import HASH_BITS, Shingling
 from playtally.llm.texts import chunks
 from playtally.operators.joins import join_back, sized_for_join, union_all
@@ -30,6 +31,7 @@ _PERMUTATIONS = mix(np.arange(1, _BALLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 
 # If more sets than this are turned down by one pivot, they may form a family among themselves.
 _MAX_TURNED_DOWN = 256
+_MIN_SHARE_PLACED = 0.05
 _MAX_ELECTIONS = 6
 
 _SHARED_TOKENS_AT_ONCE = 1024
@@ -38,7 +40,7 @@ TOKEN_LIST = pa.list_(pa.int64())
 
 
 def describe_sets(texts: DataFrame, shingling: Shingling) -> DataFrame:
-    """For each `(set_id, text)` with words: its `size`, MinHash `ballots` and `commonness`.
+    """For each `(set_id, text)` with words: `size`, `bitmap`, MinHash `ballots` and `commonness`.
 
     `common_prefix` lists the repeated shingles in its prefix, whose index lists may be long.
     """
@@ -57,6 +59,7 @@ def describe_sets(texts: DataFrame, shingling: Shingling) -> DataFrame:
                 {
                     "set_id": chunk["set_id"].filter(filled),
                     "size": sizes[filled],
+                    "bitmap": [parity_bitmap(own) for own in sets if len(own)],
                     "ballots": pa.array(list(np.column_stack(least).view(np.int64)), TOKEN_LIST),
                     "commonness": np.add.reduceat(tokens >> HASH_BITS, starts) / sizes[filled],
                     "common_prefix": pa.array([p[p >= 2**HASH_BITS] for p in prefixes], TOKEN_LIST),
@@ -65,7 +68,8 @@ def describe_sets(texts: DataFrame, shingling: Shingling) -> DataFrame:
 
     return texts.mapInArrow(
         describe,
-        "set_id long, size long, ballots array<long>, commonness double, common_prefix array<long>",
+        "set_id long, size long, bitmap binary, ballots array<long>, commonness double,"
+        " common_prefix array<long>",
     )
 
 
@@ -117,16 +121,25 @@ def _compare_with_pivots(texts: DataFrame, proposals: DataFrame, shingling: Shin
     )
 
 
-def find_followers(texts: DataFrame, sets: DataFrame, shingling: Shingling, save: Save) -> DataFrame:
-    """`(set_id, family, added, removed, prefix)` for sets that link with the set `family`."""
-    followers = []
+def find_followers(
+    texts: DataFrame, sets: DataFrame, shingling: Shingling, save: Save
+) -> DataFrame:
+    """`(set_id, family, added, removed, prefix)` for sets that link with the set `family`.
+
+    A crowd that its pivot turns down votes again, for as long as that places a fair share of it.
+    """
+    followers, voters = [], 0
     for _ in range(_MAX_ELECTIONS):
-        compared = save(_compare_with_pivots(texts, save(_propose_pivots(sets)), shingling))
-        followers.append(compared.where("follows").drop("follows"))
-        turned_down = compared.where(~F.col("follows"))
-        if turned_down.groupBy("family").count().where(F.col("count") > _MAX_TURNED_DOWN).isEmpty():
+        proposals = save(_propose_pivots(sets))
+        outlines = sets.select("set_id", "bitmap", allowed_difference(shingling.percent))
+        compared = _compare_with_pivots(texts, save(may_link(proposals, outlines)), shingling)
+        followers.append(save(compared.where("follows").drop("follows")))
+        turned_down = proposals.join(followers[-1], "set_id", "left_anti")
+        crowds = turned_down.groupBy("family").count().where(F.col("count") > _MAX_TURNED_DOWN)
+        if followers[-1].count() < _MIN_SHARE_PLACED * voters or crowds.isEmpty():
             break
-        sets = sets.join(turned_down, "set_id", "left_semi")
+        sets = save(sets.join(turned_down, "set_id", "left_semi"))
+        voters = sets.count()
     return union_all(followers)
 
 
@@ -157,8 +170,8 @@ class Differences(NamedTuple):
 
     def matrix(self, tokens: np.ndarray) -> np.ndarray:
         """The signs by member and by token, for these ascending tokens."""
-        signs, listed = np.zeros((self.count, len(tokens)), np.float32), _contains(tokens, self.tokens)
-        signs[self.owners[listed], np.searchsorted(tokens, self.tokens[listed])] = self.signs[listed]
+        signs, own = np.zeros((self.count, len(tokens)), np.float32), _contains(tokens, self.tokens)
+        signs[self.owners[own], np.searchsorted(tokens, self.tokens[own])] = self.signs[own]
         return signs
 
 
