@@ -94,18 +94,23 @@ def _weighted_sources(sizes: DataFrame, weights: DataFrame, max_epochs: int) ->
 
 
 def _serve(sizes: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
-    """The queue entries that finish within the budget, each with the `words_ahead` of it."""
+    """The queue entries that finish within the budget, each with the `words_ahead` of it.
+
+    A source stops once it has reached its target, so none gains from another's overlong document.
+    """
     epochs = F.explode(F.sequence(F.lit(1), F.lit(max_epochs))).alias("epoch")
     entries = (
         sizes.where(F.col("weight") > 0)
-        .select("row_id", "doc_id", "digest", "size", "queue", "weight", epochs)
+        .select("row_id", "doc_id", "digest", "size", "queue", "weight", "target", epochs)
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
         .drop("doc_id")
     )
     shuffled = ["epoch", "draw", "size", "digest", "row_id"]
     queued = sum_ahead(entries, "queue", shuffled, F.col("size"), "queued_ahead")
-    finish = (F.col("queued_ahead") + F.col("size")) / F.col("weight")
-    timed = queued.withColumns({"finish": finish, "mix": F.lit(0)}).drop("queued_ahead", "weight")
+    start, end = F.col("queued_ahead"), F.col("queued_ahead") + F.col("size")
+    timed = queued.where((start < F.col("target")) | (end <= F.col("target"))).select(
+        "queue", *shuffled, (end / F.col("weight")).alias("finish"), F.lit(0).alias("mix")
+    )
     merged = sum_ahead(timed, "mix", ["finish", "queue", *shuffled], F.col("size"), "words_ahead")
     return merged.where(F.col("words_ahead") + F.col("size") <= budget)
 
@@ -123,7 +128,8 @@ def plan_mix(
     """Mix `docs` by the `(source, weight)` rows of `weights`, to `budget_share` of all their words.
 
     No document is cut or served more than `max_epochs` times, and the mix never exceeds the budget.
-    The result depends on the rows and `seed`, not on their order or partitioning.
+    Each source ends within one of its own documents of its target. The result depends on the rows
+    and `seed`, not on their order or partitioning.
 
     A null or empty text has size 0, and null is a source and a key like any other. A source without
     a positive, finite weight gets nothing; of several weights the largest counts. Repeated rows

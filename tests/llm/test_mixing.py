@@ -56,6 +56,14 @@ def test_every_prefix_has_the_weights_and_the_order_is_reproducible(cluster_like
     assert plan_mix(docs.repartition(5), weights, 0.9, 2).documents().collect() == mixed
 
 
+def test_an_overlong_document_does_not_push_other_sources_past_their_targets(spark):
+    rows = [(0, prose(0, 100_000), "book"), *((n, prose(n, 100), "web") for n in range(1, 201))]
+    docs = spark.createDataFrame(rows, DOCS)
+    usage = plan_mix(docs, cyclic_weights(docs, [1]), budget_share=0.125).usage()
+    taken = usage.groupBy("source", "target").sum("taken")
+    assert rows_of(taken) == [("book", 7500.0, 0), ("web", 7500.0, 7500)]
+
+
 def test_odd_rows_are_sized_and_served_unchanged(spark):
     rows = [(key, text, None) for key in (None, 1, 1) for text in ODD_TEXTS] + [(2, "a b", "x")]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS))
