@@ -59,7 +59,8 @@ def sized_for_join(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Dat
     Otherwise the join is a sort-merge join.
     """
     rows = materialize(rows)
-    width = F.octet_length(F.concat_ws("", *rows.columns)) + _ROW_OVERHEAD_BYTES
+    texts = (F.col(name).cast("string") for name in rows.columns)
+    width = F.octet_length(F.concat_ws("", *texts)) + _ROW_OVERHEAD_BYTES
     size = rows.agg(F.sum(width)).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
