@@ -4,7 +4,7 @@ A text's tokens are its words, with A-Z in lower case, and one end token. Every
 counted and trained on. The most frequent words have vectors of their own. All others share the
 symbol "rare", whose probability they divide by their exact counts plus one, unseen words included.
 
-Training goes in rounds: each task runs stochastic gradient ascent on its share of the round's
+Training goes in phases: each task runs stochastic gradient ascent on its share of the phase's
 documents, and a shuffle averages their weights. Only vocabularies and weights of a fixed size are
 broadcast; the counts of all other words stay in a table and are joined.
 """
@@ -80,7 +80,7 @@ def _average(runs: DataFrame) -> np.ndarray | None:
     return np.frombuffer(joined, np.float32) if blocks else None
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame,
     vocabulary: Broadcast,
     shape: Shape,
@@ -193,13 +193,13 @@ def train_language_model(
     word_vectors: int = 8192,
     min_count: int = 10,
     listed_words: int = 2**19,
-    rounds: int = 4,
+    phases: int = 4,
 ) -> LanguageModel:
     """Count and train on every whole text of `docs`; null is empty, and repeated rows count again.
 
     Up to `word_vectors` words that occur `min_count` times get vectors; equal counts go by the
     words' hashes. The counts of up to `listed_words` are broadcast, which only spares them the
-    join. A large corpus is divided among the `rounds`; a small one is read in each. Without rows,
+    join. A large corpus is divided among the `phases`; a small one is read in each. Without rows,
     every token is the unseen word and has probability 1.
     """
     texts = docs.select(text_or_empty(text).alias("text"))
@@ -216,11 +216,11 @@ def train_language_model(
         (pd.Index(listed["token"].to_numpy()), np.log10(np.append(1, smoothed)), unigram)
     )
 
-    shares = min(rounds, max(1, total // _TOKENS_PER_RUN))
+    shares = min(phases, max(1, total // _TOKENS_PER_RUN))
     runs = max(1, total // shares // _TOKENS_PER_RUN)
     batch_size = min(4096, max(64, total // 256))
     weights = LogBilinear(unigram, shape).weights
-    for number in range(rounds):
+    for number in range(phases):
         share = texts.where(F.pmod(F.xxhash64("text"), shares) == number % shares).coalesce(runs)
-        weights = _train_round(share, vocabulary, shape, weights, batch_size, number)
+        weights = _train_phase(share, vocabulary, shape, weights, batch_size, number)
     return LanguageModel(counts, total, distinct, shape, weights, vocabulary)

@@ -25,7 +25,7 @@ def test_counts_and_base_scores_are_exact_whatever_is_broadcast(cluster_like, li
     training = [prose(seed, 80, vocabulary=300) for seed in range(30)] + ODD_TEXTS * 2
     scored = [*training, "W1 never seen w2", prose(99, 150_000)]
     model = train_language_model(
-        documents(cluster_like, training), word_vectors=20, listed_words=listed_words, rounds=1
+        documents(cluster_like, training), word_vectors=20, listed_words=listed_words, phases=1
     )
     counts = Counter(token for text in training for token in tokens_of(text))
     total = sum(counts.values())
@@ -73,11 +73,11 @@ def test_held_out_documents_score_better_than_by_unigrams(spark, medium_dir):
 def test_rows_with_null_or_repeated_ids_are_each_scored(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (1, "c")]
     docs = spark.createDataFrame(rows, ["doc_id", "text"])
-    model = train_language_model(docs, word_vectors=0, listed_words=0, rounds=1)
+    model = train_language_model(docs, word_vectors=0, listed_words=0, phases=1)
     assert sorted(row.n_known for row in model.score(docs).collect()) == [2, 3, 3, 3]
 
 
 def test_an_empty_corpus_gives_a_model_of_the_unseen_word_alone(spark):
-    model = train_language_model(documents(spark, []), rounds=1)
+    model = train_language_model(documents(spark, []), phases=1)
     assert rows_of(model.score(documents(spark, ["any thing"]))) == [(0, 3, 0, 0, 0.0, 0.0)]
     assert rows_of(model.score(documents(spark, []))) == []

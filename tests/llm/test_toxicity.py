@@ -69,8 +69,8 @@ def test_counterfactuals_swap_terms_within_their_group_only():
 
 def test_held_out_documents_are_classified_well(spark, large_dir):
     found = toxicity_scores(spark, large_dir).where("held_out")
-    judged = found.join(read_table(spark, large_dir, "labels"), "doc_id")
-    hits, flagged, toxic = judged.agg(
+    labelled = found.join(read_table(spark, large_dir, "labels"), "doc_id")
+    hits, flagged, toxic = labelled.agg(
         F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")
     ).first()
     # One in twenty of the texts labelled toxic has no offensive word at all.
