@@ -22,13 +22,13 @@ from pyspark.sql.types import StructType
 
 from playtally.llm.frames import save_table, type_of
 from playtally.llm.texts import chunks, text_or_empty
-from playtally.llm.tokenizing import ID_TYPE, Encoder
+from playtally.llm.tokenizing import ID_TYPE, Encoder, merge_ranks
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**23
 _WINDOWS_PER_BATCH = 256
 
 # The leftovers of this many partitions are merged in one task.
-_MERGED_PARTITIONS = 64
+_MERGED_PARTITIONS = 8
 
 # A sequence id is a partition's number, one bit that marks merged leftovers, and a counter.
 _COUNTER_BITS = 32
@@ -112,14 +112,14 @@ def pack_documents(
         " token_ids binary, sequence_id long, offset long, is_leftover boolean"
     )
     arrow_schema = to_arrow_schema(schema)
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    definition = docs.sparkSession.sparkContext.broadcast((tokenizer, merge_ranks(tokenizer)))
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces() -> Iterator[Piece]:
             encoder = None
             for chunk in chunks(batches, _CHUNK_BYTES):
-                encoder = encoder or Encoder(definition.value)
+                encoder = encoder or Encoder(*definition.value)
                 for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
                     yield from _cut(doc_id, ids + end, capacity)
 

@@ -1,18 +1,22 @@
 """Token ids from a `tokenizers` file, as little-endian unsigned 32-bit numbers.
 
 Byte-level BPE never merges across the space that follows a word, and most words of a corpus repeat.
-So texts are cut at those spaces, and the tokenizer sees each distinct piece only once. Tokenizers
-of other kinds get whole texts. Either way the ids are exactly the tokenizer's own.
+So texts are cut at those spaces, and each distinct word is encoded once, by `tiktoken`'s faster
+implementation of the same merges. Tokenizers of other kinds get whole texts. Either way the ids are
+exactly those of the file's own tokenizer.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from playtally.llm.arrays import bounds_of, sorted_set
@@ -20,12 +24,16 @@ from playtally.llm.texts import utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_BYTES = 2**26
-_BYTES_PER_ENTRY = 120
+# How byte-level tokenizers split a text, and the bytes that stand for themselves in their tokens.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # The last but one byte of every white-space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
+# `tiktoken` takes quadratic time in a word, so longer ones go to the file's own tokenizer.
+_LONG_WORD_BYTES = 500
+
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The definition in a tokenizer file; `folder` defaults to the variable TOKENIZER_DIR."""
@@ -35,67 +43,90 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder, name).read_text(encoding="utf-8")
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if this is plain byte-level BPE whose ids rank its merges."""
+    parsed = json.loads(definition)
+    splitter, model = parsed.get("pre_tokenizer") or {}, parsed["model"]
+    if not (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )
+        and not parsed.get("normalizer")
+        and all(token["special"] for token in parsed.get("added_tokens", []))
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    ):
+        return None
+    others = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    as_byte = {byte: byte for byte in _VISIBLE_BYTES} | dict(enumerate(others, 256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = {token: model["vocab"].get(token) for token in [*map(chr, as_byte), *merged]}
+    if None in ids.values() or any(ids[one] >= ids[other] for one, other in pairwise(merged)):
+        return None
+    return {token.translate(as_byte).encode("latin-1"): rank for token, rank in ids.items()}
+
+
+def _word_ends(data: bytes) -> np.ndarray:
+    """Positions of the spaces that certainly follow something other than white space."""
+    codes = np.frombuffer(data, np.uint8)
+    spaces = np.flatnonzero(codes[2:] == ord(" ")) + 2
+    last = codes[spaces - 1]
+    return spaces[(last > ord(" ")) & ~((last >= 0x80) & _IN_WIDE_SPACE[codes[spaces - 2]])]
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Positions of the spaces that certainly follow something other than white space."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last = data[spaces - 1]
-    return spaces[(last > ord(" ")) & ~((last >= 0x80) & _IN_WIDE_SPACE[data[spaces - 2]])]
+def _cut_at(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _joined(parts: pa.Array) -> tuple[bytes, np.ndarray]:
+    _, offsets, data = parts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(parts) + 1)
+    return data[: bounds[-1]].to_pybytes(), bounds
 
 
 class Encoder:
-    """Encodes the texts of one task. Special tokens' strings in a text are ordinary text."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """Encodes by a `definition` and its `merge_ranks`, with special tokens as ordinary text."""
+
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None) -> None:
+        self._definition, self._merges = definition, None
+        if ranks:
+            self._merges = tiktoken.Encoding(
+                "merges", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _own_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
         whole = utf8(texts)
-        if not self._by_word or not any(whole):
-            return self._tokenize(whole)
+        if not self._merges or not any(whole):
+            return [np.array(self._own_ids(text.decode()), ID_TYPE).tobytes() for text in whole]
         data, text_bounds = b"".join(whole), bounds_of([len(text) for text in whole])
-        cuts = sorted_set(np.concatenate([text_bounds, _word_ends(np.frombuffer(data, np.uint8))]))
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, ids = distinct.take(words.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)].tolist()
-        return [ids[start:stop].to_pybytes() for start, stop in zip(bounds, bounds[1:])]
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        ids = self._tokenize(new)
-        known.update(zip(new, ids))
-        self._known_bytes += sum(map(len, new)) + sum(map(len, ids)) + _BYTES_PER_ENTRY * len(new)
-        return [known[word] for word in words]
-
-    def _tokenize(self, texts: list[bytes], at_once: int = 256) -> list[bytes]:
-        packed = []
-        for start in range(0, len(texts), at_once):
-            decoded = [text.decode() for text in texts[start : start + at_once]]
-            encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            packed += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
-        return packed
+        cuts = sorted_set(np.concatenate([text_bounds, _word_ends(data)]))
+        words = _cut_at(data, cuts).dictionary_encode()
+        ids, bounds = _joined(self._encode_words(words.dictionary).take(words.indices))
+        return [ids[start:stop] for start, stop in pairwise(bounds[cuts.searchsorted(text_bounds)])]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words in runs where they can't merge, and part the ids by the bytes spelled."""
+        data, bounds = _joined(words)
+        is_long = np.diff(bounds, append=len(data)) > _LONG_WORD_BYTES
+        breaks = np.flatnonzero(~np.isin(bounds, _word_ends(data)) | is_long | np.roll(is_long, 1))
+        runs = []
+        for first, last in pairwise(breaks.tolist()):
+            encode = self._own_ids if is_long[first] else self._merges.encode_ordinary
+            runs.append(np.array(encode(data[bounds[first] : bounds[last]].decode()), ID_TYPE))
+        ids = np.concatenate(runs)
+        return _cut_at(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds) * ids.itemsize)

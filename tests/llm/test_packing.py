@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from playtally.llm.packing import Piece, assemble_sequences, best_fit, pack_documents
 from playtally.llm.plans import TOKENIZER_FILE, packed_pieces, read_table
-from playtally.llm.tokenizing import ID_TYPE, Encoder, read_tokenizer
+from playtally.llm.tokenizing import ID_TYPE, Encoder, merge_ranks, read_tokenizer
 from tests.llm.helpers import ODD_TEXTS, documents, prose, rows_of, with_clashing_columns
 
 TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0   　àÀé𝄞'sa1.²", "  ", "'ll", "the"]
@@ -28,7 +28,7 @@ def definition():
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "word_bpe_49k.json"])
 def both_encoders(request):
     definition = read_tokenizer(request.param)
-    return Encoder(definition), plain_encoder(definition)
+    return Encoder(definition, merge_ranks(definition)), plain_encoder(definition)
 
 
 def plain_encoder(definition):
