@@ -2,8 +2,7 @@
 
 Equal vectors are collapsed first. Each distinct one lives in one cell of the index and visits a few
 nearby; within a label, a cell's residents and visitors are compared in one matrix product. Crowded
-cells are cut into tiles of bounded size. Pairs never leave a tile: it returns each vector's number
-of links and one edge that keeps its group connected.
+cells are cut into tiles, and their tight crowds counted in bulk; see `cell_tiles`.
 """
 
 from __future__ import annotations
@@ -16,10 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.llm.cell_tiles import clique_links, tile_links, with_cliques
 from playtally.llm.frames import row_digest, save_table, working_tables
 from playtally.llm.groups import with_component_id
-from playtally.llm.multi_index import MultiIndex, directions, fit_multi_index, rescaled
-from playtally.operators.joins import join_back, sized_for_join
+from playtally.llm.multi_index import MultiIndex, fit_multi_index
+from playtally.llm.vectors import cosines, directions
+from playtally.operators.joins import join_back
 
 _SAMPLED_PER_CODEWORD = 8
 
@@ -34,24 +35,6 @@ def _keyed(vectors: DataFrame, key: str, vector: str, label: str) -> DataFrame:
     return rows.withColumn("digest", F.when(usable, row_digest(F.struct("topic", "vector"))))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
-
-def _units(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    units = np.empty((len(vectors), dimensions), np.float32)
-    for length in np.unique(lengths):
-        alike = lengths == length
-        units[alike] = directions(_matrix(vectors.filter(alike)), dimensions)
-    return units
-
-
-def _cosines(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    ones, others = rescaled(ones), rescaled(others)
-    return ones @ others.T / np.sqrt(np.outer((ones**2).sum(axis=1), (others**2).sum(axis=1)))
-
-
 def _fit_index(
     nodes: DataFrame, threshold: float, target_recall: float, cell_size: int, sample_size: int
 ) -> MultiIndex:
@@ -64,95 +47,24 @@ def _fit_index(
     dimensions = max(2, pc.mode(pc.list_value_length(sample))[0]["mode"].as_py())
     wanted = math.ceil(math.sqrt(largest / cell_size))
     codewords = max(2, min(wanted, len(sample) // _SAMPLED_PER_CODEWORD))
-    return fit_multi_index(_units(sample, dimensions), codewords, threshold, target_recall)
+    return fit_multi_index(directions(sample, dimensions), codewords, threshold, target_recall)
 
 
 def _cells_visited(index: MultiIndex) -> Column:
     @F.arrow_udf("array<long>")
     def visit(vectors: pa.Array) -> pa.Array:
-        cells, bounds = index.visits(_units(vectors, index.dimensions))
+        cells, bounds = index.visits(directions(vectors, index.dimensions))
         return pa.ListArray.from_arrays(bounds, cells)
 
     return visit("vector")
 
 
-def _tiles(nodes: DataFrame, tile_size: int) -> DataFrame:
-    """A row for each tile `(x, y)` of each cell in which a node is resident, visitor or both."""
-    cell = ["topic", "length", "cell"]
-    visits = nodes.select(
-        "*", F.size("vector").alias("length"), F.posexplode_outer("cells").alias("step", "cell")
-    )
-    blocks = visits.groupBy(*cell).agg(
-        F.ceil(F.count_if(F.col("step") == 0) / tile_size).alias("across"),
-        F.ceil(F.count("*") / tile_size).alias("down"),
-    )
-    crowded = sized_for_join(blocks.where(F.col("down") > 1))
-    visits = visits.join(crowded, cell, "left").fillna(1, ["across", "down"]).where("across > 0")
-
-    def tile(x: Column, y: Column) -> Column:
-        return F.struct(x.alias("x"), y.alias("y"))
-
-    own_x, own_y = (F.pmod(F.xxhash64("node"), size) for size in ("across", "down"))
-    every_x, every_y = (F.sequence(F.lit(0), F.col(size) - 1) for size in ("across", "down"))
-    as_visitor = F.transform(every_x, lambda x: tile(x, own_y))
-    as_both = F.array_union(as_visitor, F.transform(every_y, lambda y: tile(own_x, y)))
-    at_home = F.col("step") == 0
-    return visits.select("*", F.inline(F.when(at_home, as_both).otherwise(as_visitor))).select(
-        F.struct(*cell, "x", "y").alias("tile"),
-        (at_home & (F.col("x") == own_x)).alias("is_resident"),
-        (F.col("y") == own_y).alias("is_visitor"),
-        "node",
-        "copies",
-        "vector",
-        "cells",
-    )
-
-
-def _counted_here(residents: pa.Table, visitors: pa.Table) -> np.ndarray:
-    """Which pairs this tile answers for. If two visit each other, the lesser node is the host."""
-    homes, home_of = np.unique(pc.list_element(visitors["cells"], 0), return_inverse=True)
-    cells = pc.list_flatten(residents["cells"]).to_numpy()
-    owners = pc.list_parent_indices(residents["cells"]).to_numpy()
-    visits_back, is_home = np.zeros((len(residents), len(homes)), bool), np.isin(cells, homes)
-    visits_back[owners[is_home], np.searchsorted(homes, cells[is_home])] = True
-    is_lesser = residents["node"].to_numpy()[:, None] < visitors["node"].to_numpy()
-    return is_lesser | ~visits_back[:, home_of]
-
-
-def _least_connected(ones: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
-    """For each of `count` vertices, the least one that the edges connect it with."""
-    least = np.arange(count)
-    while (apart := least[ones] != least[others]).any():
-        ones, others = ones[apart], others[apart]
-        roots = least[ones], least[others]
-        np.minimum.at(least, np.maximum(*roots), np.minimum(*roots))
-        while (least[least] != least).any():
-            least = least[least]
-    return least
-
-
-def _verify_tile(rows: pa.Table, threshold: float) -> pa.Table:
-    """`(node, n_links, anchor)` for the nodes that have links in this tile."""
-    residents, visitors = rows.filter(rows["is_resident"]), rows.filter(rows["is_visitor"])
-    nodes = np.unique(rows["node"])
-    counts, anchors = np.zeros(len(nodes), np.int64), nodes
-    if len(residents) and len(visitors):
-        close = _cosines(_matrix(residents["vector"]), _matrix(visitors["vector"])) >= threshold
-        links = close & _counted_here(residents, visitors)
-        hosts, guests = (np.searchsorted(nodes, side["node"]) for side in (residents, visitors))
-        counts[hosts] += links @ visitors["copies"].to_numpy()
-        counts[guests] += residents["copies"].to_numpy() @ links
-        linked_hosts, linked_guests = np.nonzero(links)
-        anchors = nodes[_least_connected(hosts[linked_hosts], guests[linked_guests], len(nodes))]
-    return pa.table({"node": nodes, "n_links": counts, "anchor": anchors}).filter(counts > 0)
-
-
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.98,
     target_recall: float = 0.99,
     cell_size: int = 64,
-    tile_size: int = 1024,
+    tile_size: int = 512,
     sample_size: int = 32_768,
     key: str = "vec_id",
     vector: str = "embedding",
@@ -182,15 +94,12 @@ def near_duplicate_vectors(
             F.first("vector").alias("vector"),
         )
     )
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, threshold)
-
     with working_tables(vectors.sparkSession) as save:
         nodes = save(distinct.withColumn("node", F.monotonically_increasing_id()))
         index = _fit_index(nodes, threshold, target_recall, cell_size, sample_size)
-        tiles = _tiles(nodes.withColumn("cells", _cells_visited(index)), tile_size).groupBy("tile")
-        found = save(tiles.applyInArrow(verify, "node long, n_links long, anchor long"))
+        nodes = save(nodes.withColumn("cells", _cells_visited(index)))
+        placed = with_cliques(nodes, threshold, tile_size)
+        found = save(tile_links(placed, threshold, tile_size).union(clique_links(placed)))
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
         items = nodes.join(counts, "node", "left").select("digest", "node", "first_id", n_links)
@@ -237,7 +146,7 @@ def measure_recall(
         queries, others = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
         if not len(queries) or not len(others):
             return pa.table({"links": [0]})
-        close = _cosines(_matrix(queries["vector"]), _matrix(others["vector"])) >= threshold
+        close = cosines(queries["vector"], others["vector"]) >= threshold
         differ = queries["vec_id"].to_numpy()[:, None] != others["vec_id"].to_numpy()
         return pa.table({"links": [int((close & differ).sum())]})
 

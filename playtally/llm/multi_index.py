@@ -19,19 +19,6 @@ _CALIBRATION_PAIRS = 8192
 _CALIBRATION_QUERIES = 1024
 
 
-def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Rows in double precision, scaled exactly so that their squares can't overflow or vanish."""
-    vectors = vectors.astype(float)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def directions(vectors: np.ndarray, dimensions: int) -> np.ndarray:
-    """Non-zero rows as unit vectors, then padded with zeros or cut to `dimensions`."""
-    vectors = rescaled(vectors)
-    units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True))[:, :dimensions]
-    return np.pad(units, [(0, 0), (0, dimensions - units.shape[1])]).astype(np.float32)
-
-
 def _blocks(rows: np.ndarray, columns: int) -> list[np.ndarray]:
     return np.array_split(rows, 1 + len(rows) * columns // _DISTANCES_AT_ONCE)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from playtally.llm import cell_tiles
 from playtally.llm.embedding_dedup import measure_recall, near_duplicate_vectors
-from playtally.llm.multi_index import directions, fit_multi_index, multi_sequence
+from playtally.llm.multi_index import fit_multi_index, multi_sequence
 from tests.llm.helpers import link_counts_and_groups, rows_of, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -49,7 +50,7 @@ def test_pairs_at_the_threshold_are_found_and_those_below_it_never(spark):
 def test_crowds_chains_and_copies_match_brute_force_across_tiles(cluster_like):
     draw = np.random.default_rng(1)
     base = units(draw.normal(size=(200, 16)))
-    crowd = turned(np.tile(base[:1], (150, 1)), 0.991, draw)
+    crowd = turned(np.tile(base[:1], (150, 1)), draw.choice([0.991, 0.9955], (150, 1)), draw)
     angles = np.arange(25)[:, None] * 0.11
     chain = np.cos(angles) * np.eye(16)[0] + np.sin(angles) * np.eye(16)[9]
     vectors = np.vstack([base, crowd, chain, crowd[:40], 7 * base[:20], base[20:40]])
@@ -62,6 +63,21 @@ def test_crowds_chains_and_copies_match_brute_force_across_tiles(cluster_like):
     assert sorted(map(tuple, result.collect())) == expected
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    draw, tiled, tiles = np.random.default_rng(4), [], cell_tiles._tiles
+
+    def counting(*arguments):
+        tiled.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(cell_tiles, "_tiles", counting)
+    base = units(draw.normal(size=(100, 32)))
+    vectors = np.vstack([base, turned(np.tile(base[:1], (4000, 1)), 0.997, draw)])
+    result = near_duplicate_vectors(table(spark, vectors, np.zeros(4100)), tile_size=64)
+    assert dict(result.groupBy("n_links").count().collect()) == {0: 99, 4000: 4001}
+    assert tiled[0] < 4 * len(vectors)
+
+
 def test_unusable_rows_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
@@ -89,7 +105,7 @@ def test_the_traversal_visits_exactly_the_cells_within_the_margin_nearest_first(
 @pytest.mark.parametrize("target", [0.9, 0.99])
 def test_the_margin_reaches_its_target_on_new_vectors_with_few_cells(target):
     draw = np.random.default_rng(3)
-    sample, fresh = np.split(directions(draw.normal(size=(8000, 64)), 64), 2)
+    sample, fresh = np.split(units(draw.normal(size=(8000, 64))), 2)
     index = fit_multi_index(sample, 32, 0.98, target)
     needed = index.margins_needed(fresh, turned(fresh, 0.98, draw))
     assert np.mean(needed <= index.margin) == pytest.approx(target, abs=0.03)
