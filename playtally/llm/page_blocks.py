@@ -21,11 +21,15 @@ _TOKEN = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _END_OF_RAW_TEXT = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I) for tag in markup.RAW_TEXT_TAGS}
+_TITLE = re.compile(r"<title>([^<]{1,1000})", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
 
 # Text of this length has a `length` feature of 1.
 _PARAGRAPH_CHARS = 200
 
+# How many times an element's text counts if it opens with the headline, or just after that.
+_WITH_HEADLINE, _AFTER_HEADLINE = 5.0, 2.2
+
 MARKUP_FEATURES = ("in_content", "in_boilerplate", "outside_content")
 TEXT_FEATURES = ("in_densest", "headline", "length", "sentence", "linked", "link_item", "notice")
 BLOCK_SCHEMA = "struct<text: string, dom_distance: int, previous_sibling: int, {}>".format(
@@ -148,8 +152,11 @@ def _inherit_roles(elements: list[_Element], blocks: list[_Block]) -> None:
     An element that holds the headline and most of the text is a page wrapper, whatever it is
     called, and the header of an article is part of the article.
     """
-    for block in blocks:
+    for number, block in enumerate(blocks):
         block.element.chars += len(block.text)
+        section = block.element.parent
+        if section and 0 < section.first == number and markup.heads_an_appendix(block.text):
+            section.role = section.role or markup.BOILERPLATE
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.has_landmark |= element.has_landmark or element.tag in ("h1", "main")
@@ -165,7 +172,22 @@ def _inherit_roles(elements: list[_Element], blocks: list[_Block]) -> None:
             element.role = inherited
 
 
-def _densest(blocks: list[_Block]) -> _Element | None:
+def _headline(blocks: list[_Block], title: str) -> int | None:
+    """The number of the block most like the article's heading: an `h1`, or most of the title."""
+
+    def is_title(block: _Block) -> bool:
+        return 2 * len(block.text) >= len(title) and block.text in title
+
+    candidates = [
+        (block.element.role, is_title(block), block.element.tag == "h1", -block.linked, -number)
+        for number, block in enumerate(blocks)
+        if block.element.role != markup.BOILERPLATE
+        and (block.element.tag == "h1" or is_title(block))
+    ]
+    return -max(candidates)[-1] if candidates else None
+
+
+def _densest(blocks: list[_Block], headline: int | None) -> _Element | None:
     """The element with the most plain text in its children and, at half weight, grandchildren."""
     credit: Counter[_Element] = Counter()
     for block in blocks:
@@ -174,6 +196,12 @@ def _densest(blocks: list[_Block]) -> _Element | None:
             holder = block.element.parent or block.element
             credit[holder] += plain
             credit[holder.parent or holder] += plain / 2
+    # A heading at the very top of a page is more often the site's name.
+    for element in credit if headline else ():
+        if headline - 1 <= element.first <= headline <= element.last:
+            credit[element] *= _WITH_HEADLINE if element.first else 1
+        elif headline < element.first <= headline + 3:
+            credit[element] *= _AFTER_HEADLINE
     return max(credit, key=credit.get, default=None)
 
 
@@ -188,14 +216,12 @@ def page_blocks(page: str) -> list[tuple]:
     if not blocks:
         return []
     _inherit_roles(scanned.elements, blocks)
-    densest = _densest(blocks) or scanned.elements[0]
+    title = _TITLE.search(page)
+    headline = _headline(blocks, " ".join(html.unescape(title[1]).split()) if title else "")
+    densest = _densest(blocks, headline) or scanned.elements[0]
     chars: Counter[int] = Counter()
-    headlines = []
-    for number, block in enumerate(blocks):
+    for block in blocks:
         chars[block.element.role] += len(block.text)
-        if block.element.tag == "h1" and block.element.role != markup.BOILERPLATE:
-            headlines.append((-block.element.role, abs(number - densest.first), number))
-    headline = min(headlines)[2] if headlines else None
 
     # How sure it is that the markup has named all the content, so that the rest is not.
     is_named = headline is not None and blocks[headline].element.role == markup.CONTENT

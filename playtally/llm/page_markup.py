@@ -53,6 +53,13 @@ _NOTICE = re.compile(
 )
 _LONGEST_NOTICE = 300
 
+# Headings of the sections that follow an article.
+_APPENDIX_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|replies|responses|commentaires|comentarios|kommentare)"
+    r"[\W\d]*|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 SENTENCE_ENDS = ".!?…。！？\"”"
 
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
@@ -92,3 +99,8 @@ def is_ended_by(open_tag: str, block_tag: str) -> bool:
 def reads_like_notice(text: str) -> bool:
     """Whether a short text is worded like a legal or consent notice."""
     return len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text))
+
+
+def heads_an_appendix(text: str) -> bool:
+    """Whether a text is the usual heading of reader comments or of further reading."""
+    return bool(_APPENDIX_HEADING.fullmatch(text))

@@ -34,6 +34,11 @@ STYLES = {
     "nameless_divs": f"""<div class=x1>{MENU}</div>
         <div class=x2><div><h1>Title</h1>{BODY}</div></div>
         <div class=x3><div>More from us</div>{MENU}</div><div>© 2020 All rights reserved.</div>""",
+    "nameless_comments": f"""<div>{MENU}</div><div><h1>Title</h1>{BODY}<div><h3>12 Comments</h3>
+        {f"<div><a href=/u>Kit</a><p>{ASIDE}</p></div>" * 12}</div></div>
+        <div><h3>About us</h3>{f"<p>{ASIDE}</p>" * 3}</div>""",
+    "title_in_h2": f"""<title>Title|Us</title><div><h1>Us</h1>{MENU}<div><h2>Title</h2>
+        <div>{BODY.replace("<h2>", "</div><div><h2>")}</div></div><div><p>{ASIDE}</div></div>""",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>Imprint</table>",
     "wrapped_in_a_form": f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div></form>",
     "hidden_parts": f"""<article><h1>Title</h1><p hidden>no</p><!-- <p>no</p> -->
