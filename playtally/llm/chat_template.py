@@ -31,17 +31,21 @@ def unescape(text: Column) -> Column:
 
 
 def format_turns(
-    turns: DataFrame, conversation: Sequence[str], trained_roles: Sequence[str] = ("assistant",)
+    turns: DataFrame,
+    conversation: Sequence[str],
+    carried: Sequence[str] = (),
+    trained_roles: Sequence[str] = ("assistant",),
 ) -> DataFrame:
     """Join `(turn, role, text)` rows into one row for each value of the `conversation` columns.
 
-    It has the `formatted` text and its `loss_spans`: the `start`, from 0, and `length` in code
-    points of what `trained_roles` say. A null role or text is empty. Nothing is cut, so a
-    conversation has to fit in one row.
+    It has the conversation's `carried` columns, the `formatted` text and its `loss_spans`: the
+    `start`, from 0, and `length` in code points of what `trained_roles` say. A null role or text is
+    empty. Nothing is cut, so a conversation has to fit in one row.
     """
     header = F.concat(F.lit(_BEFORE_ROLE), F.url_encode(text_or_empty("role")), F.lit(_AFTER_ROLE))
     parts = turns.select(
         *conversation,
+        *carried,
         "turn",
         F.col("role").isin(*trained_roles).alias("is_trained"),
         F.length(header).alias("header_length"),
@@ -58,6 +62,7 @@ def format_turns(
         parts.withColumn("ahead", F.zeroifnull(ahead))
         .groupBy(*conversation)
         .agg(
+            *(F.first(name).alias(name) for name in carried),
             F.array_join(in_order["part"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("is_trained"), span))).alias("loss_spans"),
         )

@@ -1,8 +1,8 @@
-"""Reply trees: find every root-to-leaf path, rank the branches, and list the best ones' turns.
+"""Reply trees: find every root-to-leaf path, rank the branches, and format the best ones.
 
 Paths are followed by self-joins that double their reach each time, so a thread of depth d takes
-log2(d) joins. They carry only ids and scores; texts join in for the chosen branches alone. A tree
-with very many replies is spread over tasks by message.
+log2(d) joins. They carry only ids and scores, and spread a tree over tasks by message. The texts
+are shuffled once, straight to where their conversation is formatted.
 """
 
 from __future__ import annotations
@@ -12,29 +12,16 @@ from pyspark.sql import functions as F
 
 from playtally.llm.chat_template import format_turns
 from playtally.llm.frames import save_table
-from playtally.operators.joins import union_all
+from playtally.llm.texts import text_or_empty
+from playtally.operators.joins import sized_for_join, union_all
 from playtally.operators.ranking import top_per_group
 
+# Of a tree with more rows than this, only the chosen messages' texts are brought together.
+LARGE_TREE_ROWS = 4096
 
-def thread_by_turn(turns: DataFrame) -> DataFrame:
-    """Make trees of one branch from `(conv_id, turn, role, text)`: each row answers the one before.
-
-    No row is lost. Null turns come last, and rows of one turn go by role and a hash of their text.
-    """
-    rows = turns.select("conv_id", "turn", "role", "text", F.xxhash64("text").alias("tie"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "tie")
-    return rows.withColumn("number", F.row_number().over(in_order)).select(
-        F.col("conv_id").alias("tree_id"),
-        F.col("number").alias("message_id"),
-        F.nullif(F.col("number") - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
 
-
-def _one_per_node(messages: DataFrame, *content: str) -> DataFrame:
-    """`(node, score, ahead, *content)`, where a node is a tree id and a message id together."""
+def _versions(messages: DataFrame, *content: str) -> DataFrame:
+    """`(node, version)`: a tree id with a message id, and `(score, ahead, *content)` of one row."""
 
     def node(message: str) -> Column:
         as_id = F.col(message).cast(messages.schema["message_id"].dataType)
@@ -43,8 +30,11 @@ def _one_per_node(messages: DataFrame, *content: str) -> DataFrame:
     score = F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0)))
     parent = F.when(F.isnotnull("parent_id"), node("parent_id"))
     version = F.struct(score.alias("score"), parent.alias("ahead"), *content)
-    best = messages.groupBy(node("message_id").alias("node")).agg(F.max(version).alias("best"))
-    return best.select("node", "best.*")
+    return messages.select(node("message_id").alias("node"), version.alias("version"))
+
+
+def _best_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("node").agg(F.max("version").alias("version"))
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -73,9 +63,9 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The turns of each tree's best paths: `tree_id, branch, branch_score, turn, role, text`.
+    """The steps of each tree's best paths: `tree_id, branch, branch_score, turn, message_id`.
 
-    `messages` has `tree_id, message_id, parent_id, role, text, score`; other columns are ignored.
+    `messages` has `tree_id, message_id, parent_id, score`; other columns are ignored.
     Paths rank by their messages' mean score, then longest first, then by their leaf's id. `branch`
     is the rank, from 1 to `branches`, and `turn` counts from 0 at the root.
 
@@ -84,7 +74,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     other. Rows that repeat a message id count once, as the one with the highest score. No rows give
     no rows.
     """
-    nodes = save_table(_one_per_node(messages))
+    nodes = save_table(_best_versions(_versions(messages)).select("node", "version.*"))
     rooted, jumps = _climb(nodes)
     leaves = rooted.join(nodes.select(F.col("ahead").alias("node")).distinct(), "node", "left_anti")
     mean_score = (F.col("score") / F.col("depth")).alias("branch_score")
@@ -99,13 +89,56 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         earlier = F.struct(F.col("ahead").alias("node"), (F.col("turn") - 2**power).alias("turn"))
         both = F.inline(F.array(F.struct("node", "turn"), earlier))
         steps = steps.join(jump, "node", "left").select("path", both).where(F.col("turn") >= 0)
-    contents = _one_per_node(messages, "role", "text")
-    return steps.join(contents, "node").select("path.*", "turn", "role", "text")
+    return steps.select("path.*", "turn", "node.message_id")
+
+
+def _format_steps(steps: DataFrame, versions: DataFrame) -> DataFrame:
+    """Format paths, each step with the `role` and `text` of its message's greatest `version`.
+
+    Sorting a step behind its message's versions, instead of joining them, leaves the rows
+    partitioned by tree, which is all that formatting needs.
+    """
+    in_order = Window.partitionBy("tree_id").orderBy("message_id", F.asc_nulls_last("version"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    said = F.last("version", ignorenulls=True).over(so_far)
+    turns = union_all([steps, versions]).withColumn("said", said).where(F.isnotnull("turn"))
+    turns = turns.select(*steps.columns, "said.role", "said.text")
+    return format_turns(turns, ["tree_id", "branch"], carried=["branch_score"])
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Each of the `best_branches` as one conversation; see `chat_template.format_turns`.
 
-    Returns `tree_id, branch, branch_score, formatted, loss_spans`.
+    `messages` also has `role` and `text`. Returns `tree_id, branch, branch_score, formatted,
+    loss_spans`.
+    """
+    steps, tree = best_branches(messages, branches), F.xxhash64("node.tree_id").alias("tree")
+    versions = _versions(messages, "role", "text").select("*", tree)
+    large = sized_for_join(versions.groupBy("tree").count().where(F.col("count") > LARGE_TREE_ROWS))
+    if not large.isEmpty():
+        steps = save_table(steps)
+        chosen = steps.select(F.struct("tree_id", "message_id").alias("node"))
+        needed = versions.join(large, "tree", "left_semi").join(chosen, "node", "left_semi")
+        versions = union_all([versions.join(large, "tree", "left_anti"), _best_versions(needed)])
+    return _format_steps(steps, versions.select("node.*", "version"))
+
+
+def format_chat_logs(turns: DataFrame) -> DataFrame:
+    """`format_reply_trees` for `(conv_id, turn, role, text)`, each row answering the one before.
+
+    No row is lost, repeated ones included. Null turns come last, and rows of one turn go by role
+    and a hash of their text. `tree_id` is the `conv_id`.
     """
-    return format_turns(best_branches(messages, branches), ["tree_id", "branch", "branch_score"])
+    said = F.struct(text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    rows = turns.select(F.col("conv_id").alias("tree_id"), "turn", said.alias("version"))
+    rows = rows.withColumn("content", F.xxhash64("version"))
+    order = F.asc_nulls_last("turn"), "role", "content"
+    in_order = Window.partitionBy("tree_id").orderBy(*order)
+    thread = (
+        rows.select("tree_id", "turn", "version.role", "content")
+        .withColumn("number", F.row_number().over(in_order))
+        .withColumn("message_id", F.struct("number", "content"))
+        .withColumns({"parent_id": F.lag("message_id").over(in_order), "score": F.lit(0.0)})
+    )
+    steps = best_branches(thread).withColumn("message_id", F.col("message_id.content"))
+    return _format_steps(steps, rows.drop("turn").withColumnRenamed("content", "message_id"))

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from playtally.llm.chat_template import masked_texts, read_turns
-from playtally.llm.reply_trees import best_branches, format_reply_trees, thread_by_turn
+from playtally.llm.reply_trees import format_chat_logs, format_reply_trees
 from tests.llm.helpers import rows_of, with_clashing_columns
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -47,7 +47,9 @@ def test_the_best_branches_are_those_of_plain_recursion(cluster_like):
             parent = draw.randrange(max(0, number - 3), number) if number else None
             role = draw.choice(["user", "assistant"])
             messages.append((tree, number, parent, role, f"m{number}", float(draw.randrange(1, 4))))
-    found = best_branches(cluster_like.createDataFrame(messages, MESSAGES), branches=3)
+    formatted = format_reply_trees(cluster_like.createDataFrame(messages, MESSAGES), branches=3)
+    turns = formatted.select("*", F.posexplode(read_turns("formatted")))
+    found = turns.select("tree_id", "branch", "branch_score", "pos", "col.*")
     assert sorted(map(tuple, found.collect())) == sorted(branches_by_hand(messages, 3))
 
 
@@ -62,14 +64,14 @@ def test_control_strings_survive_the_round_trip_and_only_the_assistant_is_masked
     ]
     turns = [(role, text) for text in texts for role in ('us"er>\n', "assistant")]
     rows = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
-    formatted = format_reply_trees(thread_by_turn(with_clashing_columns(rows)))
+    formatted = format_chat_logs(with_clashing_columns(rows))
     assert read_back(formatted) == {(1, 1): (turns, texts)}
     assert formatted.first().formatted.count("</turn>") == len(turns)
 
 
 def test_a_log_loses_no_row_to_nulls_ties_or_repeats(spark):
     rows = [(None, None, "user", "last"), (None, 3, None, None), *[(None, 0, "assistant", "a")] * 2]
-    found = read_back(format_reply_trees(thread_by_turn(spark.createDataFrame(rows, TURNS))))
+    found = read_back(format_chat_logs(spark.createDataFrame(rows, TURNS)))
     turns = [("assistant", "a"), ("assistant", "a"), ("", ""), ("user", "last")]
     assert found == {(None, 1): (turns, ["a", "a"])}
 
