@@ -41,6 +41,9 @@ _TERM_BITS = ~3
 # The G statistic that a feature unrelated to the label exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 
+# A feature must also be this many times as common in toxic texts, which keeps everyday words out.
+_MIN_LIFT = 2
+
 
 def _plain(texts: pa.Array) -> list[bytes]:
     """The texts in lower case, with spaces for all punctuation."""
@@ -111,8 +114,8 @@ def _sample(
 ) -> tuple[DataFrame, dict[bool, float]]:
     """Up to `max_per_class` distinct `(text, toxic)` of each class, and the shares taken."""
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
-    labelled = texts.join(verdicts, "doc_id").groupBy("draw").agg(F.max("toxic").alias("toxic"))
+    by_id = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
+    labelled = texts.join(by_id, "doc_id").groupBy("draw").agg(F.max("toxic").alias("toxic"))
     with working_tables(texts.sparkSession) as save:
         labelled = save(labelled)
         sizes = dict(labelled.groupBy("toxic").count().collect())
@@ -157,7 +160,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
     hits, texts = F.col("in_toxic"), F.col("in_all")
     split_fit = fit(hits, texts) + fit(toxic - hits, total - texts)
     telling = (
-        counts.where((hits > 1) & (hits * total > texts * toxic))
+        counts.where((hits > 1) & (hits * (total - toxic) >= _MIN_LIFT * (texts - hits) * toxic))
         .withColumn("evidence", 2 * (split_fit - fit(F.lit(toxic), F.lit(total))))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
