@@ -7,6 +7,7 @@ informs the clusters and its player's place among them, and the work is linear i
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 
 from playtally.operators.joins import BLOCK_SIZE, every_block
 from playtally.operators.ranking import sum_ahead, top_per_group
-from playtally.session import cached, materialize
+from playtally.session import materialize
 
 SUGGESTIONS = 10
 TASTES = 16
 
-# Items are hashed into this many dimensions, so a profile and the model have a fixed size.
-_DIMENSIONS = 2**13
+# Items are hashed to codes, and those to dimensions, so profiles and the model are bounded.
+_CODES, _DIMENSIONS = 2**20, 2**13
 
 # The cluster that everybody is in besides their own.
 _EVERYONE = -1
@@ -44,17 +45,19 @@ def crafted_items(counters: DataFrame) -> DataFrame:
 
 def _tastes(crafted: DataFrame, tastes: int) -> DataFrame:
     """`(uuid, taste)`: each player's cluster, by k-means on their unit-length TF-IDF profile."""
-    dimensions = F.collect_set(F.pmod(F.xxhash64("stat_key"), _DIMENSIONS)).alias("dimensions")
+    codes = F.collect_set(F.pmod(F.hash("stat_key"), _CODES)).alias("codes")
     # A fixed order of the rows makes the random start of k-means repeatable.
-    players = crafted.groupBy("uuid").agg(dimensions).sortWithinPartitions("uuid")
-    hashing = HashingTF(numFeatures=4 * _DIMENSIONS, inputCol="dimensions", outputCol="items")
-    with cached(hashing.transform(players)) as profiles:
-        if profiles.isEmpty():
-            return players.select("uuid", F.lit(0).alias("taste"))
-        weighted = IDF(inputCol="items", outputCol="weighted").fit(profiles).transform(profiles)
-        features = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-        model = KMeans(k=tastes, maxIter=15, seed=0, predictionCol="taste").fit(features)
-        return materialize(model.transform(features).select("uuid", "taste"))
+    players = materialize(crafted.groupBy("uuid").agg(codes).sortWithinPartitions("uuid"))
+    if players.isEmpty():
+        return players.select("uuid", F.lit(0).alias("taste"))
+    steps = [
+        HashingTF(numFeatures=_DIMENSIONS, inputCol="codes", outputCol="items"),
+        IDF(inputCol="items", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(k=tastes, maxIter=15, seed=0, predictionCol="taste"),
+    ]
+    model = Pipeline(stages=steps).fit(players)
+    return materialize(model.transform(players).select("uuid", "taste"))
 
 
 def _popular_candidates(crafted: DataFrame, size: int) -> DataFrame:

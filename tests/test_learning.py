@@ -176,6 +176,14 @@ def test_a_bot_and_an_exploit_score_highest_but_a_veteran_does_not(spark):
     assert [row.uuid for row in ranked if row.score is None] == ["blank"]
 
 
+def test_players_whom_moderators_found_cheating_rank_near_the_top(spark, large_dir):
+    scores = estimates.unusual_players(spark, large_dir).toPandas()
+    reviews = spark.read.parquet(f"{large_dir}/moderator_reviews.parquet").toPandas()
+    reviewed = scores.assign(rank=scores.score.rank(pct=True)).merge(reviews, on="uuid")
+    typical = reviewed.groupby("verdict")["rank"].median()
+    assert typical["bot"] > 0.99 and typical["exploit"] > 0.9 and typical["clean"] < 0.6
+
+
 def test_the_least_of_a_players_many_items_still_steer_their_suggestions(spark):
     def crafts(uuid, trade, count):
         common = [(uuid, f"plank{n}", 1000) for n in range(5)]
