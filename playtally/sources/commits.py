@@ -75,6 +75,12 @@ def _patch_schema(schema: StructType) -> StructType:
     return StructType([*schema, StructField(REMOVED, BooleanType())])
 
 
+def _bloom_filter(column: str) -> dict[str, bool]:
+    """Writer options by which a search for some values of `column` skips other row groups."""
+    switches = f"enabled#{column}", "adaptive.enabled"
+    return {f"parquet.bloom.filter.{switch}": True for switch in switches}
+
+
 def _bytes_of(layers: Sequence[Mapping]) -> int:
     return sum(layer["bytes"] for layer in layers)
 
@@ -195,14 +201,15 @@ class Draft(Commit):
             section = F.col("section")
             group = F.when(section.isin(*self.sections()), section).otherwise(_OTHER)
             rows = rows.withColumn(_GROUP, group)
+        options = _bloom_filter(table.key[0]) if table.bucketed else {}
         if buckets:
             layer["buckets"], column = buckets, table.key[0]
             writer = rows.repartition(buckets, column).write.partitionBy(*folders)
             writer = writer.bucketBy(buckets, column).sortBy(*table.order or table.key)
-            write_bucketed(self.spark, writer, path)
+            write_bucketed(self.spark, writer.options(**options), path)
         else:
             rows = rows.sortWithinPartitions(*folders, *table.order) if table.order else rows
-            rows.write.partitionBy(*folders).parquet(path)
+            rows.write.partitionBy(*folders).options(**options).parquet(path)
         if table.by_section:
             layer["has_other_sections"] = self.folder.files.is_folder(f"{path}/{_GROUP}={_OTHER}")
         return {**layer, "bytes": self.folder.files.size(path)}

@@ -11,7 +11,7 @@ from playtally.model import COUNTERS_SCHEMA, PLAYERS_SCHEMA, RAW_SCHEMA, Store,
 from playtally.session import run_together
 from playtally.sources.commits import Commit, Draft, Table, TableFolder
 
-# A player is found by their bucket, and a stat by its section's folder and the files' order.
+# A player is found by bucket and Bloom filter, and a stat by its section's folder and the order.
 PLAYERS = Table("players", PLAYERS_SCHEMA, key=("uuid",), bucketed=True, order=("uuid",))
 RAW = Table("raw", RAW_SCHEMA, key=("uuid",), bucketed=True, order=("uuid",))
 COUNTERS = Table(
