@@ -26,6 +26,7 @@ from playtally.llm.texts import chunks, text_or_empty, text_slices, utf8
 MIN_PHRASE_BYTES = 12
 
 _CHUNK_BYTES = 2**17
+_NEARBY_ROWS = 256
 
 # Tosses that bring symbols of so many bytes down to six colours.
 _TOSSES = {1: 3, 8: 4}
@@ -115,14 +116,18 @@ def _fingerprints(texts: Sequence[bytes], size: int, min_bytes: int) -> list[str
 def fingerprints(texts: Column | str, size: int = 128, min_bytes: int = MIN_PHRASE_BYTES) -> Column:
     """The `fingerprint` of each text of an array. Texts that nearby rows share are parsed once."""
 
-    @F.arrow_udf("array<string>")
-    def sketch(rows: pa.Array) -> pa.Array:
+    def sketch_rows(rows: pa.Array) -> pa.Array:
         encoded, found = rows.flatten().dictionary_encode(), []
         for part in text_slices(encoded.dictionary, _CHUNK_BYTES):
             found += _fingerprints(utf8(encoded.dictionary[part]), size, min_bytes)
         bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
         return pa.ListArray.from_arrays(bounds, pa.array(found, pa.string()).take(encoded.indices))
 
+    @F.arrow_udf("array<string>")
+    def sketch(rows: pa.Array) -> pa.Array:
+        starts = range(0, len(rows), _NEARBY_ROWS)
+        return pa.concat_arrays([sketch_rows(rows.slice(start, _NEARBY_ROWS)) for start in starts])
+
     return sketch(F.transform(texts, text_or_empty))
 
 
