@@ -76,7 +76,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     nodes = save_table(_best_versions(_versions(messages)).select("node", "version.*"))
     rooted, jumps = _climb(nodes)
-    leaves = rooted.join(nodes.select(F.col("ahead").alias("node")).distinct(), "node", "left_anti")
+    parents = nodes.select(F.col("ahead").alias("node")).distinct()
+    leaves = rooted.join(nodes.select("node").join(parents, "node", "left_anti"), "node")
     mean_score = (F.col("score") / F.col("depth")).alias("branch_score")
     paths = leaves.select("node.tree_id", "node", "depth", mean_score)
     ranking = [F.desc("branch_score"), F.desc("depth"), "node"]

@@ -107,5 +107,10 @@ def test_a_prompt_with_very_many_replies_gives_its_best(spark):
     assert read_back(format_reply_trees(messages))[0, 1][1] == ["0", "19999"]
 
 
+def test_a_very_long_thread_keeps_its_order(spark):
+    rows = spark.range(5000).selectExpr("1 conv_id", "-id turn", "'assistant' role", "hex(id) text")
+    assert read_back(format_chat_logs(rows))[1, 1][1] == [f"{n:X}" for n in range(5000)][::-1]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert rows_of(format_reply_trees(spark.createDataFrame([], MESSAGES))) == []
