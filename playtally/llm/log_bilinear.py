@@ -28,7 +28,7 @@ _LOGITS_AT_ONCE = 2**16
 
 @dataclass(frozen=True)
 class Shape:
-    """How many symbols the model looks back, its vectors' length, and its number of classes."""
+    """How many symbols the model looks back, its vectors' even length, and its classes."""
 
     context: int = 3
     dimensions: int = 16
@@ -102,19 +102,22 @@ class LogBilinear:
         noise_odds = np.float32(np.log(noise.shape[1]))
         as_classes = [self._symbols + self._class_of[symbols] for symbols in (seen, noise)]
 
-        pull, touched, pushes = np.zeros_like(predicted), [], []
+        pull = np.zeros_like(predicted)
+        to_inputs, to_outputs = np.zeros_like(self._inputs), np.zeros_like(self._outputs)
         for real, fake in ((seen, noise), as_classes):
             real_vectors, fake_vectors = (self._outputs.take(x, axis=0) for x in (real, fake))
             up = sigmoid(noise_odds - np.einsum("ij,ij->i", predicted, real_vectors))[:, None]
             down = -sigmoid(by_draw @ fake_vectors.mT - noise_odds)
-            pull += up * real_vectors + (down @ fake_vectors).reshape(size, dimensions)
-            touched += [real, fake.ravel()]
-            pushes += [up * predicted, (down.mT @ by_draw).reshape(-1, dimensions)]
+            pull += np.multiply(up, real_vectors, out=real_vectors)
+            pull += (down @ fake_vectors).reshape(size, dimensions)
+            _add_rows(to_outputs, real, np.multiply(up, predicted, out=real_vectors))
+            _add_rows(to_outputs, fake, down.mT @ by_draw)
         pull[:, -1] = 0
+        for before, matrix in zip(contexts.T, np.split(self._positions, self.shape.context)):
+            _add_rows(to_inputs, before, pull @ matrix.T)
 
-        touched, pushes = np.concatenate(touched), np.vstack(pushes)
-        _ascend(self._outputs, touched, pushes, size * self._priors, rate)
-        _ascend(self._inputs, contexts, pull @ self._positions.T, size * self._input_uses, rate)
+        _ascend(self._outputs, to_outputs, size * self._priors, rate)
+        _ascend(self._inputs, to_inputs, size * self._input_uses, rate)
         self._positions += np.clip(joined.T @ pull * (0.25 * rate / size), -_MAX_STEP, _MAX_STEP)
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -147,12 +150,16 @@ class LogBilinear:
         return logs
 
 
-def _ascend(
-    table: np.ndarray, rows: np.ndarray, gradients: np.ndarray, uses: np.ndarray, rate: float
-) -> None:
-    """Move the `rows` of `table` along their gradients, which add up where a row repeats."""
-    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
-    step = np.zeros_like(table)
-    np.add.at(step.ravel(), cells.ravel(), gradients.ravel())
-    step *= (rate / (uses + _DAMPING)).astype(np.float32)[:, None]
-    table += np.clip(step, -_MAX_STEP, _MAX_STEP, out=step)
+def _add_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    """`table[rows] += vectors`, also where a row repeats.
+
+    NumPy is quick at that only for one column, so two go at a time as a complex number.
+    """
+    rows, columns = rows.ravel().astype(np.intp), table.view(np.complex64).T
+    for column, values in zip(columns, vectors.reshape(len(rows), -1).view(np.complex64).T):
+        np.add.at(column, rows, values)
+
+
+def _ascend(table: np.ndarray, gradient: np.ndarray, uses: np.ndarray, rate: float) -> None:
+    gradient *= (rate / (uses + _DAMPING)).astype(np.float32)[:, None]
+    table += np.clip(gradient, -_MAX_STEP, _MAX_STEP, out=gradient)
