@@ -40,7 +40,8 @@ _RESERVED_NAMES = {
     *SECTIONS,
     *PLAYERS.schema.names,
     *FILES_SCHEMA.names,
-    *("status", "plain", "updated_at", "other"),
+    *("status", "plain", "updated_at", "changed_at", "origin", "other"),
+    *("cached_name", "first_sync", "last_sync", "synced_until", "is_stored"),
 }
 
 
@@ -78,7 +79,7 @@ def rebuild_counters(
     """Derive all counters anew from the stored raw documents, without fetching any file.
 
     `added` maps sections to track beyond the nine to their members of `stats`; None keeps the
-    store's. They get tables like the others, and batch syncs keep them current. A player whose
+    store's. They get tables like the others, and all syncs keep them current. A player whose
     document is not valid keeps their counters and is listed in the table `UNUSABLE_DOCUMENTS`.
     """
     draft = folder.begin()

@@ -19,17 +19,18 @@ from playtally.operators import merge
 from playtally.operators.names import cached_names
 from playtally.operators.snapshots import only_valid, parse_snapshots, rejected_files
 from playtally.session import materialize
-from playtally.sources.commits import Draft, Table, TableFolder
+from playtally.sources.commits import ADDED_SECTIONS, Draft, Table, TableFolder
 from playtally.sources.store import PLAYERS, QUARANTINE, as_tables, name_tables, read_store
 from playtally.streaming.batches import UNKNOWN_FILE, commit_each_batch, in_span_of
 
-PARTS = ("cached_name", "body", *SECTIONS)
+# A player's parts besides the sections.
+_NAME_AND_BODY = ("cached_name", "body")
 
 # For each player and part, the `(sync_ts, file_id)` of the file that the stored part came from.
 _ORIGIN = schema_of(sync_ts=TIME, file_id=LONG)
 ORIGINS = Table(
     "origins",
-    schema_of(uuid=TEXT, origin=schema_of(**dict.fromkeys(PARTS, _ORIGIN))),
+    schema_of(uuid=TEXT, origin=schema_of(**dict.fromkeys(_NAME_AND_BODY + SECTIONS, _ORIGIN))),
     key=("uuid",),
     bucketed=True,
 )
@@ -37,9 +38,10 @@ ORIGINS = Table(
 
 def _origins_of(store: Store, known: DataFrame) -> DataFrame:
     """The origins of a store that another job has changed, as far as its timestamps tell."""
+    known_parts = known.schema["origin"].dataType.names
 
     def origin(part: str, time: Column) -> Column:
-        recorded = F.col("origin")[part]
+        recorded = F.col("origin")[part] if part in known_parts else F.lit(None).cast(_ORIGIN)
         unknown = F.struct(time.alias("sync_ts"), F.lit(UNKNOWN_FILE).alias("file_id"))
         return F.when(recorded["sync_ts"] == time, recorded).when(F.isnotnull(time), unknown)
 
@@ -47,8 +49,9 @@ def _origins_of(store: Store, known: DataFrame) -> DataFrame:
     untouched = F.col("origin.body.sync_ts") == last_seen
     named_at = F.coalesce(F.when(untouched, F.col("origin.cached_name.sync_ts")), last_seen)
     times = {"cached_name": F.when(F.isnotnull("name"), named_at), "body": last_seen}
-    parts = (origin(part, times.get(part, F.col(part))).alias(part) for part in PARTS)
-    sections = store.counters.groupBy("uuid").pivot("section", list(SECTIONS))
+    times |= {section: F.col(section) for section in store.sections}
+    parts = (origin(part, time).alias(part) for part, time in times.items())
+    sections = store.counters.groupBy("uuid").pivot("section", list(store.sections))
     return (
         store.players.join(sections.agg(F.max("updated_at")), "uuid", "full")
         .join(known, "uuid", "left")
@@ -71,15 +74,16 @@ def _new_origin(part: str) -> Column:
 def _winning_parts(valid: DataFrame, names: DataFrame, draft: Draft) -> DataFrame:
     """Per player of a batch: their stored row and origins, and the parts that are newer."""
     return (
-        merge.newest_parts(valid, ["body", *SECTIONS])
+        merge.newest_parts(valid, ["body", *draft.sections()])
         .join(merge.sightings(valid, names), "uuid")
         .join(draft.read_players(ORIGINS, valid), "uuid", "left")
         .join(draft.read_players(PLAYERS, valid), "uuid", "left")
-        .withColumns({part: _if_newer(part) for part in PARTS})
+        .withColumns({part: _if_newer(part) for part in _NAME_AND_BODY + draft.sections()})
     )
 
 
-def _patches(parts: DataFrame, player_columns: list[str]) -> dict[Table, DataFrame]:
+def _patches(parts: DataFrame, draft: Draft) -> dict[Table, DataFrame]:
+    player_columns, sections = (draft.schema(PLAYERS) or PLAYERS.schema).names, draft.sections()
     players = parts.withColumns(
         {
             "name": F.coalesce("cached_name.value", "name"),
@@ -90,10 +94,10 @@ def _patches(parts: DataFrame, player_columns: list[str]) -> dict[Table, DataFra
     changes = Store(
         players.select(*player_columns),
         merge.document_rows(parts).drop("file_id"),
-        merge.counter_changes(merge.section_rows(parts)),
+        merge.counter_changes(merge.section_rows(parts, sections)),
     )
-    origins = parts.select("uuid", F.struct(*map(_new_origin, PARTS)).alias("origin"))
-    return {**as_tables(changes), ORIGINS: origins}
+    origin = F.struct(*map(_new_origin, _NAME_AND_BODY + sections)).alias("origin")
+    return {**as_tables(changes), ORIGINS: parts.select("uuid", origin)}
 
 
 def sync_stream(
@@ -107,18 +111,23 @@ def sync_stream(
     """Merge a stream of fetched files into the store in `folder`, one commit per micro-batch.
 
     `read_caches` is called for every batch, so it sees the name caches that have come meanwhile.
-    A file that arrives before its run's cache is merged without a name.
+    A file that arrives before its run's cache is merged without a name. Sections that a rebuild has
+    added are kept current too, from the next batch on.
     """
+    added_at_start = folder.open().notes.get(ADDED_SECTIONS) or {}
 
     def apply(snapshots: DataFrame, draft: Draft) -> None:
+        added = draft.notes.get(ADDED_SECTIONS) or {}
+        if added != added_at_start:
+            unparsed = snapshots.select(*files.columns)
+            snapshots = materialize(parse_snapshots(unparsed, namespace, added))
         if draft.notes.get("origins_of_version", 0) != draft.version - 1:
             draft.replace(ORIGINS, _origins_of(read_store(draft), draft.read(ORIGINS)))
         names = cached_names(in_span_of(read_caches(), snapshots, "run_id"))
-        player_columns = (draft.schema(PLAYERS) or PLAYERS.schema).names
         parts = materialize(_winning_parts(only_valid(snapshots), names, draft))
         rejected = rejected_files(snapshots)
-        draft.write(patch={**_patches(parts, player_columns), QUARANTINE: rejected})
+        draft.write(patch={**_patches(parts, draft), QUARANTINE: rejected})
         name_tables(draft, table_names)
         draft.notes["origins_of_version"] = draft.version
 
-    return commit_each_batch(parse_snapshots(files, namespace), folder, apply, every)
+    return commit_each_batch(parse_snapshots(files, namespace, added_at_start), folder, apply, every)

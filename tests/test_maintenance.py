@@ -121,8 +121,9 @@ def test_a_rebuild_backfills_a_section_that_later_syncs_keep_current(spark, fold
     files = frame(spark, "stat_files", [stat_file(1, "a", 1, quests(4))])
     commit = sync_files(files, frame(spark, "name_caches"), folder).commit
     assert rows_of(read_tables(commit)["player_stats_quests"]) == [("a", "q", 4, hour(1))]
-    with pytest.raises(ValueError):
-        maintenance.rebuild_counters(folder, {"status": "mod:status"})
+    for taken in ("status", "origin", "last_sync"):
+        with pytest.raises(ValueError):
+            maintenance.rebuild_counters(folder, {taken: f"mod:{taken}"})
 
 
 def test_an_import_quarantines_bad_rows_and_leaves_stored_players_alone(spark, folder):

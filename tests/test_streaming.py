@@ -8,7 +8,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playtally.jobs.maintenance import delete_players
+from playtally.jobs.maintenance import delete_players, rebuild_counters
 from playtally.jobs.sync import sync_files
 from playtally.plans import streams
 from playtally.sources.commits import Draft
@@ -73,6 +73,34 @@ def test_the_stream_respects_what_other_jobs_did_to_its_store(spark, deliver, fo
     Ledger().sync([first[0], *by_batch, *late], []).assert_equals(read_store(deliver(job, late)))
 
 
+@pytest.mark.parametrize("restarted", [False, True])
+def test_the_stream_keeps_a_section_current_that_a_rebuild_added(
+    spark, folder, tmp_path, restarted
+):
+    def land(file_id, at):
+        quests = stat_file(file_id, "a", at, document(quests={"q": at}))
+        write_rows(tmp_path / "written.parquet", "stat_files", [quests])
+        (tmp_path / "written.parquet").rename(landing / f"{file_id}.parquet")
+        query.processAllAvailable()
+        return rows_of(read_store(folder.open()).section("quests"))
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    files = landing_stream(spark, str(landing), SCHEMAS["stat_files"])
+    start = partial(sync_stream, files, lambda: frame(spark, "name_caches"), folder)
+    query = start(every="0 seconds")
+    try:
+        assert land(1, at=2) == []
+        rebuild_counters(folder, {"quests": "game:quests"})
+        if restarted:
+            query.stop()
+            query = start(every="0 seconds")
+        assert land(2, at=1) == [("a", "q", 2, hour(2))]
+        assert land(3, at=3) == [("a", "q", 3, hour(3))]
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_crash_around_the_commit_neither_loses_nor_doubles_a_batch(
     deliver, monkeypatch, after_commit
