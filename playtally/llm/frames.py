@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,9 @@ from playtally.session import scratch_folder
 
 Save = Callable[[DataFrame], DataFrame]
 
+# Small row groups keep the writers' and readers' buffers small when rows hold long texts.
+TABLE_OPTIONS = {"parquet.block.size": 2**24, "compression": "zstd"}
+
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _EXACT_TIMES = {"timestampFormat": _MICROSECONDS + "XXX", "timestampNTZFormat": _MICROSECONDS}
 _BANDS_PER_DOUBLING = 8
@@ -35,8 +39,7 @@ def row_digest(row: Column | str) -> Column:
 
 
 def _write_table(rows: DataFrame, path: str) -> DataFrame:
-    # Small row groups keep the writers' and readers' buffers small when rows hold long texts.
-    rows.write.option("parquet.block.size", 2**24).parquet(path, compression="zstd")
+    rows.write.options(**TABLE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -46,21 +49,24 @@ def save_table(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Save]:
-    """Gives a `save_table` whose tables lie in a new folder, which goes when the block ends."""
-    folder, paths = scratch_folder(spark, "working"), []
-
-    def save(rows: DataFrame) -> DataFrame:
-        paths.append(f"{folder}/{len(paths)}")
-        return _write_table(rows, paths[-1])
-
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """Gives a new folder in shared storage, which goes when the block ends."""
+    folder = scratch_folder(spark, "working")
     try:
-        yield save
+        yield folder
     finally:
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Save]:
+    """Gives a `save_table` whose tables lie in a `working_folder`."""
+    with working_folder(spark) as folder:
+        numbers = count()
+        yield lambda rows: _write_table(rows, f"{folder}/{next(numbers)}")
+
+
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     """Fetch at most `limit` rows: all whose positive `count` is above some cut-off.
 

@@ -1,13 +1,14 @@
 """An exact n-gram Jaccard self-join by set-relation skipping (Wang and others, 2017).
 
-1. Equal texts collapse into one set of shingles (`shingles`).
+1. Equal texts collapse into one set of shingles (`distinct_texts`, `shingles`).
 2. Sets that link with a pivot join its family, as differences from it (`set_families`).
 3. A prefix index with one entry per family and token gives the families that may link, skipping
    blocks of its lists by size and position (`skip_index`). Bitmaps thin those out.
 4. Two such families' pivots are intersected once, and all their members' overlaps derived from it.
 
 Nothing is capped or sampled. A family is connected through its pivot, so a crowd of near copies
-costs one comparison per copy. Shingles are compared by 58-bit hashes.
+costs one comparison per copy. Shingles are compared by 58-bit hashes. The corpus is shuffled once,
+in step 1; after that only the texts that are compared with another move.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.frames import Save, row_digest, save_table, whole_row, working_tables
+from playtally.llm.distinct_texts import DistinctTexts, collapse_equal_texts, text_digest
+from playtally.llm.frames import Save, save_table, working_folder, working_tables
 from playtally.llm.groups import with_component_id
 from playtally.llm.parity_bitmaps import allowed_difference, may_link
 from playtally.llm.set_families import (
@@ -31,8 +33,9 @@ from playtally.llm.set_families import (
 )
 from playtally.llm.shingles import Shingling, fit_shingling
 from playtally.llm.skip_index import candidate_pairs, index_entries, merge_entries
-from playtally.llm.texts import chunks, text_or_empty
+from playtally.llm.texts import WORD_PATTERN, chunks, text_or_empty
 from playtally.operators.joins import join_back, sized_for_join, skew_ready, union_all
+from playtally.session import scratch_folder
 
 # Index lists longer than this are split between tasks.
 SEGMENT_ENTRIES = 2048
@@ -42,10 +45,6 @@ PACK_TOKENS = 2**16
 _TOKENS_PER_MEMBER = 128
 
 
-def _text_digest(text: str) -> Column:
-    return F.unhex(F.md5(text_or_empty(text)))
-
-
 def _prefixes(texts: DataFrame, shingling: Shingling) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -57,10 +56,10 @@ def _prefixes(texts: DataFrame, shingling: Shingling) -> DataFrame:
     return texts.mapInArrow(cut, "family long, size long, prefix array<long>")
 
 
-def _candidates(texts: DataFrame, members: DataFrame, shingling: Shingling) -> DataFrame:
+def _candidates(texts: DistinctTexts, members: DataFrame, shingling: Shingling) -> DataFrame:
     """The pairs `(a, b)` of families that neither the index nor their pivots' bitmaps rule out."""
     followers = members.where(F.col("set_id") != F.col("family"))
-    others = texts.join(sized_for_join(followers.select("set_id")), "set_id", "left_anti")
+    others = texts.without(followers).all()
     entries = merge_entries(index_entries(followers, shingling.percent)).unionByName(
         index_entries(_prefixes(others, shingling), shingling.percent)
     )
@@ -76,7 +75,7 @@ def _candidates(texts: DataFrame, members: DataFrame, shingling: Shingling) -> D
     return may_link(candidate_pairs(entries, long_lists), skew_ready(outlines, "family"))
 
 
-def _packs(texts: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
+def _packs(texts: DistinctTexts, members: DataFrame, pairs: DataFrame) -> DataFrame:
     """`(family, pack, members, text)` for the families in `pairs`; the text is the pivot's."""
     wanted = sized_for_join(pairs.select(F.explode(F.array("a", "b")).alias("family")).distinct())
     members = members.join(wanted, "family")
@@ -91,7 +90,7 @@ def _packs(texts: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy(F.struct("family", pack.alias("pack")).alias("key"))
         .agg(F.collect_list(member).alias("members"))
         .select("key.*", "members")
-        .join(texts.toDF("family", "text").join(wanted, "family"), "family")
+        .join(texts.of(wanted), "family")
     )
 
 
@@ -140,7 +139,7 @@ def _tile_links(
 
 
 def _find_links(
-    texts: DataFrame, members: DataFrame, shingling: Shingling, find_all: bool, save: Save
+    texts: DistinctTexts, members: DataFrame, shingling: Shingling, find_all: bool, save: Save
 ) -> DataFrame:
     """Verified links: all of them, or else at least one between any two families that have one."""
     pairs = _candidates(texts, members, shingling)
@@ -162,27 +161,21 @@ def _find_links(
     return union_all([first, save(_verify(later, packs, shingling))])
 
 
-def _group_texts(
-    docs: DataFrame, width: int, percent: int, count_links: bool, key: str, text: str
-) -> DataFrame:
-    """One row for each distinct text that has words, by its `digest`."""
+def _check_settings(width: int, percent: int) -> None:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
-    distinct = docs.groupBy(_text_digest(text).alias("digest")).agg(
-        F.min(key).alias("first_id"),
-        F.count("*").alias("copies"),
-        F.first(text_or_empty(text)).alias("text"),
-    )
-    with working_tables(docs.sparkSession) as save:
-        distinct = save(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-        texts = distinct.select("set_id", "text")
-        shingling = fit_shingling(texts, width, percent, save)
-        sets = save(describe_sets(texts, shingling))
+
+
+def _group_texts(texts: DistinctTexts, width: int, percent: int, count_links: bool) -> DataFrame:
+    """One row for each distinct text that has words, by its `digest`."""
+    with working_tables(texts.table.sparkSession) as save:
+        shingling = fit_shingling(texts.all(), width, percent, save)
+        sets = save(describe_sets(texts.all(), shingling))
         followers = find_followers(texts, sets, shingling, save)
         none = F.array().cast("array<long>")
         members = save(
             sets.select("set_id", "size", "bitmap", "common_prefix")
-            .join(distinct.drop("text"), "set_id")
+            .join(texts.table.drop("text", "rest"), "set_id")
             .join(followers, "set_id", "left")
             .withColumn("family", F.coalesce("family", "set_id"))
             .withColumns({name: F.coalesce(name, none) for name in ("added", "removed")})
@@ -221,8 +214,12 @@ def near_duplicate_groups(
     with each other, and each is returned. A row with a null id takes its group's id, or null. Other
     columns are ignored, and no rows give no rows.
     """
-    groups = _group_texts(docs, width, percent, count_links, key, text)
-    rows = docs.select(F.col(key).alias("doc_id"), _text_digest(text).alias("digest"))
+    _check_settings(width, percent)
+    with working_folder(docs.sparkSession) as folder:
+        narrow = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+        texts = collapse_equal_texts(narrow, "doc_id", "text", folder)
+        groups = _group_texts(texts, width, percent, count_links)
+    rows = narrow.select("doc_id", text_digest("text").alias("digest"))
     return rows.join(groups, "digest", "left").select(
         "doc_id",
         F.zeroifnull("size").alias("n_shingles"),
@@ -239,16 +236,14 @@ def drop_near_duplicates(
     Repeated rows and rows with equal or null ids are decided by their content. Rows without words
     are in no group and all stay. Columns pass unchanged, whatever their names.
     """
-    groups = _group_texts(docs, width, percent, False, key, text)
+    _check_settings(width, percent)
+    texts = collapse_equal_texts(docs, key, text, scratch_folder(docs.sparkSession, "texts"))
+    groups = _group_texts(texts, width, percent, count_links=False)
     least = F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))
-    winners = groups.groupBy("label").agg(least["digest"].alias("winner"))
-    wins = F.col("digest") == F.col("winner")
-    contested = join_back(groups, winners, ["label"]).where(~wins | (F.col("copies") > 1))
-    contested = sized_for_join(contested.select("digest", wins.alias("wins")))
-
-    rows = docs.select(
-        whole_row(docs).alias("row"), F.col(key).alias("doc_id"), _text_digest(text).alias("digest")
-    ).join(contested, "digest", "left")
-    order = F.struct(F.isnull("doc_id"), "doc_id", row_digest("row"))
-    chosen = rows.where("wins").groupBy("digest").agg(F.min_by("row", order).alias("row"))
-    return rows.where(F.isnull("wins")).select("row").union(chosen.select("row")).select("row.*")
+    winners = texts.at(groups.groupBy("label").agg(least["digest"].alias("digest")))
+
+    def restored(name: str) -> Column:
+        return (F.col("text") if name.lower() == text.lower() else F.col("rest")[name]).alias(name)
+
+    wordless = docs.where(~text_or_empty(text).rlike(WORD_PATTERN))
+    return winners.select(*map(restored, docs.columns)).union(wordless)

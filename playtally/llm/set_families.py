@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import bounds_of, mix
+from playtally.llm.distinct_texts import DistinctTexts
 from playtally.llm.frames import Save
 from playtally.llm.parity_bitmaps import allowed_difference, may_link, parity_bitmap
 from playtally.llm.shingles import HASH_BITS, Shingling
 from playtally.llm.texts import chunks
-from playtally.operators.joins import join_back, sized_for_join, union_all
+from playtally.operators.joins import join_back, union_all
 
 _BALLOTS = 8
 _MIN_VOTES = 2
@@ -95,7 +96,9 @@ def _propose_pivots(sets: DataFrame) -> DataFrame:
     return votes.groupBy("set_id").agg(winner.alias("family"))
 
 
-def _compare_with_pivots(texts: DataFrame, proposals: DataFrame, shingling: Shingling) -> DataFrame:
+def _compare_with_pivots(
+    texts: DistinctTexts, proposals: DataFrame, shingling: Shingling
+) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = list(shingling.sets(chunk["text"]))
@@ -111,9 +114,8 @@ def _compare_with_pivots(texts: DataFrame, proposals: DataFrame, shingling: Shin
                 names=["set_id", "family", "follows", "added", "removed", "prefix"],
             )
 
-    wanted = sized_for_join(proposals.select("family").distinct())
-    pivots = texts.toDF("family", "pivot_text").join(wanted, "family")
-    paired = texts.join(sized_for_join(proposals), "set_id").join(pivots, "family")
+    pivots = texts.of(proposals.select("family").distinct()).toDF("family", "pivot_text")
+    paired = texts.of(proposals).join(pivots, "family")
     return paired.mapInArrow(
         compare,
         "set_id long, family long, follows boolean, added array<long>, removed array<long>,"
@@ -122,7 +124,7 @@ def _compare_with_pivots(texts: DataFrame, proposals: DataFrame, shingling: Shin
 
 
 def find_followers(
-    texts: DataFrame, sets: DataFrame, shingling: Shingling, save: Save
+    texts: DistinctTexts, sets: DataFrame, shingling: Shingling, save: Save
 ) -> DataFrame:
     """`(set_id, family, added, removed, prefix)` for sets that link with the set `family`.
 
