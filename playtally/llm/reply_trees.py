@@ -41,10 +41,11 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The `depth` and summed `score` of each node's path to its root, and the jumps that led there.
 
     Jump number k takes a `node` to its ancestor 2^k `ahead`. The open path nearest to its root
-    always ends, so a pass that ends none has only cycles left.
+    always ends, so a pass that ends none has only cycles left. An ended path that no jump lands on
+    is never needed again, so one deep thread doesn't make every pass move all the shallow ones.
     """
     paths = nodes.withColumn("depth", F.lit(1).cast("long"))
-    ended, jumps, open_before = [], [], None
+    ended, jumps, landings, open_before = [], [], paths.limit(0), None
     while True:
         ended.append(paths.where(F.isnull("ahead")))
         paths = paths.where(F.isnotnull("ahead"))
@@ -52,7 +53,9 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         if still_open in (0, open_before):
             return union_all(ended), jumps
         jumps.append(paths.select("node", "ahead"))
-        onward = union_all([*ended, paths]).toDF("ahead", "more_score", "beyond", "more_depth")
+        sought = paths.select(F.col("ahead").alias("node")).distinct()
+        landings = save_table(landings.unionByName(ended[-1]).join(sought, "node", "left_semi"))
+        onward = paths.unionByName(landings).toDF("ahead", "more_score", "beyond", "more_depth")
         longer = paths.join(onward, "ahead", "left").select(
             "node",
             (F.col("score") + F.zeroifnull("more_score")).alias("score"),
@@ -134,12 +137,15 @@ def format_chat_logs(turns: DataFrame) -> DataFrame:
     rows = turns.select(F.col("conv_id").alias("tree_id"), "turn", said.alias("version"))
     rows = rows.withColumn("content", F.xxhash64("version"))
     order = F.asc_nulls_last("turn"), "role", "content"
-    in_order = Window.partitionBy("tree_id").orderBy(*order)
-    thread = (
-        rows.select("tree_id", "turn", "version.role", "content")
-        .withColumn("number", F.row_number().over(in_order))
-        .withColumn("message_id", F.struct("number", "content"))
-        .withColumns({"parent_id": F.lag("message_id").over(in_order), "score": F.lit(0.0)})
+    number = F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
+    thread = rows.select("tree_id", "turn", "version.role", "content")
+    thread = save_table(thread.select("tree_id", number.alias("message_id"), "content"))
+    links = {"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)}
+    node = F.struct("tree_id", "message_id").alias("node")
+    steps = (
+        best_branches(thread.withColumns(links))
+        .select("tree_id", "branch", "branch_score", "turn", node)
+        .join(thread.select(node, F.col("content").alias("message_id")), "node")
+        .drop("node")
     )
-    steps = best_branches(thread).withColumn("message_id", F.col("message_id.content"))
     return _format_steps(steps, rows.drop("turn").withColumnRenamed("content", "message_id"))

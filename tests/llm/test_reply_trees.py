@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from playtally.llm import reply_trees
 from playtally.llm.chat_template import masked_texts, read_turns
 from playtally.llm.reply_trees import format_chat_logs, format_reply_trees
 from tests.llm.helpers import rows_of, with_clashing_columns
@@ -112,5 +113,25 @@ def test_a_very_long_thread_keeps_its_order(spark):
     assert read_back(format_chat_logs(rows))[1, 1][1] == [f"{n:X}" for n in range(5000)][::-1]
 
 
+def test_shallow_trees_drop_out_while_a_deep_thread_is_followed(spark, monkeypatch):
+    saved, save = [], reply_trees.save_table
+
+    def recording(rows):
+        saved.append(save(rows))
+        return saved[-1]
+
+    monkeypatch.setattr(reply_trees, "save_table", recording)
+    depths = {0: 20, **dict.fromkeys(range(1, 50), 2)}
+    messages = [
+        (tree, n, n - 1 if n else None, "user", "", 0.0)
+        for tree, depth in depths.items()
+        for n in range(depth)
+    ]
+    steps = reply_trees.best_branches(spark.createDataFrame(messages, MESSAGES))
+    assert dict(steps.groupBy("tree_id").count().collect()) == depths
+    last_landings = saved[-2].collect()
+    assert {(row.node.tree_id, row.ahead) for row in last_landings} == {(0, None)}
+
+
 def test_no_messages_give_no_conversations(spark):
     assert rows_of(format_reply_trees(spark.createDataFrame([], MESSAGES))) == []
