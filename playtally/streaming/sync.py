@@ -130,4 +130,5 @@ def sync_stream(
         name_tables(draft, table_names)
         draft.notes["origins_of_version"] = draft.version
 
-    return commit_each_batch(parse_snapshots(files, namespace, added_at_start), folder, apply, every)
+    parsed = parse_snapshots(files, namespace, added_at_start)
+    return commit_each_batch(parsed, folder, apply, every)
