@@ -11,7 +11,7 @@ from playtally.functions.aggregates import sum_or_zero
 from playtally.functions.time import moment
 from playtally.model import Store
 from playtally.operators.graphs import connected_components, follow_chains
-from playtally.operators.joins import REMOVED, join_back, sized_for_join, union_all
+from playtally.operators.joins import REMOVED, join_back, sieve, sized_for_join, union_all
 from playtally.operators.names import shared_names
 from playtally.session import materialize
 
@@ -58,7 +58,8 @@ def rekey_changes(store: Store, moves: DataFrame, at: datetime) -> Store:
     target = F.when(F.col(REMOVED), F.col("uuid")).otherwise(F.col("new_uuid"))
 
     def moved(table: DataFrame) -> DataFrame:
-        both = table.join(moves, "uuid").withColumn(REMOVED, F.explode(F.lit([True, False])))
+        candidates, _ = sieve(table, moves, "uuid")
+        both = candidates.join(moves, "uuid").withColumn(REMOVED, F.explode(F.lit([True, False])))
         return both.withColumn("uuid", target).select(*table.columns, REMOVED)
 
     seen = store.players.withColumn("last_seen", moment(at))

@@ -6,6 +6,7 @@ import pytest
 
 from playtally.jobs import maintenance
 from playtally.jobs.sync import sync_files
+from playtally.model import COUNTERS_SCHEMA, PLAYERS_SCHEMA
 from playtally.plans.common import working_store
 from playtally.sources.commits import Draft, TableFolder
 from playtally.sources.store import adopt_store, as_tables, read_store, read_tables, save_store
@@ -146,3 +147,23 @@ def test_an_import_quarantines_bad_rows_and_leaves_stored_players_alone(spark, f
         ("players", "null_key"),
         ("players", "too_long"),
     ]
+
+
+@pytest.fixture
+def adopted(cluster_like, tmp_path):
+    """A store on top of existing tables of 5,000 players with one counter each."""
+    uuids = cluster_like.range(5000).selectExpr("string(id) AS uuid", "md5(string(id)) AS name")
+    counters = uuids.selectExpr("uuid", "'mined' AS section", "name AS stat_key")
+    uuids.to(PLAYERS_SCHEMA).write.parquet(str(tmp_path / "players"))
+    counters.to(COUNTERS_SCHEMA).write.parquet(str(tmp_path / "counters"))
+    folder = TableFolder(cluster_like, str(tmp_path / "store"))
+    return adopt_store(folder, str(tmp_path / "players"), counters=str(tmp_path / "counters"))
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_moving_a_few_players_does_not_rewrite_large_adopted_tables(adopted):
+    changes = frame(adopted.spark, "uuid_changes", [(1, "7", "new", NOW)])
+    commit = maintenance.rekey_players(adopted.folder, changes, NOW)
+    assert adopted.paths() < commit.paths()
+    store, uuids = read_store(commit), sorted(("new" if n == 7 else str(n),) for n in range(5000))
+    assert rows_of(store.players.select("uuid")) == rows_of(store.counters.select("uuid")) == uuids

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally.jobs import serving
 from playtally.operators import sequences
-from playtally.operators.joins import among, join_back, sized_for_join
+from playtally.operators.joins import among, join_back, sieve, sized_for_join
 from playtally.operators.leaderboards import leaderboard
 from playtally.operators.sequences import with_neighbours
 from playtally.plans import ingest, reports
@@ -19,6 +19,7 @@ from playtally.plans.insights import weekly_top_miners
 from playtally.session import default_settings, materialize, scratch_folder
 from playtally.sources.commits import TableFolder
 from playtally.sources.store import COUNTERS, PLAYERS, read_store, save_store
+from tests.compare import rows_of
 from tests.samples import frame, store_of
 
 
@@ -152,6 +153,13 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark):
     assert "Broadcast" not in plan_of(spark.range(10**9).join(sized_for_join(keys, 1000), "id"))
 
 
+def test_a_sieve_loses_no_row_and_sets_most_strangers_aside(cluster_like):
+    rows, keys = cluster_like.range(20_000), cluster_like.range(0, 20_000, 10)
+    doubtful, strangers = map(rows_of, sieve(rows, keys, "id"))
+    assert sorted(doubtful + strangers) == rows_of(rows)
+    assert set(rows_of(keys)) <= set(doubtful) and len(doubtful) < 2020
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third has one key, in a session whose limits are scaled down to match."""
