@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from playtally.functions.time import moment
 from playtally.model import COUNTER_KEY, COUNTERS_SCHEMA, PLAYERS_SCHEMA, TIME
-from playtally.operators.joins import join_back, labelled, union_all
+from playtally.operators.joins import join_back, labelled, sieve, union_all
 from playtally.operators.merge import section_removals
 from playtally.operators.quality import row_rules
 
@@ -74,5 +74,6 @@ def imported_counters(
         .groupBy(*COUNTER_KEY)
         .agg(F.max("stat_value").alias("stat_value"))
     )
-    removals = section_removals(counters, imported)
+    candidates, _ = sieve(counters, imported, "uuid")
+    removals = section_removals(candidates, imported)
     return union_all([add_missing_columns(cleaned, COUNTERS_SCHEMA, at), removals])

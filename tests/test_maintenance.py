@@ -167,3 +167,14 @@ def test_moving_a_few_players_does_not_rewrite_large_adopted_tables(adopted):
     assert adopted.paths() < commit.paths()
     store, uuids = read_store(commit), sorted(("new" if n == 7 else str(n),) for n in range(5000))
     assert rows_of(store.players.select("uuid")) == rows_of(store.counters.select("uuid")) == uuids
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_importing_a_few_players_does_not_rewrite_large_adopted_tables(adopted):
+    players = frame(adopted.spark, "legacy_players", [("new", "N"), ("7", "Stored")])
+    counters = frame(adopted.spark, "legacy_counters", [(u, "used", "x", 3) for u in ("new", "7")])
+    commit = maintenance.import_dump(adopted.folder, players, counters, NOW)
+    assert adopted.paths() < commit.paths()
+    store = read_store(commit)
+    assert (store.players.count(), store.counters.count()) == (5001, 5001)
+    assert rows_of(store.section("used")) == [("new", "x", 3, NOW)]
