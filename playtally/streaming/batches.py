@@ -49,11 +49,13 @@ def commit_each_batch(
     folder: TableFolder,
     apply: Callable[[DataFrame, Draft], None],
     every: str | None = None,
+    prepare: Callable[[DataFrame, Draft], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Let `apply` write each micro-batch into a draft, and commit that draft exactly once.
 
     The commit records the batch's number. Spark repeats a batch when it stopped before noting it
     in the checkpoint, and a repeat that was already committed is passed over.
+    The batch is cached for `apply`; `prepare` transforms it before that.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +63,7 @@ def commit_each_batch(
         position = [folder.spark.sparkContext.getLocalProperty(_QUERY_ID), batch_id]
         if draft.notes.get("last_batch") == position:
             return
-        with cached(batch) as rows:
+        with cached(prepare(batch, draft) if prepare else batch) as rows:
             apply(rows, draft)
         draft.notes["last_batch"] = position
         draft.commit()

@@ -21,6 +21,7 @@ from playtally.operators.snapshots import only_valid, parse_snapshots, rejected_
 from playtally.session import materialize
 from playtally.sources.commits import ADDED_SECTIONS, Draft, Table, TableFolder
 from playtally.sources.store import PLAYERS, QUARANTINE, as_tables, name_tables, read_store
+from playtally.sources.tables import in_pieces
 from playtally.streaming.batches import UNKNOWN_FILE, commit_each_batch, in_span_of
 
 # A player's parts besides the sections.
@@ -114,13 +115,11 @@ def sync_stream(
     A file that arrives before its run's cache is merged without a name. Sections that a rebuild has
     added are kept current too, from the next batch on.
     """
-    added_at_start = folder.open().notes.get(ADDED_SECTIONS) or {}
+
+    def parse(batch: DataFrame, draft: Draft) -> DataFrame:
+        return parse_snapshots(in_pieces(batch), namespace, draft.notes.get(ADDED_SECTIONS))
 
     def apply(snapshots: DataFrame, draft: Draft) -> None:
-        added = draft.notes.get(ADDED_SECTIONS) or {}
-        if added != added_at_start:
-            unparsed = snapshots.select(*files.columns)
-            snapshots = materialize(parse_snapshots(unparsed, namespace, added))
         if draft.notes.get("origins_of_version", 0) != draft.version - 1:
             draft.replace(ORIGINS, _origins_of(read_store(draft), draft.read(ORIGINS)))
         names = cached_names(in_span_of(read_caches(), snapshots, "run_id"))
@@ -130,5 +129,4 @@ def sync_stream(
         name_tables(draft, table_names)
         draft.notes["origins_of_version"] = draft.version
 
-    parsed = parse_snapshots(files, namespace, added_at_start)
-    return commit_each_batch(parsed, folder, apply, every)
+    return commit_each_batch(files, folder, apply, every, prepare=parse)
