@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
@@ -35,6 +37,7 @@ from playtally.sources.store import (
     name_tables,
     read_store,
 )
+from playtally.sources.tables import in_pieces, small_splits
 from playtally.sources.worlds import scan_runs, scan_world
 
 log = logging.getLogger(__name__)
@@ -126,6 +129,19 @@ def _count_files(snapshots: DataFrame) -> FileCounts:
     return FileCounts(*files.agg(*outcome_counts(), withheld).first())
 
 
+@contextmanager
+def _parsed_once(
+    files: DataFrame, namespace: str, added: Mapping[str, str] | None
+) -> Iterator[DataFrame]:
+    """The files' snapshots, cached in partitions whose size does not grow with their number."""
+    with ExitStack() as held:
+        with small_splits(files.sparkSession):
+            parsed = held.enter_context(cached(parse_snapshots(in_pieces(files), namespace, added)))
+            # A scan is cut into tasks when it first runs.
+            parsed.count()
+        yield parsed
+
+
 def sync_files(
     files: DataFrame, caches: DataFrame, folder: TableFolder, options: SyncOptions = SyncOptions()
 ) -> SyncResult:
@@ -138,7 +154,7 @@ def sync_files(
     draft = folder.begin()
     draft.write(replace=outdated_tables(draft, utc_now()))
     added = draft.notes.get(ADDED_SECTIONS)
-    with cached(parse_snapshots(files, options.namespace, added)) as parsed:
+    with _parsed_once(files, options.namespace, added) as parsed:
         snapshots = parsed
         if options.strict:
             offenders = parsed.where(F.col("status").isin(*RULE_BREAKING))

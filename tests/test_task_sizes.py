@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.jobs.sync import sync_files
 from playtally.model import FILES_SCHEMA
 from playtally.operators.snapshots import only_valid
 from playtally.sources.store import read_store
@@ -49,3 +50,11 @@ def test_a_large_micro_batch_is_parsed_in_pieces(spark, folder, landing, monkeyp
     sync_stream(files, lambda: frame(spark, "name_caches"), folder).awaitTermination()
     assert max(sizes) <= 2 * PIECE
     assert_all_synced(folder)
+
+
+def test_a_large_table_of_files_is_parsed_in_pieces(spark, folder, landing, monkeypatch):
+    sizes = watch_text_per_task(monkeypatch, "playtally.jobs.sync")
+    sync_files(spark.read.parquet(landing), frame(spark, "name_caches"), folder)
+    assert max(sizes) <= 2 * PIECE
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+    assert_all_synced(folder)
