@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from playtally.jobs.sync import sync_files
 from playtally.model import FILES_SCHEMA
 from playtally.operators.snapshots import only_valid
-from playtally.sources.store import read_store
+from playtally.sources.store import PLAYERS, read_store
 from playtally.streaming.batches import landing_stream
 from playtally.streaming.sync import sync_stream
 from tests.compare import rows_of
 from tests.samples import document, frame, stat_file, write_rows
 
-PIECE = 4000
+PIECE = 2000
 FILES = [stat_file(n, f"p{n}", 1, document(mined={"x": n})) for n in range(600)]
 
 
 @pytest.fixture
 def landing(tmp_path, monkeypatch):
-    """A folder with one row group of files, whose text makes six pieces."""
+    """A folder with one row group of files, whose text makes a dozen pieces."""
     monkeypatch.setattr("playtally.sources.tables.PIECE_TEXT_BYTES", PIECE, raising=False)
     write_rows(tmp_path / "landing" / "files.parquet", "stat_files", FILES)
     return str(tmp_path / "landing")
@@ -58,3 +58,13 @@ def test_a_large_table_of_files_is_parsed_in_pieces(spark, folder, landing, monk
     assert max(sizes) <= 2 * PIECE
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
     assert_all_synced(folder)
+
+
+def test_a_new_table_gets_buckets_by_its_size(spark, folder, monkeypatch):
+    monkeypatch.setattr("playtally.sources.commits._BUCKET_VALUE_BYTES", 4800, raising=False)
+    players = spark.range(800).selectExpr("md5(string(id)) AS uuid").to(PLAYERS.schema)
+    draft = folder.begin()
+    draft.replace(PLAYERS, players)
+    stored = draft.commit().read(PLAYERS)
+    assert len(stored.inputFiles()) == 8
+    assert rows_of(stored) == rows_of(players)
