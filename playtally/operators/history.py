@@ -5,12 +5,13 @@ All functions take valid snapshots, in which deliveries may repeat and arrive in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.aggregates import WIDE, map_total, wide_sum
+from playtally.functions.aggregates import WIDE, map_total, sum_or_zero, wide_sum
 from playtally.functions.time import week_start
-from playtally.model import COUNTER_KEY, FILE_ORDER, NAMESPACE, TICKS_PER_HOUR
+from playtally.model import COUNTER_KEY, FILE_ORDER, NAMESPACE, SECTIONS, TICKS_PER_HOUR
+from playtally.operators.joins import sized_for_join, union_all
 from playtally.operators.leaderboards import BOARD_SIZE, best_first
 from playtally.operators.merge import PLAYER_SECTION
 from playtally.operators.ranking import top_per_group
@@ -18,6 +19,10 @@ from playtally.operators.sequences import with_neighbours
 from playtally.operators.snapshots import extract_sections, play_ticks
 from playtally.session import materialize
 
+# Counter values, summed over files: the share of one task, and the most of one unsplit player.
+_TASK_READINGS = 1_000_000
+BUSY_READINGS = _TASK_READINGS // 10
+
 
 def _readings(snapshots: DataFrame, total: Column) -> DataFrame:
     return snapshots.select("uuid", *FILE_ORDER, total.alias("total")).distinct()
@@ -69,14 +74,35 @@ def daily_play_time(snapshots: DataFrame, namespace: str = NAMESPACE) -> DataFra
     return days.fillna(0)
 
 
-def counter_history(snapshots: DataFrame) -> DataFrame:
-    """Every value that each counter has held, with the file that set it and its period.
+def _changed_counters(sections: DataFrame, is_first: Column) -> DataFrame:
+    """One row for each key in which a section's `counters` differ from its `previous` ones."""
+    pairs = F.map_zip_with(
+        "previous", "counters", lambda _, old, new: F.struct(old.alias("old"), new.alias("new"))
+    )
+    differing = F.map_filter(pairs, lambda _, pair: ~pair["old"].eqNullSafe(pair["new"]))
+    # A key that is gone changes to null, which ends its last period and starts none.
+    new_values = F.transform_values(differing, lambda _, pair: pair["new"])
+    changed = F.when(is_first, F.col("counters")).otherwise(new_values)
+    return sections.select(
+        *PLAYER_SECTION, *FILE_ORDER, F.explode(changed).alias("stat_key", "stat_value")
+    )
+
+
+def _periods_by_player(files: DataFrame, tasks: int) -> DataFrame:
+    """The counters' changes with their `valid_to`, after one shuffle of the files by player."""
+    maps = extract_sections(files.repartition(tasks, "uuid"), "uuid", *FILE_ORDER)
+    previous = F.lag("counters").over(Window.partitionBy(*PLAYER_SECTION).orderBy(*FILE_ORDER))
+    changes = _changed_counters(maps.withColumn("previous", previous), F.isnull("previous"))
+    in_time = Window.partitionBy(*COUNTER_KEY).orderBy(*FILE_ORDER)
+    return changes.withColumn("valid_to", F.lead("sync_ts").over(in_time))
+
+
+def _periods_in_slices(files: DataFrame) -> DataFrame:
+    """As `_periods_by_player`, with more shuffles but with each player split between tasks.
 
-    `snapshots` must hold each file once. Successive files are compared by their sections' digests.
-    Only the sections that changed are then compared as maps, and only the keys that differ become
-    rows, so the many unchanged counters are never sorted or unnested.
+    Successive files are compared by their sections' digests, and as maps only where those differ.
     """
-    maps = materialize(extract_sections(snapshots, "uuid", *FILE_ORDER))
+    maps = materialize(extract_sections(files, "uuid", *FILE_ORDER))
     digests = maps.withColumn("digest", F.md5(F.to_json("counters"))).drop("counters")
     before = {"previous_id": "file_id", "previous_digest": "digest"}
     followed = with_neighbours(digests, PLAYER_SECTION, FILE_ORDER, before)
@@ -88,18 +114,30 @@ def counter_history(snapshots: DataFrame) -> DataFrame:
         .join(by_file, ["file_id", "section"])
         .join(by_file.toDF("previous_id", "section", "previous"), ["previous_id", "section"])
     )
-    pairs = F.map_zip_with(
-        "previous", "counters", lambda _, old, new: F.struct(old.alias("old"), new.alias("new"))
-    )
-    differing = F.map_filter(pairs, lambda _, pair: ~pair["old"].eqNullSafe(pair["new"]))
-    # A key that is gone changes to null, which ends its last period and starts none.
-    new_values = F.transform_values(differing, lambda _, pair: pair["new"])
-    changed = F.when(F.col("is_first"), F.col("counters")).otherwise(new_values)
-    changes = sections.select(
-        *PLAYER_SECTION, *FILE_ORDER, F.explode(changed).alias("stat_key", "stat_value")
-    )
-    after = {"valid_to": "sync_ts"}
-    periods = with_neighbours(materialize(changes), COUNTER_KEY, FILE_ORDER, after=after)
-    return periods.where(F.isnotnull("stat_value")).select(
+    changes = materialize(_changed_counters(sections, F.col("is_first")))
+    return with_neighbours(changes, COUNTER_KEY, FILE_ORDER, after={"valid_to": "sync_ts"})
+
+
+def counter_history(snapshots: DataFrame) -> DataFrame:
+    """Every value that each counter has held, with the file that set it and its period.
+
+    `snapshots` must hold each file once. Successive sections are compared as maps, and only the
+    keys that differ become rows, so the many unchanged counters are never unnested. A player's
+    files meet in one task, unless they hold more than `BUSY_READINGS` counter values.
+    """
+    files = materialize(snapshots.select("uuid", *FILE_ORDER, *SECTIONS))
+    readings = F.sum(sum(F.greatest(F.size(section), F.lit(0)) for section in SECTIONS))
+    per_player = files.groupBy("uuid").agg(readings.alias("readings"))
+    is_busy = F.col("readings") > BUSY_READINGS
+    total, any_busy = per_player.agg(sum_or_zero("readings"), F.bool_or(is_busy)).first()
+    least_tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = []
+    if any_busy:
+        busy = sized_for_join(per_player.where(is_busy).select("uuid"))
+        parts.append(_periods_in_slices(files.join(busy, "uuid", "left_semi")))
+        files = files.join(busy, "uuid", "left_anti")
+    parts.append(_periods_by_player(files, max(least_tasks, total // _TASK_READINGS)))
+    periods = union_all(parts).where(F.isnotnull("stat_value"))
+    return periods.select(
         *COUNTER_KEY, "stat_value", "file_id", F.col("sync_ts").alias("valid_from"), "valid_to"
     )

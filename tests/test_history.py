@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from playtally.operators import history
 from playtally.operators.leaderboards import leaderboard_movement
+from playtally.operators.sequences import with_neighbours
 from playtally.operators.snapshots import valid_snapshots
 from tests.compare import rows_of
 from tests.samples import document, frame, hour, stat_file, store_of
@@ -55,3 +58,27 @@ def test_a_counter_that_comes_back_starts_a_new_period(spark):
         ("y", 1, 0, hour(0), hour(4)),
         ("y", 2, 4, hour(4), None),
     ]
+
+
+@pytest.mark.parametrize(("busy_readings", "split"), [(99, set()), (3, {"a"}), (0, {"a", "b"})])
+def test_only_busy_players_take_the_extra_shuffles(spark, monkeypatch, busy_readings, split):
+    sliced = set()
+
+    def recording(rows, *arguments, **options):
+        sliced.update(row.uuid for row in rows.select("uuid").collect())
+        return with_neighbours(rows, *arguments, **options)
+
+    monkeypatch.setattr(history, "with_neighbours", recording)
+    monkeypatch.setattr(history, "BUSY_READINGS", busy_readings, raising=False)
+    held = [{"x": 1, "y": 1}, {"y": 1, "x": 1}, {}, {"y": 1}, {"x": 1, "y": 2}]
+    fetches = [("a", at, counters) for at, counters in enumerate(held)]
+    snapshots = mining(spark, *fetches, ("b", 0, {"x": 1}), ("b", 0, {"x": 2}))
+    assert rows_of(history.counter_history(snapshots).drop("section")) == [
+        ("a", "x", 1, 0, hour(0), hour(3)),
+        ("a", "x", 1, 4, hour(4), None),
+        ("a", "y", 1, 0, hour(0), hour(4)),
+        ("a", "y", 2, 4, hour(4), None),
+        ("b", "x", 1, 5, hour(0), hour(0)),
+        ("b", "x", 2, 6, hour(0), None),
+    ]
+    assert sliced == split
