@@ -26,7 +26,7 @@ from playtally.operators.snapshots import (
     parse_snapshots,
     rejected_files,
 )
-from playtally.session import cached
+from playtally.session import cached, wide_shuffles
 from playtally.sources.commits import ADDED_SECTIONS, Commit, Table, TableFolder
 from playtally.sources.store import (
     COUNTERS,
@@ -133,13 +133,17 @@ def _count_files(snapshots: DataFrame) -> FileCounts:
 def _parsed_once(
     files: DataFrame, namespace: str, added: Mapping[str, str] | None
 ) -> Iterator[DataFrame]:
-    """The files' snapshots, cached in partitions whose size does not grow with their number."""
+    """The files' snapshots, cached in partitions whose size does not grow with their number.
+
+    The block's shuffles get as many partitions, so the tasks that merge them don't grow either.
+    """
     with ExitStack() as held:
         with small_splits(files.sparkSession):
             parsed = held.enter_context(cached(parse_snapshots(in_pieces(files), namespace, added)))
             # A scan is cut into tasks when it first runs.
-            parsed.count()
-        yield parsed
+            pieces = parsed.select(F.spark_partition_id()).distinct().count()
+        with wide_shuffles(files.sparkSession, pieces):
+            yield parsed
 
 
 def sync_files(

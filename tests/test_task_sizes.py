@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from playtally.jobs.sync import sync_files
 from playtally.model import FILES_SCHEMA
 from playtally.operators.snapshots import only_valid
+from playtally.session import materialize
+from playtally.sources.commits import TableFolder
 from playtally.sources.store import PLAYERS, read_store
 from playtally.streaming.batches import landing_stream
 from playtally.streaming.sync import sync_stream
@@ -26,6 +28,38 @@ def landing(tmp_path, monkeypatch):
     return str(tmp_path / "landing")
 
 
+@pytest.fixture
+def narrow(spark):
+    """A session with two shuffle partitions, to which no data is small enough to merge or send."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    return session
+
+
+@pytest.fixture
+def narrow_folder(narrow, tmp_path):
+    return TableFolder(narrow, str(tmp_path / "tables"))
+
+
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def watch_rows_per_task(monkeypatch, module: str, step) -> list[int]:
+    """A list that receives the rows in each partition that the module hands to `step`."""
+    sizes = []
+
+    def measuring(rows, *arguments):
+        sizes.extend(rows_per_task(rows))
+        return step(rows, *arguments)
+
+    monkeypatch.setattr(f"{module}.{step.__name__}", measuring)
+    return sizes
+
+
 def watch_text_per_task(monkeypatch, module: str) -> list[int]:
     """A list that receives the bytes of text in each partition that the module's sync parses."""
     sizes = []
@@ -68,3 +102,11 @@ def test_a_new_table_gets_buckets_by_its_size(spark, folder, monkeypatch):
     stored = draft.commit().read(PLAYERS)
     assert len(stored.inputFiles()) == 8
     assert rows_of(stored) == rows_of(players)
+
+
+def test_many_files_are_merged_in_many_tasks(narrow, narrow_folder, landing, monkeypatch):
+    sizes = watch_rows_per_task(monkeypatch, "playtally.operators.merge", materialize)
+    sync_files(narrow.read.parquet(landing), frame(narrow, "name_caches"), narrow_folder)
+    assert max(sizes) <= len(FILES) // 5
+    assert narrow.range(100).repartition("id").rdd.getNumPartitions() == 2
+    assert_all_synced(narrow_folder)
