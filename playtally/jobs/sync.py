@@ -37,7 +37,7 @@ from playtally.sources.store import (
     name_tables,
     read_store,
 )
-from playtally.sources.tables import in_pieces, small_splits
+from playtally.sources.tables import in_pieces, small_splits, text_pieces
 from playtally.sources.worlds import scan_runs, scan_world
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,7 @@ def store_changes(
         players = merge.with_sync_marks(players, raw)
         if options.seen_on_change:
             changed = merge.change_times(merge.with_fingerprints(valid), players, raw)
-    names = cached_names(caches)
+    names = cached_names(caches, text_pieces(caches))
     changes = merge.store_changes(players, valid, names, changed, options.prune_missing, sections)
     if not options.prune_missing:
         return changes

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.jobs.sync import sync_files
+from playtally.jobs.sync import SyncOptions, sync_files
 from playtally.model import FILES_SCHEMA
+from playtally.operators.names import last_entries
 from playtally.operators.snapshots import only_valid
 from playtally.session import materialize
 from playtally.sources.commits import TableFolder
@@ -110,3 +111,21 @@ def test_many_files_are_merged_in_many_tasks(narrow, narrow_folder, landing, mon
     assert max(sizes) <= len(FILES) // 5
     assert narrow.range(100).repartition("id").rdd.getNumPartitions() == 2
     assert_all_synced(narrow_folder)
+
+
+def test_a_strict_sync_of_many_runs_names_and_merges_them_in_many_tasks(
+    narrow, narrow_folder, landing, tmp_path, monkeypatch
+):
+    # Made up for the test: each file is a run of its own, and the first has a misshapen body.
+    body = F.when(F.col("file_id") == 0, "[]").otherwise(F.col("body"))
+    files = narrow.read.parquet(landing).withColumns({"run_id": F.col("file_id"), "body": body})
+    cache = F.format_string('[{"uuid":"p%1$d","name":"n%1$d"}]', "file_id").alias("body")
+    files.select("run_id", "sync_ts", cache).write.parquet(str(tmp_path / "caches"))
+    caches = narrow.read.parquet(str(tmp_path / "caches"))
+    named = watch_rows_per_task(monkeypatch, "playtally.operators.names", last_entries)
+    merged = watch_rows_per_task(monkeypatch, "playtally.operators.merge", materialize)
+    result = sync_files(files, caches, narrow_folder, SyncOptions(strict=True))
+    assert max(named) <= len(FILES) // 5
+    assert max(merged) <= len(FILES) // 5
+    players = result.commit.read(PLAYERS).select("uuid", "name")
+    assert rows_of(players) == sorted((f"p{n}", f"n{n}") for n in range(1, len(FILES)))
