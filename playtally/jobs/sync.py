@@ -36,6 +36,7 @@ from playtally.sources.store import (
     as_tables,
     name_tables,
     read_store,
+    shuffles_for,
 )
 from playtally.sources.tables import in_pieces, small_splits, text_pieces
 from playtally.sources.worlds import scan_runs, scan_world
@@ -196,6 +197,7 @@ def sync_run_folders(
 def publish_leaderboards(store: Commit, boards: TableFolder, size: int = BOARD_SIZE) -> Commit:
     """Replace the table `LEADERBOARDS` with the three boards of one committed store."""
     draft = boards.begin()
-    draft.replace(LEADERBOARDS, all_boards(read_store(store), size))
+    with shuffles_for(store):
+        draft.replace(LEADERBOARDS, all_boards(read_store(store), size))
     draft.notes["leaderboards_of_version"] = store.version
     return draft.commit()

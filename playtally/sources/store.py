@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from playtally.model import COUNTERS_SCHEMA, PLAYERS_SCHEMA, RAW_SCHEMA, Store, TableNames
-from playtally.session import run_together
+from playtally.session import run_together, wide_shuffles
 from playtally.sources.commits import Commit, Draft, Table, TableFolder
 
 # A player is found by bucket and Bloom filter, and a stat by its section's folder and the order.
@@ -42,6 +43,12 @@ def read_store(commit: Commit) -> Store:
     return Store(*map(commit.read, STORE_TABLES), commit.sections())
 
 
+def shuffles_for(*stores: Commit) -> AbstractContextManager[None]:
+    """Within a block, shuffles have enough partitions for the largest table of these stores."""
+    pieces = max(store.pieces(table) for store in stores for table in STORE_TABLES)
+    return wide_shuffles(stores[0].spark, pieces)
+
+
 def stored_names(commit: Commit) -> TableNames:
     """The table names that the store was last given."""
     return TableNames(**commit.notes.get("table_names", {}))

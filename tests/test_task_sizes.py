@@ -5,19 +5,22 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.jobs.sync import SyncOptions, sync_files
+from playtally.functions.time import moment
+from playtally.jobs.sync import LEADERBOARDS, SyncOptions, publish_leaderboards, sync_files
 from playtally.model import FILES_SCHEMA
 from playtally.operators.names import last_entries
+from playtally.operators.ranking import top_per_group
 from playtally.operators.snapshots import only_valid
 from playtally.session import materialize
 from playtally.sources.commits import TableFolder
-from playtally.sources.store import PLAYERS, read_store
+from playtally.sources.store import COUNTERS, PLAYERS, adopt_store, read_store
 from playtally.streaming.batches import landing_stream
 from playtally.streaming.sync import sync_stream
 from tests.compare import rows_of
-from tests.samples import document, frame, stat_file, write_rows
+from tests.samples import NOW, document, frame, stat_file, write_rows
 
 PIECE = 2000
+STORED = 30_000
 FILES = [stat_file(n, f"p{n}", 1, document(mined={"x": n})) for n in range(600)]
 
 
@@ -45,6 +48,29 @@ def narrow_folder(narrow, tmp_path):
     return TableFolder(narrow, str(tmp_path / "tables"))
 
 
+@pytest.fixture
+def adopted(narrow, narrow_folder, tmp_path, monkeypatch):
+    """A store worth several buckets. Player n has mined n blocks and was seen n days ago."""
+    monkeypatch.setattr("playtally.sources.commits._BUCKET_BYTES", 40_000)
+    number, seen = F.col("id"), moment(NOW) - F.make_dt_interval(F.col("id").cast("int"))
+    values = {
+        "uuid": F.concat(F.lit("p"), number),
+        "name": F.lit("someone"),
+        "first_seen": moment(NOW) - F.make_dt_interval(F.lit(STORED)),
+        "last_seen": seen,
+        "section": F.lit("mined"),
+        "stat_key": F.lit("x"),
+        "stat_value": number,
+        "updated_at": moment(NOW),
+    }
+    rows, paths = narrow.range(STORED, numPartitions=1).withColumns(values), {}
+    for table in (PLAYERS, COUNTERS):
+        paths[table.name] = str(tmp_path / table.name)
+        rows.select(*table.schema.names).write.parquet(paths[table.name])
+    adopt_store(narrow_folder, **paths)
+    return narrow_folder
+
+
 def rows_per_task(rows) -> list[int]:
     return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -129,3 +155,10 @@ def test_a_strict_sync_of_many_runs_names_and_merges_them_in_many_tasks(
     assert max(merged) <= len(FILES) // 5
     players = result.commit.read(PLAYERS).select("uuid", "name")
     assert rows_of(players) == sorted((f"p{n}", f"n{n}") for n in range(1, len(FILES)))
+
+
+def test_a_large_store_is_totalled_for_its_boards_in_many_tasks(adopted, monkeypatch):
+    sizes = watch_rows_per_task(monkeypatch, "playtally.operators.leaderboards", top_per_group)
+    boards = publish_leaderboards(adopted.open(), adopted, size=2).read(LEADERBOARDS)
+    assert max(sizes) <= STORED // 5
+    assert rows_of(boards.select("position", "uuid")) == [(1, "p29999"), (2, "p29998")]
