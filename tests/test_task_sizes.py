@@ -162,3 +162,15 @@ def test_a_large_store_is_totalled_for_its_boards_in_many_tasks(adopted, monkeyp
     boards = publish_leaderboards(adopted.open(), adopted, size=2).read(LEADERBOARDS)
     assert max(sizes) <= STORED // 5
     assert rows_of(boards.select("position", "uuid")) == [(1, "p29999"), (2, "p29998")]
+
+
+def test_repeated_patches_are_laid_over_an_adopted_table_in_many_tasks(adopted, large_tables):
+    draft, touched, value = adopted.begin(), STORED // 10, F.col("stat_value")
+    used = draft.read(COUNTERS).where(value < touched).withColumn("section", F.lit("used"))
+    for newest in (1, 2):
+        draft.patch(COUNTERS, used.withColumn("stat_value", F.lit(newest)))
+    counters = draft.commit().read(COUNTERS).select("uuid", "section", "stat_value")
+    tasks = counters.groupBy(F.spark_partition_id()).agg(F.count_if(value < touched))
+    assert max(count for _, count in tasks.collect()) <= touched // 5
+    expected = [(f"p{n}", "mined", n) for n in range(STORED)]
+    assert rows_of(counters) == sorted(expected + [(f"p{n}", "used", 2) for n in range(touched)])
