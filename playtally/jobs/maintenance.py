@@ -24,6 +24,7 @@ from playtally.sources.store import (
     as_tables,
     name_tables,
     read_store,
+    shuffles_for,
     stored_names,
 )
 
@@ -112,7 +113,8 @@ def delete_players(folder: TableFolder, requests: DataFrame) -> Commit:
     The tables are rewritten rather than patched, so no file of the new version holds those rows.
     """
     draft = folder.begin()
-    _rewrite_without(draft, sized_for_join(requests.select("uuid").distinct()))
+    with shuffles_for(draft):
+        _rewrite_without(draft, sized_for_join(requests.select("uuid").distinct()))
     return draft.commit()
 
 
@@ -152,7 +154,8 @@ def archive_dormant(
     archived = as_tables(replace(moving, players=overlay(moving.players, completed, PLAYERS.key)))
     name_tables(leaving, stored_names(staying))
     writes = [lambda: leaving.write(patch=archived), lambda: _rewrite_without(staying, dormant)]
-    run_together(live.spark, writes)
+    with shuffles_for(staying, leaving):
+        run_together(live.spark, writes)
     archive_commit = leaving.commit()
     return staying.commit(), archive_commit
 
@@ -165,7 +168,9 @@ def restore_returned(live: TableFolder, archive: TableFolder) -> tuple[Commit, C
     """
     gaining, losing = _begin_both(live, archive)
     now, then = read_store(gaining), read_store(losing)
-    returned = sized_for_join(then.players.join(now.players, "uuid", "left_semi").select("uuid"))
+    in_both = then.players.join(now.players, "uuid", "left_semi")
+    with shuffles_for(gaining, losing):
+        returned = sized_for_join(in_both.select("uuid"))
     now, then = now.of_players(returned), then.of_players(returned)
     restored = as_tables(accounts.restored_rows(now, then))
     removed = {
@@ -174,7 +179,8 @@ def restore_returned(live: TableFolder, archive: TableFolder) -> tuple[Commit, C
         if losing.schema(table)
     }
     writes = [lambda: gaining.write(patch=restored), lambda: losing.write(patch=removed)]
-    run_together(live.spark, writes)
+    with shuffles_for(gaining, losing):
+        run_together(live.spark, writes)
     return gaining.commit(), losing.commit()
 
 

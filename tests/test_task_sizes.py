@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from playtally.functions.time import moment
+from playtally.jobs.maintenance import archive_dormant, restore_returned
 from playtally.jobs.sync import LEADERBOARDS, SyncOptions, publish_leaderboards, sync_files
 from playtally.model import FILES_SCHEMA
+from playtally.operators.joins import sized_for_join
 from playtally.operators.names import last_entries
 from playtally.operators.ranking import top_per_group
 from playtally.operators.snapshots import only_valid
 from playtally.session import materialize
-from playtally.sources.commits import TableFolder
+from playtally.sources.commits import Draft, TableFolder
 from playtally.sources.store import COUNTERS, PLAYERS, adopt_store, read_store
 from playtally.streaming.batches import landing_stream
 from playtally.streaming.sync import sync_stream
@@ -174,3 +178,28 @@ def test_repeated_patches_are_laid_over_an_adopted_table_in_many_tasks(adopted,
     assert max(count for _, count in tasks.collect()) <= touched // 5
     expected = [(f"p{n}", "mined", n) for n in range(STORED)]
     assert rows_of(counters) == sorted(expected + [(f"p{n}", "used", 2) for n in range(touched)])
+
+
+def test_players_too_many_to_broadcast_are_archived_and_restored_in_many_tasks(
+    narrow, adopted, tmp_path, monkeypatch
+):
+    sizes, patch, archive = [], Draft.patch, TableFolder(narrow, str(tmp_path / "archive"))
+    given = read_store(adopted.open())
+
+    def measuring(draft, table, rows):
+        if table is COUNTERS:
+            sizes.extend(rows_per_task(rows))
+        patch(draft, table, rows)
+
+    never_broadcast = partial(sized_for_join, max_bytes=0)
+    monkeypatch.setattr("playtally.jobs.maintenance.sized_for_join", never_broadcast)
+    monkeypatch.setattr(Draft, "patch", measuring)
+    _, archived = archive_dormant(adopted, archive, NOW, days=9)
+    assert archived.read(COUNTERS).count() == STORED - 10
+    returning = adopted.begin()
+    returning.patch(PLAYERS, given.players)
+    returning.commit()
+    live, archived = restore_returned(adopted, archive)
+    assert max(sizes) <= STORED // 5
+    assert rows_of(live.read(COUNTERS)) == rows_of(given.counters)
+    assert archived.read(COUNTERS).isEmpty()
